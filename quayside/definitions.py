@@ -12,9 +12,17 @@ from pathlib import Path
 TABLE_NAME = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
 
 
+def _files(*more_folders: Path) -> dict[str, Path]:
+    return {path.stem: path for folder in (Path(__file__).parent, *more_folders) for path in folder.rglob("*.sql")}
+
+
+def defined_names() -> set[str]:
+    return set(_files())
+
+
 def definition(name: str, *more_folders: Path) -> str:
     """The statement in ``<name>.sql``, preceded by all the definitions that it builds on."""
-    files = {path.stem: path for folder in (Path(__file__).parent, *more_folders) for path in folder.rglob("*.sql")}
+    files = _files(*more_folders)
     ordered: dict[str, str] = {}
 
     def include(table: str) -> None:

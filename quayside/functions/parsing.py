@@ -39,7 +39,7 @@ def to_int(column: str) -> Column:
     return _number(
         column,
         f"try_cast(substring_index(`{column}`, '.', 1) AS INT)",
-        f"try_cast({_guarded_decimal(column, 'DECIMAL(38,28)')} AS INT)",
+        f"try_cast({_guarded_decimal(column, 'DECIMAL(38,28)')} DIV 1 AS INT)",
     )
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,22 +20,24 @@ class Calendar:
         if self.end <= self.start:
             raise ValueError(f"A calendar that starts on {self.start} cannot end on {self.end}.")
 
-    @property
-    def last_day(self) -> date:
-        return self.end - timedelta(days=1)
-
     def days(self, spark: SparkSession) -> DataFrame:
-        """One row per day with its calendar attributes. Weekdays count from Sunday = 1; weeks are ISO."""
-        offsets = spark.range((self.end - self.start).days, numPartitions=1)
-        return offsets.select(F.date_add(F.lit(self.start), F.col("id").cast("int")).alias("date_day")).selectExpr(
-            "date_day",
-            "year(date_day) AS year",
-            "quarter(date_day) AS quarter",
-            "month(date_day) AS month",
-            "date_format(date_day, 'MMMM') AS month_name",
-            "dayofmonth(date_day) AS day_of_month",
-            "dayofweek(date_day) AS day_of_week",
-            "date_format(date_day, 'EEEE') AS day_name",
-            "weekofyear(date_day) AS week_of_year",
-            "weekday(date_day) >= 5 AS is_weekend",
-        )
+        """One row per day, with its attributes."""
+        day = F.date_add(F.lit(self.start), F.col("id").cast("int")).alias("date_day")
+        return with_day_attributes(spark.range((self.end - self.start).days, numPartitions=1).select(day))
+
+
+def with_day_attributes(days: DataFrame) -> DataFrame:
+    """Follow ``date_day`` with its calendar attributes. Weekdays count from Sunday = 1; weeks are ISO."""
+    return days.selectExpr(
+        "date_day",
+        "year(date_day) AS year",
+        "quarter(date_day) AS quarter",
+        "month(date_day) AS month",
+        "date_format(date_day, 'MMMM') AS month_name",
+        "dayofmonth(date_day) AS day_of_month",
+        "dayofweek(date_day) AS day_of_week",
+        "date_format(date_day, 'EEEE') AS day_name",
+        "weekofyear(date_day) AS week_of_year",
+        "weekday(date_day) >= 5 AS is_weekend",
+        *days.drop("date_day").columns,
+    )

@@ -101,9 +101,3 @@ def inventory(warehouse: Warehouse) -> DataFrame:
         )
         for (layer, name), rows in stored_tables(warehouse).items()
     )
-
-
-def register_views(warehouse: Warehouse) -> None:
-    """Name the stored tables for ``spark.sql``: ``bronze_<feed>``, ``silver_<feed>``, and the rest as they are."""
-    for (layer, name), rows in stored_tables(warehouse).items():
-        rows.createOrReplaceTempView(f"{layer}_{name}" if name in FEEDS else name)

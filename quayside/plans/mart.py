@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -52,6 +52,12 @@ MODELS: dict[str, Callable[[Mart], DataFrame]] = {
 }
 
 
+def raw_feeds(spark: SparkSession, location: str) -> Callable[[str], DataFrame]:
+    """A reader of each feed's unchecked records: a warehouse's bronze tables, or else an archive."""
+    warehouse = Warehouse(spark, location)
+    return cache(warehouse.read_bronze if warehouse.exists() else partial(read_raw, spark, location))
+
+
 class Mart:
     """One consistent view of the tables that models and reports read.
 

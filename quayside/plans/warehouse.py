@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from quayside.operators.history import History
 from quayside.plans.silver import SILVER
 from quayside.session import scratch_path, small_frame
-from quayside.sources.feeds import raw_schema
+from quayside.sources.feeds import as_raw, raw_schema
 from quayside.sources.folders import Folder
 from quayside.sources.tables import AppendTable, VersionedTable
 
@@ -55,7 +56,29 @@ class Warehouse:
         table = VersionedTable(self.root / "snapshots" / CUSTOMER_HISTORY)
         return History(table, "customer_unique_id", ("customer_city", "customer_state"))
 
+    def read_bronze(self, feed: str) -> DataFrame:
+        """A feed's bronze rows with every column that silver relies on, even if no file has had it."""
+        return as_raw(self.bronze(feed).read(at_least=raw_schema(feed)), feed)
+
+    def stream_bronze(self, feed: str) -> DataFrame:
+        return as_raw(self.bronze(feed).stream(at_least=raw_schema(feed)), feed)
+
     def read_silver(self, feed: str) -> DataFrame:
         """A feed's silver rows; an empty frame of the right columns if nothing has arrived yet."""
-        table = self.silver(feed)
-        return table.read() if table.batches() else SILVER[feed].clean(small_frame(self.spark, [], raw_schema(feed)))
+        return self.silver(feed).read(at_least=self._columns_if_empty(feed))
+
+    def stream_silver(self, feed: str) -> DataFrame:
+        return self.silver(feed).stream(at_least=self._columns_if_empty(feed))
+
+    def superseded(self) -> list[str]:
+        """The versions of all replaceable tables that are no longer current."""
+        namespaces = [self.root / name for name in ("snapshots", "gold", "live", "system")]
+        folders = [namespace / name for namespace in namespaces for name in namespace.names()]
+        beside = [VersionedTable(folder).progress for folder in folders]
+        folders += [progress / name for progress in beside for name in progress.names()]
+        return [path for folder in folders for path in VersionedTable(folder).superseded()]
+
+    def _columns_if_empty(self, feed: str) -> StructType | None:
+        if self.silver(feed).has(0):
+            return None
+        return SILVER[feed].typed(small_frame(self.spark, [], raw_schema(feed))).schema

@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.measures import MONEY_TOTAL, total
 from quayside.functions.times import utc_day, utc_month
+from quayside.operators.calendar import with_day_attributes
 from quayside.operators.dedup import commonest
 from quayside.operators.joins import lookup, union_all
 from quayside.operators.profile import sketched_text_profile
-from quayside.plans.mart import Mart
+from quayside.plans.mart import Mart, raw_feeds
 from quayside.plans.silver import SILVER
 from quayside.session import small_frame
-from quayside.sources.feeds import FEEDS, LANDED_AT, read_raw
+from quayside.sources.feeds import FEEDS, LANDED_AT
 
 # Each fact with the silver table that it starts from and its money column.
 FACT_SOURCES = {
@@ -51,11 +52,12 @@ def _conversion_outcomes(raw: DataFrame, feed: str) -> DataFrame:
     )
 
 
-def cast_failure_audit(spark: SparkSession, archive: str) -> DataFrame:
+def cast_failure_audit(spark: SparkSession, location: str) -> DataFrame:
     """Per converted column: how many values were missing, unreadable or fine, and the usual offender."""
+    raw = raw_feeds(spark, location)
     columns = [(feed, column, None, None) for feed, spec in SILVER.items() for column in spec.conversions]
     cells = [small_frame(spark, columns, "feed string, column_name string, outcome string, text string")]
-    cells += [_conversion_outcomes(read_raw(spark, archive, feed), feed) for feed in SILVER if SILVER[feed].conversions]
+    cells += [_conversion_outcomes(raw(feed), feed) for feed in SILVER if SILVER[feed].conversions]
     counted = union_all(cells).groupBy(*cells[0].columns).agg(F.count("*").alias("cells"))
     return counted.groupBy("feed", "column_name").agg(
         *(F.expr(f"sum(IF(outcome = '{outcome}', cells, 0)) AS {outcome}_values") for outcome in CONVERSION_OUTCOMES),
@@ -85,11 +87,12 @@ def fact_fanout_audit(spark: SparkSession, location: str) -> DataFrame:
     return union_all(compared(fact, *source) for fact, source in FACT_SOURCES.items()).where("fact_rows != silver_rows")
 
 
-def late_parent_report(spark: SparkSession, archive: str) -> DataFrame:
+def late_parent_report(spark: SparkSession, location: str) -> DataFrame:
     """Per link and landing month: how many rows came before their parent or without one, and how early."""
+    raw = raw_feeds(spark, location)
 
     def landings(feed: str, column: str) -> DataFrame:
-        rows = read_raw(spark, archive, feed).where(F.col(column).isNotNull())
+        rows = raw(feed).where(F.col(column).isNotNull())
         return rows.select(F.lit(feed).alias("child_feed"), F.col(column).alias("id"), utc_day(LANDED_AT).alias("day"))
 
     def waits(parent: str, column: str, child_feeds: tuple[str, ...]) -> DataFrame:
@@ -110,12 +113,48 @@ def late_parent_report(spark: SparkSession, archive: str) -> DataFrame:
     )
 
 
-def approx_bronze_profile(spark: SparkSession, archive: str) -> DataFrame:
+def approx_bronze_profile(spark: SparkSession, location: str) -> DataFrame:
     """Nulls, lengths and estimated variety of every raw column per landing month, to notice drift."""
+    raw = raw_feeds(spark, location)
 
     def profile(feed: str) -> DataFrame:
-        rows = read_raw(spark, archive, feed).withColumn("month_start", utc_month(LANDED_AT))
+        rows = raw(feed).withColumn("month_start", utc_month(LANDED_AT))
         monthly = sketched_text_profile(rows, FEEDS[feed], "month_start")
         return monthly.select(F.lit(feed).alias("feed"), "column_name", *monthly.drop("column_name").columns)
 
     return union_all(map(profile, FEEDS))
+
+
+def feed_freshness(spark: SparkSession, location: str) -> DataFrame:
+    """Per feed: its days with a delivery, its longest pause, and how many days it trails the freshest feed."""
+    raw = raw_feeds(spark, location)
+    landings = union_all(raw(feed).select(F.lit(feed).alias("feed"), utc_day(LANDED_AT).alias("day")) for feed in FEEDS)
+    pause = F.datediff("day", F.lag("day").over(Window.partitionBy("feed").orderBy("day")))
+    feeds = (
+        landings.groupBy("feed", "day")
+        .count()
+        .withColumn("pause", pause)
+        .groupBy("feed")
+        .agg(
+            F.sum("count").alias("row_count"),
+            F.count("*").alias("delivery_days"),
+            F.min("day").alias("first_day"),
+            F.max("day").alias("last_day"),
+            F.max("pause").alias("longest_gap_days"),
+        )
+    )
+    together = feeds.agg(F.collect_list(F.struct("*")).alias("feeds"), F.max("last_day").alias("freshest"))
+    behind = F.datediff("freshest", "last_day").alias("days_behind")
+    return together.select(F.inline("feeds"), "freshest").select(*feeds.columns, behind)
+
+
+def calendar_coverage(spark: SparkSession, location: str) -> DataFrame:
+    """Every day of the calendar and every other day with a purchase, with its attributes and order rows.
+
+    Facts on a day that is not ``in_calendar`` get no date key and drop out of every report by time.
+    """
+    mart = Mart.open(spark, location)
+    purchases = mart.silver("orders").groupBy(utc_day("order_purchase_timestamp").alias("date_day"))
+    purchases = purchases.agg(F.count("*").alias("order_rows")).dropna()
+    calendar = mart.gold("dim_date").select("date_day", F.lit(True).alias("in_calendar"))
+    return with_day_attributes(calendar.join(purchases, "date_day", "full").fillna({"in_calendar": False, "order_rows": 0}))

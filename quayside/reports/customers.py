@@ -15,7 +15,7 @@ from quayside.operators.spells import spells
 from quayside.plans.dimensions import ADDRESS
 from quayside.plans.mart import Mart
 from quayside.plans.orders import resolved_orders, standing_orders
-from quayside.plans.snapshot import PERSON
+from quayside.plans.snapshot import PERSON, customer_history
 from quayside.reports.star import with_customer
 from quayside.session import materialize
 from quayside.sources.tables import VersionedTable
@@ -125,3 +125,12 @@ def approx_distinct_buyers(spark: SparkSession, location: str) -> DataFrame:
     summaries = VersionedTable.scratch(spark, "buyer-sketches")
     summaries.replace(monthly_buyer_sketches(Mart.open(spark, location)))
     return buyers_by_period(summaries.read())
+
+
+def customer_moves(spark: SparkSession, location: str) -> DataFrame:
+    """How many persons each snapshot run saw move from one state to another, or within one."""
+    # A person has at most one version per run, so this window is small.
+    before = F.lag(F.struct("customer_state")).over(Window.partitionBy(PERSON).orderBy("valid_from"))
+    moves = customer_history(spark, location).withColumn("before", before).where(F.col("before").isNotNull())
+    flows = moves.selectExpr("valid_from AS noticed_at", "before.customer_state AS from_state", "customer_state AS to_state")
+    return flows.groupBy(*flows.columns).agg(F.count("*").alias("persons"))

@@ -14,8 +14,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
+from quayside.functions.parsing import to_instant
 from quayside.functions.times import utc
 from quayside.sources.folders import escape_glob
+from quayside.sources.provenance import SOURCE
 from quayside.sources.tables import FILES_PER_BATCH, file_stream
 
 LANDED_AT = "landed_at"
@@ -68,6 +70,19 @@ def raw_schema(feed: str) -> StructType:
     return text_schema(FEEDS[feed]).add(LANDED_AT, TimestampType())
 
 
+def as_raw(bronze: DataFrame, feed: str) -> DataFrame:
+    """Bronze rows in the shape of an archive: the feed's columns as text, and a landing time.
+
+    Rows that bring no landing time of their own take the modification time of their file.
+    """
+    types = dict(bronze.dtypes)
+    landed = F.col(LANDED_AT) if types[LANDED_AT] == "timestamp" else to_instant(LANDED_AT)
+    if SOURCE in types:
+        landed = F.coalesce(landed, F.col(SOURCE)["file_modification_time"])
+    as_text = {column: F.col(column).cast("string") for column in FEEDS[feed] if types[column] != "string"}
+    return bronze.withColumns({**as_text, LANDED_AT: landed})
+
+
 def read_raw(spark: SparkSession, archive: str, feed: str) -> DataFrame:
     """All archived records of a feed."""
     return spark.read.schema(raw_schema(feed)).parquet(f"{escape_glob(archive)}/raw_{feed}.parquet")

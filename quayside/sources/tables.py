@@ -170,9 +170,9 @@ class VersionedTable(Table):
         paths = [folder.pattern for folder in self._folders(manifest, parts)]
         return self.spark.read.schema(schema).parquet(*paths) if paths else small_frame(self.spark, [], schema)
 
-    def current_folder(self) -> Folder:
-        """Where the latest write put its files."""
-        return self._version(self._latest())
+    def current_folders(self) -> list[Folder]:
+        """The folders whose files make up the current content."""
+        return self._folders(self._manifest())
 
     def replace(self, rows: DataFrame, mark: int | str | None = None) -> None:
         """Replace the whole content. ``rows`` may be computed from the table itself."""
@@ -197,7 +197,8 @@ class VersionedTable(Table):
 
     def publish(self, staged: VersionedTable) -> None:
         """Take over a whole table that this run has just built elsewhere, without copying it."""
-        staged.current_folder().commit_as(self._version(self._latest() + 1))
+        (built,) = staged.current_folders()
+        built.commit_as(self._version(self._latest() + 1))
 
     def superseded(self) -> list[str]:
         """Versions that the current content does not use, for a retention policy to expire."""

@@ -29,4 +29,12 @@ def append_new_reviews(reviews: DataFrame, unique_reviews: AppendTable) -> None:
 
     Open the stream in ``stateful_session``, which keeps its ever-growing state on disk.
     """
-    drain(first_sightings(reviews.select(*FEEDS["order_reviews"])), unique_reviews, unique_reviews.append)
+
+    def append_batch(batch: DataFrame, batch_id: int) -> None:
+        if unique_reviews.has(batch_id):
+            # The rows are stored already, but the state only advances if the batch is computed.
+            batch.write.format("noop").mode("append").save()
+        else:
+            unique_reviews.append(batch, batch_id)
+
+    drain(first_sightings(reviews.select(*FEEDS["order_reviews"])), unique_reviews, append_batch)

@@ -9,14 +9,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.functions.parsing import to_instant
 from quayside.operators.expectations import failed_rules, passes, rule_counters
 from quayside.operators.joins import union_all
 from quayside.plans.silver import SILVER, SilverSpec
 from quayside.plans.warehouse import Warehouse
 from quayside.session import in_parallel, small_frame
-from quayside.sources.feeds import FEEDS, LANDED_AT, raw_schema, stream_raw, text_schema
-from quayside.sources.provenance import SOURCE
+from quayside.sources.feeds import FEEDS, LANDED_AT, raw_schema, stream_raw
 from quayside.streaming.runner import drain
 
 CHECKED_FEEDS = tuple(feed for feed, spec in SILVER.items() if spec.rules)
@@ -73,23 +71,9 @@ def _metrics(spark: SparkSession, feed: str, batch_id: int | None, counts: dict)
     return small_frame(spark, rows, METRICS_SCHEMA).coalesce(1)
 
 
-def bronze_stream(warehouse: Warehouse, feed: str) -> DataFrame:
-    """A feed's bronze table as a stream with every column that silver relies on.
-
-    Rows that bring no landing time of their own take the modification time of their file.
-    """
-    rows = warehouse.bronze(feed).stream(at_least=raw_schema(feed))
-    types = dict(rows.dtypes)
-    landed = to_instant(LANDED_AT) if types[LANDED_AT] != "timestamp" else F.col(LANDED_AT)
-    if SOURCE in types:
-        landed = F.coalesce(landed, F.col(SOURCE)["file_modification_time"])
-    as_text = {column: F.col(column).cast("string") for column in FEEDS[feed] if types[column] != "string"}
-    return rows.withColumns({**as_text, LANDED_AT: landed})
-
-
 def refresh_silver(warehouse: Warehouse, feeds: Sequence[str] = tuple(FEEDS)) -> dict[str, RowCounts]:
     """The silver job: refine the new bronze rows of all feeds side by side."""
-    return in_parallel(warehouse.spark, lambda feed: refine(warehouse, feed, bronze_stream(warehouse, feed)), feeds)
+    return in_parallel(warehouse.spark, lambda feed: refine(warehouse, feed, warehouse.stream_bronze(feed)), feeds)
 
 
 def rule_totals(warehouse: Warehouse) -> DataFrame:
@@ -107,7 +91,7 @@ def quarantined(warehouse: Warehouse) -> DataFrame:
     """An index of the quarantine tables: each dropped row's feed, id, broken rules and landing time."""
     return union_all(
         warehouse.quarantine(feed)
-        .read(at_least=raw_schema(feed).add(*text_schema(["failed_rules"])))
+        .read(at_least=raw_schema(feed).add("failed_rules", "string"))
         .select(F.lit(feed).alias("feed"), F.col(FEEDS[feed][0]).alias("record_id"), "failed_rules", LANDED_AT)
         for feed in CHECKED_FEEDS
     )

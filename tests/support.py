@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+import csv
 import math
 import os
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
 from quayside.sources.feeds import FEEDS
+from quayside.sources.folders import Folder
 
 
 def sample_archive(scale: str) -> str:
@@ -31,6 +35,32 @@ def write_archive(folder: Path, **feeds: Iterable[Mapping[str, object]]) -> str:
     return str(folder)
 
 
+def deliver(landing: Path, tag: str, feeds: Mapping[str, Iterable[Mapping]]) -> None:
+    """Land each feed's rows as the CSV file ``<feed>_<tag>.csv``."""
+    landing.mkdir(exist_ok=True)
+    for feed, records in feeds.items():
+        with open(landing / f"{feed}_{tag}.csv", "w", newline="", encoding="utf-8") as file:
+            writer = csv.DictWriter(file, FEEDS[feed], extrasaction="ignore")
+            writer.writeheader()
+            writer.writerows(records)
+
+
+@contextmanager
+def stopped_at(path_part: str, after_commit: bool = False) -> Iterator[None]:
+    """Expect the enclosed job to die as it commits to a path that contains ``path_part``."""
+    commit = Folder.commit_as
+
+    def dying_commit(staged: Folder, target: Folder) -> None:
+        if path_part not in target.path or after_commit:
+            commit(staged, target)
+        if path_part in target.path:
+            raise RuntimeError("stopped by the test")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+        patch.setattr(Folder, "commit_as", dying_commit)
+        yield
+
+
 def database(archive: str, landed_before: datetime | None = None, empty_as_null: bool = False):
     """An in-process DuckDB connection with the tables of an archive as views."""
     connection = duckdb.connect()
