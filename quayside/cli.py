@@ -161,7 +161,9 @@ def _parser() -> ArgumentParser:
     add("--format", choices=FORMATS, default="csv", help="the format and extension of the files")
     add("--prefix", nargs=2, action="append", default=[], metavar=("FEED", "PREFIX"), help="how a feed's files start")
     days = CALENDAR.start, CALENDAR.end
-    add("--calendar", nargs=2, type=date.fromisoformat, default=days, metavar=("FROM", "BEFORE"), help="dim_date's days")
+    add(
+        "--calendar", nargs=2, type=date.fromisoformat, default=days, metavar=("FROM", "BEFORE"), help="dim_date's days"
+    )
     add("--fail-on-violation", action="store_true", help="publish only the gold tables that pass their tests")
     add("--register", nargs="?", const="", metavar="PREFIX", help="name the tables in the catalog afterwards")
 

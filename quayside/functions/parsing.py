@@ -51,7 +51,13 @@ def to_double(column: str) -> Column:
 
 def to_instant(column: str) -> Column:
     """A ``timestamp`` read as UTC whatever the session's zone; a day without a clock is its midnight."""
-    return F.expr(
-        f"CASE WHEN `{column}` RLIKE r'{DAY_WITH_OPTIONAL_CLOCK}' "
-        f"THEN try_cast(concat(rpad(trim(`{column}`), 19, ' 00:00:00'), 'Z') AS TIMESTAMP) END"
-    )
+    text = f"`{column}`"
+    # Nearly all times are written in full. With the separators in place, the cast can judge the rest.
+    separators = f"substr({text}, 5, 1) = '-' AND substr({text}, 14, 1) = ':' AND substr({text}, 17, 1) = ':'"
+    digits_at_ends = f"{text} >= '1' AND contains('0123456789', substr({text}, 19))"
+    in_full = f"octet_length({text}) = 19 AND {separators} AND {digits_at_ends}"
+    completed = f"""CASE WHEN {in_full} THEN {text}
+        WHEN {text} RLIKE r'{DAY_WITH_OPTIONAL_CLOCK}' THEN rpad(trim({text}), 19, ' 00:00:00') END"""
+    # Naming the zone in every value is slow, and needless in a session that is in UTC anyway.
+    zoned = f"IF(current_timezone() IN ('UTC', 'Etc/UTC'), {completed}, concat({completed}, 'Z'))"
+    return F.expr(f"try_cast({zoned} AS TIMESTAMP)")

@@ -46,6 +46,7 @@ def freight_model(
         scored = later.withColumn("prediction", F.lit(0.0))
     else:
         regression = LinearRegression(labelCol="freight_value", solver="normal", regParam=1e-3)
-        scored = fit_and_store([regression], training, model_path or scratch_path(spark, "freight-model")).transform(later)
+        model = fit_and_store([regression], training, model_path or scratch_path(spark, "freight-model"))
+        scored = model.transform(later)
     estimate = F.greatest("prediction", F.lit(0.0)).alias("predicted_freight")
     return scored.select("order_id", "order_item_id", "freight_value", estimate)

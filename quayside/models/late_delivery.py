@@ -28,7 +28,9 @@ def order_features(mart: Mart) -> DataFrame:
     """Each order whose outcome is known, described only by what could be known when it was placed."""
     promised_days = F.datediff(utc_day("order_estimated_delivery_date"), "purchase_date")
     orders = resolved_orders(mart).dropna(subset=["purchase_date", "is_late"])
-    orders = orders.select("order_id", "purchased_at", "is_late", "zip_code_prefix", "state", promised_days.alias("days"))
+    orders = orders.select(
+        "order_id", "purchased_at", "is_late", "zip_code_prefix", "state", promised_days.alias("days")
+    )
     orders = materialize(orders, "orders")
     lines = mart.silver("order_items").select("order_id", "product_id", "seller_id")
     shipments = with_shipment(lines, orders, mart).groupBy("order_id").agg(
@@ -53,5 +55,6 @@ def late_delivery_model(
     """
     orders = materialize(order_features(Mart.open(spark, location)), "order-features")
     earlier, path = F.col("purchased_at") < F.lit(cutoff), model_path or scratch_path(spark, "late-delivery-model")
-    scored = with_probability(orders.where(~earlier), "late_probability", orders.where(earlier), "is_late", "traits", path)
+    training, later = orders.where(earlier), orders.where(~earlier)
+    scored = with_probability(later, "late_probability", training, "is_late", "traits", path)
     return scored.select("order_id", "is_late", "late_probability")

@@ -33,7 +33,9 @@ def _rules(purchases: Cooccurrence) -> DataFrame:
     buyers = purchases.item_counts()
     # One common buyer is put down to chance, and rules from rarely bought products are toned down.
     confidence = (F.col("shared") - 1) / (F.col("groups") + PRIOR_BUYERS)
-    related = lookup(purchases.pairs(MIN_COMMON_BUYERS), buyers, "item").select("item", "other", confidence.alias("score"))
+    # What only resellers have in common says nothing about taste.
+    pairs = purchases.pairs(MIN_COMMON_BUYERS, giants_suffice=False)
+    related = lookup(pairs, buyers, "item").select("item", "other", confidence.alias("score"))
     popular = buyers.select(F.lit(None), "item", F.col("groups") / purchases.group_count())
     return related.union(popular).select(F.struct("item").alias("cue"), "other", "score")
 
@@ -43,8 +45,8 @@ def _pages(rules: DataFrame) -> DataFrame:
     placed, _ = running_totals(rules, [F.col("cue"), F.desc("score"), F.col("other")], {"place": F.lit(1)})
     starts = placed.groupBy("cue").agg(F.min("place").alias("start"))
     page = F.floor((F.col("place") - F.col("start")) / RULES_PER_PAGE).alias("page")
-    pages = lookup(placed, starts, "cue").groupBy("cue", page).agg(F.collect_list(F.struct("other", "score")).alias("rules"))
-    return materialize(pages, "rule-pages")
+    entries = F.collect_list(F.struct("other", "score")).alias("rules")
+    return materialize(lookup(placed, starts, "cue").groupBy("cue", page).agg(entries), "rule-pages")
 
 
 def recommend(purchases: Cooccurrence, count: int) -> DataFrame:

@@ -22,7 +22,9 @@ def _standardized(habits: DataFrame) -> DataFrame:
     """Each person as a ``point``: the logarithms of their habits, at mean 0 and deviation 1."""
     logs = [F.log1p(F.col(habit).cast("double")) for habit in HABITS]
     spread = habits.agg(*(F.struct(F.avg(log), F.stddev_pop(log), F.min(log) < F.max(log)) for log in logs)).first()
-    scaled = ((log - mean) / deviation if varies else F.lit(0.0) for log, (mean, deviation, varies) in zip(logs, spread))
+    scaled = (
+        (log - mean) / deviation if varies else F.lit(0.0) for log, (mean, deviation, varies) in zip(logs, spread)
+    )
     return habits.select(PERSON, F.array(*scaled).alias("point"))
 
 
@@ -51,7 +53,8 @@ def _centres(points: DataFrame, segments: int) -> list[list[float]]:
 def customer_segments(spark: SparkSession, location: str, segments: int = 5) -> DataFrame:
     """Each buyer's segment, numbered from the largest, and their distance from that segment's mean."""
     points = _standardized(buying_habits(Mart.open(spark, location)))
-    distances = F.array(*(_squared_distance(F.lit(centre)) for centre in _centres(points, segments))).cast("array<double>")
+    centres = [F.lit(centre) for centre in _centres(points, segments)]
+    distances = F.array(*map(_squared_distance, centres)).cast("array<double>")
     assigned = points.withColumn("cluster", F.array_position(distances, F.array_min(distances)))
 
     mean = F.array(*(F.avg(F.col("point")[axis]) for axis in range(len(HABITS))))

@@ -46,7 +46,9 @@ def fit_themes(documents: DataFrame, theme_counts: Sequence[int]) -> LDAModel:
     return max(in_parallel(documents.sparkSession, fit, theme_counts).values(), key=lambda fitted: fitted[0])[1]
 
 
-def review_complaint_topics(spark: SparkSession, location: str, theme_counts: Sequence[int] = THEME_COUNTS) -> DataFrame:
+def review_complaint_topics(
+    spark: SparkSession, location: str, theme_counts: Sequence[int] = THEME_COUNTS
+) -> DataFrame:
     """One row per low-scored comment and theme, with the theme's typical words and its ``weight`` in the comment.
 
     A comment that has none of the words typical of complaints is listed once, without a theme.

@@ -12,9 +12,10 @@ from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.functions.quoting import identifier, literal
 from quayside.operators.joins import union_all
 from quayside.session import small_frame
 
@@ -38,16 +39,16 @@ class Assertion:
     parent: tuple[str, str] | None = None
     label: str | None = None
 
-    def evidence(self) -> tuple[Column, Column]:
-        """Whether a row matters to this test, and the value to count it under."""
-        column = F.col(self.columns[0])
+    def evidence(self) -> tuple[str, str]:
+        """SQL for whether a row matters to this test, and for the value to count it under."""
+        columns = ", ".join(map(identifier, self.columns))
         if self.kind == UNIQUE_COMBINATION:
-            return F.lit(True), F.to_json(F.struct(*self.columns))
+            return "true", f"to_json(struct({columns}))"
         if self.kind == NOT_NULL:
-            return column.isNull(), F.col(self.label) if self.label else F.lit(None)
+            return f"{columns} IS NULL", identifier(self.label) if self.label else "NULL"
         if self.kind == ACCEPTED_VALUES:
-            return ~column.isin(*self.accepted), column
-        return column.isNotNull(), column
+            return f"{columns} NOT IN ({', '.join(map(literal, self.accepted))})", columns
+        return f"{columns} IS NOT NULL", columns
 
 
 def unique(table: str, column: str) -> Assertion:
@@ -84,18 +85,19 @@ def _described(tests: Sequence[Assertion], like: DataFrame) -> DataFrame:
 
 
 def _offending_values(tests: Sequence[Assertion], table: Callable[[str], DataFrame]) -> DataFrame:
-    def entry(number: int, matters: Column, value: Column, is_parent: bool) -> Column:
-        fields = F.lit(number).alias("test"), value.cast("string").alias("value"), F.lit(is_parent).alias("is_parent")
-        return F.when(matters, F.struct(*fields))
+    def entry(number: int, matters: str, value: str, is_parent: bool) -> str:
+        return f"IF({matters}, struct({number} AS test, string({value}) AS value, {is_parent} AS is_parent), NULL)"
 
     entries = defaultdict(list)
     for number, test in enumerate(tests):
         entries[test.table].append(entry(number, *test.evidence(), is_parent=False))
         if test.parent:
-            parent_table, key = test.parent[0], F.col(test.parent[1])
-            entries[parent_table].append(entry(number, key.isNotNull(), key, is_parent=True))
+            parent_table, key = test.parent[0], identifier(test.parent[1])
+            entries[parent_table].append(entry(number, f"{key} IS NOT NULL", key, is_parent=True))
 
-    evidence = union_all(table(name).select(F.inline(F.array(*columns))) for name, columns in entries.items())
+    evidence = union_all(
+        table(name).selectExpr(f"inline(array({', '.join(found)}))") for name, found in entries.items()
+    )
     counted = (
         evidence.where(F.col("test").isNotNull())
         .groupBy("test", "value")

@@ -35,9 +35,10 @@ def _count_pairs(members: DataFrame, block_items: int) -> DataFrame:
         F.pmod(F.xxhash64("item"), blocks).alias("block"),
         F.explode(F.sequence(F.lit(0), blocks - 1)).alias("partner"),
     )
-    cells = spread.groupBy("group", F.least("block", "partner").alias("a"), F.greatest("block", "partner").alias("b")).agg(
-        *(F.collect_list(F.when(F.col("block") == side("block", "partner"), F.col("item"))).alias(name)
-          for name, side in (("in_a", F.least), ("in_b", F.greatest)))
+    cells = (
+        spread.withColumns({"a": F.least("block", "partner"), "b": F.greatest("block", "partner")})
+        .groupBy("group", "a", "b")
+        .agg(*(F.expr(f"collect_list(item) FILTER (WHERE block = {side}) AS in_{side}") for side in "ab"))
     )
     pairs = cells.select("a", "b", "in_b", F.explode("in_a").alias("x")).withColumn("y", F.explode("in_b"))
     return (
@@ -71,12 +72,15 @@ class Cooccurrence:
         """Each ``item`` with the number of ``groups`` that hold it."""
         return self.members.groupBy("item").agg(F.count("*").alias("groups"))
 
-    def pairs(self, min_shared: int) -> DataFrame:
-        """Each ``item`` and ``other`` item that have ``shared`` at least so many groups, both ways."""
+    def pairs(self, min_shared: int, giants_suffice: bool = True) -> DataFrame:
+        """Each ``item`` and ``other`` item that have ``shared`` at least so many groups, both ways.
+
+        Unless ``giants_suffice``, at least one of those groups must be an ordinary one.
+        """
         frequent = lookup(self.members, self.item_counts().where(F.col("groups") >= min_shared), "item", "semi")
         found = self._ordinary_pairs(frequent).selectExpr("item", "other", "shared + shared_giants AS shared")
         found = found.where(F.col("shared") >= min_shared)
-        if len(self._giants) >= min_shared:
+        if giants_suffice and len(self._giants) >= min_shared:
             masks = self._masks(frequent).where(F.bit_count("mask") >= min_shared)
             kinds = self._mask_pairs(masks).where(F.col("shared") >= min_shared)
             halves = lookup(masks, kinds, "mask", "inner")

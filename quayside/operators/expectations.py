@@ -9,6 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from quayside.functions.parsing import WHOLE_NUMBER
+from quayside.functions.quoting import identifier, literal
 
 DROP = "drop"
 WARN = "warn"
@@ -30,51 +31,58 @@ class Rule:
         """The same rule, counting the rows that fail it but keeping them."""
         return replace(self, action=WARN)
 
-    def failed(self) -> Column:
-        return F.expr(f"({self.predicate}) IS NOT TRUE")
+    @property
+    def broken(self) -> str:
+        return f"({self.predicate}) IS NOT TRUE"
 
 
 def not_null(name: str, column: str) -> Rule:
-    return Rule(name, f"`{column}` IS NOT NULL")
+    return Rule(name, f"{identifier(column)} IS NOT NULL")
 
 
 def one_of(name: str, column: str, values: Sequence[str]) -> Rule:
-    escaped = (value.replace("\\", "\\\\").replace("'", "\\'") for value in values)
-    return Rule(name, f"`{column}` IN ('" + "', '".join(escaped) + "')")
+    return Rule(name, f"{identifier(column)} IN ({', '.join(map(literal, values))})")
 
 
 def whole_number_between(name: str, text_column: str, low: int, high: int) -> Rule:
-    in_range = f"try_cast(`{text_column}` AS BIGINT) BETWEEN {low} AND {high}"
-    return Rule(name, f"`{text_column}` RLIKE r'{WHOLE_NUMBER}' AND {in_range}")
+    text = identifier(text_column)
+    return Rule(name, f"{text} RLIKE {literal(WHOLE_NUMBER)} AND try_cast({text} AS BIGINT) BETWEEN {low} AND {high}")
 
 
 def positive(name: str, column: str) -> Rule:
-    return Rule(name, f"`{column}` > 0")
+    return Rule(name, f"{identifier(column)} > 0")
 
 
 def positive_if_known(name: str, column: str) -> Rule:
-    return Rule(name, f"(`{column}` > 0) IS NOT FALSE")
+    return Rule(name, f"({identifier(column)} > 0) IS NOT FALSE")
 
 
-def passes(rules: Sequence[Rule], action: str = DROP) -> Column:
-    """Whether a row meets every rule of one action; never null."""
-    return F.expr(" AND ".join(f"({rule.predicate}) IS TRUE" for rule in rules if rule.action == action) or "true")
+def _all_met(rules: Sequence[Rule], action: str) -> str:
+    return " AND ".join(f"({rule.predicate}) IS TRUE" for rule in rules if rule.action == action) or "true"
 
 
-def failed_rules(rules: Sequence[Rule], action: str = DROP) -> Column:
-    """The sorted, comma-separated names of the rules of one action that a row breaks."""
-    by_name = sorted((rule for rule in rules if rule.action == action), key=lambda rule: rule.name)
-    return F.concat_ws(",", *(F.when(rule.failed(), rule.name) for rule in by_name))
+def passes(rules: Sequence[Rule]) -> Column:
+    """Whether no rule drops a row; never null."""
+    return F.expr(_all_met(rules, DROP))
+
+
+def failed_rules(rules: Sequence[Rule]) -> Column:
+    """The sorted, comma-separated names of the drop rules that a row breaks."""
+    by_name = sorted((rule for rule in rules if rule.action == DROP), key=lambda rule: rule.name)
+    return F.concat_ws(",", *(F.when(F.expr(rule.broken), rule.name) for rule in by_name))
 
 
 def rule_counters(rules: Sequence[Rule]) -> list[Column]:
     """Aggregates that account for every row, and count each rule's failures over all rows.
 
-    They suit ``DataFrame.observe``, which gathers them in the pass that writes the kept rows.
+    They suit ``DataFrame.observe``, which gathers them in the pass that writes the rows.
     """
-    return [
-        F.count("*").alias("rows_read"),
-        F.count_if(~passes(rules)).alias("rows_dropped"),
-        F.count_if(passes(rules) & ~passes(rules, WARN)).alias("rows_warned"),
-        *(F.count_if(rule.failed()).alias(f"failed_{rule.name}") for rule in rules),
-    ]
+    kept = _all_met(rules, DROP)
+    counted = {
+        "rows_read": "true",
+        "rows_written": kept,
+        "rows_dropped": f"NOT ({kept})",
+        "rows_warned": f"{kept} AND NOT ({_all_met(rules, WARN)})",
+        **{f"failed_{rule.name}": rule.broken for rule in rules},
+    }
+    return [F.expr(f"count_if({condition}) AS {identifier(name)}") for name, condition in counted.items()]

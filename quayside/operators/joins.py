@@ -27,7 +27,8 @@ def lookup(
     renamed = {column: f"_parent_{column}" for column in (KEY_HASH, *key)}
     same_key = F.expr(" AND ".join(f"`{column}` = `{other}`" for column, other in renamed.items()))
     hashed_parents = parents.withColumn(KEY_HASH, key_hash).withColumnsRenamed(renamed)
-    joined = rows.withColumn(KEY_HASH, key_hash).join(hashed_parents, same_key if also is None else same_key & also, how)
+    matches = same_key if also is None else same_key & also
+    joined = rows.withColumn(KEY_HASH, key_hash).join(hashed_parents, matches, how)
     return joined.drop(KEY_HASH, *renamed.values())
 
 

@@ -2,15 +2,37 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.operators.joins import union_all
+from quayside.session import small_frame
+
 # 2**14 registers per sketch: 16 KB at most, for a standard error of 0.8%.
 SKETCH_BITS = 14
 
 
+def table_sizes(
+    tables: Mapping[tuple, DataFrame], labels: str, amounts: Mapping[tuple, str] | None = None
+) -> DataFrame:
+    """The ``row_count`` of each table, and the total ``amount`` of those that name a money column.
+
+    The keys of ``tables`` are the values of the columns that the schema ``labels`` describes. All
+    tables are measured in one stage.
+    """
+    numbered = union_all(
+        rows.selectExpr(f"{number} AS number", f"CAST({(amounts or {}).get(key, 'NULL')} AS DECIMAL(12,2)) AS amount")
+        for number, (key, rows) in enumerate(tables.items())
+    )
+    sizes = numbered.groupBy("number").agg(F.count("*").alias("row_count"), F.sum("amount").alias("amount"))
+    named = small_frame(
+        sizes.sparkSession, [(number, *key) for number, key in enumerate(tables)], f"number int, {labels}"
+    )
+    return named.join(sizes, "number", "left").fillna(0, "row_count").drop("number")
+
+
 def null_counts(rows: DataFrame) -> DataFrame:
     """One row per column, with the table's ``row_count`` and the column's ``null_count``."""
     profiles = (

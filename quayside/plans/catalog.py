@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
+from quayside.functions.quoting import identifier
 from quayside.plans.mart import GOLD_TABLES
 from quayside.plans.warehouse import CUSTOMER_HISTORY, LAYERS, Warehouse
 from quayside.sources.feeds import FEEDS
 from quayside.sources.tables import AppendTable, VersionedTable
 
 
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
 def register(warehouse: Warehouse, prefix: str = "") -> None:
     """Make every stored table readable as ``<prefix><layer>.<table>``, such as ``gold.dim_customer``.
 
@@ -19,9 +16,12 @@ def register(warehouse: Warehouse, prefix: str = "") -> None:
     A ``prefix`` lets several warehouses, such as development and production, share one catalog.
     """
     spark = warehouse.spark
-    database = {layer: _quoted(prefix + layer) for layer in LAYERS}
+    database = {layer: identifier(prefix + layer) for layer in LAYERS}
     for layer in LAYERS:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database[layer]} LOCATION :folder", {"folder": (warehouse.root / layer).path})
+        spark.sql(
+            f"CREATE DATABASE IF NOT EXISTS {database[layer]} LOCATION :folder",
+            {"folder": (warehouse.root / layer).path},
+        )
     for feed in FEEDS:
         _register_growing(warehouse.bronze(feed), f"{database['bronze']}.{feed}")
         _register_growing(warehouse.silver(feed), f"{database['silver']}.{feed}")
@@ -38,7 +38,7 @@ def _register_growing(table: AppendTable, name: str) -> None:
     if not spark.catalog.tableExists(name):
         spark.catalog.createTable(name, table.folder.path, "parquet", schema, recursiveFileLookup="true")
     known = spark.table(name).columns
-    if added := [f"{_quoted(new.name)} {new.dataType.simpleString()}" for new in schema if new.name not in known]:
+    if added := [f"{identifier(new.name)} {new.dataType.simpleString()}" for new in schema if new.name not in known]:
         spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({', '.join(added)})")
     spark.catalog.refreshTable(name)
 
@@ -47,5 +47,5 @@ def _register_current(table: VersionedTable, name: str) -> None:
     """A view of the current version, which is switched in one step."""
     if table.exists() and (folders := table.current_folders()):
         choices = ",".join(folder.path.removeprefix(f"{table.folder.path}/") for folder in folders)
-        files = _quoted(f"{table.folder.pattern}/{{{choices}}}")
+        files = identifier(f"{table.folder.pattern}/{{{choices}}}")
         table.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.{files}")

@@ -13,8 +13,8 @@ from quayside.operators.dedup import ascending, commonest, first_per_key, nulls_
 from quayside.operators.joins import lookup
 from quayside.plans.silver import PRODUCT_MEASUREMENTS
 
-# The days of dim_date unless a load asks for others. The end is exclusive.
-CALENDAR = Calendar(date(2016, 1, 1), date(2019, 12, 31))
+# The days of dim_date unless a load asks for others: the years 2016 to 2019, whole.
+CALENDAR = Calendar(date(2016, 1, 1), date(2020, 1, 1))
 
 CUSTOMER_ADDRESS = ("customer_zip_code_prefix", "customer_city", "customer_state")
 SELLER_ADDRESS = ("seller_zip_code_prefix", "seller_city", "seller_state")

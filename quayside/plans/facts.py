@@ -35,7 +35,9 @@ def with_date_key(rows: DataFrame, instant: Column, dim_date: DataFrame) -> Data
     return rows.join(days, utc_day(instant) == F.col("sk_date"), "left")
 
 
-def order_keys(orders: DataFrame, customers: DataFrame, dim_date: DataFrame, dim_customer: DataFrame | None) -> DataFrame:
+def order_keys(
+    orders: DataFrame, customers: DataFrame, dim_date: DataFrame, dim_customer: DataFrame | None
+) -> DataFrame:
     """Each order row's status, customer key and date key, resolved once for all three facts.
 
     An order's ``customer_id`` is issued per order, so the person is reached through the customer

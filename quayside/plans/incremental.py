@@ -105,12 +105,19 @@ def _changed_parents(mart: Mart, is_new: Column) -> dict[str, DataFrame]:
     }
 
 
-def _flag_affected(lines: DataFrame, changed: dict[str, DataFrame]) -> DataFrame:
+def _affected(lines: DataFrame, changed: dict[str, DataFrame]) -> DataFrame:
+    """The lines that refer to at least one changed id."""
     flagged = lines
     for column, ids in changed.items():
         flagged = lookup(flagged, ids.distinct().withColumn(f"{column}_changed", F.lit(True)), column)
-    affected = F.coalesce(*(f"{column}_changed" for column in changed), F.lit(False))
-    return flagged.select(*lines.columns, affected.alias("affected"))
+    return flagged.where(" OR ".join(f"{column}_changed" for column in changed)).select(*lines.columns)
+
+
+def _item_facts(lines: DataFrame, orders: DataFrame, mart: Mart) -> DataFrame:
+    keys = order_keys(orders, mart.silver("customers"), mart.gold("dim_date"), dim_customer=None)
+    return item_facts(
+        lines, keys, mart.gold("dim_product"), mart.gold("dim_seller"), "product_id", "seller_id", LANDED_AT
+    )
 
 
 def update_item_facts(table: VersionedTable, mart: Mart, is_new: Column, run: int) -> None:
@@ -124,17 +131,19 @@ def update_item_facts(table: VersionedTable, mart: Mart, is_new: Column, run: in
         return
     part = month_part(utc_day(LANDED_AT))
     lines = mart.silver("order_items").select(*FEEDS["order_items"], LANDED_AT)
-    changed = _changed_parents(mart, is_new) if table.exists() else {}
-    affected = _flag_affected(lines.where(~is_new), changed).where("affected").drop("affected")
-    to_build = materialize(lines.where(is_new).union(affected), "lines")
+    if not table.exists():
+        table.replace_parts(_by_part(_item_facts(lines, mart.silver("orders"), mart), part), part, (), run)
+        return
+    outdated = materialize(_affected(lines.where(~is_new), _changed_parents(mart, is_new)), "outdated-lines")
+    to_build = lines.where(is_new).union(outdated)
     months = [row[0] for row in to_build.select(part).distinct().collect()]
+    their_orders = lookup(mart.silver("orders"), to_build.select("order_id").distinct(), "order_id", "semi")
 
-    orders = lookup(mart.silver("orders"), to_build.select("order_id").distinct(), "order_id", "semi")
-    keys = order_keys(orders, mart.silver("customers"), mart.gold("dim_date"), None)
-    dimensions = mart.gold("dim_product"), mart.gold("dim_seller")
-    rebuilt = item_facts(to_build, keys, *dimensions, "product_id", "seller_id", LANDED_AT)
-    kept = _flag_affected(table.read(months, if_absent=rebuilt.schema), changed).where("NOT affected").drop("affected")
-    table.replace_parts(_by_part(kept.union(rebuilt), part), part, months, run)
+    # As fields of a struct, null ids match each other.
+    parents = F.struct("order_id", "product_id", "seller_id").alias("parents")
+    kept = lookup(table.read(months).select("*", parents), outdated.select(parents).distinct(), "parents", "anti")
+    rows = kept.drop("parents").union(_item_facts(to_build, their_orders, mart))
+    table.replace_parts(_by_part(rows, part), part, months, run)
 
 
 def incremental_item_facts(spark: SparkSession, location: str, runs: Sequence[Run] = REPLAY) -> DataFrame:

@@ -7,11 +7,9 @@ from collections.abc import Collection, Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from quayside.functions.measures import MONEY_TOTAL
 from quayside.operators.calendar import Calendar
-from quayside.operators.joins import union_all
+from quayside.operators.profile import table_sizes
 from quayside.plans.dimensions import CALENDAR
 from quayside.plans.gold import build_gold
 from quayside.plans.mart import GOLD_TABLES, Mart
@@ -92,12 +90,4 @@ def stored_tables(warehouse: Warehouse) -> dict[tuple[str, str], DataFrame]:
 
 def inventory(warehouse: Warehouse) -> DataFrame:
     """One row per stored table, with its row count and, where it holds money, its total."""
-    return union_all(
-        rows.agg(
-            F.lit(layer).alias("layer"),
-            F.lit(name).alias("table_name"),
-            F.count("*").alias("row_count"),
-            F.sum(AMOUNTS.get((layer, name), F.lit(None))).cast(MONEY_TOTAL).alias("amount"),
-        )
-        for (layer, name), rows in stored_tables(warehouse).items()
-    )
+    return table_sizes(stored_tables(warehouse), "layer string, table_name string", AMOUNTS)

@@ -70,4 +70,5 @@ def resolved_orders(mart: Mart) -> DataFrame:
 
 def standing_orders(mart: Mart) -> DataFrame:
     """The resolved orders that have a purchase time and were not abandoned."""
-    return resolved_orders(mart).where(F.col("purchased_at").isNotNull() & ~F.col("order_status").isin(*ABANDONED_STATUSES))
+    abandoned = F.col("order_status").isin(*ABANDONED_STATUSES)
+    return resolved_orders(mart).where(F.col("purchased_at").isNotNull() & ~abandoned)

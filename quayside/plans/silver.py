@@ -6,10 +6,12 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from quayside.functions.parsing import to_double, to_instant, to_int, to_money
 from quayside.operators.expectations import (
     Rule,
+    failed_rules,
     not_null,
     one_of,
     passes,
@@ -18,6 +20,8 @@ from quayside.operators.expectations import (
     whole_number_between,
 )
 
+REJECTED = "_rejected"
+
 # Every status that an order can have, in the order in which one supersedes another.
 ORDER_STATUSES = ("created", "approved", "invoiced", "processing", "shipped", "delivered", "unavailable", "canceled")
 
@@ -46,6 +50,12 @@ class SilverSpec:
         """The typed rows that no rule drops. ``raw`` may be a batch or a stream."""
         return self.typed(raw).where(passes(self.rules))
 
+    def checked(self, raw: DataFrame) -> DataFrame:
+        """All rows, typed. For those that are to be dropped, ``REJECTED`` holds the raw row and the reasons."""
+        with_reasons = F.col(REJECTED).withField("failed_rules", failed_rules(self.rules))
+        typed = self.typed(raw.withColumn(REJECTED, F.struct("*")))
+        return typed.withColumn(REJECTED, F.when(~passes(self.rules), with_reasons))
+
 
 SILVER = {
     "customers": SilverSpec(

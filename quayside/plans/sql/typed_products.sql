@@ -3,7 +3,8 @@ SELECT delivered.* REPLACE (
     CASE WHEN regexp_full_match(product_name_lenght, spelling)
         THEN try_cast(trunc(try_cast(trim(product_name_lenght) AS DOUBLE)) AS INTEGER) END AS product_name_lenght,
     CASE WHEN regexp_full_match(product_description_lenght, spelling)
-        THEN try_cast(trunc(try_cast(trim(product_description_lenght) AS DOUBLE)) AS INTEGER) END AS product_description_lenght,
+        THEN try_cast(trunc(try_cast(trim(product_description_lenght) AS DOUBLE)) AS INTEGER)
+        END AS product_description_lenght,
     CASE WHEN regexp_full_match(product_photos_qty, spelling)
         THEN try_cast(trunc(try_cast(trim(product_photos_qty) AS DOUBLE)) AS INTEGER) END AS product_photos_qty,
     CASE WHEN regexp_full_match(product_weight_g, spelling) AND isfinite(try_cast(trim(product_weight_g) AS DOUBLE))

@@ -72,7 +72,8 @@ def fact_fanout_audit(spark: SparkSession, location: str) -> DataFrame:
     def compared(fact: str, feed: str, money: str | None) -> DataFrame:
         sides = {"silver": mart.silver(feed), "fact": mart.gold(fact)}
         rows = union_all(
-            table.selectExpr("order_id", f"'{side}' AS side", f"{money or 0} AS amount") for side, table in sides.items()
+            table.selectExpr("order_id", f"'{side}' AS side", f"{money or 0} AS amount")
+            for side, table in sides.items()
         )
         amounts = {side: total(F.when(F.col("side") == side, F.col("amount"))) for side in sides}
         amounts["excess"] = amounts["fact"] - amounts["silver"]
@@ -97,18 +98,18 @@ def late_parent_report(spark: SparkSession, location: str) -> DataFrame:
 
     def waits(parent: str, column: str, child_feeds: tuple[str, ...]) -> DataFrame:
         arrivals = landings(parent, column).groupBy("id").agg(F.min("day").alias("parent_day"))
-        children = union_all(landings(feed, column) for feed in child_feeds)
+        children = union_all(landings(feed, column) for feed in child_feeds).groupBy("child_feed", "id", "day").count()
         return lookup(children, arrivals, "id").withColumn("parent_feed", F.lit(parent))
 
-    wait = F.datediff("parent_day", "day")
     return (
         union_all(waits(parent, *link) for parent, link in PARENT_FEEDS.items())
+        .withColumn("wait", F.datediff("parent_day", "day"))
         .groupBy("child_feed", "parent_feed", F.trunc("day", "month").alias("month_start"))
         .agg(
-            F.count("*").alias("child_rows"),
-            F.count_if(wait.isNull()).alias("orphan_rows"),
-            F.count_if(wait > 0).alias("waiting_rows"),
-            F.max(F.when(wait > 0, wait)).alias("max_wait_days"),
+            F.expr("sum(count) AS child_rows"),
+            F.expr("sum(IF(wait IS NULL, count, 0)) AS orphan_rows"),
+            F.expr("sum(IF(wait > 0, count, 0)) AS waiting_rows"),
+            F.expr("max(wait) FILTER (WHERE wait > 0) AS max_wait_days"),
         )
     )
 
@@ -157,4 +158,5 @@ def calendar_coverage(spark: SparkSession, location: str) -> DataFrame:
     purchases = mart.silver("orders").groupBy(utc_day("order_purchase_timestamp").alias("date_day"))
     purchases = purchases.agg(F.count("*").alias("order_rows")).dropna()
     calendar = mart.gold("dim_date").select("date_day", F.lit(True).alias("in_calendar"))
-    return with_day_attributes(calendar.join(purchases, "date_day", "full").fillna({"in_calendar": False, "order_rows": 0}))
+    days = calendar.join(purchases, "date_day", "full").fillna({"in_calendar": False, "order_rows": 0})
+    return with_day_attributes(days)

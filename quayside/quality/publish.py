@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.operators.assertions import Assertion, outcomes
-from quayside.operators.joins import union_all
+from quayside.operators.profile import table_sizes
 from quayside.plans.gold import build_gold
 from quayside.plans.mart import GOLD_TABLES, Mart
 from quayside.plans.warehouse import Warehouse
@@ -31,8 +31,8 @@ class Decision(NamedTuple):
     status: str
 
 
-def _row_counts(tables: dict[str, DataFrame], name: str) -> DataFrame:
-    return union_all(rows.agg(F.lit(table).alias("table_name"), F.count("*").alias(name)) for table, rows in tables.items())
+def _row_counts(table: Callable[[str], DataFrame]) -> DataFrame:
+    return table_sizes({(name,): table(name) for name in GOLD_TABLES}, "table_name string").drop("amount")
 
 
 def publish_tested(source: Mart, warehouse: Warehouse, tests: Sequence[Assertion] = GOLD_TESTS) -> list[Decision]:
@@ -46,7 +46,7 @@ def publish_tested(source: Mart, warehouse: Warehouse, tests: Sequence[Assertion
     report = warehouse.system(TEST_REPORT)
     report.replace(outcomes(tests, staged.gold))
     failed = dict(report.read().where(~F.col("passed")).groupBy("table_name").count().collect())
-    sizes = dict(_row_counts({name: staged.gold(name) for name in GOLD_TABLES}, "staged_rows").collect())
+    sizes = dict(_row_counts(staged.gold).collect())
 
     status = {}
     for name, inputs in GOLD_TABLES.items():
@@ -71,5 +71,5 @@ def gold_gated_publish(spark: SparkSession, location: str) -> DataFrame:
         publish_tested(Mart.open(spark, location), warehouse),
         "table_name string, staged_rows bigint, tests int, failed_tests int, status string",
     )
-    published = {name: warehouse.gold(name).read(if_absent=decisions.schema) for name in GOLD_TABLES}
-    return decisions.join(_row_counts(published, "published_rows"), "table_name")
+    published = _row_counts(lambda name: warehouse.gold(name).read(if_absent=decisions.schema))
+    return decisions.join(published.withColumnRenamed("row_count", "published_rows"), "table_name")

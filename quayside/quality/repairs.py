@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from quayside.operators.expectations import passes
 from quayside.operators.joins import union_all
 from quayside.plans.mart import raw_feeds
-from quayside.plans.silver import SILVER
-from quayside.streaming.silver import CHECKED_FEEDS, rejected
+from quayside.plans.silver import REJECTED, SILVER
+from quayside.streaming.silver import CHECKED_FEEDS
 
 # By feed and column, a rewrite of the raw text that cannot change its meaning.
 REPAIRS = {
     "orders": {"order_status": "lower(trim(order_status))"},
-    "customers": {"customer_zip_code_prefix": r"regexp_replace(customer_zip_code_prefix, r'^ *(\d{5})-\d{3} *\z', '$1')"},
+    "customers": {
+        "customer_zip_code_prefix": r"regexp_replace(customer_zip_code_prefix, r'^ *(\d{5})-\d{3} *\z', '$1')"
+    },
     "order_items": {"price": r"regexp_replace(price, r'^ *(?:R\$ *)?(\d+)[.,](\d{1,2}) *\z', '$1.$2')"},
 }
 
@@ -30,7 +32,8 @@ def quarantine_repair_yield(spark: SparkSession, location: str) -> DataFrame:
 
     def retried(feed: str) -> DataFrame:
         spec = SILVER[feed]
-        rows = spec.typed(repaired(rejected(raw(feed), spec), feed))
+        dropped = spec.checked(raw(feed)).where(~passes(spec.rules)).select(f"{REJECTED}.*")
+        rows = spec.typed(repaired(dropped, feed))
         return rows.select(F.lit(feed).alias("feed"), "failed_rules", passes(spec.rules).alias("passes"))
 
     return (

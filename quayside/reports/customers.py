@@ -76,9 +76,9 @@ def customer_history_backfill(spark: SparkSession, location: str) -> DataFrame:
     """Each person's address history as their orders tell it, for the time before snapshots were taken."""
     orders = resolved_orders(Mart.open(spark, location)).dropna(subset=[PERSON, "purchased_at"])
     sightings = first_per_key(orders, [PERSON, "purchased_at"], [F.desc("order_id")])
-    return spells(sightings.select(PERSON, "purchased_at", *ADDRESS), PERSON, "purchased_at", ["city", "state"]).selectExpr(
-        PERSON, "spell AS version_no", *ADDRESS, "purchased_at AS valid_from", "until AS valid_to", "observations AS orders"
-    )
+    stays = spells(sightings.select(PERSON, "purchased_at", *ADDRESS), PERSON, "purchased_at", ["city", "state"])
+    validity = "purchased_at AS valid_from", "until AS valid_to"
+    return stays.selectExpr(PERSON, "spell AS version_no", *ADDRESS, *validity, "observations AS orders")
 
 
 def customer_identity_groups(spark: SparkSession, location: str) -> DataFrame:
@@ -132,5 +132,7 @@ def customer_moves(spark: SparkSession, location: str) -> DataFrame:
     # A person has at most one version per run, so this window is small.
     before = F.lag(F.struct("customer_state")).over(Window.partitionBy(PERSON).orderBy("valid_from"))
     moves = customer_history(spark, location).withColumn("before", before).where(F.col("before").isNotNull())
-    flows = moves.selectExpr("valid_from AS noticed_at", "before.customer_state AS from_state", "customer_state AS to_state")
+    flows = moves.selectExpr(
+        "valid_from AS noticed_at", "before.customer_state AS from_state", "customer_state AS to_state"
+    )
     return flows.groupBy(*flows.columns).agg(F.count("*").alias("persons"))

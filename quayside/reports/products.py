@@ -44,7 +44,9 @@ def product_abc_classes(spark: SparkSession, location: str) -> DataFrame:
 
     before, overall = F.col("cumulative_revenue") - F.col("revenue"), totals["cumulative_revenue"]
     abc_class = F.when(before < overall * CLASS_A_SHARE, "A").when(before < overall * CLASS_B_SHARE, "B").otherwise("C")
-    return ranked.withColumns({"cumulative_revenue": F.col("cumulative_revenue").cast(MONEY_TOTAL), "abc_class": abc_class})
+    return ranked.withColumns(
+        {"cumulative_revenue": F.col("cumulative_revenue").cast(MONEY_TOTAL), "abc_class": abc_class}
+    )
 
 
 def _baskets(spark: SparkSession, location: str) -> Cooccurrence:

@@ -19,8 +19,9 @@ LOW_SCORE = 2
 def star_review_scores(spark: SparkSession, location: str) -> DataFrame:
     """Mean rating, low ratings and comments by the month of the review and the customer's state."""
     mart = Mart.open(spark, location)
+    reviews = mart.gold("fct_order_reviews").withColumn("said", has_content("review_comment_message"))
     return (
-        with_customer(mart.gold("fct_order_reviews").withColumn("said", has_content("review_comment_message")), mart, "state")
+        with_customer(reviews, mart, "state")
         .groupBy(F.year("sk_date").alias("year"), F.month("sk_date").alias("month"), "state")
         .agg(
             F.count("*").alias("reviews"),
@@ -52,7 +53,9 @@ def seller_scorecard(spark: SparkSession, location: str) -> DataFrame:
     """Every seller's sales, reach, late deliveries and rating. An order counts fully for each of its sellers."""
     mart = Mart.open(spark, location)
     sold = mart.gold("fct_order_items").where(F.col("sk_seller").isNotNull())
-    sales = sold.groupBy("sk_seller", "order_id", "sk_customer").agg(F.count("*").alias("lines"), F.sum("price").alias("revenue"))
+    sales = sold.groupBy("sk_seller", "order_id", "sk_customer").agg(
+        F.count("*").alias("lines"), F.sum("price").alias("revenue")
+    )
     sales = materialize(sales, "seller-orders")
     reach = sales.groupBy("sk_seller").agg(
         F.sum("lines").alias("lines"),
@@ -74,6 +77,5 @@ def seller_scorecard(spark: SparkSession, location: str) -> DataFrame:
     sellers = mart.gold("dim_seller").where(F.col("seller_id").isNotNull())
     scored = sellers.join(reach, "sk_seller", "left").join(service, "sk_seller", "left")
     counts = ["orders", "customers", "late_orders"]
-    return scored.fillna(0, ["lines", *counts]).select(
-        "seller_id", "seller_state", "lines", money_or_zero("revenue").alias("revenue"), *counts, "late_rate", "avg_score"
-    )
+    filled = scored.fillna(0, ["lines", *counts]).withColumn("revenue", money_or_zero("revenue"))
+    return filled.select("seller_id", "seller_state", "lines", "revenue", *counts, "late_rate", "avg_score")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.measures import MONEY_TOTAL, money_or_zero, total
 from quayside.functions.times import utc_midnight
+from quayside.operators.cube import cube_with_distinct_counts
 from quayside.operators.joins import lookup
 from quayside.plans.mart import Mart
 from quayside.plans.snapshot import PERSON, customer_history
@@ -39,23 +40,15 @@ def revenue_cube(spark: SparkSession, location: str) -> DataFrame:
     the customer's state and 1 for the seller's. Orders and customers are counted exactly at each level.
     """
     mart = Mart.open(spark, location)
-    # Each row is copied for every subtotal, so an order's lines are merged first.
     lines = with_seller(mart.gold("fct_order_items"), mart, "seller_state")
+    # Whole cents, because wide decimals are slow to sum and every subtotal sums them again.
     orders = lines.groupBy("order_id", "sk_customer", F.year("sk_date").alias("year"), "seller_state").agg(
-        F.count("*").alias("lines"), F.sum("price").alias("revenue")
-    )
-    cube = (
-        with_customer(orders, mart, F.col("state").alias("customer_state"))
-        .cube("year", "customer_state", "seller_state")
-        .agg(
-            F.grouping_id().cast("int").alias("level"),
-            F.sum("lines").alias("lines"),
-            F.count_distinct("order_id").alias("orders"),
-            F.count_distinct("sk_customer").alias("customers"),
-            total("revenue").alias("revenue"),
-        )
+        F.count("*").alias("lines"), (F.sum("price") * 100).cast("long").alias("cents")
     )
-    return cube.select("level", *cube.drop("level").columns)
+    placed = with_customer(orders, mart, F.col("state").alias("customer_state"))
+    attributes, counted = ["year", "customer_state", "seller_state"], {"orders": "order_id", "customers": "sk_customer"}
+    cube = cube_with_distinct_counts(placed, attributes, ["lines", "cents"], counted)
+    return cube.select("level", *attributes, "lines", *counted, money_or_zero(F.expr("cents * 0.01")).alias("revenue"))
 
 
 def daily_revenue_trend(spark: SparkSession, location: str) -> DataFrame:
@@ -94,7 +87,9 @@ def revenue_by_historic_state(spark: SparkSession, location: str) -> DataFrame:
     persons = mart.gold("dim_customer").select("sk_customer", PERSON, F.col("state").alias("state_now"))
 
     dated = mart.gold("fct_order_items").dropna(subset=["sk_customer", "sk_date"])
-    purchases = dated.groupBy("sk_customer", "sk_date").agg(F.count("*").alias("lines"), F.sum("price").alias("revenue"))
+    purchases = dated.groupBy("sk_customer", "sk_date").agg(
+        F.count("*").alias("lines"), F.sum("price").alias("revenue")
+    )
     midnight = utc_midnight("sk_date")
     in_force = F.coalesce((F.col("since") <= midnight) & (midnight < F.col("valid_to")), F.lit(True))
     return (
@@ -122,4 +117,6 @@ def payment_mix(spark: SparkSession, location: str) -> DataFrame:
     )
     quarter_total = F.sum("paid").over(Window.partitionBy("year", "quarter"))
     share = F.try_divide(F.col("paid").cast("double"), quarter_total.cast("double"))
-    return by_type.select("year", "quarter", "payment_type", "payments", "paid", share.alias("share"), "avg_installments")
+    return by_type.select(
+        "year", "quarter", "payment_type", "payments", "paid", share.alias("share"), "avg_installments"
+    )

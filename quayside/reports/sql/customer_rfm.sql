@@ -1,5 +1,6 @@
 WITH habits AS (
-    SELECT customer_unique_id, (max(max(purchased_at::DATE)) OVER () - max(purchased_at::DATE))::INTEGER AS recency_days,
+    SELECT customer_unique_id,
+        (max(max(purchased_at::DATE)) OVER () - max(purchased_at::DATE))::INTEGER AS recency_days,
         count(DISTINCT order_id) AS frequency, coalesce(sum(price), 0)::DECIMAL(22, 2) AS monetary
     FROM standing_orders LEFT JOIN silver_order_items USING (order_id)
     WHERE customer_unique_id IS NOT NULL

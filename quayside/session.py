@@ -23,6 +23,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join without sorting where every partition of one side has turned out to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # One load compiles several times the default of 100 classes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -48,6 +52,18 @@ def session_with(spark: SparkSession, settings: Mapping[str, object]) -> SparkSe
     return sibling
 
 
+def session_for_many_files(spark: SparkSession) -> SparkSession:
+    """A sibling session for reading long lists of files, most of which may be small.
+
+    By default Spark starts a task per file merely to look up its size, and packs few files per task.
+    """
+    settings = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
+        "spark.sql.files.openCostInBytes": "1m",
+    }
+    return session_with(spark, settings)
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """Partition count for layouts that are fixed once created: the configured one, else the cores."""
     configured = spark.conf.get("spark.sql.shuffle.partitions", None)

@@ -6,16 +6,29 @@ import json
 import re
 import uuid
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cache, cached_property
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
+SCHEME_AND_HOST = re.compile(r"(?:[\w+.-]+:(?://[^/]*)?)?")
+
 
 def escape_glob(text: str) -> str:
     """Make Spark's readers take a path or name literally instead of as a pattern."""
     return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", text)
 
 
+@cache
+def _java_class(context: SparkContext, name: str):
+    return getattr(context._jvm, name)
+
+
+@cache
+def _file_system(context: SparkContext, root: str):
+    return _java_class(context, "org.apache.hadoop.fs.Path")(root).getFileSystem(context._jsc.hadoopConfiguration())
+
+
 @dataclass(frozen=True)
 class Folder:
     """A path, with the few metadata operations that tables need. Rows never pass through here."""
@@ -28,11 +41,11 @@ class Folder:
 
     @cached_property
     def _location(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return _java_class(self.spark.sparkContext, "org.apache.hadoop.fs.Path")(self.path)
 
-    @cached_property
+    @property
     def _file_system(self):
-        return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        return _file_system(self.spark.sparkContext, SCHEME_AND_HOST.match(self.path)[0] + "/")
 
     @property
     def pattern(self) -> str:

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.joins import lookup, union_all
-from quayside.session import materialize, small_frame
-from quayside.sources.csv_files import column_names, csv_records, inspect_csv, patterns, read_csv
+from quayside.session import materialize, session_for_many_files, small_frame
+from quayside.sources.csv_files import column_names, csv_records, file_name, inspect_csv, patterns, read_csv
 from quayside.sources.feeds import text_schema
 from quayside.sources.folders import Folder, escape_glob
-from quayside.sources.provenance import SOURCE, SOURCE_TYPE, decoded, source_metadata
+from quayside.sources.provenance import SOURCE, SOURCE_TYPE, source_metadata
 from quayside.sources.tables import VersionedTable
 
 BATCH_EXTENSIONS = ("csv", "json")
@@ -20,8 +20,11 @@ BATCH_EXTENSIONS = ("csv", "json")
 
 def find_files(landing: Folder, name_pattern: str) -> list[str]:
     """The URIs of the landed files whose names match a glob, empty files included."""
-    reader = landing.spark.read.format("binaryFile").option("pathGlobFilter", name_pattern)
-    return reader.load(landing.pattern).inputFiles()
+    found = landing.spark.read.load(
+        landing.pattern, "binaryFile", pathGlobFilter=name_pattern, recursiveFileLookup=True
+    )
+    # Spelled as in the provenance of rows, which leaves out an empty host.
+    return [uri.replace(":///", ":/", 1) for uri in found.inputFiles()]
 
 
 def load_files(
@@ -40,8 +43,8 @@ def load_files(
         any_case = "".join(f"[{letter}{letter.upper()}]" for letter in extension)
         return find_files(landing, f"{escape_glob(prefix)}*.{any_case}") if extension in wanted else []
 
-    spark = landing.spark
-    loaded = [small_frame(spark, [], text_schema(columns or ()).add(SOURCE, SOURCE_TYPE))]
+    spark = session_for_many_files(landing.spark)
+    loaded = [small_frame(landing.spark, [], text_schema(columns or ()).add(SOURCE, SOURCE_TYPE))]
     if csv_files := inspect_csv(spark, files_ending("csv")):
         names = columns or list(dict.fromkeys(name for file in csv_files for name in file.header))
         loaded.append(read_csv(spark, csv_files, dict(zip(names, column_names(names)))))
@@ -58,34 +61,35 @@ def audit_field_counts(landing: Folder, prefixes: Sequence[str], quarantine: Ver
     Such records replace the content of ``quarantine``, with all their fields. The result has one
     row per file, with its counts and the position of its first bad record.
     """
-    spark = landing.spark
+    spark = session_for_many_files(landing.spark)
     uris = find_files(landing, "{" + ",".join(map(escape_glob, prefixes)) + "}*.csv")
-    file_name = decoded(F.substring_index("uri", "/", -1)).alias("file_name")
-    records = csv_records(spark, uris).select(file_name, "sequence", "fields", F.size("fields").alias("width"))
+    every_file = small_frame(landing.spark, [(uri, file_name(uri)) for uri in uris], "uri string, file_name string")
+    counts = ["header_fields", "records", "short_records", "long_records"]
+    report = every_file.join(_field_counts(csv_records(spark, uris)), "uri", "left").fillna(0, counts)
+    report = materialize(report, "field-counts")
+
+    # Only the files with a bad record are read a second time.
+    flawed = report.where("first_bad_record IS NOT NULL")
+    records = lookup(csv_records(spark, [file.uri for file in flawed.select("uri").collect()]), flawed, "uri")
+    quarantine.replace(records.where("size(fields) != header_fields").select("file_name", "header_fields", "fields"))
+    return report.drop("uri")
 
-    # One row per file and field count, so only a handful of counters per file are shuffled.
-    by_width = records.groupBy("file_name", "width").agg(F.min("sequence").alias("first"), F.count("*").alias("records"))
-    shapes = by_width.groupBy("file_name").agg(
-        F.sort_array(F.collect_list(F.struct("first", "width", "records"))).alias("shapes")
+
+def _field_counts(records: DataFrame) -> DataFrame:
+    """Each file's records by how their width compares to the first one's. Only counters are shuffled."""
+    widths = records.groupBy("uri", F.size("fields").alias("width")).agg(
+        F.min("sequence").alias("start"), F.count("*").alias("records")
     )
-    header = F.get("shapes", 0)
-
-    def records_where(condition):
-        return F.aggregate(F.filter("shapes", condition), F.lit(0).cast("long"), lambda n, shape: n + shape.records)
-
-    counted = shapes.select(
-        "file_name",
-        header.width.alias("header_fields"),
-        (records_where(lambda shape: F.lit(True)) - 1).alias("records"),
-        records_where(lambda shape: shape.width < header.width).alias("short_records"),
-        records_where(lambda shape: shape.width > header.width).alias("long_records"),
-        (F.get("shapes", 1)["first"] - header["first"]).alias("first_bad_record"),
+    files = widths.groupBy("uri").agg(F.expr("sort_array(collect_list(struct(start, width, records))) AS kinds"))
+
+    def records_where(condition: str) -> str:
+        return f"aggregate(kinds, 0L, (total, kind) -> total + IF({condition}, kind.records, 0))"
+
+    return files.selectExpr(
+        "uri",
+        "kinds[0].width AS header_fields",
+        f"{records_where('true')} - 1 AS records",
+        f"{records_where('kind.width < kinds[0].width')} AS short_records",
+        f"{records_where('kind.width > kinds[0].width')} AS long_records",
+        "get(kinds, 1).start - kinds[0].start AS first_bad_record",
     )
-    every_file = small_frame(spark, [(uri,) for uri in uris], "uri string").select(file_name)
-    report = every_file.join(counted, "file_name", "left").fillna(0, counted.columns[1:-1])
-    report = materialize(report, "field-counts")
-
-    flawed = report.where(F.col("first_bad_record").isNotNull()).select("file_name", "header_fields")
-    malformed = lookup(records, flawed, "file_name", "inner").where(F.col("width") != F.col("header_fields"))
-    quarantine.replace(malformed.select("file_name", "header_fields", "fields"))
-    return report

@@ -21,16 +21,12 @@ SOURCE_TYPE = StructType(
 )
 
 
-def decoded(name: Column) -> Column:
-    """A file name as it is spelled on disk. Spark reports names percent-encoded."""
-    return F.when(name.contains("%"), F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))).otherwise(name)
-
-
-def source_metadata(file_metadata: str = "_metadata") -> Column:
+def source_metadata(file: str = "_metadata") -> Column:
     """The path, name, size and modification time of the file that a row is being read from."""
-    file = F.col(file_metadata)
-    fields = {name: file[name] for name in SOURCE_TYPE.names} | {"file_name": decoded(file["file_name"])}
-    return F.struct(*(value.alias(name) for name, value in fields.items())).alias(SOURCE)
+    # Spark reports the name percent-encoded.
+    name = f"{file}.file_name"
+    as_on_disk = f"IF(contains({name}, '%'), url_decode(replace({name}, '+', '%2B')), {name}) AS file_name"
+    return F.expr(f"struct({file}.file_path, {as_on_disk}, {file}.file_size, {file}.file_modification_time) {SOURCE}")
 
 
 def files_behind(bronze: DataFrame) -> DataFrame:

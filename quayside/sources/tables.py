@@ -7,8 +7,7 @@ checkpoints ask of it, and allows one writer per table at a time. Nothing is eve
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -89,21 +88,17 @@ class AppendTable(Table):
         """What the writer recorded about a batch."""
         return self._batch(batch_id).read_json(MANIFEST)
 
-    @contextmanager
-    def appending(self, rows: DataFrame, batch_id: int) -> Iterator[dict]:
-        """Write a batch aside and commit it, with the yielded notes, if the block ends normally."""
-        notes = {"schema": widen(self.schema(), rows.schema).jsonValue()}
-        staged = self.folder.staging()
-        rows.write.parquet(staged.path)
-        yield notes
-        staged.write_json(MANIFEST, notes)
-        staged.commit_as(self._batch(batch_id))
-
-    def append(self, rows: DataFrame, batch_id: int) -> None:
+    def append(self, rows: DataFrame, batch_id: int, **notes) -> None:
         """Add a batch unless it is already there. New columns widen the table."""
         if not self.has(batch_id):
-            with self.appending(rows, batch_id):
-                pass
+            staged = self.folder.staging()
+            rows.write.parquet(staged.path)
+            self.commit(staged, rows.schema, batch_id, **notes)
+
+    def commit(self, staged: Folder, schema: StructType, batch_id: int, **notes) -> None:
+        """Add a batch whose files this run has already written to a staging folder."""
+        staged.write_json(MANIFEST, {"schema": widen(self.schema(), schema).jsonValue(), **notes})
+        staged.commit_as(self._batch(batch_id))
 
     def read(self, at_least: StructType | None = None) -> DataFrame:
         """All rows. Columns that a batch lacks are null in its rows."""

@@ -69,7 +69,9 @@ class LineMatcher:
         events = batch.withColumn("new", F.lit(True)).unionByName(earlier.withColumn("new", F.lit(False)))
         line_time, order_time = F.unix_micros("item_landed_at"), F.unix_micros("order_landed_at")
         lines = events.where(line_time.isNotNull()).select(*LINE_COLUMNS, "settled", "new")
-        orders = events.where(order_time.isNotNull()).select("order_id", *ORDER_COLUMNS, F.col("new").alias("new_order"))
+        orders = events.where(order_time.isNotNull()).select(
+            "order_id", *ORDER_COLUMNS, F.col("new").alias("new_order")
+        )
 
         limit = self.limit // timedelta(microseconds=1)
         close_enough = F.abs(line_time - order_time) <= limit

@@ -31,7 +31,9 @@ BALANCE_SCHEMA = f"order_id string, lines bigint, payments bigint, billed {MONEY
 SUMMARY_SCHEMA = "column_name string, total_rows bigint, counters array<struct<weight: bigint, value: string>>"
 
 
-def track_category_revenue(lines: DataFrame, dim_product: DataFrame, totals: KeyedTable, weeks: int = WINDOW_WEEKS) -> None:
+def track_category_revenue(
+    lines: DataFrame, dim_product: DataFrame, totals: KeyedTable, weeks: int = WINDOW_WEEKS
+) -> None:
     """Keep lines and revenue per category over windows of several weeks that start every Monday."""
     categories = materialize(product_categories(dim_product).select("product_id", "category"), "categories")
 
@@ -79,7 +81,9 @@ def track_order_balances(lines: DataFrame, payments: DataFrame, balances: KeyedT
 def stream_order_balance(spark: SparkSession, archive: str) -> DataFrame:
     """Each order's billed and paid amounts and whether they agree, from the archived streams."""
     balances = KeyedTable.scratch(spark, "order-balances", ["order_id"])
-    lines, payments = (SILVER[feed].clean(stream_raw(spark, archive, feed)) for feed in ("order_items", "order_payments"))
+    lines, payments = (
+        SILVER[feed].clean(stream_raw(spark, archive, feed)) for feed in ("order_items", "order_payments")
+    )
     track_order_balances(lines, payments, balances)
     return balances.read(if_absent=StructType.fromDDL(f"{BALANCE_SCHEMA}, balance {MONEY_TOTAL}, status string"))
 

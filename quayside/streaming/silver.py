@@ -9,9 +9,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.operators.expectations import failed_rules, passes, rule_counters
+from quayside.operators.expectations import rule_counters
 from quayside.operators.joins import union_all
-from quayside.plans.silver import SILVER, SilverSpec
+from quayside.plans.silver import REJECTED, SILVER
 from quayside.plans.warehouse import Warehouse
 from quayside.session import in_parallel, small_frame
 from quayside.sources.feeds import FEEDS, LANDED_AT, raw_schema, stream_raw
@@ -34,34 +34,40 @@ def refine(warehouse: Warehouse, feed: str, raw: DataFrame) -> RowCounts:
     """Drain a stream of a feed's raw rows into its silver table.
 
     Rows that a rule drops go to the feed's quarantine table with their raw text and reasons, and
-    each rule's counts go to its metrics table. Counting happens in the pass that writes silver.
-    The silver batch is committed last, so wherever a run stops, the next completes all three.
+    each rule's counts go to its metrics table. The silver batch is committed last, so wherever a
+    run stops, the next completes all three.
     """
-    spec, silver = SILVER[feed], warehouse.silver(feed)
-    totals = Counter()
+    silver, totals = warehouse.silver(feed), Counter()
 
     def refine_batch(batch: DataFrame, batch_id: int) -> None:
-        if not silver.has(batch_id):
-            observation = Observation()
-            kept = spec.typed(batch).observe(observation, *rule_counters(spec.rules)).where(passes(spec.rules))
-            with silver.appending(kept, batch_id) as notes:
-                counts = observation.get
-                notes.update(counts, rows_written=counts["rows_read"] - counts["rows_dropped"])
-                if spec.rules:
-                    warehouse.rule_metrics(feed).append(_metrics(batch.sparkSession, feed, batch_id, counts), batch_id)
-                if counts["rows_dropped"]:
-                    warehouse.quarantine(feed).append(rejected(batch, spec), batch_id)
-        stored = silver.notes(batch_id)
-        totals.update({name: stored[name] for name in RowCounts._fields})
+        counts = silver.notes(batch_id) if silver.has(batch_id) else _store_batch(warehouse, feed, batch, batch_id)
+        totals.update({name: counts[name] for name in RowCounts._fields})
 
     drain(raw, silver, refine_batch)
     return RowCounts(**totals)
 
 
-def rejected(raw: DataFrame, spec: SilverSpec) -> DataFrame:
-    """The raw rows that a spec drops, unchanged, with the names of all drop rules they break."""
-    checked = spec.typed(raw.withColumn("_raw", F.struct("*")))
-    return checked.where(~passes(spec.rules)).select("_raw.*", failed_rules(spec.rules).alias("failed_rules"))
+def _store_batch(warehouse: Warehouse, feed: str, batch: DataFrame, batch_id: int) -> dict[str, int]:
+    """Convert, count and sort a batch into kept and dropped rows, all in a single pass over it."""
+    spec, silver, spark = SILVER[feed], warehouse.silver(feed), batch.sparkSession
+    staged, observation = silver.folder.staging(), Observation()
+    checked = spec.checked(batch) if spec.rules else spec.typed(batch)
+    checked = checked.observe(observation, *rule_counters(spec.rules))
+    if not spec.rules:
+        checked.write.parquet(staged.path)
+        silver.commit(staged, checked.schema, batch_id, **observation.get)
+        return observation.get
+
+    # With both files open at once, tasks need not sort their rows. The session is the stream's own.
+    spark.conf.set("spark.sql.maxConcurrentOutputFileWriters", 3)
+    checked.withColumn("_kept", F.isnull(REJECTED)).write.partitionBy("_kept").parquet(staged.path)
+    counts = observation.get
+    warehouse.rule_metrics(feed).append(_metrics(spark, feed, batch_id, counts), batch_id)
+    if counts["rows_dropped"]:
+        dropped = spark.read.schema(checked.schema).parquet((staged / "_kept=false").pattern)
+        warehouse.quarantine(feed).append(dropped.select(f"{REJECTED}.*"), batch_id)
+    silver.commit(staged / "_kept=true", checked.drop(REJECTED).schema, batch_id, **counts)
+    return counts
 
 
 def _metrics(spark: SparkSession, feed: str, batch_id: int | None, counts: dict) -> DataFrame:

@@ -15,8 +15,12 @@ ZIPS = ["01409", "1409", " 01409 ", "00000", "99999", "20000", "30000", "40000",
 CITIES = ["são paulo", "SAO PAULO", "sa\u0303o  paulo ", "rio", "Rio", "\uff5a", "\U0001f600", ""]
 STATES = ["SP", "SP", "RJ", "BA", "sp", " BA ", "XX"]
 CATEGORIES = ["toys", "toys", "books", "garden", "TOYS", "unlisted"]
-BROKEN_NUMBERS = ["", " ", "0", "-1", "0.004", "0.005", " 7.5 ", "1e2", "12,50", "R$ 3.10", "NaN", "99999999999", "3x", ".5"]
-BROKEN_TIMES = ["", "pending", "2018-02-30 10:00:00", "03/04/2018 17:07", "2015-06-01", "2099-01-01T00:00:00", "2019-12-31"]
+BROKEN_NUMBERS = [
+    "", " ", "0", "-1", "0.004", "0.005", " 7.5 ", "1e2", "12,50", "R$ 3.10", "NaN", "99999999999", "3x", ".5"
+]
+BROKEN_TIMES = [
+    "", "pending", "2018-02-30 10:00:00", "03/04/2018 17:07", "2015-06-01", "2099-01-01T00:00:00", "2020-01-01"
+]
 COMMENTS = ["fine", " ", "", 'he said "hi",\nand left', "line\r\nbreak", "back\\slash\\", "\t", "#1 \U0001f620", '"']
 RUN_BOUNDARIES = [datetime(2018, 1, 1), datetime(2019, 1, 1), datetime(2017, 12, 31, 23, 59, 59), datetime(2021, 3, 1)]
 
@@ -48,18 +52,24 @@ def odd_feeds(seed: int = 7) -> dict[str, list[dict]]:
     def order() -> list[str]:
         placed = day()
         times = [time(placed, later) for later in (0, 1, pick([3, -1]), random.randrange(-2, 30), 20)]
-        return [some("o", 120), some("c", 150), pick([*ORDER_STATUSES, *["delivered"] * 8, "SHIPPED", " created"]), *times]
+        return [
+            some("o", 120), some("c", 150), pick([*ORDER_STATUSES, *["delivered"] * 8, "SHIPPED", " created"]), *times
+        ]
 
     makers = {
         "customers": (220, lambda: [some("c", 140), some("u", 60, hot=True), *address()]),
         "orders": (170, order),
         "order_items": (
             500,
-            lambda: [some("o", 125), number(1, 4, 0), some("p", 32, True), some("s", 13, True), number(1, 90), number(0, 9)],
+            lambda: [
+                some("o", 125), number(1, 4, 0), some("p", 32, True), some("s", 13, True), number(1, 90), number(0, 9)
+            ],
         ),
         "order_payments": (
             160,
-            lambda: [some("o", 130), number(1, 3, 0), pick(["boleto", "voucher", "PIX"]), number(0, 9, 0), number(-5, 300)],
+            lambda: [
+                some("o", 130), number(1, 3, 0), pick(["boleto", "voucher", "PIX"]), number(0, 9, 0), number(-5, 300)
+            ],
         ),
         "order_reviews": (140, lambda: [some("r", 110), some("o", 130), number(0, 6, 0), pick(COMMENTS), time(day())]),
         "products": (45, lambda: [some("p", 30), pick(CATEGORIES), *(number(1, 500, 1) for _ in range(7))]),
@@ -72,7 +82,10 @@ def odd_feeds(seed: int = 7) -> dict[str, list[dict]]:
     }
     feeds = {}
     for feed, (count, make) in makers.items():
-        rows = [{column: None if random.random() < 0.04 else value for column, value in zip(FEEDS[feed], make())} for _ in range(count)]
+        rows = [
+            {column: None if random.random() < 0.04 else value for column, value in zip(FEEDS[feed], make())}
+            for _ in range(count)
+        ]
         rows += random.sample(rows, count // 7)
         feeds[feed] = [{**row, "landed_at": pick(RUN_BOUNDARIES) if random.random() < 0.1 else day()} for row in rows]
         feeds[feed] += random.sample(feeds[feed], count // 20)

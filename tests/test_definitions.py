@@ -9,7 +9,9 @@ from quayside.plans.dimensions import CALENDAR
 from quayside.streaming import orders, sales, silver
 from tests.support import assert_same, database, sample_archive
 
-JOBS = REPORTS | {name: job for module in (gold, incremental, snapshot, orders, sales, silver) for name, job in vars(module).items()}
+JOBS = REPORTS | {
+    name: job for module in (gold, incremental, snapshot, orders, sales, silver) for name, job in vars(module).items()
+}
 SHARED_STEPS = {"product_categories"}
 DEFINED_JOBS = sorted(JOBS.keys() & defined_names() - SHARED_STEPS)
 

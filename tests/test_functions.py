@@ -12,10 +12,12 @@ from quayside.functions.text import spelling_key, words
 from quayside.functions.times import utc_day, utc_midnight
 from quayside.operators.calendar import Calendar
 from quayside.plans.dimensions import CALENDAR
-from quayside.session import small_frame
+from quayside.session import session_with, small_frame
 from tests.support import assert_rows, rows
 
-NO_NUMBERS = [None, "", "  ", "1,5", "3x", "1d", "1f", "NaN", "Infinity", "0x10", "1 2", "\t1", "1\n", ".", "-", "e3", "\u0661"]
+NO_NUMBERS = [
+    None, "", "  ", "1,5", "3x", "1d", "1f", "NaN", "Infinity", "0x10", "1 2", "\t1", "1\n", ".", "-", "e3", "\u0661"
+]
 
 
 def check(spark, convert, expected):
@@ -39,27 +41,56 @@ def test_money_is_exact_and_halves_go_away_from_zero(spark):
         "9999999999.99": "9999999999.99",
     }
     too_large = ["9999999999.995", "10000000000", "1e999999999"]
-    check(spark, to_money, {text: Decimal(value) for text, value in amounts.items()} | dict.fromkeys(NO_NUMBERS + too_large))
+    check(
+        spark,
+        to_money,
+        {text: Decimal(value) for text, value in amounts.items()} | dict.fromkeys(NO_NUMBERS + too_large),
+    )
 
 
 def test_ints_lose_their_fraction(spark):
-    values = {"40.0": 40, "2.9": 2, "-2.9": -2, " 007 ": 7, "-.5": 0, "1.5e2": 150, "2147483647.9": 2**31 - 1, "0." + "9" * 24: 0}
+    values = {
+        "40.0": 40,
+        "2.9": 2,
+        "-2.9": -2,
+        " 007 ": 7,
+        "-.5": 0,
+        "1.5e2": 150,
+        "2147483647.9": 2**31 - 1,
+        "0." + "9" * 24: 0,
+    }
     check(spark, to_int, values | dict.fromkeys([*NO_NUMBERS, "2147483648", "-2147483649", "1e400"]))
 
 
 def test_doubles_are_finite(spark):
-    check(spark, to_double, {"-999": -999.0, " 1.5 ": 1.5, "1e308": 1e308} | dict.fromkeys([*NO_NUMBERS, "1e309", "-1e309"]))
+    check(
+        spark,
+        to_double,
+        {"-999": -999.0, " 1.5 ": 1.5, "1e308": 1e308} | dict.fromkeys([*NO_NUMBERS, "1e309", "-1e309"]),
+    )
 
 
-def test_times_are_read_as_utc_and_only_in_known_spellings(spark):
+@pytest.mark.parametrize("zone", ["UTC", "America/Sao_Paulo"])
+def test_times_are_read_as_utc_and_only_in_known_spellings(spark, zone):
     times = {
         "2018-03-04 05:06:07": datetime(2018, 3, 4, 5, 6, 7),
         " 2018-03-04T05:06:07 ": datetime(2018, 3, 4, 5, 6, 7),
         "2018-11-04": datetime(2018, 11, 4),
         "2016-02-29 23:59:59": datetime(2016, 2, 29, 23, 59, 59),
     }
-    others = [None, "", "now", "2018", "04/03/2018", "2018-02-29", "0000-00-00 00:00:00", "2018-03-04 24:00:00", "2018-03-04 1:2"]
-    check(spark, to_instant, times | dict.fromkeys(others))
+    others = [
+        None,
+        "",
+        "now",
+        "2018",
+        "04/03/2018",
+        "2018-02-29",
+        "0000-00-00 00:00:00",
+        "2018-03-04 24:00:00",
+        "2018-03-04 1:2",
+    ]
+    others += ["2018-03-04 05:06:7Z", "2018-3-4 5:6:7+1:00", "2018-03-04_05:06:07", "0000-01-01 00:00:00"]
+    check(session_with(spark, {"spark.sql.session.timeZone": zone}), to_instant, times | dict.fromkeys(others))
 
 
 def test_days_begin_at_utc_midnight_also_before_1970(spark):
@@ -79,7 +110,9 @@ def test_fingerprints_tell_apart_what_concatenation_would_not(spark):
 
 
 def test_distances_span_the_globe_and_need_all_coordinates(spark):
-    routes = small_frame(spark, [(0, 0, 0, 180), (10, 20, 10, 20), (None, 1, 2, 3)], "a double, b double, c double, d double")
+    routes = small_frame(
+        spark, [(0, 0, 0, 180), (10, 20, 10, 20), (None, 1, 2, 3)], "a double, b double, c double, d double"
+    )
     distances = routes.select(F.round(great_circle_km(position("a", "b"), position("c", "d")), 3))
     assert_rows(distances, [(20015.087,), (0.0,), (None,)])
 
@@ -93,9 +126,9 @@ def test_words_keep_accents_and_pictographs(spark):
     check(spark, words, {"NÃO veio,\n2x \U0001f620!": ["não", "veio", "2x", "\U0001f620"], "...": []})
 
 
-def test_the_calendar_excludes_its_end(spark):
+def test_the_calendar_holds_four_whole_years(spark):
     days = {day[0]: day for day in rows(CALENDAR.days(spark))}
-    assert (len(days), max(days)) == (1460, date(2019, 12, 30))
+    assert (len(days), max(days)) == (1461, date(2019, 12, 31))
     assert days[date(2016, 1, 1)][1:] == (2016, 1, 1, "January", 1, 6, "Friday", 53, False)
     with pytest.raises(ValueError):
         Calendar(date(2020, 1, 1), date(2020, 1, 1))

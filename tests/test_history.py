@@ -24,8 +24,22 @@ def merge(spark, history):
 
 
 def test_only_a_tracked_change_opens_a_version(history, merge):
-    merge(JANUARY, ("moves", "1", "a"), ("rezoned", "1", "a"), ("found", "1", None), ("unknown", "1", None), ("gone", "1", "a"))
-    merge(FEBRUARY, ("moves", "2", "b"), ("rezoned", "2", "a"), ("found", "1", "a"), ("unknown", "2", None), (None, "1", "a"))
+    merge(
+        JANUARY,
+        ("moves", "1", "a"),
+        ("rezoned", "1", "a"),
+        ("found", "1", None),
+        ("unknown", "1", None),
+        ("gone", "1", "a"),
+    )
+    merge(
+        FEBRUARY,
+        ("moves", "2", "b"),
+        ("rezoned", "2", "a"),
+        ("found", "1", "a"),
+        ("unknown", "2", None),
+        (None, "1", "a"),
+    )
     closed_in_february = history.table.read(["closed-20200201-000000"]).inputFiles()
     merge(MARCH, ("moves", "1", "a"), ("new", "1", "a"))
     assert_rows(

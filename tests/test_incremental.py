@@ -31,7 +31,9 @@ def test_the_merged_dimension_equals_a_rebuild_after_every_run(spark, folder, od
 
 
 def test_the_maintained_fact_agrees_with_a_rebuild_after_every_run(spark, odd_archive):
-    lacking = ", ".join(f"count(*) - count({key})" for key in ("order_status", "sk_customer", "sk_product", "sk_seller"))
+    lacking = ", ".join(
+        f"count(*) - count({key})" for key in ("order_status", "sk_customer", "sk_product", "sk_seller")
+    )
     expected = []
     for run in REPLAY:
         rebuilt = database(odd_archive, run.landed_before).sql(definition("fct_order_items"))
@@ -40,13 +42,24 @@ def test_the_maintained_fact_agrees_with_a_rebuild_after_every_run(spark, odd_ar
 
 
 def test_each_kind_of_late_parent_repairs_its_own_line_and_no_other_month(spark, folder, tmp_path):
-    late, placed = {"landed_at": datetime(2018, 5, 1)}, {"order_status": "created", "order_purchase_timestamp": "2017-01-01"}
-    links = [{"order_id": "late"}, {"order_id": "early"}, {"product_id": "late"}, {"product_id": "early"}, {"seller_id": "late"}]
+    late, placed = {"landed_at": datetime(2018, 5, 1)}, {
+        "order_status": "created", "order_purchase_timestamp": "2017-01-01"
+    }
+    links = [
+        {"order_id": "late"},
+        {"order_id": "early"},
+        {"product_id": "late"},
+        {"product_id": "early"},
+        {"seller_id": "late"},
+    ]
     lines = [{**link, "price": "1", "landed_at": datetime(2017, month, 1)} for month, link in enumerate(links, 1)]
     archive = write_archive(
         tmp_path / "archive",
         order_items=[*lines, {"seller_id": "early", "price": "1", "landed_at": datetime(2017, 12, 1)}],
-        orders=[{"order_id": "late", "customer_id": "x", **placed, **late}, {"order_id": "early", "customer_id": "c", **placed}],
+        orders=[
+            {"order_id": "late", "customer_id": "x", **placed, **late},
+            {"order_id": "early", "customer_id": "c", **placed},
+        ],
         customers=[{"customer_id": "c", "customer_unique_id": "u", "customer_zip_code_prefix": "1", **late}],
         products=[{"product_id": "late", **late}, {"product_id": "early", "product_category_name": "toys"}],
         category_translation=[{"product_category_name": "toys", **late}] * 2,

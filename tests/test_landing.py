@@ -34,7 +34,9 @@ def random_csv(random: Random) -> str:
 
     header = random.sample(["a", "b", "c", "d"], random.randint(1, 4))
     widths = random.choices([len(header), len(header), 1, 5], k=random.randrange(6))
-    text = random.choice(["", "", "\ufeff", "\n"]) + record(header) + "".join(record([value() for _ in range(n)]) for n in widths)
+    text = random.choice(["", "", "\ufeff", "\n"]) + record(header) + "".join(
+        record([value() for _ in range(n)]) for n in widths
+    )
     return text.rstrip("\r\n") if random.random() < 0.3 else text
 
 

@@ -66,7 +66,9 @@ def test_only_the_history_remembers_earlier_runs(warehouse, expected):
 def test_the_inventory_measures_every_table(warehouse, expected):
     measured = {(layer, name): figures for layer, name, *figures in rows(inventory(warehouse))}
     assert len(measured) == 27
-    assert [tuple(measured["gold", "fct_order_items"])] == rows(expected("fct_order_items").aggregate("count(*), sum(price)"))
+    assert [tuple(measured["gold", "fct_order_items"])] == rows(
+        expected("fct_order_items").aggregate("count(*), sum(price)")
+    )
     assert measured["bronze", "orders"] == [len(odd_feeds()["orders"]), None]
 
 

@@ -42,7 +42,9 @@ def test_late_deliveries_are_foreseen_by_a_stored_model(spark, tmp_path):
 
 
 def test_what_happens_after_the_purchase_is_no_feature(spark, tmp_path):
-    placed = {"customer_id": "c", "order_purchase_timestamp": "2019-03-01", "order_estimated_delivery_date": "2019-03-20"}
+    placed = {
+        "customer_id": "c", "order_purchase_timestamp": "2019-03-01", "order_estimated_delivery_date": "2019-03-20"
+    }
     orders = [
         {**placed, "order_id": "early", "order_status": "delivered", "order_delivered_customer_date": "2019-03-02"},
         {**placed, "order_id": "late", "order_status": "canceled", "order_delivered_customer_date": "2019-09-09"},
@@ -57,14 +59,18 @@ def test_complaints_are_recognised(spark):
 
 def test_sentiment_reads_the_whole_comment_and_nothing_else(spark, tmp_path):
     reviews = [("1", "broken") if number % 2 else ("5", "lovely") for number in range(20)]
-    asked = {"plain": ("5", "broken"), "loud": ("1", "BROKEN"), "long": ("4", "so " * 9000 + "broken"), "new": ("2", "zzz")}
+    asked = {
+        "plain": ("5", "broken"), "loud": ("1", "BROKEN"), "long": ("4", "so " * 9000 + "broken"), "new": ("2", "zzz")
+    }
     asked |= {"neutral": ("3", "broken"), "blank": ("1", " \r\n")}
     records = [
         {"review_id": str(name), "review_score": score, "review_comment_message": comment}
         | ({"landed_at": LATER} if name in asked else {})
         for name, (score, comment) in (*enumerate(reviews), *asked.items())
     ]
-    scored = {row[0]: row[2] for row in rows(review_sentiment_model(spark, write_archive(tmp_path, order_reviews=records)))}
+    scored = {
+        row[0]: row[2] for row in rows(review_sentiment_model(spark, write_archive(tmp_path, order_reviews=records)))
+    }
     assert scored.keys() == {"plain", "loud", "long", "new"}
     assert scored["plain"] == scored["loud"] == scored["long"] > scored["new"] == pytest.approx(0.5, abs=0.01)
 
@@ -82,7 +88,9 @@ def test_a_scored_line_is_kept_once_and_its_own_freight_is_not_used(spark, odd_a
             line["freight_value"] = "500"
     estimates = freight_model(spark, odd_archive).drop("freight_value")
     assert_rows(freight_model(spark, write_archive(tmp_path, **feeds)).drop("freight_value"), rows(estimates))
-    lines = database(odd_archive).sql(definition("silver_order_items")).filter("freight_value > 0 AND landed_at >= '2019-01-01'")
+    lines = database(odd_archive).sql(definition("silver_order_items")).filter(
+        "freight_value > 0 AND landed_at >= '2019-01-01'"
+    )
     assert estimates.where("predicted_freight BETWEEN 0 AND 1e6").count() == len(rows(lines))
 
 
@@ -145,7 +153,9 @@ def test_the_forecast_beats_each_category_s_mean_week(spark):
 def test_later_sales_are_counted_but_change_no_forecast(spark, odd_archive, tmp_path):
     feeds, monday = odd_feeds(), date(2018, 10, 1)
     feeds["orders"] = [order for order in feeds["orders"] if (order["order_purchase_timestamp"] or "") < str(monday)]
-    full, cut = (category_demand_forecast(spark, archive, monday) for archive in (odd_archive, write_archive(tmp_path, **feeds)))
+    full, cut = (
+        category_demand_forecast(spark, archive, monday) for archive in (odd_archive, write_archive(tmp_path, **feeds))
+    )
     assert_rows(cut.drop("actual_lines"), rows(full.drop("actual_lines")))
     assert cut.where("actual_lines > 0").isEmpty() and not full.where("actual_lines > 0").isEmpty()
 
@@ -156,10 +166,12 @@ def test_recommendations_equal_scoring_every_product_for_every_person(spark):
     owned = {f"u{number}": set(random.sample(products, size)) for number, size in enumerate(sizes)}
     buyers = Counter(product for bought in owned.values() for product in bought)
     shared = Counter(pair for bought in owned.values() for pair in permutations(bought, 2))
+    private = {pair for bought in owned.values() if len(bought) <= 50 for pair in permutations(bought, 2)}
 
     def score(bought, product):
-        rules = ((shared[cue, product] - 1) / (buyers[cue] + PRIOR_BUYERS) for cue in bought)
-        return max(buyers[product] / len(owned), *rules)
+        cues = (cue for cue in bought if (cue, product) in private)
+        rules = ((shared[cue, product] - 1) / (buyers[cue] + PRIOR_BUYERS) for cue in cues)
+        return max([buyers[product] / len(owned), *rules])
 
     expected = [
         (person, product, place)
@@ -204,3 +216,12 @@ def test_planted_themes_are_found(spark, tmp_path):
     assert {row[0] for row in found} == {review["review_id"] for review in reviews if review["review_score"] == "1"}
     for review, theme, theme_words, _ in found:
         assert theme is None if review == "terse" else set(theme_words.split()[:4]) == set(themes[review.split()[0]])
+
+
+@pytest.mark.parametrize(
+    "model",
+    [late_delivery_model, review_sentiment_model, product_category_model, product_recommendations, customer_segments],
+)
+def test_odd_rows_all_get_an_answer(spark, odd_archive, model):
+    answers = [row[-1] for row in rows(model(spark, odd_archive))]
+    assert answers and not pd.isna(answers).any()

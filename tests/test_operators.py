@@ -103,9 +103,15 @@ def test_the_tiled_search_finds_the_nearest_site(spark):
 
     sites = [("many", f"s{number}", *anywhere()) for number in range(400)] + [("many", "wild", -999.0, 500.0)]
     sites += [("tie", "b", 0.0, 1.0), ("tie", "c", 0.0, 1.0), ("tie", "a", 0.0, -1.0000001)]
-    origins = [("many", *anywhere()) for _ in range(200)] + [("many", 81.0, 140.0), ("tie", 0.0, 0.0), ("none", 0.0, 0.0)]
+    origins = [("many", *anywhere()) for _ in range(200)] + [
+        ("many", 81.0, 140.0), ("tie", 0.0, 0.0), ("none", 0.0, 0.0)
+    ]
     expected = [
-        (key, lat, *min(((km((lat, lng), site[2:]), site[1]) for site in sites if site[0] == key), default=(None, None)))
+        (
+            key,
+            lat,
+            *min(((km((lat, lng), site[2:]), site[1]) for site in sites if site[0] == key), default=(None, None)),
+        )
         for key, lat, lng in origins
     ]
 
@@ -113,7 +119,9 @@ def test_the_tiled_search_finds_the_nearest_site(spark):
         frame = small_frame(spark, records, f"{columns}, latitude double, longitude double")
         return frame.withColumn("position", position())
 
-    found = nearest_site(placed(origins, "key string"), placed(sites, "key string, site string"), "key", min_tile_sites=1)
+    found = nearest_site(
+        placed(origins, "key string"), placed(sites, "key string, site string"), "key", min_tile_sites=1
+    )
     assert_rows(found.select("key", "latitude", "distance_km", "site"), expected)
 
 

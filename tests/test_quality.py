@@ -64,12 +64,14 @@ def test_the_suite_agrees_with_the_listings_of_violations(spark, odd_archive):
 
 
 def test_the_gate_holds_back_failed_tables_and_what_is_built_on_them(spark, tmp_path):
-    archive = write_archive(tmp_path, sellers=[{"seller_id": "a", "seller_state": "XX"}], products=[{"product_id": "p"}])
+    archive = write_archive(
+        tmp_path, sellers=[{"seller_id": "a", "seller_state": "XX"}], products=[{"product_id": "p"}]
+    )
     assert_rows(
         gold_gated_publish(spark, archive),
         [
             ("int_geolocation", 0, 2, 0, "published", 0),
-            ("dim_date", 1460, 10, 0, "published", 1460),
+            ("dim_date", 1461, 10, 0, "published", 1461),
             ("dim_product", 1, 4, 0, "published", 1),
             ("dim_customer", 0, 5, 0, "published", 0),
             ("dim_seller", 1, 5, 1, "failed", 0),
@@ -93,7 +95,9 @@ def test_a_table_that_is_held_back_keeps_its_published_content(spark, tmp_path):
 def test_only_faults_of_spelling_are_repairable(spark, tmp_path):
     archive = write_archive(
         tmp_path,
-        orders=[{"order_id": "o", "customer_id": "c", "order_status": status} for status in ("created", " SHIPPED ", "lost")],
+        orders=[
+            {"order_id": "o", "customer_id": "c", "order_status": status} for status in ("created", " SHIPPED ", "lost")
+        ],
         customers=[{"customer_id": "c", "customer_zip_code_prefix": prefix} for prefix in ("01409-000", "abc", None)],
         order_items=[{"price": price} for price in ("12,50", "R$ 3.10", "1,234", "0,00", "5")],
         products=[{"product_weight_g": "0"}],

@@ -69,7 +69,9 @@ def test_spellings_of_a_city_share_their_most_used_one(spark, odd_archive):
     for (state, city), count in mentions.items():
         plain = "".join(letter for letter in unicodedata.normalize("NFD", city) if not unicodedata.combining(letter))
         spellings[state, " ".join(plain.lower().split())].append((-count, city))
-    expected = [(state, city, key, min(known)[1], -count) for (state, key), known in spellings.items() for count, city in known]
+    expected = [
+        (state, city, key, min(known)[1], -count) for (state, key), known in spellings.items() for count, city in known
+    ]
     assert_rows(conform_city_names(spark, odd_archive), expected)
 
 
@@ -81,11 +83,13 @@ def test_a_zip_median_is_no_farther_from_its_addresses_than_any_of_them(spark, o
     for prefix, count, _, _, mean_distance in rows(zip_geometric_median(spark, odd_archive)):
         points = addresses.pop(prefix)
         assert count == len(points)
-        assert mean_distance <= 1.01 * min(sum(abs(point - other) for other in points) for point in points) / count + 1e-6
+        assert mean_distance <= 1.01 * min(
+            sum(abs(point - other) for other in points) for point in points
+        ) / count + 1e-6
     assert not addresses
 
 
 @pytest.mark.parametrize("name", REPORTS)
 def test_every_report_copes_without_any_rows(spark, empty_archive, name):
-    always_listed = {"daily_revenue_trend": 1460, "calendar_coverage": 1460, "cast_failure_audit": 21}
+    always_listed = {"daily_revenue_trend": 1461, "calendar_coverage": 1461, "cast_failure_audit": 21}
     assert len(rows(REPORTS[name](spark, empty_archive))) == always_listed.get(name, 0)

@@ -18,7 +18,9 @@ def warehouse(spark, folder):
 
 
 def test_each_run_accounts_for_its_new_rows(spark, warehouse):
-    assert refresh_silver(warehouse, ["products", "orders"]) == {"products": RowCounts(4, 2, 2, 1), "orders": RowCounts()}
+    assert refresh_silver(warehouse, ["products", "orders"]) == {
+        "products": RowCounts(4, 2, 2, 1), "orders": RowCounts()
+    }
     assert refresh_silver(warehouse, ["products"]) == {"products": RowCounts()}
     warehouse.bronze("products").append(small_frame(spark, PRODUCTS[:1], PRODUCT_COLUMNS), 1)
     assert refresh_silver(warehouse, ["products"]) == {"products": RowCounts(1, 1, 0, 0)}
@@ -39,18 +41,28 @@ def test_a_retried_batch_counts_once_in_silver_quarantine_and_metrics(warehouse,
     )
     assert_rows(
         rule_totals(warehouse).where("failed_rows > 0").drop("feed"),
-        [("product_id_not_null", "drop", 3, 1), ("product_category_name_not_null", "warn", 2, 2), ("weight_valid", "drop", 2, 2)],
+        [
+            ("product_id_not_null", "drop", 3, 1),
+            ("product_category_name_not_null", "warn", 2, 2),
+            ("weight_valid", "drop", 2, 2),
+        ],
     )
 
 
 def test_a_zip_prefix_is_a_whole_number_in_range(spark):
-    good, bad = ["01409", "1409", "00000", " +99999 ", "-0"], [None, "", "abc", "-1", "100000", "01409-000", "1.0", "9" * 30]
+    good, bad = ["01409", "1409", "00000", " +99999 ", "-0"], [
+        None, "", "abc", "-1", "100000", "01409-000", "1.0", "9" * 30
+    ]
     zips = small_frame(spark, [(text,) for text in good + bad], "zip string")
     assert_rows(zips.where(passes([whole_number_between("valid", "zip", 0, 99999)])), [(text,) for text in good])
 
 
 def test_an_undecided_rule_fails_and_a_warning_drops_nothing(spark):
-    rules = [one_of("z_known", "name", ["it's", "a\\b"]), Rule("a_long", "length(name) > 3"), Rule("never", "false").warn_only()]
+    rules = [
+        one_of("z_known", "name", ["it's", "a\\b"]),
+        Rule("a_long", "length(name) > 3"),
+        Rule("never", "false").warn_only(),
+    ]
     names = small_frame(spark, [("it's",), ("a\\b",), (None,)], "name string")
     expected = [("it's", True, ""), ("a\\b", False, "a_long"), (None, False, "a_long,z_known")]
     assert_rows(names.select("name", passes(rules), failed_rules(rules)), expected)

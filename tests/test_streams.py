@@ -100,7 +100,9 @@ def test_a_small_summary_stays_within_its_error_bound(spark, folder):
 def test_heavy_hitters_include_every_value_of_one_percent(spark, odd_archive):
     found = {(column, value): figures for column, value, *figures in rows(approx_heavy_hitters(spark, odd_archive))}
     for column in ("seller_id", "product_id"):
-        counts = Counter(value for (value,) in rows(database(odd_archive).sql(f"SELECT {column} FROM raw_order_items")) if value)
+        counts = Counter(
+            value for (value,) in rows(database(odd_archive).sql(f"SELECT {column} FROM raw_order_items")) if value
+        )
         for value, count in counts.items():
             if (column, value) in found:
                 assert found[column, value] == [count, counts.total()] and count >= 0.005 * counts.total()
