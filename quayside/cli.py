@@ -16,15 +16,29 @@ from quayside.plans.dimensions import CALENDAR
 from quayside.plans.load import TablesHeldBack, inventory, load_warehouse
 from quayside.plans.warehouse import LAYERS, Warehouse
 from quayside.quality import audits, repairs, suite
+from quayside.quality.status import bronze_contents, ingested_files, schema_history
 from quayside.reports import customers, geography, orders, products, ratings, revenue
 from quayside.session import build_session, materialize
+from quayside.sources.feeds import FEEDS
+from quayside.sources.folders import Folder
+from quayside.sources.landing import audit_field_counts
 from quayside.streaming.bronze import FORMATS
 from quayside.streaming.live import LIVE_TABLES, LiveTables
+from quayside.streaming.silver import quarantined, rule_totals
 
 log = logging.getLogger(__name__)
 
 PREVIEW_ROWS = 60
 
+STATUS_VIEWS = {
+    "tables": inventory,
+    "files": ingested_files,
+    "schemas": schema_history,
+    "bronze": bronze_contents,
+    "rules": rule_totals,
+    "quarantine": quarantined,
+}
+
 REPORTS = {
     report.__name__: report
     for report in (
@@ -87,6 +101,15 @@ def _deliver(result: DataFrame, output: str | None) -> None:
         result.show(PREVIEW_ROWS, truncate=False)
 
 
+def screen(spark: SparkSession, options: Namespace) -> int:
+    """Look for landed CSV records with too few or too many fields, and quarantine them."""
+    quarantine = Warehouse(spark, options.location).system("malformed_records")
+    files = audit_field_counts(Folder(spark, options.landing), options.prefixes, quarantine)
+    flawed = files.where("first_bad_record IS NOT NULL")
+    _deliver(flawed, options.output)
+    return 0 if flawed.isEmpty() else 1
+
+
 def load(spark: SparkSession, options: Namespace) -> int:
     """Take new landed files through bronze, silver, the customer history and gold."""
     warehouse = Warehouse(spark, options.location)
@@ -124,6 +147,12 @@ def check(spark: SparkSession, options: Namespace) -> int:
     return 0 if outcomes.where("NOT passed").isEmpty() else 1
 
 
+def status(spark: SparkSession, options: Namespace) -> int:
+    """Show what the loads so far have stored, taken in and set aside."""
+    _deliver(STATUS_VIEWS[options.view](Warehouse(spark, options.location)), options.output)
+    return 0
+
+
 def report(spark: SparkSession, options: Namespace) -> int:
     """Run a report, audit or model on a warehouse or on an archive of raw feeds."""
     _deliver(REPORTS[options.name](spark, options.location), options.output)
@@ -147,26 +176,27 @@ def superseded(spark: SparkSession, options: Namespace) -> int:
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="quayside", description="A layered marketplace warehouse on Spark.")
     subparsers, commands = parser.add_subparsers(required=True), {}
-    for command in (load, follow, check, report, sql, superseded):
+    for command in (screen, load, follow, check, status, report, sql, superseded):
         commands[command] = subparsers.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
         commands[command].add_argument("location", help="the root folder of the warehouse")
         commands[command].set_defaults(command=command)
-    for command in (check, report, sql):
+    for command in (screen, check, status, report, sql):
         commands[command].add_argument("--output", help="a new folder for the whole result; without it, a preview")
+    for command in (screen, load):
+        commands[command].add_argument("landing", help="the folder in which files arrive")
 
     add = commands[load].add_argument
-    add("landing", help="the folder in which files arrive")
     add("--run-time", type=datetime.fromisoformat, help="the time of this load in the history; default: now")
     add("--layers", nargs="+", choices=LAYERS, default=LAYERS, help="the stages to run; default: all")
     add("--format", choices=FORMATS, default="csv", help="the format and extension of the files")
     add("--prefix", nargs=2, action="append", default=[], metavar=("FEED", "PREFIX"), help="how a feed's files start")
     days = CALENDAR.start, CALENDAR.end
-    add(
-        "--calendar", nargs=2, type=date.fromisoformat, default=days, metavar=("FROM", "BEFORE"), help="dim_date's days"
-    )
+    add("--calendar", nargs=2, type=date.fromisoformat, default=days, metavar=("FROM", "BEFORE"), help="for dim_date")
     add("--fail-on-violation", action="store_true", help="publish only the gold tables that pass their tests")
     add("--register", nargs="?", const="", metavar="PREFIX", help="name the tables in the catalog afterwards")
 
+    commands[screen].add_argument("--prefixes", nargs="+", default=list(FEEDS), help="default: the feeds' names")
+    commands[status].add_argument("view", nargs="?", choices=STATUS_VIEWS, default="tables")
     commands[follow].add_argument("--tables", nargs="+", choices=LIVE_TABLES, default=LIVE_TABLES)
     commands[report].add_argument("name", choices=REPORTS, metavar="name", help=", ".join(REPORTS))
     commands[sql].add_argument("statement")

@@ -13,8 +13,8 @@ def has_content(text: str) -> Column:
 
 
 def words(text: str) -> Column:
-    """All lower-cased words and pictographs of a text, in order."""
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+|\p{So}"), 0)
+    """All case-folded words and pictographs of a text, in order."""
+    return F.regexp_extract_all(F.lower(F.upper(text)), F.lit(r"[\p{L}\p{M}\p{N}]+|\p{So}"), 0)
 
 
 def spelling_key(name: str) -> Column:

@@ -45,8 +45,14 @@ def nearest_seller_of_product(spark: SparkSession, location: str) -> DataFrame:
     sold = mart.gold("fct_order_items").where(F.col("sk_product").isNotNull())
     if not mart.stored:
         sold = materialize(sold.select("sk_product", "sk_customer", "sk_seller"), "lines")
-    delivered = with_customer(sold, mart, "zip_code_prefix", position().alias("position")).dropna(subset=["position"])
-    demand = delivered.groupBy("sk_product", "zip_code_prefix", "position").agg(F.count("*").alias("lines"))
+    coordinates = ["latitude", "longitude"]
+    demand = (
+        with_customer(sold, mart, "zip_code_prefix", *coordinates)
+        .dropna(subset=coordinates)
+        .groupBy("sk_product", "zip_code_prefix")
+        .agg(F.count("*").alias("lines"), *(F.min(axis).alias(axis) for axis in coordinates))
+        .select("sk_product", "zip_code_prefix", "lines", position().alias("position"))
+    )
     offers = sold.select("sk_product", "sk_seller").distinct()
     sellers = with_seller(offers, mart, F.col("seller_id").alias("site"), position().alias("position")).dropna()
     return nearest_site(demand, sellers, "sk_product").select(

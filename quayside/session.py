@@ -65,7 +65,7 @@ def session_for_many_files(spark: SparkSession) -> SparkSession:
 
 
 def shuffle_width(spark: SparkSession) -> int:
-    """Partition count for layouts that are fixed once created: the configured one, else the cores."""
+    """Partition count for stored layouts and stream state: the configured one, else the cores."""
     configured = spark.conf.get("spark.sql.shuffle.partitions", None)
     return int(configured) if configured and configured.isdigit() else spark.sparkContext.defaultParallelism
 

@@ -22,6 +22,8 @@ FILES_PER_BATCH = 10_000
 MANIFEST = "_manifest.json"
 PART = "_part"
 
+Combine = Callable[[DataFrame, list[str]], DataFrame]
+
 
 class SchemaConflict(ValueError):
     """A column arrived with another type than the table holds."""
@@ -206,13 +208,14 @@ class VersionedTable(Table):
 class KeyedTable(VersionedTable):
     """A table of one row per key, hashed into buckets so that a merge rewrites only those it touches.
 
-    The bucket count is fixed by the first write; it defaults to the session's shuffle width.
+    ``buckets`` defaults to the session's shuffle width. It takes effect whenever a merge rewrites the
+    whole table anyway, so the layout follows the table's growth at no extra cost.
     """
 
     key: Sequence[str]
     buckets: int | None = None
 
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame, list[str]], DataFrame], mark: int) -> None:
+    def merge(self, changes: DataFrame, combine: Combine, mark: int) -> None:
         """Insert new keys and update known ones, once per ``mark``.
 
         ``combine(rows, key)`` reduces rows to one per key, and must give the same result however
@@ -221,14 +224,22 @@ class KeyedTable(VersionedTable):
         """
         if self.has_applied(mark):
             return
-        buckets = self._manifest().get("buckets") or self.buckets or shuffle_width(self.spark)
-        bucket = F.pmod(F.xxhash64(*self.key), F.lit(buckets)).cast("int")
-        reduced = combine(changes, list(self.key)).persist()
+        reduced, wanted = combine(changes, list(self.key)), self.buckets or shuffle_width(self.spark)
+        if not self.exists():
+            self._store(reduced, combine, wanted, (), mark)
+            return
         try:
-            touched = [str(row[0]) for row in reduced.select(bucket).distinct().collect()]
-            together = reduced.unionByName(self.read(touched, if_absent=reduced.schema))
-            by_bucket = together.withColumn(PART, bucket).repartitionById(buckets, PART)
-            merged = combine(by_bucket, [PART, *self.key]).select(*reduced.columns)
-            self.replace_parts(merged, bucket, touched, mark, buckets=buckets)
+            buckets = self._manifest()["buckets"]
+            touched = {str(row[0]) for row in reduced.persist().select(self._bucket(buckets)).distinct().collect()}
+            together = reduced.unionByName(self.read(touched))
+            self._store(together, combine, wanted if touched.issuperset(self.parts()) else buckets, touched, mark)
         finally:
             reduced.unpersist()
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*self.key), F.lit(buckets)).cast("int")
+
+    def _store(self, rows: DataFrame, combine: Combine, buckets: int, replaced: Collection[str], mark: int) -> None:
+        by_bucket = rows.withColumn(PART, self._bucket(buckets)).repartitionById(buckets, PART)
+        merged = combine(by_bucket, [PART, *self.key]).select(*rows.columns)
+        self.replace_parts(merged, self._bucket(buckets), replaced, mark, buckets=buckets)

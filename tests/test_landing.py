@@ -19,7 +19,7 @@ FILE_NAME = f"{SOURCE}.file_name"
 
 def random_csv(random: Random) -> str:
     endings = random.choice([["\n"], ["\r\n"], ["\n", "\r\n"]])
-    pieces = ["a", "é", " ", "\t", ",", '"', "\\", "#", "\U0001f620"]
+    pieces = ["a", "é", " ", "\t", ",", '"', "\\", "#", "\0", "\U0001f620"]
     pieces += random.choice([[], ["\n", "\r\n"], ["\n", "\r\n", "\r"] if len(endings) == 1 else ["\ra"]])
 
     def record(values) -> str:

@@ -92,6 +92,27 @@ def test_the_check_and_superseded_commands(warehouse, capsys):
     assert main(["check", warehouse.root.path]) == 1
 
 
+def test_the_status_command(spark, warehouse, expected, tmp_path):
+    def shown(view: str):
+        assert main(["status", warehouse.root.path, view, "--output", str(tmp_path / view)]) == 0
+        return spark.read.parquet(str(tmp_path / view))
+
+    assert_same(shown("rules"), expected("expectation_metrics"))
+    sizes = [(feed, len(records)) for feed, records in odd_feeds().items()]
+    assert_rows(shown("files").groupBy("feed").sum("row_count"), sizes)
+    assert_rows(shown("bronze").select("feed", "row_count").distinct(), sizes)
+    every_column = [(feed, column, 1, f"{feed}_1.csv", 3, 0) for feed, columns in FEEDS.items() for column in columns]
+    assert_rows(shown("schemas"), every_column)
+
+
+def test_the_screen_command_fails_on_shifted_columns(spark, tmp_path):
+    deliver(tmp_path / "landing", "1", {"sellers": [{"seller_id": "a"}]})
+    command = ["screen", str(tmp_path / "warehouse"), str(tmp_path / "landing")]
+    assert main(command) == 0
+    (tmp_path / "landing" / "sellers_2.csv").write_text("seller_id,seller_city\nb\n")
+    assert main(command) == 1
+
+
 def test_the_catalog_follows_new_rows_and_columns(spark, folder):
     warehouse = Warehouse(spark, folder.path)
     for batch, column in enumerate(["seller_id", "tier"]):

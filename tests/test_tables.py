@@ -66,6 +66,16 @@ def test_a_merge_applies_once_and_rewrites_only_its_buckets(folder, counts):
     assert (len(before), len(before - set(table.read().inputFiles()))) == (4, 1)
 
 
+def test_a_merge_that_touches_everything_may_change_the_bucket_count(folder, counts):
+    every_key = counts(*((str(key), 1) for key in range(40)))
+    for mark, buckets in enumerate((2, 5)):
+        KeyedTable(folder, ["key"], buckets).merge(every_key, sum_per_key, mark)
+    table = KeyedTable(folder, ["key"])
+    table.merge(counts(("7", 10)), sum_per_key, 2)
+    assert table.parts() == list("01234")
+    assert_rows(table.read(), [(str(key), 12 if key == 7 else 2) for key in range(40)])
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark, counts):
     stored = materialize(counts(("a", 1)), "test")
     assert all(shared_folder(spark).removeprefix("file:") in file for file in stored.inputFiles())
