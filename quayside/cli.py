@@ -29,6 +29,7 @@ from quayside.streaming.silver import quarantined, rule_totals
 log = logging.getLogger(__name__)
 
 PREVIEW_ROWS = 60
+PREVIEW_WIDTH = 70
 
 STATUS_VIEWS = {
     "tables": inventory,
@@ -98,7 +99,7 @@ def _deliver(result: DataFrame, output: str | None) -> None:
     if output:
         result.write.parquet(output)
     else:
-        result.show(PREVIEW_ROWS, truncate=False)
+        result.show(PREVIEW_ROWS, truncate=PREVIEW_WIDTH)
 
 
 def screen(spark: SparkSession, options: Namespace) -> int:

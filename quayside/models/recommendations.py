@@ -18,9 +18,9 @@ from quayside.operators.cooccurrence import Cooccurrence
 from quayside.operators.dedup import top_per_key
 from quayside.operators.joins import lookup
 from quayside.operators.running import running_totals
+from quayside.plans.dimensions import PERSON
 from quayside.plans.mart import Mart
 from quayside.plans.orders import resolved_orders
-from quayside.plans.snapshot import PERSON
 from quayside.session import materialize
 
 MIN_COMMON_BUYERS = 2

@@ -9,8 +9,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.plans.dimensions import PERSON
 from quayside.plans.mart import Mart
-from quayside.plans.snapshot import PERSON
 from quayside.reports.customers import buying_habits
 from quayside.session import in_parallel, materialize, small_frame
 

@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-from quayside.functions.quoting import identifier
-from quayside.plans.mart import GOLD_TABLES
-from quayside.plans.warehouse import CUSTOMER_HISTORY, LAYERS, Warehouse
-from quayside.sources.feeds import FEEDS
+from quayside.functions.quoting import identifier, literal
+from quayside.plans.warehouse import LAYERS, Warehouse
 from quayside.sources.tables import AppendTable, VersionedTable
 
 
@@ -15,26 +13,20 @@ def register(warehouse: Warehouse, prefix: str = "") -> None:
     Call it after each load. The catalog only points at the files, so dropping an entry loses no data.
     A ``prefix`` lets several warehouses, such as development and production, share one catalog.
     """
-    spark = warehouse.spark
-    database = {layer: identifier(prefix + layer) for layer in LAYERS}
-    for layer in LAYERS:
-        spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS {database[layer]} LOCATION :folder",
-            {"folder": (warehouse.root / layer).path},
-        )
-    for feed in FEEDS:
-        _register_growing(warehouse.bronze(feed), f"{database['bronze']}.{feed}")
-        _register_growing(warehouse.silver(feed), f"{database['silver']}.{feed}")
-    _register_current(warehouse.customer_history.table, f"{database['snapshots']}.{CUSTOMER_HISTORY}")
-    for name in GOLD_TABLES:
-        _register_current(warehouse.gold(name), f"{database['gold']}.{name}")
+    root = warehouse.root.absolute()
+    for layer in (*LAYERS, "live", "quarantine"):
+        database, namespace = identifier(prefix + layer), root / layer
+        root.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {literal(namespace.path)}")
+        for name in namespace.names():
+            if VersionedTable(namespace / name).exists():
+                _register_current(VersionedTable(namespace / name), f"{database}.{identifier(name)}")
+            elif AppendTable(namespace / name).batches():
+                _register_growing(AppendTable(namespace / name), f"{database}.{identifier(name)}")
 
 
 def _register_growing(table: AppendTable, name: str) -> None:
     """An external table over all batches, which gets the columns that have been added since."""
     spark, schema = table.spark, table.schema()
-    if not schema:
-        return
     if not spark.catalog.tableExists(name):
         spark.catalog.createTable(name, table.folder.path, "parquet", schema, recursiveFileLookup="true")
     known = spark.table(name).columns
@@ -45,7 +37,10 @@ def _register_growing(table: AppendTable, name: str) -> None:
 
 def _register_current(table: VersionedTable, name: str) -> None:
     """A view of the current version, which is switched in one step."""
-    if table.exists() and (folders := table.current_folders()):
-        choices = ",".join(folder.path.removeprefix(f"{table.folder.path}/") for folder in folders)
-        files = identifier(f"{table.folder.pattern}/{{{choices}}}")
-        table.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.{files}")
+    choices = ",".join(folder.path.removeprefix(f"{table.folder.path}/") for folder in table.current_folders())
+    if choices:
+        content = "* FROM parquet." + identifier(f"{table.folder.pattern}/{{{choices}}}")
+    else:
+        nulls = (f"CAST(NULL AS {kind}) AS {identifier(column)}" for column, kind in table.read().dtypes)
+        content = f"{', '.join(nulls)} WHERE false"
+    table.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {content}")

@@ -16,6 +16,7 @@ from quayside.plans.silver import PRODUCT_MEASUREMENTS
 # The days of dim_date unless a load asks for others: the years 2016 to 2019, whole.
 CALENDAR = Calendar(date(2016, 1, 1), date(2020, 1, 1))
 
+PERSON = "customer_unique_id"
 CUSTOMER_ADDRESS = ("customer_zip_code_prefix", "customer_city", "customer_state")
 SELLER_ADDRESS = ("seller_zip_code_prefix", "seller_city", "seller_state")
 ADDRESS = ("zip_code_prefix", "city", "state")
@@ -59,9 +60,9 @@ def current_record_first() -> list[Column]:
 
 def customer_dimension(customers: DataFrame, positions: DataFrame) -> DataFrame:
     """One row per person, with a current address, its position and a stable key."""
-    current = first_per_key(customers, ["customer_unique_id"], current_record_first())
-    persons = current.select(surrogate_key("customer_unique_id"), "customer_unique_id", *CUSTOMER_ADDRESS)
-    return with_position(persons.toDF("sk_customer", "customer_unique_id", *ADDRESS), "zip_code_prefix", positions)
+    current = first_per_key(customers, [PERSON], current_record_first())
+    persons = current.select(surrogate_key(PERSON), PERSON, *CUSTOMER_ADDRESS)
+    return with_position(persons.toDF("sk_customer", PERSON, *ADDRESS), "zip_code_prefix", positions)
 
 
 def seller_dimension(sellers: DataFrame, positions: DataFrame) -> DataFrame:

@@ -12,14 +12,15 @@ from quayside.functions.measures import total
 from quayside.functions.times import utc_day
 from quayside.operators.dedup import ascending, first_arrivals, first_per_key, sum_per_key
 from quayside.operators.joins import lookup, union_all
-from quayside.plans.dimensions import ADDRESS, CUSTOMER_ADDRESS, current_record_first, with_position
+from quayside.plans.dimensions import ADDRESS, CUSTOMER_ADDRESS, PERSON, current_record_first, with_position
 from quayside.plans.facts import item_facts, order_keys
 from quayside.plans.mart import Mart
+from quayside.plans.warehouse import Warehouse
 from quayside.session import materialize
 from quayside.sources.feeds import FEEDS, LANDED_AT, REPLAY, Run, read_raw
-from quayside.sources.tables import KeyedTable, VersionedTable
+from quayside.sources.tables import KeyedTable, Mark, VersionedTable
+from quayside.streaming.runner import drain
 
-PERSON = "customer_unique_id"
 CUSTOMER_DIMENSION_COLUMNS = ("sk_customer", PERSON, *ADDRESS, "latitude", "longitude", "inserted_run", "address_run")
 UNDATED = "undated"
 
@@ -68,6 +69,18 @@ def merge_customers(dimension: KeyedTable, customers: DataFrame, geolocation: Da
     dimension.merge(changes, lambda rows, key: first_per_key(rows, key, winner_first), run)
 
 
+def follow_customers(dimension: KeyedTable, customers: DataFrame, geolocation: DataFrame) -> None:
+    """Keep the customer dimension current from the two silver streams, each batch being one run."""
+
+    def merge_batch(batch: DataFrame, batch_id: int) -> None:
+        records, addresses = (batch.where(f"{feed} IS NOT NULL").select(f"{feed}.*") for feed in batch.columns)
+        merge_customers(dimension, records, addresses, batch_id + 1)
+
+    streams = {"customers": customers, "geolocation": geolocation}
+    tagged = (rows.select(F.struct(*FEEDS[feed]).alias(feed)) for feed, rows in streams.items())
+    drain(union_all(tagged, allow_missing=True), dimension, merge_batch, reread=True)
+
+
 def merge_customer_dimension(spark: SparkSession, location: str, runs: Sequence[Run] = REPLAY) -> DataFrame:
     """The customer dimension as maintained run by run, with when each person came and last moved."""
     mart, dimension = Mart.open(spark, location), KeyedTable.scratch(spark, "dim-customer", [PERSON])
@@ -120,7 +133,7 @@ def _item_facts(lines: DataFrame, orders: DataFrame, mart: Mart) -> DataFrame:
     )
 
 
-def update_item_facts(table: VersionedTable, mart: Mart, is_new: Column, run: int) -> None:
+def update_item_facts(table: VersionedTable, mart: Mart, is_new: Column, run: Mark) -> None:
     """Add a run's new order lines to a stored fact table, and redo the older ones that its parents affect.
 
     ``mart`` holds the silver rows landed so far, of which ``is_new`` picks this run's. The table is
@@ -146,6 +159,22 @@ def update_item_facts(table: VersionedTable, mart: Mart, is_new: Column, run: in
     table.replace_parts(_by_part(rows, part), part, months, run)
 
 
+def follow_item_facts(table: VersionedTable, warehouse: Warehouse) -> None:
+    """Bring the order line fact up to date with the silver batches that it has not seen yet.
+
+    Date keys come from the published ``dim_date``. Extending that does not revisit older lines.
+    """
+    batches = {feed: warehouse.silver(feed).batches() for feed in FEEDS}
+    seen = dict(zip(FEEDS, table.mark() or [0] * len(FEEDS)))
+
+    def silver(feed: str) -> DataFrame:
+        split = {False: batches[feed][: seen[feed]], True: batches[feed][seen[feed] :]}
+        return union_all(warehouse.read_silver(feed, ids).withColumn("_new", F.lit(new)) for new, ids in split.items())
+
+    mart = Mart(warehouse.spark, silver, {"dim_date": warehouse.gold("dim_date")})
+    update_item_facts(table, mart, F.col("_new"), [len(ids) for ids in batches.values()])
+
+
 def incremental_item_facts(spark: SparkSession, location: str, runs: Sequence[Run] = REPLAY) -> DataFrame:
     """Maintain the order line fact run by run, and give its size and unresolved keys per run and day."""
     mart, table = Mart.open(spark, location), VersionedTable.scratch(spark, "fct-order-items")
@@ -169,18 +198,17 @@ def backfill_months(table: VersionedTable, rows: DataFrame, day: str) -> list[st
     """Make a table that is divided by the month of ``day`` hold ``rows``; return the months replaced.
 
     Months are compared exactly, over all columns and counting repeats. The files of equal months
-    are left alone, and a month that has lost all its rows is dropped.
+    are left alone, and a month that has lost all its rows is dropped. ``rows`` are read twice.
     """
     part = month_part(F.col(day))
     if not table.exists():
         table.replace_parts(_by_part(rows, part), part, ())
         return table.parts()
-    wanted = materialize(rows, "backfill")
-    signed = wanted.withColumn("_surplus", F.lit(1)).unionByName(table.read().withColumn("_surplus", F.lit(-1)))
+    signed = rows.withColumn("_surplus", F.lit(1)).unionByName(table.read().withColumn("_surplus", F.lit(-1)))
     unmatched = signed.groupBy(*rows.columns).agg(F.sum("_surplus").alias("_surplus")).where("_surplus != 0")
     months = sorted(row[0] for row in unmatched.select(part).distinct().collect())
     if months:
-        table.replace_parts(_by_part(wanted.where(part.isin(months)), part), part, months)
+        table.replace_parts(_by_part(rows.where(part.isin(months)), part), part, months)
     return months
 
 
@@ -189,7 +217,7 @@ def backfill_payment_months(spark: SparkSession, location: str, first_load: Run
     mart, table = Mart.open(spark, location), VersionedTable.scratch(spark, "fct-order-payments")
     backfill_months(table, mart.landed(first_load.so_far()).gold("fct_order_payments"), "sk_date")
     before = table.read().withColumn("after", F.lit(False))
-    replaced = backfill_months(table, mart.gold("fct_order_payments"), "sk_date")
+    replaced = backfill_months(table, materialize(mart.gold("fct_order_payments"), "payments"), "sk_date")
     after = F.col("after")
     return (
         before.union(table.read().withColumn("after", F.lit(True)))

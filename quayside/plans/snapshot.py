@@ -9,13 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.operators.history import DuplicateKeys, versions_as_of
-from quayside.plans.dimensions import CUSTOMER_ADDRESS, current_record_first
+from quayside.plans.dimensions import CUSTOMER_ADDRESS, PERSON, current_record_first
 from quayside.plans.mart import Mart
 from quayside.plans.warehouse import Warehouse
 from quayside.sources.feeds import REPLAY, Run
 
-PERSON = "customer_unique_id"
-
 # Before the first run, between runs, at the instant of a run, and after the last.
 AUDIT_INSTANTS = ("2017-12-31 23:59:59", "2018-06-30 12:00:00", "2019-01-01 00:00:00", "2021-01-01 00:00:00")
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -63,9 +65,9 @@ class Warehouse:
     def stream_bronze(self, feed: str) -> DataFrame:
         return as_raw(self.bronze(feed).stream(at_least=raw_schema(feed)), feed)
 
-    def read_silver(self, feed: str) -> DataFrame:
+    def read_silver(self, feed: str, batches: Sequence[int] | None = None) -> DataFrame:
         """A feed's silver rows; an empty frame of the right columns if nothing has arrived yet."""
-        return self.silver(feed).read(at_least=self._columns_if_empty(feed))
+        return self.silver(feed).read(self._columns_if_empty(feed), batches)
 
     def stream_silver(self, feed: str) -> DataFrame:
         return self.silver(feed).stream(at_least=self._columns_if_empty(feed))

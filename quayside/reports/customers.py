@@ -12,10 +12,10 @@ from quayside.operators.joins import lookup
 from quayside.operators.profile import distinct_sketch
 from quayside.operators.running import running_totals
 from quayside.operators.spells import spells
-from quayside.plans.dimensions import ADDRESS
+from quayside.plans.dimensions import ADDRESS, PERSON
 from quayside.plans.mart import Mart
 from quayside.plans.orders import resolved_orders, standing_orders
-from quayside.plans.snapshot import PERSON, customer_history
+from quayside.plans.snapshot import customer_history
 from quayside.reports.star import with_customer
 from quayside.session import materialize
 from quayside.sources.tables import VersionedTable

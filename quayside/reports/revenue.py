@@ -9,8 +9,9 @@ from quayside.functions.measures import MONEY_TOTAL, money_or_zero, total
 from quayside.functions.times import utc_midnight
 from quayside.operators.cube import cube_with_distinct_counts
 from quayside.operators.joins import lookup
+from quayside.plans.dimensions import PERSON
 from quayside.plans.mart import Mart
-from quayside.plans.snapshot import PERSON, customer_history
+from quayside.plans.snapshot import customer_history
 from quayside.reports.star import with_category, with_customer, with_seller
 
 # Fifty-two weeks, so that a day is compared with the same weekday.

@@ -52,10 +52,9 @@ class Folder:
         """The path as Spark's readers must be given it."""
         return escape_glob(self.path)
 
-    @property
-    def uri(self) -> str:
-        """The absolute location, with the scheme of its file system."""
-        return self._file_system.makeQualified(self._location).toUri().toString()
+    def absolute(self) -> Folder:
+        """The same folder by a path that names its file system and needs no working directory."""
+        return Folder(self.spark, self._file_system.makeQualified(self._location).toString())
 
     def exists(self) -> bool:
         return self._file_system.exists(self._location)

@@ -7,7 +7,7 @@ checkpoints ask of it, and allows one writer per table at a time. Nothing is eve
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +22,7 @@ FILES_PER_BATCH = 10_000
 MANIFEST = "_manifest.json"
 PART = "_part"
 
+Mark = int | str | list[int]
 Combine = Callable[[DataFrame, list[str]], DataFrame]
 
 
@@ -67,6 +68,10 @@ class Table:
         """
         return self.folder / "_progress"
 
+    def _scan(self, folders: Iterable[Folder], schema: StructType) -> DataFrame:
+        paths = [folder.pattern for folder in folders]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else small_frame(self.spark, [], schema)
+
 
 class AppendTable(Table):
     """An append-only table with one folder per numbered batch, so a retried batch is stored once."""
@@ -102,15 +107,10 @@ class AppendTable(Table):
         staged.write_json(MANIFEST, {"schema": widen(self.schema(), schema).jsonValue(), **notes})
         staged.commit_as(self._batch(batch_id))
 
-    def read(self, at_least: StructType | None = None) -> DataFrame:
-        """All rows. Columns that a batch lacks are null in its rows."""
-        schema = self.schema(at_least)
-        if not self.batches():
-            return small_frame(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(f"{self.folder.pattern}/batch=*")
-
-    def read_batch(self, batch_id: int) -> DataFrame:
-        return self.spark.read.schema(self.schema()).parquet(self._batch(batch_id).pattern)
+    def read(self, at_least: StructType | None = None, batches: Sequence[int] | None = None) -> DataFrame:
+        """All rows, or those of some batches. Columns that a batch lacks are null in its rows."""
+        folders = map(self._batch, self.batches() if batches is None else batches)
+        return self._scan(folders, self.schema(at_least))
 
     def stream(self, at_least: StructType | None = None, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """The table as a stream. A restarted reader picks up new columns and keeps its place."""
@@ -121,8 +121,8 @@ class AppendTable(Table):
 class VersionedTable(Table):
     """A table that is replaced as a whole, or part by part with all other parts' files untouched.
 
-    A write may carry a ``mark``, such as a batch number or a run time. It is committed together
-    with the rows, which lets a repeated run see that its work is already done.
+    A write may carry a ``mark`` that only grows, such as a batch number or a run time. It is committed
+    together with the rows, which lets a repeated run see that its work is already done.
     """
 
     def _version(self, number: int) -> Folder:
@@ -148,11 +148,11 @@ class VersionedTable(Table):
         """The names of the parts that hold rows."""
         return sorted(self._manifest().get("parts", ()))
 
-    def mark(self) -> int | str | None:
+    def mark(self) -> Mark | None:
         """The mark of the latest write."""
         return self._manifest().get("mark")
 
-    def has_applied(self, mark: int | str) -> bool:
+    def has_applied(self, mark: Mark) -> bool:
         latest = self.mark()
         return latest is not None and mark <= latest
 
@@ -162,16 +162,14 @@ class VersionedTable(Table):
         if not manifest["version"]:
             if if_absent is None:
                 raise FileNotFoundError(f"No table has been written to {self.folder.path}.")
-            return small_frame(self.spark, [], if_absent)
-        schema = StructType.fromJson(manifest["schema"])
-        paths = [folder.pattern for folder in self._folders(manifest, parts)]
-        return self.spark.read.schema(schema).parquet(*paths) if paths else small_frame(self.spark, [], schema)
+            return self._scan([], if_absent)
+        return self._scan(self._folders(manifest, parts), StructType.fromJson(manifest["schema"]))
 
     def current_folders(self) -> list[Folder]:
         """The folders whose files make up the current content."""
         return self._folders(self._manifest())
 
-    def replace(self, rows: DataFrame, mark: int | str | None = None) -> None:
+    def replace(self, rows: DataFrame, mark: Mark | None = None) -> None:
         """Replace the whole content. ``rows`` may be computed from the table itself."""
         staged, target = self.folder.staging(), self._version(self._latest() + 1)
         rows.write.parquet(staged.path)
@@ -179,7 +177,7 @@ class VersionedTable(Table):
         staged.commit_as(target)
 
     def replace_parts(
-        self, rows: DataFrame, part: Column, replaced: Collection[str], mark: int | str | None = None, **notes
+        self, rows: DataFrame, part: Column, replaced: Collection[str], mark: Mark | None = None, **notes
     ) -> None:
         """Drop the ``replaced`` parts and store ``rows`` under the plain names that ``part`` gives them."""
         manifest = self._manifest()

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from quayside.plans.dimensions import PERSON
+from quayside.plans.incremental import backfill_months, follow_customers, follow_item_facts
 from quayside.plans.warehouse import Warehouse
 from quayside.session import in_parallel
 from quayside.sources.tables import AppendTable, KeyedTable, VersionedTable
@@ -21,6 +23,9 @@ LIVE_TABLES = (
     "category_revenue",
     "order_balances",
     "frequent_values",
+    "customers",
+    "item_facts",
+    "monthly_payments",
 )
 
 
@@ -38,9 +43,12 @@ class LiveTables:
         self.category_revenue = KeyedTable(live / "category_revenue", ["window_start", "category"])
         self.order_balances = KeyedTable(live / "order_balances", ["order_id"])
         self.frequent_values = VersionedTable(live / "frequent_values")
+        self.customers = KeyedTable(live / "customers", [PERSON])
+        self.item_facts = VersionedTable(live / "item_facts")
+        self.monthly_payments = VersionedTable(live / "monthly_payments")
 
     def refresh(self, tables: Sequence[str] = LIVE_TABLES) -> None:
-        """Take in the new silver rows, then end. Category revenue needs a published ``dim_product``."""
+        """Take in the new silver rows, then end. Gold must have been built at least once."""
         warehouse, silver = self.warehouse, self.warehouse.stream_silver
         stateful = Warehouse(stateful_session(warehouse.spark), warehouse.root.path)
         jobs = {
@@ -57,5 +65,10 @@ class LiveTables:
             "frequent_values": lambda: track_frequent_values(
                 silver("order_items").select("seller_id", "product_id"), self.frequent_values
             ),
+            "customers": lambda: follow_customers(self.customers, silver("customers"), silver("geolocation")),
+            "item_facts": lambda: follow_item_facts(self.item_facts, warehouse),
+            "monthly_payments": lambda: backfill_months(
+                self.monthly_payments, warehouse.gold("fct_order_payments").read(), "sk_date"
+            ),
         }
         in_parallel(warehouse.spark, lambda table: jobs[table](), tables)

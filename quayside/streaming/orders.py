@@ -48,7 +48,7 @@ def count_daily_orders(
         seen.append(fresh, batch_id)
 
         rows = batch.select(*DAY_AND_STATUS, (~is_late).cast("long"), F.lit(0).cast("long"), is_late.cast("long"))
-        first_seen = seen.read_batch(batch_id).selectExpr(*DAY_AND_STATUS, "0L", "1L", "0L")
+        first_seen = seen.read(batches=[batch_id]).selectExpr(*DAY_AND_STATUS, "0L", "1L", "0L")
         added = rows.union(first_seen).toDF(*DAY_AND_STATUS, "order_rows", "orders", "late_rows")
         counts.merge(added, sum_per_key, batch_id)
 

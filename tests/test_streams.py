@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from quayside.cli import main
 from quayside.definitions import definition
+from quayside.plans import catalog
 from quayside.plans.mart import Mart
 from quayside.plans.warehouse import Warehouse
 from quayside.session import small_frame
-from quayside.sources.feeds import REPLAY, runs_at
+from quayside.sources.feeds import FEEDS, REPLAY, runs_at
 from quayside.sources.tables import AppendTable, VersionedTable
 from quayside.streaming.live import LiveTables
 from quayside.streaming.sales import approx_heavy_hitters, dominant_values, track_frequent_values
@@ -23,9 +24,11 @@ from tests.support import assert_rows, assert_same, database, rows, stopped_at,
 def live(spark, odd_archive, tmp_path_factory):
     """The live tables after three waves. In the second, every job dies right after its first commit."""
     mart, warehouse = Mart.of_archive(spark, odd_archive), Warehouse(spark, str(tmp_path_factory.mktemp("streams")))
-    warehouse.gold("dim_product").replace(mart.gold("dim_product"))
+    for name in ("dim_product", "dim_date"):
+        warehouse.gold(name).replace(mart.gold(name))
     for batch, run in enumerate(REPLAY):
-        for feed in ("orders", "order_items", "order_payments", "order_reviews"):
+        warehouse.gold("fct_order_payments").replace(mart.landed(run.so_far()).gold("fct_order_payments"))
+        for feed in FEEDS:
             warehouse.silver(feed).append(mart.silver(feed).where(run.new()).repartition(2), batch)
         if run.number == 2:
             with stopped_at("/live/", after_commit=True):
@@ -48,6 +51,16 @@ def test_batches_and_restarts_leave_no_trace(live, odd_archive, table, name):
     assert_same(getattr(live, table).read(), database(odd_archive).sql(definition(name)))
 
 
+@pytest.mark.parametrize(
+    ("table", "name"),
+    [("customers", "dim_customer"), ("item_facts", "fct_order_items"), ("monthly_payments", "fct_order_payments")],
+)
+def test_maintained_tables_equal_a_rebuild(spark, live, odd_archive, table, name):
+    catalog.register(live.warehouse, "streams_")
+    rebuilt = database(odd_archive).sql(definition(name))
+    assert_same(spark.table(f"streams_live.{table}").select(*rebuilt.columns), rebuilt)
+
+
 def test_late_orders_are_set_aside_once(live):
     assert live.late_orders.read().count() == live.daily_orders.read().agg(F.sum("late_rows")).first()[0] > 0
 
