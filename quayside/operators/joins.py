@@ -2,13 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.session import shuffle_width
+
 KEY_HASH = "_key_hash"
 
+# A parent key is flooded from about this many rows on. The sample holds 100 of them.
+FLOOD_ROWS = 100_000
+FLOOD_SAMPLE_ROWS = 100
+MAX_FLOODED_KEYS = 1_000
+
+Lookup = Callable[[DataFrame, DataFrame, str], DataFrame]
+
 
 def lookup(
     rows: DataFrame, parents: DataFrame, on: str | Sequence[str], how: str = "left", also: Column | None = None
@@ -32,6 +41,24 @@ def lookup(
     return joined.drop(KEY_HASH, *renamed.values())
 
 
+def lookup_flooded(rows: DataFrame, parents: DataFrame, on: str, flood_rows: int = FLOOD_ROWS) -> DataFrame:
+    """A left ``lookup`` that also stays balanced when one key holds many of the ``parents``.
+
+    Spark cannot split that side of an outer join. So a sample, taken right away, finds such keys;
+    their parents are dealt out over lanes, and their rows visit every lane. The sample only steers
+    the work and has no bearing on the result. ``parents`` must be a plain scan of stored files,
+    which a retried task reads in the same order and so deals out the same way.
+    """
+    sampled = parents.select(on).dropna().sample(min(FLOOD_SAMPLE_ROWS / flood_rows, 1.0), seed=0).groupBy(on).count()
+    heaviest = sampled.where(F.col("count") >= FLOOD_SAMPLE_ROWS).orderBy(F.desc("count")).take(MAX_FLOODED_KEYS)
+    if not heaviest:
+        return lookup(rows, parents, on)
+    lanes = F.when(F.col(on).isin([row[0] for row in heaviest]), shuffle_width(rows.sparkSession)).otherwise(1)
+    dealt = parents.withColumns({"_lane": (F.monotonically_increasing_id() % lanes).cast("int"), "_found": F.lit(True)})
+    joined = lookup(rows.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1))), dealt, [on, "_lane"])
+    return joined.where(F.col("_found") | (lanes == 1)).drop("_lane", "_found")
+
+
 def union_all(frames: Iterable[DataFrame], allow_missing: bool = False) -> DataFrame:
     """The rows of one or more frames, matched by column name."""
     frames = list(frames)

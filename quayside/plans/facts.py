@@ -1,18 +1,20 @@
 """The fact tables. Every lookup keeps its row: what cannot be matched gets a null key.
 
 Nothing is deduplicated either. A parent that came twice multiplies its rows, which the data tests
-and the fan-out audit then bring to light.
+and the fan-out audit then bring to light. Parents that can repeat are joined by ``multiplying``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.keys import surrogate_key
 from quayside.functions.parsing import to_instant
 from quayside.functions.times import utc_day
-from quayside.operators.joins import lookup
+from quayside.operators.joins import Lookup, lookup
 from quayside.sources.feeds import FEEDS
 
 ITEM_FACT_COLUMNS = (
@@ -36,7 +38,11 @@ def with_date_key(rows: DataFrame, instant: Column, dim_date: DataFrame) -> Data
 
 
 def order_keys(
-    orders: DataFrame, customers: DataFrame, dim_date: DataFrame, dim_customer: DataFrame | None
+    orders: DataFrame,
+    customers: DataFrame,
+    dim_date: DataFrame,
+    dim_customer: DataFrame | None = None,
+    multiplying: Lookup = lookup,
 ) -> DataFrame:
     """Each order row's status, customer key and date key, resolved once for all three facts.
 
@@ -52,22 +58,27 @@ def order_keys(
         buyers = lookup(buyers, dim_customer.select("customer_unique_id", "sk_customer"), "customer_unique_id")
     placed = orders.select("order_id", "customer_id", "order_status", "order_purchase_timestamp")
     dated = with_date_key(placed, F.col("order_purchase_timestamp"), dim_date)
-    return lookup(dated, buyers, "customer_id").select("order_id", "order_status", "sk_customer", "sk_date")
+    return multiplying(dated, buyers, "customer_id").select("order_id", "order_status", "sk_customer", "sk_date")
 
 
 def item_facts(
-    items: DataFrame, keys: DataFrame, dim_product: DataFrame, dim_seller: DataFrame, *also: str
+    items: DataFrame,
+    keys: DataFrame,
+    dim_product: DataFrame,
+    dim_seller: DataFrame,
+    multiplying: Lookup = lookup,
+    also: Sequence[str] = (),
 ) -> DataFrame:
     """Order lines with price, freight and their four keys. ``also`` names further line columns to keep."""
-    lines = lookup(items.select(*dict.fromkeys([*FEEDS["order_items"], *also])), keys, "order_id")
-    lines = lookup(lines, dim_product.select("product_id", "sk_product"), "product_id")
+    lines = multiplying(items.select(*dict.fromkeys([*FEEDS["order_items"], *also])), keys, "order_id")
+    lines = multiplying(lines, dim_product.select("product_id", "sk_product"), "product_id")
     lines = lookup(lines, dim_seller.select("seller_id", "sk_seller"), "seller_id")
     return lines.select(*ITEM_FACT_COLUMNS, *also)
 
 
-def payment_facts(payments: DataFrame, keys: DataFrame) -> DataFrame:
+def payment_facts(payments: DataFrame, keys: DataFrame, multiplying: Lookup = lookup) -> DataFrame:
     """Payments by person and day. They have no time of their own and take the order's purchase day."""
-    return lookup(payments.select(*FEEDS["order_payments"]), keys, "order_id").select(
+    return multiplying(payments.select(*FEEDS["order_payments"]), keys, "order_id").select(
         "order_id",
         "payment_sequential",
         "payment_type",
@@ -78,10 +89,10 @@ def payment_facts(payments: DataFrame, keys: DataFrame) -> DataFrame:
     )
 
 
-def review_facts(reviews: DataFrame, keys: DataFrame, dim_date: DataFrame) -> DataFrame:
+def review_facts(reviews: DataFrame, keys: DataFrame, dim_date: DataFrame, multiplying: Lookup = lookup) -> DataFrame:
     """Reviews by person and by their own day, which is null if it cannot be read."""
     dated = with_date_key(reviews.select(*FEEDS["order_reviews"]), to_instant("review_creation_date"), dim_date)
-    return lookup(dated, keys.select("order_id", "sk_customer"), "order_id").select(
+    return multiplying(dated, keys.select("order_id", "sk_customer"), "order_id").select(
         "review_id",
         "order_id",
         "sk_customer",

@@ -127,10 +127,9 @@ def _affected(lines: DataFrame, changed: dict[str, DataFrame]) -> DataFrame:
 
 
 def _item_facts(lines: DataFrame, orders: DataFrame, mart: Mart) -> DataFrame:
-    keys = order_keys(orders, mart.silver("customers"), mart.gold("dim_date"), dim_customer=None)
-    return item_facts(
-        lines, keys, mart.gold("dim_product"), mart.gold("dim_seller"), "product_id", "seller_id", LANDED_AT
-    )
+    keys = order_keys(orders, mart.silver("customers"), mart.gold("dim_date"))
+    dimensions = mart.gold("dim_product"), mart.gold("dim_seller")
+    return item_facts(lines, keys, *dimensions, also=("product_id", "seller_id", LANDED_AT))
 
 
 def update_item_facts(table: VersionedTable, mart: Mart, is_new: Column, run: Mark) -> None:

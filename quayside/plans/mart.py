@@ -8,6 +8,7 @@ from functools import cache, partial
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from quayside.operators.calendar import Calendar
+from quayside.operators.joins import lookup, lookup_flooded
 from quayside.plans import dimensions, facts
 from quayside.plans.dimensions import CALENDAR
 from quayside.plans.silver import SILVER
@@ -27,30 +28,6 @@ GOLD_TABLES = {
     "fct_order_reviews": ("dim_customer", "dim_date"),
 }
 
-# How each is defined. 'order_keys' is the step that the facts share and is not published.
-MODELS: dict[str, Callable[[Mart], DataFrame]] = {
-    "int_geolocation": lambda mart: dimensions.summarize_geolocation(mart.silver("geolocation")),
-    "dim_date": lambda mart: mart.calendar.days(mart.spark),
-    "dim_product": lambda mart: dimensions.product_dimension(
-        mart.silver("products"), mart.silver("category_translation")
-    ),
-    "dim_customer": lambda mart: dimensions.customer_dimension(mart.silver("customers"), mart.gold("int_geolocation")),
-    "dim_seller": lambda mart: dimensions.seller_dimension(mart.silver("sellers"), mart.gold("int_geolocation")),
-    "order_keys": lambda mart: facts.order_keys(
-        mart.silver("orders"),
-        mart.silver("customers"),
-        mart.gold("dim_date"),
-        mart.gold("dim_customer") if "dim_customer" in mart.stored else None,
-    ),
-    "fct_order_items": lambda mart: facts.item_facts(
-        mart.silver("order_items"), mart.gold("order_keys"), mart.gold("dim_product"), mart.gold("dim_seller")
-    ),
-    "fct_order_payments": lambda mart: facts.payment_facts(mart.silver("order_payments"), mart.gold("order_keys")),
-    "fct_order_reviews": lambda mart: facts.review_facts(
-        mart.silver("order_reviews"), mart.gold("order_keys"), mart.gold("dim_date")
-    ),
-}
-
 
 def raw_feeds(spark: SparkSession, location: str) -> Callable[[str], DataFrame]:
     """A reader of each feed's unchecked records: a warehouse's bronze tables, or else an archive."""
@@ -104,5 +81,30 @@ class Mart:
         return self._gold[name]
 
     def build(self, name: str) -> DataFrame:
-        """The plan that computes a gold table afresh from its inputs."""
-        return MODELS[name](self)
+        """The plan that computes a gold table, or the facts' shared 'order_keys', afresh from its inputs."""
+        silver, gold = self.silver, self.gold
+        # A full build stores every step, which makes it cheap to look for floods of repeated parents.
+        full_build = "order_keys" in self.stored
+        join = lookup_flooded if full_build else lookup
+        match name:
+            case "int_geolocation":
+                return dimensions.summarize_geolocation(silver("geolocation"))
+            case "dim_date":
+                return self.calendar.days(self.spark)
+            case "dim_product":
+                return dimensions.product_dimension(silver("products"), silver("category_translation"))
+            case "dim_customer":
+                return dimensions.customer_dimension(silver("customers"), gold("int_geolocation"))
+            case "dim_seller":
+                return dimensions.seller_dimension(silver("sellers"), gold("int_geolocation"))
+            case "order_keys":
+                persons = gold("dim_customer") if full_build else None
+                return facts.order_keys(silver("orders"), silver("customers"), gold("dim_date"), persons, join)
+            case "fct_order_items":
+                parents = gold("order_keys"), gold("dim_product"), gold("dim_seller")
+                return facts.item_facts(silver("order_items"), *parents, join)
+            case "fct_order_payments":
+                return facts.payment_facts(silver("order_payments"), gold("order_keys"), join)
+            case "fct_order_reviews":
+                return facts.review_facts(silver("order_reviews"), gold("order_keys"), gold("dim_date"), join)
+        raise ValueError(f"There is no gold table named {name!r}.")

@@ -83,6 +83,12 @@ def test_awkward_names_of_columns_and_files(folder, tmp_path):
     assert_rows(loaded.select("*", FILE_NAME).drop(SOURCE), [(*"123456", "feed [1] 50%+é.csv")])
 
 
+def test_a_file_without_lines_is_refused_by_name(folder, tmp_path):
+    (tmp_path / "feed_blob.csv").write_text("x," * 60_000)
+    with pytest.raises(Exception, match="too long to be a header: .*feed_blob.csv"):
+        load_files(folder, "feed")
+
+
 def test_the_extension_chooses_the_reader(folder, tmp_path):
     (tmp_path / "sellers_1.CSV").write_text("zip,id\n01409,a\n")
     (tmp_path / "sellers_2.Json").write_text('[\n{"id": "b", "zip": ""},\n{"id": "\\u00e9"}\n]')

@@ -5,11 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from quayside.operators.joins import lookup
+from quayside.operators.joins import lookup, lookup_flooded
 from quayside.plans.mart import GOLD_TABLES, Mart
 from quayside.reports.orders import order_fulfilment
 from quayside.reports.revenue import star_revenue
-from quayside.session import session_with
+from quayside.session import materialize, session_with, small_frame
+from tests.support import assert_same
 
 
 @pytest.fixture
@@ -29,6 +30,7 @@ def at_scale(spark):
         "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
         "spark.sql.shuffle.partitions": 64,
         "spark.sql.maxMetadataStringLength": 1000,
     }
@@ -44,6 +46,16 @@ def test_a_hot_key_is_split_even_between_two_aggregates_on_that_key(at_scale, pl
     assert "skew=true" in plan(totals)
 
 
+def test_a_flood_of_repeated_parents_is_spread_and_changes_no_result(at_scale):
+    key = F.when(F.col("id") % 3 == 0, 0).when(F.col("id") % 3 == 1, F.col("id")).alias("key")
+    parents = materialize(at_scale.range(30_000).select(key, "id"), "test")
+    rows = small_frame(at_scale, [(0, "a"), (0, "b"), (1, "c"), (2, "d"), (None, "e")], "key bigint, line string")
+    joined = lookup_flooded(rows, parents, "key", flood_rows=1000)
+    assert_same(joined, rows.join(parents, "key", "left"))
+    per_task = materialize(joined.withColumn("task", F.spark_partition_id()), "test").groupBy("task").count()
+    assert per_task.agg(F.max("count") / F.sum("count")).first()[0] < 0.25
+
+
 @pytest.mark.parametrize("name", GOLD_TABLES)
 def test_gold_stays_in_the_jvm_and_broadcasts_only_the_calendar(at_scale, odd_archive, plan, name):
     text = plan(Mart.of_archive(at_scale, odd_archive).gold(name))
