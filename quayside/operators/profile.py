@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +14,13 @@ from quayside.session import small_frame
 SKETCH_BITS = 14
 
 
+def _labelled(measures: DataFrame, keys: Iterable[tuple], labels: str) -> DataFrame:
+    """One row per key, with the measures that carry its position as their ``number``, if there are any."""
+    numbered = [(number, *key) for number, key in enumerate(keys)]
+    named = small_frame(measures.sparkSession, numbered, f"number int, {labels}")
+    return named.join(measures, "number", "left").drop("number")
+
+
 def table_sizes(
     tables: Mapping[tuple, DataFrame], labels: str, amounts: Mapping[tuple, str] | None = None
 ) -> DataFrame:
@@ -27,10 +34,7 @@ def table_sizes(
         for number, (key, rows) in enumerate(tables.items())
     )
     sizes = numbered.groupBy("number").agg(F.count("*").alias("row_count"), F.sum("amount").alias("amount"))
-    named = small_frame(
-        sizes.sparkSession, [(number, *key) for number, key in enumerate(tables)], f"number int, {labels}"
-    )
-    return named.join(sizes, "number", "left").fillna(0, "row_count").drop("number")
+    return _labelled(sizes, tables, labels).fillna(0, "row_count")
 
 
 def null_counts(rows: DataFrame) -> DataFrame:
@@ -42,22 +46,22 @@ def null_counts(rows: DataFrame) -> DataFrame:
     return rows.selectExpr(f"array({', '.join(profiles)}) AS profiles").select(F.inline("profiles"))
 
 
-def text_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Exact counts of rows, filled values, different values and characters for each text column."""
-    cells = rows.select(F.posexplode(F.array(*columns)).alias("position", "value"))
-    values = cells.groupBy("position", "value").agg(F.count("*").alias("rows"))
+def text_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Exact counts of rows, filled values, different values and characters per table and text column."""
+    columns = [(name, column) for name, rows in tables.items() for column in rows.columns]
 
-    def profile(position: int, column: str) -> str:
-        here = f"FILTER (WHERE position = {position})"
-        return f"""struct(
-            '{column}' AS column_name,
-            coalesce(sum(rows) {here}, 0) AS row_count,
-            coalesce(sum(nvl2(value, rows, 0)) {here}, 0) AS filled_count,
-            count(value) {here} AS distinct_count,
-            coalesce(sum(rows * length(value)) {here}, 0) AS total_chars)"""
+    def cells(name: str, rows: DataFrame) -> DataFrame:
+        first_number = columns.index((name, rows.columns[0]))
+        return rows.select(F.posexplode(F.array("*"))).selectExpr(f"pos + {first_number} AS number", "col AS value")
 
-    profiles = ", ".join(profile(position, column) for position, column in enumerate(columns))
-    return values.selectExpr(f"array({profiles}) AS profiles").select(F.inline("profiles"))
+    values = union_all(cells(name, rows) for name, rows in tables.items()).groupBy("number", "value").count()
+    measures = values.groupBy("number").agg(
+        F.expr("sum(count) AS row_count"),
+        F.expr("sum(count) FILTER (WHERE value IS NOT NULL) AS filled_count"),
+        F.expr("count(value) AS distinct_count"),
+        F.expr("sum(count * length(value)) AS total_chars"),
+    )
+    return _labelled(measures, columns, "table_name string, column_name string").fillna(0)
 
 
 def distinct_sketch(column: str) -> Column:

@@ -1,5 +1,8 @@
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from quayside.session import build_session
@@ -36,3 +39,15 @@ def odd_archive(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_archive(tmp_path_factory) -> str:
     return write_archive(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def run_ahead(request):
+    """Start a job for every selected case of a test at once. Small Spark jobs leave most cores idle."""
+
+    def start(test: str, job: Callable[[str], object]) -> dict[str, Future]:
+        names = [item.callspec.params["name"] for item in request.session.items if item.originalname == test]
+        with ThreadPoolExecutor(4) as pool:
+            return {name: pool.submit(job, name) for name in names}
+
+    return start

@@ -76,7 +76,8 @@ def database(archive: str, landed_before: datetime | None = None, empty_as_null:
 
 
 def _arrow(result) -> pa.Table:
-    table = result.toArrow() if isinstance(result, DataFrame) else result.to_arrow_table()
+    table = result.toArrow() if isinstance(result, DataFrame) else result
+    table = table if isinstance(table, pa.Table) else table.to_arrow_table()
     naive = [(f.name, pa.timestamp("us") if pa.types.is_timestamp(f.type) else f.type) for f in table.schema]
     return table.cast(pa.schema(naive))
 

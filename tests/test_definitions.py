@@ -16,9 +16,14 @@ SHARED_STEPS = {"product_categories"}
 DEFINED_JOBS = sorted(JOBS.keys() & defined_names() - SHARED_STEPS)
 
 
+@pytest.fixture(scope="module")
+def results(spark, odd_archive, run_ahead):
+    return run_ahead("test_on_odd_rows", lambda name: JOBS[name](spark, odd_archive).toArrow())
+
+
 @pytest.mark.parametrize("name", DEFINED_JOBS)
-def test_on_odd_rows(spark, odd_archive, name):
-    assert_same(JOBS[name](spark, odd_archive), database(odd_archive).sql(definition(name)))
+def test_on_odd_rows(results, odd_archive, name):
+    assert_same(results[name].result(), database(odd_archive).sql(definition(name)))
 
 
 @pytest.mark.parametrize("name", ["fct_order_items", "fct_order_payments", "fct_order_reviews", "star_revenue"])

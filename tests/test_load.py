@@ -100,7 +100,7 @@ def test_the_status_command(spark, warehouse, expected, tmp_path):
     assert_same(shown("rules"), expected("expectation_metrics"))
     sizes = [(feed, len(records)) for feed, records in odd_feeds().items()]
     assert_rows(shown("files").groupBy("feed").sum("row_count"), sizes)
-    assert_rows(shown("bronze").select("feed", "row_count").distinct(), sizes)
+    assert_same(shown("bronze"), expected("bronze_contents"))
     every_column = [(feed, column, 1, f"{feed}_1.csv", 3, 0) for feed, columns in FEEDS.items() for column in columns]
     assert_rows(shown("schemas"), every_column)
 

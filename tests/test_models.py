@@ -139,11 +139,7 @@ def test_the_outlook_follows_the_trend_and_repeats_a_yearly_peak():
 
 def test_the_forecast_beats_each_category_s_mean_week(spark):
     archive = sample_archive("sf0.1")
-    past = database(archive).sql(
-        f"""SELECT category, count(*) * 7 / (DATE '2019-09-02' - min(min(date_trunc('week', sk_date)::DATE)) OVER ())
-        FROM ({definition("fct_order_items")}) JOIN ({definition("product_categories")}) USING (sk_product)
-        WHERE sk_date < '2019-09-02' AND category IS NOT NULL GROUP BY category"""
-    )
+    past = database(archive).sql(definition("mean_weekly_demand"))
     mean_week, forecast = dict(rows(past)), rows(category_demand_forecast(spark, archive))
     assert Counter(row[0] for row in forecast) == dict.fromkeys(mean_week, 13)
     error = sum(abs(actual - expected) for _, _, actual, expected in forecast)
@@ -184,10 +180,7 @@ def test_recommendations_equal_scoring_every_product_for_every_person(spark):
 
 def test_recommendations_hit_more_often_than_best_sellers(spark):
     archive = sample_archive("sf0.01")
-    purchases = database(archive).sql(
-        f"""SELECT customer_unique_id, product_id, purchased_at >= '2019-01-01'
-        FROM ({definition("silver_order_items")}) JOIN ({definition("identity_bridge")}) USING (order_id)"""
-    )
+    purchases = database(archive).sql(definition("bought_products"))
     earlier, later, offered = defaultdict(set), defaultdict(set), defaultdict(set)
     for person, product, is_later in rows(purchases):
         if None not in (person, product, is_later):

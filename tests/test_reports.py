@@ -11,7 +11,6 @@ from quayside.quality.audits import approx_bronze_profile
 from quayside.reports.customers import approx_distinct_buyers
 from quayside.reports.geography import PLACE_COLUMNS, conform_city_names, zip_geometric_median
 from quayside.reports.orders import approx_delivery_percentiles
-from quayside.sources.feeds import FEEDS
 from tests.support import assert_rows, database, rows, sample_archive
 
 
@@ -24,32 +23,18 @@ def assert_estimates(estimated, exact):
 
 def test_buyers_count_once_per_period(spark):
     archive = sample_archive("sf0.1")
-    exact = database(archive).sql(
-        f"""SELECT state, period, count(*), count(DISTINCT sk_customer)
-        FROM ({definition("fct_order_items")}) JOIN ({definition("dim_customer")}) USING (sk_customer),
-            unnest([strftime(sk_date, '%Y-%m'), strftime(sk_date, '%Y'), 'all']) AS periods(period)
-        WHERE sk_date IS NOT NULL GROUP BY ALL"""
-    )
+    exact = database(archive).sql(definition("exact_distinct_buyers"))
     assert_estimates(rows(approx_distinct_buyers(spark, archive)), rows(exact))
 
 
 def test_the_profile_is_exact_but_for_variety(spark, odd_archive):
-    exact = " UNION ALL ".join(
-        f"""SELECT '{feed}', '{column}', date_trunc('month', landed_at)::DATE, count(*), count(*) - count({column}),
-            min(length({column})), max(length({column})), count(DISTINCT {column}) FROM raw_{feed} GROUP BY ALL"""
-        for feed, columns in FEEDS.items()
-        for column in columns
-    )
-    assert_estimates(rows(approx_bronze_profile(spark, odd_archive)), rows(database(odd_archive).sql(exact)))
+    exact = database(odd_archive).sql(definition("exact_bronze_profile"))
+    assert_estimates(rows(approx_bronze_profile(spark, odd_archive)), rows(exact))
 
 
 def test_delivery_percentiles_are_values_near_their_rank(spark):
     archive = sample_archive("sf0.1")
-    groups = database(archive).sql(
-        f"""SELECT state, year(purchase_date), list(total_seconds)
-        FROM ({definition("order_fulfilment")}) JOIN ({definition("identity_bridge")}) USING (order_id)
-        WHERE total_seconds >= 0 GROUP BY ALL"""
-    )
+    groups = database(archive).sql(definition("delivery_times"))
     exact = {(state, year): seconds for state, year, seconds in rows(groups)}
     for state, year, orders, *estimates in rows(approx_delivery_percentiles(spark, archive)):
         seconds = sorted(exact.pop((state, year)))
@@ -89,7 +74,12 @@ def test_a_zip_median_is_no_farther_from_its_addresses_than_any_of_them(spark, o
     assert not addresses
 
 
+@pytest.fixture(scope="module")
+def empty_results(spark, empty_archive, run_ahead):
+    return run_ahead("test_every_report_copes_without_any_rows", lambda name: rows(REPORTS[name](spark, empty_archive)))
+
+
 @pytest.mark.parametrize("name", REPORTS)
-def test_every_report_copes_without_any_rows(spark, empty_archive, name):
+def test_every_report_copes_without_any_rows(empty_results, name):
     always_listed = {"daily_revenue_trend": 1461, "calendar_coverage": 1461, "cast_failure_audit": 21}
-    assert len(rows(REPORTS[name](spark, empty_archive))) == always_listed.get(name, 0)
+    assert len(empty_results[name].result()) == always_listed.get(name, 0)
