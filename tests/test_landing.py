@@ -7,7 +7,7 @@ from random import Random
 import pytest
 
 from quayside.session import session_with
-from quayside.sources.csv_files import csv_records
+from quayside.sources.csv_files import csv_records, inspect_csv, read_csv
 from quayside.sources.folders import Folder
 from quayside.sources.landing import audit_field_counts, find_files, load_files
 from quayside.sources.provenance import SOURCE
@@ -17,7 +17,7 @@ from tests.support import assert_rows, rows
 FILE_NAME = f"{SOURCE}.file_name"
 
 
-def random_csv(random: Random) -> str:
+def random_csv(random: Random, records: int) -> str:
     endings = random.choice([["\n"], ["\r\n"], ["\n", "\r\n"]])
     pieces = ["a", "é", " ", "\t", ",", '"', "\\", "#", "\0", "\U0001f620"]
     pieces += random.choice([[], ["\n", "\r\n"], ["\n", "\r\n", "\r"] if len(endings) == 1 else ["\ra"]])
@@ -33,7 +33,7 @@ def random_csv(random: Random) -> str:
         return "".join(random.choices(pieces, k=random.randrange(4)))
 
     header = random.sample(["a", "b", "c", "d"], random.randint(1, 4))
-    widths = random.choices([len(header), len(header), 1, 5], k=random.randrange(6))
+    widths = random.choices([len(header), len(header), 1, 5], k=records)
     text = random.choice(["", "", "\ufeff", "\n"]) + record(header) + "".join(
         record([value() for _ in range(n)]) for n in widths
     )
@@ -45,7 +45,7 @@ def random_files(tmp_path) -> dict[str, list[list[str]]]:
     """Random files, and their records as Python's own CSV reader sees them."""
     random, records = Random(11), {}
     for number in range(400):
-        text = random_csv(random)
+        text = random_csv(random, random.randrange(6))
         (tmp_path / f"feed_{number}.csv").write_bytes(text.encode())
         parsed = csv.reader(io.StringIO(text.removeprefix("\ufeff"), newline=""))
         records[f"feed_{number}.csv"] = [fields for fields in parsed if fields]
@@ -76,6 +76,19 @@ def test_a_large_file_of_one_line_records_is_split_among_tasks(spark, tmp_path):
     assert_rows(loaded, [*((str(n), f"{n},") for n in range(5000)), ("a", "b")])
 
 
+def test_oversized_multi_line_files_are_split_and_read_the_same(spark, folder, tmp_path):
+    random = Random(12)
+    for number in range(8):
+        (tmp_path / f"feed_{number}.csv").write_bytes(random_csv(random, 1500).encode())
+    (tmp_path / "feed_long.csv").write_text('a,"b\nc",d\n1,2,"' + "longer than a split\n\n" * 900 + '"\n3,4,5')
+    small_splits = session_with(
+        spark, {"spark.sql.files.maxPartitionBytes": 4000, "spark.sql.adaptive.coalescePartitions.enabled": False}
+    )
+    files, columns = inspect_csv(small_splits, find_files(folder, "*.csv")), {name: name for name in "abcd"}
+    assert sum(file.layout.multi_line for file in files) > 4
+    assert_rows(read_csv(small_splits, files, columns, task_bytes=1), rows(read_csv(spark, files, columns)))
+
+
 def test_awkward_names_of_columns_and_files(folder, tmp_path):
     (tmp_path / "feed [1] 50%+é.csv").write_text('id,ID,,a.b,"two\nlines",_metadata\n1,2,3,4,5,6\n')
     loaded = load_files(folder, "feed")
