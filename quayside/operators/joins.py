@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.functions.quoting import identifier
 from quayside.session import shuffle_width
 
 KEY_HASH = "_key_hash"
@@ -32,9 +33,12 @@ def lookup(
     The key must have the same type on both sides. ``also`` is a further condition for a match.
     """
     key = [on] if isinstance(on, str) else list(on)
-    key_hash = F.expr(f"xxhash64({', '.join(f'`{column}`' for column in key)})")
+    types = [[side.schema[column].dataType.simpleString() for column in key] for side in (rows, parents)]
+    if types[0] != types[1]:
+        raise TypeError(f"The key {key} is {types[0]} on one side and {types[1]} on the other.")
+    key_hash = F.expr(f"xxhash64({', '.join(map(identifier, key))})")
     renamed = {column: f"_parent_{column}" for column in (KEY_HASH, *key)}
-    same_key = F.expr(" AND ".join(f"`{column}` = `{other}`" for column, other in renamed.items()))
+    same_key = F.expr(" AND ".join(f"{identifier(column)} = {identifier(other)}" for column, other in renamed.items()))
     hashed_parents = parents.withColumn(KEY_HASH, key_hash).withColumnsRenamed(renamed)
     matches = same_key if also is None else same_key & also
     joined = rows.withColumn(KEY_HASH, key_hash).join(hashed_parents, matches, how)

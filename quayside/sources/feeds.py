@@ -76,11 +76,14 @@ def as_raw(bronze: DataFrame, feed: str) -> DataFrame:
     Rows that bring no landing time of their own take the modification time of their file.
     """
     types = dict(bronze.dtypes)
-    landed = F.col(LANDED_AT) if types[LANDED_AT] == "timestamp" else to_instant(LANDED_AT)
+    as_text = {column: F.col(column).cast("string") for column in FEEDS[feed] if types[column] != "string"}
+    landed = F.col(LANDED_AT)
+    if types[LANDED_AT] != "timestamp":
+        as_text[LANDED_AT] = F.substring_index(landed.cast("string"), ".", 1)
+        landed = to_instant(LANDED_AT)
     if SOURCE in types:
         landed = F.coalesce(landed, F.col(SOURCE)["file_modification_time"])
-    as_text = {column: F.col(column).cast("string") for column in FEEDS[feed] if types[column] != "string"}
-    return bronze.withColumns({**as_text, LANDED_AT: landed})
+    return bronze.withColumns(as_text).withColumn(LANDED_AT, landed)
 
 
 def read_raw(spark: SparkSession, archive: str, feed: str) -> DataFrame:

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from quayside.session import scratch_path, shuffle_width, small_frame
 from quayside.sources.folders import Folder
@@ -86,10 +86,15 @@ class AppendTable(Table):
         return self._batch(batch_id).exists()
 
     def schema(self, at_least: StructType | None = None) -> StructType:
-        """Every column stored so far, followed by those of ``at_least`` that no batch has had."""
+        """Every column stored so far, followed by those of ``at_least`` that no batch has had.
+
+        A stored column that differs from a wanted one only in case is read under the wanted name.
+        """
         batches = self.batches()
-        stored = StructType.fromJson(self.notes(batches[-1])["schema"]) if batches else StructType()
-        return StructType([*stored, *(field for field in at_least or () if field.name not in stored.names)])
+        schema = StructType.fromJson(self.notes(batches[-1])["schema"]) if batches else StructType()
+        wanted = {field.name.lower(): field for field in at_least or ()}
+        stored = [StructField(wanted.pop(field.name.lower(), field).name, field.dataType) for field in schema]
+        return StructType([*stored, *wanted.values()])
 
     def notes(self, batch_id: int) -> dict:
         """What the writer recorded about a batch."""
@@ -199,7 +204,8 @@ class VersionedTable(Table):
         """Versions that the current content does not use, for a retention policy to expire."""
         manifest = self._manifest()
         in_use = {manifest["version"], *manifest.get("parts", {}).values()}
-        return [self._version(number).path for number in self.folder.numbered("version=") if number not in in_use]
+        older = (number for number in self.folder.numbered("version=") if number < manifest["version"])
+        return [self._version(number).path for number in older if number not in in_use]
 
 
 @dataclass(frozen=True)
@@ -229,7 +235,7 @@ class KeyedTable(VersionedTable):
         try:
             buckets = self._manifest()["buckets"]
             touched = {str(row[0]) for row in reduced.persist().select(self._bucket(buckets)).distinct().collect()}
-            together = reduced.unionByName(self.read(touched))
+            together = reduced.unionByName(self.read(touched), allowMissingColumns=True)
             self._store(together, combine, wanted if touched.issuperset(self.parts()) else buckets, touched, mark)
         finally:
             reduced.unpersist()

@@ -28,6 +28,10 @@ def drain(stream: DataFrame, target: Table, handle: Callable[[DataFrame, int], N
     therefore be idempotent, which writing through the stored tables by batch id makes it. If it
     will ``reread`` its batch, the batch is cached for the time of the call.
     """
+    checkpoint = target.progress / "stream"
+    if not checkpoint.exists() and any(not name.startswith(("_", ".")) for name in target.folder.names()):
+        # Batch ids would start again at 0, and new rows would be skipped as already stored.
+        raise RuntimeError(f"{target.folder.path} holds rows, but its progress is gone. Restore it or start afresh.")
 
     def handle_cached(batch: DataFrame, batch_id: int) -> None:
         try:
@@ -37,8 +41,7 @@ def drain(stream: DataFrame, target: Table, handle: Callable[[DataFrame, int], N
 
     with _REGISTERING:
         writer = stream.writeStream.foreachBatch(handle_cached if reread else handle)
-    checkpoint = (target.progress / "stream").path
-    writer.trigger(availableNow=True).start(checkpointLocation=checkpoint).awaitTermination()
+    writer.trigger(availableNow=True).start(checkpointLocation=checkpoint.path).awaitTermination()
 
 
 def stateful_session(spark: SparkSession) -> SparkSession:

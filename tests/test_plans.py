@@ -46,6 +46,11 @@ def test_a_hot_key_is_split_even_between_two_aggregates_on_that_key(at_scale, pl
     assert "skew=true" in plan(totals)
 
 
+def test_keys_of_different_types_are_refused_rather_than_left_unmatched(spark):
+    with pytest.raises(TypeError, match="bigint"):
+        lookup(spark.range(1), spark.range(1).selectExpr("int(id) AS id"), "id")
+
+
 def test_a_flood_of_repeated_parents_is_spread_and_changes_no_result(at_scale):
     key = F.when(F.col("id") % 3 == 0, 0).when(F.col("id") % 3 == 1, F.col("id")).alias("key")
     parents = materialize(at_scale.range(30_000).select(key, "id"), "test")

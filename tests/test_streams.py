@@ -71,6 +71,17 @@ def test_every_line_comes_out_once_the_input_has_ended(live, odd_archive):
         assert_same(live.matched_lines.read(), database(odd_archive).sql(definition("lines_with_orders")))
 
 
+def test_current_orders_take_on_a_column_that_appears_later(spark, folder, odd_archive):
+    warehouse, orders = Warehouse(spark, folder.path), Mart.of_archive(spark, odd_archive).silver("orders")
+    early = REPLAY[0].new()
+    for batch, wave in enumerate((orders.where(early), orders.where(~early).withColumn("channel", F.lit("app")))):
+        warehouse.silver("orders").append(wave, batch)
+        LiveTables(warehouse).refresh(["current_orders"])
+    current = LiveTables(warehouse).current_orders.read()
+    assert_same(current.drop("channel"), database(odd_archive).sql(definition("current_orders")))
+    assert_rows(current.select(early, "channel").distinct(), [(True, None), (False, "app")])
+
+
 def test_lines_wait_exactly_the_limit_and_are_then_forgotten(spark, tmp_path):
     start, limit = datetime(2018, 1, 1), timedelta(days=30)
     lines = {"just_in_time": start, "too_late": start, "marker": start + limit, "still_waiting": start + 9 * limit}
