@@ -3,21 +3,20 @@
 from __future__ import annotations
 
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Sequence
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.models import categories, demand, freight, late_delivery, recommendations, segments, sentiment, themes
+from quayside.jobs import REPORTS, TRIALS
 from quayside.operators.calendar import Calendar
-from quayside.plans import catalog, snapshot
+from quayside.plans import catalog
 from quayside.plans.dimensions import CALENDAR
 from quayside.plans.load import TablesHeldBack, inventory, load_warehouse
 from quayside.plans.warehouse import LAYERS, Warehouse
-from quayside.quality import audits, repairs, suite
 from quayside.quality.status import bronze_contents, ingested_files, schema_history
-from quayside.reports import customers, geography, orders, products, ratings, revenue
+from quayside.quality.suite import gold_test_report
 from quayside.session import build_session, materialize
 from quayside.sources.feeds import FEEDS
 from quayside.sources.folders import Folder
@@ -40,60 +39,6 @@ STATUS_VIEWS = {
     "quarantine": quarantined,
 }
 
-REPORTS = {
-    report.__name__: report
-    for report in (
-        revenue.star_revenue,
-        revenue.revenue_cube,
-        revenue.daily_revenue_trend,
-        revenue.revenue_by_historic_state,
-        revenue.payment_mix,
-        ratings.star_review_scores,
-        ratings.category_review_scores,
-        ratings.seller_scorecard,
-        orders.identity_bridge,
-        orders.order_fulfilment,
-        orders.order_drill_across,
-        orders.open_order_backlog,
-        orders.approx_delivery_percentiles,
-        customers.cohort_retention,
-        customers.customer_rfm,
-        customers.customer_history_backfill,
-        customers.customer_identity_groups,
-        customers.customer_moves,
-        customers.approx_distinct_buyers,
-        snapshot.snapshot_as_of,
-        products.top_products_per_category,
-        products.product_abc_classes,
-        products.basket_rules,
-        products.product_copurchase_rank,
-        geography.freight_by_distance,
-        geography.nearest_seller_of_product,
-        geography.zip_geometric_median,
-        geography.conform_city_names,
-        suite.repeated_keys,
-        suite.broken_grain,
-        suite.missing_values,
-        suite.unaccepted_values,
-        suite.orphaned_keys,
-        audits.cast_failure_audit,
-        audits.fact_fanout_audit,
-        audits.late_parent_report,
-        audits.approx_bronze_profile,
-        audits.feed_freshness,
-        audits.calendar_coverage,
-        repairs.quarantine_repair_yield,
-        late_delivery.late_delivery_model,
-        freight.freight_model,
-        sentiment.review_sentiment_model,
-        themes.review_complaint_topics,
-        categories.product_category_model,
-        recommendations.product_recommendations,
-        segments.customer_segments,
-        demand.category_demand_forecast,
-    )
-}
-
 
 def _deliver(result: DataFrame, output: str | None) -> None:
     if output:
@@ -143,7 +88,7 @@ def follow(spark: SparkSession, options: Namespace) -> int:
 
 def check(spark: SparkSession, options: Namespace) -> int:
     """Run the declared data tests on gold."""
-    outcomes = materialize(suite.gold_test_report(spark, options.location), "test-report")
+    outcomes = materialize(gold_test_report(spark, options.location), "test-report")
     _deliver(outcomes.orderBy("passed", "table_name", "test_name", "column_name"), options.output)
     return 0 if outcomes.where("NOT passed").isEmpty() else 1
 
@@ -160,6 +105,12 @@ def report(spark: SparkSession, options: Namespace) -> int:
     return 0
 
 
+def trial(spark: SparkSession, options: Namespace) -> int:
+    """Run one step of the load over an archive of raw feeds, without touching any warehouse."""
+    _deliver(TRIALS[options.name](spark, options.location), options.output)
+    return 0
+
+
 def sql(spark: SparkSession, options: Namespace) -> int:
     """Query the warehouse's tables as <layer>.<table>."""
     catalog.register(Warehouse(spark, options.location), options.register)
@@ -177,11 +128,11 @@ def superseded(spark: SparkSession, options: Namespace) -> int:
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="quayside", description="A layered marketplace warehouse on Spark.")
     subparsers, commands = parser.add_subparsers(required=True), {}
-    for command in (screen, load, follow, check, status, report, sql, superseded):
+    for command in (screen, load, follow, check, status, report, trial, sql, superseded):
         commands[command] = subparsers.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
-        commands[command].add_argument("location", help="the root folder of the warehouse")
+        commands[command].add_argument("location", help="the root folder of the warehouse or archive")
         commands[command].set_defaults(command=command)
-    for command in (screen, check, status, report, sql):
+    for command in (screen, check, status, report, trial, sql):
         commands[command].add_argument("--output", help="a new folder for the whole result; without it, a preview")
     for command in (screen, load):
         commands[command].add_argument("landing", help="the folder in which files arrive")
@@ -199,7 +150,10 @@ def _parser() -> ArgumentParser:
     commands[screen].add_argument("--prefixes", nargs="+", default=list(FEEDS), help="default: the feeds' names")
     commands[status].add_argument("view", nargs="?", choices=STATUS_VIEWS, default="tables")
     commands[follow].add_argument("--tables", nargs="+", choices=LIVE_TABLES, default=LIVE_TABLES)
-    commands[report].add_argument("name", choices=REPORTS, metavar="name", help=", ".join(REPORTS))
+    for command, jobs in ((report, REPORTS), (trial, TRIALS)):
+        commands[command].add_argument("name", choices=jobs, metavar="name", help="one of those listed below")
+        commands[command].formatter_class = RawDescriptionHelpFormatter
+        commands[command].epilog = "\n".join(f"{name}\n    {job.__doc__.splitlines()[0]}" for name, job in jobs.items())
     commands[sql].add_argument("statement")
     commands[sql].add_argument("--register", default="", metavar="PREFIX", help="put this before each layer's name")
     return parser

@@ -2,18 +2,13 @@
 
 import pytest
 
-from quayside.cli import REPORTS
+from quayside.cli import main
 from quayside.definitions import defined_names, definition
-from quayside.plans import gold, incremental, snapshot
+from quayside.jobs import JOBS
 from quayside.plans.dimensions import CALENDAR
-from quayside.streaming import orders, sales, silver
 from tests.support import assert_same, database, sample_archive
 
-JOBS = REPORTS | {
-    name: job for module in (gold, incremental, snapshot, orders, sales, silver) for name, job in vars(module).items()
-}
-SHARED_STEPS = {"product_categories"}
-DEFINED_JOBS = sorted(JOBS.keys() & defined_names() - SHARED_STEPS)
+DEFINED_JOBS = sorted(JOBS.keys() & defined_names())
 
 
 @pytest.fixture(scope="module")
@@ -34,3 +29,8 @@ def test_on_the_sample_archive(spark, name):
 
 def test_the_calendar(spark, empty_archive):
     assert_same(CALENDAR.days(spark), database(empty_archive).sql(definition("dim_date")))
+
+
+def test_the_trial_command(spark, odd_archive, tmp_path):
+    assert main(["trial", odd_archive, "dim_product", "--output", str(tmp_path / "result")]) == 0
+    assert_same(spark.read.parquet(str(tmp_path / "result")), database(odd_archive).sql(definition("dim_product")))

@@ -5,8 +5,8 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from quayside.cli import REPORTS
 from quayside.definitions import definition
+from quayside.jobs import REPORTS
 from quayside.quality.audits import approx_bronze_profile
 from quayside.reports.customers import approx_distinct_buyers
 from quayside.reports.geography import PLACE_COLUMNS, conform_city_names, zip_geometric_median
