@@ -6,7 +6,11 @@ al., 2023). Everything is a Spark expression within one row: there is no shuffle
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,11 +18,12 @@ from pyspark.sql import functions as F
 from quayside.llm.corpus import spare_name, whole_text, with_text
 from quayside.llm.expressions import let, record, total, with_fields, word_windows
 
-WORD = r"[^\x20\x09-\x0D]+"
-SYMBOL = r"[#*$%&|<>]"
+# In Java, white space is the blank and the characters 9 to 13.
+WORD = r"\S+"
 SENTENCE_END = r"[.!?…][\"'”’»)\]]*+(?:\s|$)|[。！？।؟]|:\s*+$"
-STACKED_MARKS = r"[!?]{2,}+"
-MENU_SEPARATOR = r"[|•·›]|\s[>/]\s"
+SYMBOLS = tuple("#*$%&|<>")
+STACKED_MARKS = ("!!", "??", "?!")
+MENU_SEPARATORS = ("|", "•", "·", "›", " > ", " / ")
 REPEAT_WINDOW = 3
 
 # Labels of links and buttons.
@@ -36,13 +41,13 @@ RULES = ("navigation", "boilerplate", "punctuation")
 
 @dataclass(frozen=True)
 class LineRules:
-    """The limits for lines, in marks per word of the line, and for whole documents."""
+    """The limits for lines, of which shares are marks per character, and for whole documents."""
 
-    max_separators_per_word: float = 0.2
-    max_symbols_per_word: float = 0.5
-    max_stacked_marks_per_word: float = 0.3
-    max_navigation_words: int = 6
-    max_notice_words: int = 60
+    max_separator_share: float = 0.03
+    max_symbol_share: float = 0.08
+    max_stacked_mark_share: float = 0.04
+    max_navigation_chars: int = 40
+    max_notice_chars: int = 300
     max_lost_share: float = 0.4
     min_words: int = 50
     max_repeat_percent: int = 50
@@ -52,57 +57,72 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(WORD), 0)
 
 
+def _twins(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items that share their ``key``, by which they must sort first, with another."""
+
+    def beside_equal(ordered: Column) -> Column:
+        def has_twin(one: Column, at: Column) -> Column:
+            return (key(one) == key(F.get(ordered, at - 1))) | (key(one) == key(F.get(ordered, at + 1)))
+
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(items), beside_equal)
+
+
 def _repeat_words(words: Column) -> Column:
-    """How many words lie in a window that occurs twice or more. Sorting brings equal windows together."""
+    """How many words lie in a window that occurs twice or more.
 
-    def window(place: Column, *members: Column) -> Column:
-        return record(words=F.concat_ws(" ", *members), place=place)
+    Windows are first sorted as numbers, a hash above their place. Only those that share a hash are compared as text.
+    """
 
-    def repeated_places(ordered: Column) -> Column:
-        def has_twin(one: Column, at: Column) -> Column:
-            return (one.words == F.get(ordered, at - 1).words) | (one.words == F.get(ordered, at + 1).words)
+    def as_number(place: Column, *members: Column) -> Column:
+        return F.shiftleft(F.hash(*members).cast("long"), 32) + place
 
-        return F.sort_array(F.filter(ordered, has_twin).place)
+    def as_text(number: Column) -> Column:
+        place = number.bitwiseAND(2**32 - 1).cast("int")
+        return record(words=F.concat_ws(" ", *(words[place + step] for step in range(REPEAT_WINDOW))), place=place)
 
     def covered(places: Column) -> Column:
-        return total(F.transform(places, lambda place, at: F.least(place - F.get(places, at - 1), F.lit(REPEAT_WINDOW))))
+        steps = F.transform(places, lambda place, at: place - F.get(places, at - 1))
+        return total(steps, lambda step: F.least(step, F.lit(REPEAT_WINDOW)))
+
+    suspects = _twins(word_windows(words, REPEAT_WINDOW, as_number), lambda number: F.shiftright(number, 32))
+    return let(F.sort_array(_twins(F.transform(suspects, as_text), lambda window: window.words).place), covered)
 
-    return let(let(F.sort_array(word_windows(words, REPEAT_WINDOW, window)), repeated_places), covered)
 
+def _occurrences(text: Column, marks: tuple[str, ...]) -> Column:
+    """Most texts hold none of the marks, which a plain search finds out much faster than a pattern."""
+    has_any = reduce(or_, map(text.contains, marks))
+    return F.when(has_any, F.regexp_count(text, F.lit("|".join(map(re.escape, marks))))).otherwise(0)
 
-def _broken_rule(line: Column, n_words: Column, n_symbols: Column, rules: LineRules) -> Column:
+
+def _broken_rule(line: Column, rules: LineRules) -> Column:
     """The name of the first rule that a line breaks, or null."""
 
-    def dense(pattern: str, limit: float) -> Column:
-        return F.regexp_count(line, F.lit(pattern)) > F.greatest(limit * n_words, F.lit(1))
+    def dense(marks: tuple[str, ...], max_share: float) -> Column:
+        return let(_occurrences(line, marks), lambda found: (found > 1) & (found > max_share * F.length(line)))
 
-    def says(phrases: tuple[str, ...], max_words: int) -> Column:
-        return (n_words <= max_words) & F.lower(line).rlike(rf"\b(?:{'|'.join(phrases)})\b")
+    def says(phrases: tuple[str, ...], max_chars: int) -> Column:
+        says_any = let(F.lower(line), lambda lowered: reduce(or_, map(lowered.contains, phrases)))
+        return (F.length(line) <= max_chars) & says_any
 
     is_sentence = line.rlike(SENTENCE_END)
-    is_link = says(NAVIGATION_PHRASES, rules.max_navigation_words) & ~is_sentence
-    is_noisy = (n_symbols > rules.max_symbols_per_word * n_words) | dense(STACKED_MARKS, rules.max_stacked_marks_per_word)
+    is_link = says(NAVIGATION_PHRASES, rules.max_navigation_chars) & ~is_sentence
+    is_noisy = dense(SYMBOLS, rules.max_symbol_share) | dense(STACKED_MARKS, rules.max_stacked_mark_share)
     return (
-        F.when(n_words == 0, F.lit(None))
-        .when(dense(MENU_SEPARATOR, rules.max_separators_per_word) | is_link, "navigation")
-        .when(says(BOILERPLATE_PHRASES, rules.max_notice_words), "boilerplate")
+        F.when(~line.rlike(WORD), F.lit(None))
+        .when(dense(MENU_SEPARATORS, rules.max_separator_share) | is_link, "navigation")
+        .when(says(BOILERPLATE_PHRASES, rules.max_notice_chars), "boilerplate")
         .when(is_noisy | ~is_sentence, "punctuation")
     )
 
 
 def _judged_lines(lines: Column, rules: LineRules) -> Column:
-    """The lines but for repeats of an earlier one, each with its words and the rule that it breaks."""
-
-    def judge(line: Column) -> Column:
-        n_symbols = F.regexp_count(line, F.lit(SYMBOL))
-        return let(
-            F.regexp_count(line, F.lit(WORD)),
-            lambda n_words: record(text=line, n_words=n_words, rule=_broken_rule(line, n_words, n_symbols, rules)),
-        )
-
+    """The lines but for repeats of an earlier one, each with the rule that it breaks."""
     # Blank lines are no repeats, so each gets its number behind a line break until the repeats are gone.
     marked = F.transform(lines, lambda line, at: F.when(line.rlike(WORD), line).otherwise(F.concat_ws("\n", line, at)))
-    return F.transform(F.array_distinct(marked), lambda line: let(F.substring_index(line, "\n", 1), judge))
+    distinct = F.transform(F.array_distinct(marked), lambda line: F.substring_index(line, "\n", 1))
+    return F.transform(distinct, lambda line: record(text=line, rule=_broken_rule(line, rules)))
 
 
 def line_report(text: Column | str, rules: LineRules = LineRules()) -> Column:
@@ -119,27 +139,29 @@ def line_report(text: Column | str, rules: LineRules = LineRules()) -> Column:
             lines=_judged_lines(lines, rules),
         )
 
-    def conclude(found: Column) -> Column:
-        passed = F.filter(found.lines, lambda line: line.rule.isNull())
-        kept_words = total(passed.n_words)
-        lost_share = (found.n_words - kept_words) / F.greatest(found.n_words, F.lit(1))
+    def passing_text(found: Column) -> Column:
+        return F.array_join(F.filter(found.lines, lambda line: line.rule.isNull()).text, "\n")
+
+    def conclude(found: Column, cleaned: Column) -> Column:
+        size = F.octet_length(text)
+        lost_share = (size - F.octet_length(cleaned)) / F.greatest(size, F.lit(1))
         too_repetitive = 100 * found.n_repeat_words > rules.max_repeat_percent * found.n_words
         base_failed = (found.n_words < rules.min_words) | too_repetitive
         broken = {rule: F.size(F.filter(found.lines.rule, F.lit(rule).eqNullSafe)).cast("long") for rule in RULES}
         return record(
             n_words=found.n_words,
             word_chars=found.word_chars,
-            n_symbols=F.regexp_count(text, F.lit(SYMBOL)).cast("long"),
+            n_symbols=_occurrences(text, SYMBOLS).cast("long"),
             n_dup_lines=found.n_lines - F.size(found.lines),
             n_repeat_words=found.n_repeat_words,
             base_failed=base_failed,
             kept=~base_failed & (lost_share <= rules.max_lost_share),
             lost_share=lost_share,
             **{f"n_{rule}_lines": lines for rule, lines in broken.items()},
-            cleaned_text=F.array_join(passed.text, "\n"),
+            cleaned_text=cleaned,
         )
 
-    return let(let(_words(text), measure), conclude)
+    return let(let(_words(text), measure), lambda found: let(passing_text(found), partial(conclude, found)))
 
 
 def apply_line_rules(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
@@ -155,7 +177,7 @@ def apply_line_rules(docs: DataFrame, rules: LineRules = LineRules()) -> DataFra
     Cleaning removes the duplicate lines and counts the other removed ones under the first rule that
     they break: ``n_navigation_lines`` (menus, link labels), ``n_boilerplate_lines`` (site notices)
     and ``n_punctuation_lines`` (no sentence end, or dense symbols and stacked marks). Blank lines
-    stay. ``lost_share`` is the share of words removed, and ``kept`` says that the text neither
+    stay. ``lost_share`` is the share of bytes removed, and ``kept`` says that the text neither
     failed the base nor lost more than ``max_lost_share``; a value on a limit passes.
 
     A null text counts as empty and is not kept. Texts of any length take O(n log n). Each row is
