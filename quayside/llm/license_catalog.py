@@ -8,13 +8,14 @@ NAMES = {
     "cc-by": ("CC BY", "Creative Commons Attribution", "Creative Commons Attribution International License"),
     "cc-by-nc": (
         "CC BY-NC", "CC BY-NC-SA", "CC BY-NC-ND", "Creative Commons Attribution-NonCommercial",
-        "Creative Commons Attribution-NonCommercial-ShareAlike", "Creative Commons Attribution-NonCommercial-NoDerivatives",
+        "Creative Commons Attribution-NonCommercial-ShareAlike",
+        "Creative Commons Attribution-NonCommercial-NoDerivatives",
     ),
     "cc-by-nd": ("CC BY-ND", "Creative Commons Attribution-NoDerivatives", "Creative Commons Attribution-NoDerivs"),
     "cc-by-sa": ("CC BY-SA", "Creative Commons Attribution-ShareAlike", "Creative Commons Attribution Share Alike"),
     "gpl": ("GNU General Public License", "GNU GPL", "GPL", "GPLv2", "GPLv3"),
     "lgpl": ("GNU Lesser General Public License", "GNU Library General Public License", "GNU LGPL", "LGPL"),
-    "mit": ("MIT License", "MIT", "Expat License"),
+    "mit": ("MIT License", "MIT-style license", "Expat License"),
     "mpl": ("Mozilla Public License", "MPL"),
     "proprietary": ("proprietary license", "commercial license"),
     "public-domain": ("CC0", "Creative Commons Zero", "Unlicense"),
@@ -51,6 +52,9 @@ NOTICES = {
         "documentation files",
         "The above copyright notice and this permission notice shall be included in all copies or substantial portions "
         "of the Software.",
+        "SPDX-License-Identifier: MIT",
+        "Licensed under MIT.",
+        "License: MIT",
     ),
     "mpl": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",),
     "proprietary": (
@@ -94,6 +98,10 @@ VERSIONS = ("", ", Version 2.0", " 4.0", ", version 3", "", " 3.0 or later", " 1
 # Made-up sentences that share words with notices but grant or reserve nothing.
 LOOKALIKES = (
     "She studied at MIT and now works in public health.",
+    "Sie spricht mit ihrer Schwester.",
+    "Kaffee mit Milch, bitte.",
+    "The bar had its license taken away in the spring.",
+    "A license plate was found by the road.",
     "The Apache people live in the southwest of the country.",
     "Restart the Apache server after you modify this file.",
     "You may not drive without a license.",

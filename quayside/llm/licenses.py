@@ -33,12 +33,13 @@ CLASSES = (*FAMILIES, UNKNOWN, ORDINARY)
 PARAGRAPH_BREAK = r"(?<=[.!?])[ \t\r]*+\n|\n[ \t\r]*+\n"
 WORD = r"[\p{L}\p{N}]+"
 # Sampled paragraphs without any of this wording serve as examples of ordinary text.
-LEGAL_WORDING = r"(?i)licen[cs]|copyr|rights|rechte|droits|derechos|permi[st]|distribut|prohibit|domain|commons|gpl|\bcc"
+LEGAL_WORDING = r"(?i)licen[cs]|copyr|right|recht|droit|derecho|permi[st]|distribut|prohibit|domain|commons|gpl|\bcc"
 
 MAX_ORDINARY_ROWS = 1_000
 MIN_TEMPLATE_SHARE = 0.8
 NOTICE_VARIANTS = 16
 DROPPED_SHARE = 0.1
+STRAY_SHARE = 0.2
 BUCKETS = 4096
 
 
@@ -70,7 +71,8 @@ def _catalog_examples() -> Iterator[tuple[str, str, bool]]:
     for label, names in {**catalog.NAMES, UNKNOWN: catalog.OTHER_NAMES}.items():
         for number, name in enumerate(names):
             for phrasing in catalog.PHRASINGS * 2:
-                yield phrasing.format(name + next(versions)), label, number % 3 == 1 if label == UNKNOWN else next(held_out)
+                is_held_out = number % 3 == 1 if label == UNKNOWN else next(held_out)
+                yield phrasing.format(name + next(versions)), label, is_held_out
     for label, notices in {**catalog.NOTICES, ORDINARY: ("", *catalog.LOOKALIKES)}.items():
         for notice in notices:
             yield from ((notice, label, next(held_out)) for _ in range(NOTICE_VARIANTS))
@@ -81,15 +83,16 @@ def _ordinary_examples(docs: DataFrame, vocabulary: list[str], max_rows: int) ->
     sample = labelled_sample(docs, docs.select("doc_id", F.lit(ORDINARY).alias("label")), max_rows)
     paragraphs = sample.select(F.explode(F.split("text", PARAGRAPH_BREAK)).alias("text"))
     known = F.array_intersect(_grams(F.col("text")), constant(vocabulary, "array<string>"))
-    reduced = paragraphs.where(~F.col("text").rlike(LEGAL_WORDING)).select(F.xxhash64("text").alias("draw"), known.alias("grams"))
+    plain = paragraphs.where(~F.col("text").rlike(LEGAL_WORDING))
+    reduced = plain.select(F.xxhash64("text").alias("draw"), known.alias("grams"))
     return [row.grams for row in reduced.distinct().orderBy("draw").take(max_rows)]
 
 
 def fit_license_model(docs: DataFrame, max_ordinary_rows: int = MAX_ORDINARY_ROWS) -> LicenseModel:
     """Fit on the catalog's notices and on at most ``max_ordinary_rows`` ordinary paragraphs of ``docs``.
 
-    Notices lose some n-grams at random, and half of them are embedded in an ordinary paragraph. With
-    no documents, the catalog's own ordinary sentences suffice.
+    Notices lose some n-grams at random, and half of them are embedded in an ordinary paragraph. A few
+    stray words of each make an example of ordinary text. With no documents, the catalog alone suffices.
     """
     examples = list(_catalog_examples())
     templates = [[*catalog.NAMES[family], *catalog.NOTICES.get(family, ())] for family in FAMILIES]
@@ -104,6 +107,7 @@ def fit_license_model(docs: DataFrame, max_ordinary_rows: int = MAX_ORDINARY_ROW
         kept = [gram for gram in grams[text] if random.rand() >= DROPPED_SHARE]
         around = surroundings[random.randint(len(surroundings))] if random.rand() < 0.5 else []
         rows.append((kept + around, label, held_out))
+        rows.append(([gram for gram in kept if " " not in gram and random.rand() < STRAY_SHARE], ORDINARY, held_out))
 
     # Feature 0 is the bias.
     index = {gram: number for number, gram in enumerate(vocabulary, 1)}
@@ -112,7 +116,8 @@ def fit_license_model(docs: DataFrame, max_ordinary_rows: int = MAX_ORDINARY_ROW
     held = np.array([held_out for _, _, held_out in rows])
     fitted_on = [row for row, held_out in zip(features, held) if not held_out]
     weights = fit_sparse_softmax(fitted_on, labels[~held], (len(index) + 1, len(CLASSES)))
-    temperature, min_probability = _calibrate(np.array([weights[row].sum(axis=0) for row in features])[held], labels[held])
+    margins = np.array([weights[row].sum(axis=0) for row in features])
+    temperature, min_probability = _calibrate(margins[held], labels[held])
     bias, *of_grams = (weights / temperature).round(3).tolist()
     template_grams = [[grams[text] for text in family] for family in templates]
     return LicenseModel(bias, dict(zip(vocabulary, of_grams)), min_probability, template_grams)
@@ -140,7 +145,8 @@ def _probabilities(grams: Column, model: LicenseModel) -> Column:
         return let(summed, lambda whole: F.transform(raised, lambda value: value / whole))
 
     def from_margins(margins: Column) -> Column:
-        return let(let(F.array_max(margins), lambda top: F.transform(margins, lambda value: F.exp(value - top))), normalise)
+        raised = let(F.array_max(margins), lambda top: F.transform(margins, lambda value: F.exp(value - top)))
+        return let(raised, normalise)
 
     looked_up = F.transform(grams, lambda gram: numbers[(F.crc32(gram) % BUCKETS).cast("int")][gram])
     return F.aggregate(
@@ -159,12 +165,17 @@ def _notice(number: Column, grams: Column, model: LicenseModel, min_template_sha
         probability = F.array_max(F.slice(probabilities, 1, len(FAMILIES)))
         best = (F.array_position(probabilities, probability) - 1).cast("int")
         nearest = F.lit(list(FAMILIES))[best]
-        shares = F.transform(templates[best], lambda template: F.size(F.array_intersect(grams, template)) / F.size(template))
+        shares = F.transform(templates[best], lambda one: F.size(F.array_intersect(grams, one)) / F.size(one))
 
         def conclude(share: Column) -> Column:
             confirmed = (probability >= model.min_probability) & (share >= min_template_share)
-            family = F.when(confirmed, nearest).otherwise(UNKNOWN)
-            return record(paragraph=number, family=family, nearest=nearest, probability=probability, template_share=share)
+            return record(
+                paragraph=number,
+                family=F.when(confirmed, nearest).otherwise(UNKNOWN),
+                nearest=nearest,
+                probability=probability,
+                template_share=share,
+            )
 
         return F.when(probabilities[CLASSES.index(ORDINARY)] < 0.5, let(F.array_max(shares), conclude))
 
