@@ -33,12 +33,16 @@ NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 @dataclass(eq=False)
 class Element:
-    """``names`` are the lower-case words of its class, id, role and itemprop."""
+    """``names`` are the lower-case words of its class, id, role and itemprop.
+
+    It is ``opaque`` within one of the ``UNREAD_TAGS``, and ``unread`` there or where it is hidden.
+    """
 
     tag: str
     parent: Element | None = None
     style_class: str = ""
     names: frozenset[str] = frozenset()
+    opaque: bool = False
     unread: bool = False
     linked: bool = False
 
@@ -75,7 +79,7 @@ class _PageReader(HTMLParser):
         self._chars = self._link_chars = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in BLOCK_TAGS and not self._open[-1].unread:
+        if tag in BLOCK_TAGS and not self._open[-1].opaque:
             self.end_block()
             self._close(self._innermost("p"))
             siblings, containers = IMPLIED_ENDS.get(tag, ((), ()))
@@ -91,7 +95,7 @@ class _PageReader(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         depth = self._innermost(tag)
         if tag in BLOCK_TAGS:
-            if not self._open[depth - 1].unread:
+            if not self._open[depth - 1].opaque:
                 self.end_block()
             self._close(depth)
         elif tag == "br":
@@ -115,13 +119,14 @@ class _PageReader(HTMLParser):
 
     def end_block(self) -> None:
         if self._chars:
-            text = " ".join("".join(self._parts).split())
-            self.blocks.append(Block(self._open[self._block_depths[-1]], self._holder, text, self._link_chars / self._chars))
+            element, text = self._open[self._block_depths[-1]], " ".join("".join(self._parts).split())
+            self.blocks.append(Block(element, self._holder, text, self._link_chars / self._chars))
         self._parts, self._holder, self._chars, self._link_chars = [], None, 0, 0
 
     def _enter(self, tag: str, attributes: dict[str, str | None]) -> None:
         parent = self._open[-1]
-        element = Element(tag, parent, unread=parent.unread or tag in UNREAD_TAGS, linked=parent.linked)
+        opaque = parent.opaque or tag in UNREAD_TAGS
+        element = Element(tag, parent, opaque=opaque, unread=opaque or parent.unread, linked=parent.linked)
         if attributes and tag not in ("html", "body"):
             labels = " ".join(attributes.get(name) or "" for name in ("class", "id", "role", "itemprop"))
             element.names = frozenset(map(str.lower, NAME_PART.findall(labels)))

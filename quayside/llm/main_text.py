@@ -31,9 +31,9 @@ from quayside.llm.mincut import source_side
 # Tags, and words of class, id and role, by which pages mark their furniture and their content.
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 FURNITURE_NAMES = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog banner breadcrumb breadcrumbs comment "
-    "comments complementary consent contentinfo cookie cookies copyright dialog discussion disqus foot footer gdpr "
-    "header legal login masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo "
+    "ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog banner breadcrumb breadcrumbs "
+    "comment comments complementary consent contentinfo cookie cookies copyright dialog discussion disqus foot footer "
+    "gdpr header legal login masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo "
     "recommended related replies reply respond search share sharing side sidebar signup social sponsor sponsored "
     "subscribe teaser toolbar topbar widget".split()
 )
@@ -56,7 +56,7 @@ PRIOR_WEIGHTS = {
 PRIOR_STRENGTH = 0.02
 MAX_TRAINING_PAGES = 2_000
 
-# Log-odds that markup adds: in furniture, in the element marked as the content, outside it, and for its headline.
+# Log-odds that markup adds: in furniture, in the content that it marks or heads, outside it, and for the headline.
 IN_FURNITURE, IN_CONTENT, BESIDE_CONTENT, AS_HEADLINE = -20.0, 3.0, -3.0, 6.0
 # What it costs, in the same unit, to part consecutive blocks, and consecutive blocks of one parent.
 ADJACENCY_COST, SIBLING_COST = 0.4, 1.2
@@ -131,6 +131,8 @@ def _describe(elements: list[Element], blocks: list[Block]) -> tuple[np.ndarray,
 
     around = set(filter(_marks_content, _with_ancestors(elements, containers)))
     content = _with_descendants(elements, {element for element in around if element.tag == "article"} or around)
+    if not content and main in headlines:
+        content = in_main_flow
 
     def evidence(block: Block) -> float:
         if block.holder in furniture:
@@ -142,8 +144,8 @@ def _describe(elements: list[Element], blocks: list[Block]) -> tuple[np.ndarray,
     def features(block: Block) -> tuple[float, ...]:
         text, tag = block.text, block.element.tag
         is_notice = len(text) <= MAX_NOTICE_CHARS and bool(NOTICE.search(text))
-        shape = math.log(text.count(" ") + 2), block.link_share, text[-1] in ".!?。", tag in PROSE_TAGS, tag in HEADINGS
-        return 1.0, *shape, block.element in in_main_flow, is_notice
+        shape = math.log(text.count(" ") + 2), block.link_share, text[-1] in ".!?。"
+        return 1.0, *shape, tag in PROSE_TAGS, tag in HEADINGS, block.element in in_main_flow, is_notice
 
     return np.reshape(list(map(features, blocks)), (-1, len(PRIOR_WEIGHTS))), np.array(list(map(evidence, blocks)))
 
@@ -176,10 +178,11 @@ def _marked_blocks(html: bytes) -> list[np.ndarray]:
 
 
 def fit_block_classifier(pages: DataFrame, max_pages: int = MAX_TRAINING_PAGES) -> np.ndarray:
-    """Weights fitted on at most ``max_pages`` of ``pages`` (``page_id``, ``html``); the prior ones if none has markup."""
+    """Weights fitted on at most ``max_pages`` of ``pages`` (``page_id``, ``html``); without markup, the prior."""
     texts = pages.select(F.col("page_id").alias("doc_id"), F.col("html").alias("text"), F.lit(0).alias("label"))
     marked = each_value(_marked_blocks, "array<array<double>>")(utf8())
-    tallies = sorted(labelled_sample(texts, texts, max_pages).select(F.explode(marked)).groupBy("col").count().collect())
+    examples = labelled_sample(texts, texts, max_pages).select(F.explode(marked).alias("example"))
+    tallies = sorted(examples.groupBy("example").count().collect())
     rows = np.reshape([row for row, _ in tallies], (-1, len(PRIOR_WEIGHTS) + 1))
     counts = np.array([count for _, count in tallies], float)
     prior = np.array(list(PRIOR_WEIGHTS.values()))
