@@ -27,7 +27,8 @@ def with_fields(frame: DataFrame, struct: Column) -> DataFrame:
     """
     name = spare_name(frame, "fields")
     computed = frame.withColumn(name, F.explode(F.array(struct)))
-    return computed.withColumns({field: F.col(name)[field] for field in computed.schema[name].dataType.names}).drop(name)
+    fields = computed.schema[name].dataType.names
+    return computed.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
 def constant(value: object, schema: str) -> Column:
@@ -50,6 +51,6 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
 
 
 def word_windows(words: Column, width: int, combine: Callable[..., Column]) -> Column:
-    """``combine(place, word, ...)`` for each run of ``width`` words. ``words`` must be a column or come from ``let``."""
+    """``combine(place, word, ...)`` for each run of ``width`` words. ``words`` should come from ``let``."""
     starts = F.slice(words, 1, F.greatest(F.size(words) - (width - 1), F.lit(0)))
     return F.transform(starts, lambda word, at: combine(at, word, *(words[at + step] for step in range(1, width))))

@@ -18,7 +18,7 @@ def softmax(margins: np.ndarray) -> np.ndarray:
 
 
 def fit_logistic(rows: np.ndarray, labels: np.ndarray, counts: np.ndarray, prior: np.ndarray, l2: float) -> np.ndarray:
-    """Weights for a few dense features, drawn towards ``prior``, by damped Newton steps. Rows count ``counts`` times."""
+    """Weights for a few features, drawn towards ``prior``, by damped Newton steps. Rows count ``counts`` times."""
     weights = prior.astype(float)
     for _ in range(NEWTON_STEPS):
         predicted = sigmoid(rows @ weights)

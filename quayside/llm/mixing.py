@@ -98,7 +98,8 @@ def _source_weights(profiles: DataFrame, mixture: Mixture, n_tokens: int) -> dic
         return {None: 0.0, **mixture.sources}
     sizes = profiles.dropna(subset="source").groupBy("source").agg(F.sum("n_tokens").alias("size"))
     named = dict(sorted(sizes.where(F.col("size") > mixture.min_source_share * n_tokens).collect()))
-    return {name: size**mixture.source_exponent for name, size in {None: n_tokens - sum(named.values()), **named}.items()}
+    every = {None: n_tokens - sum(named.values()), **named}
+    return {name: size**mixture.source_exponent for name, size in every.items()}
 
 
 def _shares(weights: list[float], present: np.ndarray) -> np.ndarray:
@@ -138,7 +139,8 @@ def _expected_totals(profiles: DataFrame, descent: Descent) -> np.ndarray:
 
 
 def _plan(docs: DataFrame, classifier: DomainClassifier, mixture: Mixture) -> DataFrame:
-    profiled = docs.select("doc_id", "source", row_key().alias("key"), domain_profile("text", classifier).alias("profile"))
+    profile = domain_profile("text", classifier).alias("profile")
+    profiled = docs.select("doc_id", "source", row_key().alias("key"), profile)
     profiles = materialize(profiled.select("doc_id", "source", "key", "profile.*"), "domain-profiles")
     n_tokens = profiles.agg(F.sum("n_tokens")).first()[0]
     if not n_tokens:

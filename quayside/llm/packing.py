@@ -91,11 +91,12 @@ def _pieces(batches: Iterable[pa.RecordBatch], encoder: Encoder, limits: Limits,
 
 def _sequences(pieces: Iterator[Piece], limits: Limits, pool_pieces: int) -> Iterator[list[Piece]]:
     """Pack pool after pool. The last sequence of a pool, which may have room left, joins the next one."""
+    capacity = np.array(astuple(limits))
     unfinished: list[Piece] = []
     while arrived := list(islice(pieces, pool_pieces)):
         pool = unfinished + arrived
         needs = np.array([(len(piece.ids), 1, piece.loss_tokens) for piece in pool])
-        *finished, unfinished = ([pool[at] for at in members] for members in fill_bins(needs, np.array(astuple(limits))))
+        *finished, unfinished = ([pool[at] for at in members] for members in fill_bins(needs, capacity))
         yield from finished
     if unfinished:
         yield unfinished

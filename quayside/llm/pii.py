@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from operator import add
 
 from pyspark.sql import Column, DataFrame
@@ -124,14 +125,15 @@ def mentions(docs: DataFrame) -> DataFrame:
     rules = [*SEED_RULES.values(), (CANDIDATE, lambda value: F.length(value) >= MIN_CANDIDATE_CHARS)]
     in_order = F.sort_array(F.concat(*(_matches(F.col("text"), rank, *rule) for rank, rule in enumerate(rules))))
 
-    def uncontested(found: Column) -> Column:
-        def is_clear(one: Column, at: Column, reach: Column) -> Column:
+    def uncontested(found: Column, reach: Column) -> Column:
+        def is_clear(one: Column, at: Column) -> Column:
             touches = (F.get(reach, at - 1) > one.start) | (F.get(found, at + 1).start < one.end)
             return _is_seed(one.rank) | ~touches.eqNullSafe(True)
 
-        return let(running(found.end, F.greatest), lambda reach: F.filter(found, lambda one, at: is_clear(one, at, reach)))
+        return F.filter(found, is_clear)
 
-    return docs.where(F.col("text").rlike(TELLTALE)).select(row_key().alias("key"), F.inline(let(in_order, uncontested)))
+    kept = let(in_order, lambda found: let(running(found.end, F.greatest), partial(uncontested, found)))
+    return docs.where(F.col("text").rlike(TELLTALE)).select(row_key().alias("key"), F.inline(kept))
 
 
 def bootstrap(found: DataFrame, settings: Bootstrapping = Bootstrapping()) -> tuple[DataFrame, DataFrame]:
@@ -145,15 +147,15 @@ def bootstrap(found: DataFrame, settings: Bootstrapping = Bootstrapping()) -> tu
     open_edges = edges.where(~F.col("seed") & ~F.col("harmless"))
 
     def beliefs_under(patterns: DataFrame) -> DataFrame:
-        all_mistaken = F.product(1 - F.col("confidence"))
-        return lookup(open_edges, patterns, "pattern", "inner").groupBy("instance").agg((1 - all_mistaken).alias("belief"))
+        found_by = lookup(open_edges, patterns, "pattern", "inner").groupBy("instance")
+        return found_by.agg((1 - F.product(1 - F.col("confidence"))).alias("belief"))
 
     belief = F.when(F.col("seed"), 1.0).otherwise(F.coalesce("belief", F.lit(0.0)))
     # Rounded, so that the order of a sum cannot tip a pattern that lies on the limit.
-    confidence = F.round(F.sum(belief) / (F.count("*") + settings.doubt), 9)
+    confidence = F.round(F.sum(belief) / (F.count("*") + settings.doubt), 9).alias("confidence")
     trusted = edges.select("pattern", F.lit(0.0).alias("confidence")).limit(0)
     for _ in range(settings.passes):
-        scored = lookup(edges, beliefs_under(trusted), "instance").groupBy("pattern").agg(confidence.alias("confidence"))
+        scored = lookup(edges, beliefs_under(trusted), "instance").groupBy("pattern").agg(confidence)
         trusted = materialize(scored.where(F.col("confidence") >= settings.min_confidence), "trusted-patterns")
     return trusted, beliefs_under(trusted)
 
@@ -197,7 +199,7 @@ def redacted(text: Column, spans: Column) -> Column:
 
         def up_to(span: Column, at: Column) -> Column:
             done = F.coalesce(F.get(bound.reach, at - 1), F.lit(0))
-            return F.when(span.start >= done, F.concat(between(done, span.start), F.lit("["), F.upper(span.kind), F.lit("]")))
+            return F.when(span.start >= done, F.format_string("%s[%S]", between(done, span.start), span.kind))
 
         return F.concat_ws("", F.transform(spans, up_to), between(F.array_max(bound.reach), F.length(text)))
 
@@ -207,6 +209,6 @@ def redacted(text: Column, spans: Column) -> Column:
 
 
 def redact_personal_data(docs: DataFrame, settings: Bootstrapping = Bootstrapping()) -> DataFrame:
-    """All rows and columns of ``docs``, with what ``find_personal_data`` finds taken out of ``text``. Null stays null."""
+    """All rows and columns, with what ``find_personal_data`` finds taken out of ``text``. Null stays null."""
     spans = spare_name(docs, "spans")
     return with_text(find_personal_data(docs, settings, spans), redacted(F.col("text"), F.col(spans))).drop(spans)

@@ -59,7 +59,10 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
-    counts = [F.size(F.filter("spans.kind", F.lit(kind).eqNullSafe)).cast("long").alias(f"n_{kind}") for kind in SEED_RULES]
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    counts = map(count, SEED_RULES)
     digest = F.sha2(listed(F.filter("spans", lambda span: span.kind != DISCOVERED)), 256)
     found = find_personal_data(_texts(spark, folder))
     return found.select("doc_id", *counts, digest.alias("base_sha256"), listed(F.col("spans")).alias("spans"))
@@ -77,10 +80,8 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's rate and copies in a corpus of the same size with set language shares and flatter sources."""
     docs = read_table(spark, folder, "documents")
     classifier = language_classifier(docs, read_table(spark, folder, "labels"))
-    shares = {
-        f"share_{name}": F.col("posteriors")[classifier.domains.index(name)] if name in classifier.domains else F.lit(0.0)
-        for name in LANGUAGE_WEIGHTS
-    }
+    known = {name: F.col("posteriors")[at] for at, name in enumerate(classifier.domains)}
+    shares = {f"share_{name}": known.get(name, F.lit(0.0)) for name in LANGUAGE_WEIGHTS}
     return mixing_rates(docs, classifier, Mixture(LANGUAGE_WEIGHTS)).withColumns(shares).drop("posteriors")
 
 

@@ -13,7 +13,8 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from quayside.llm.batches import byte_sizes, flat_bytes, portions
 
@@ -49,7 +50,7 @@ class Encoder:
         """For each byte, whether a text may be cut before the space or line break that precedes it."""
         splitter = self._tokenizer.pre_tokenizer
         added = self._tokenizer.get_added_tokens_decoder().values()
-        by_words = isinstance(splitter, pre_tokenizers.ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
+        by_words = isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
         reach_across = any(token.rstrip or token.content.split() != [token.content] for token in added)
         starts = np.full(256, by_words and not reach_across and self._tokenizer.normalizer is None)
         # Bytes that can begin white space in UTF-8, or an added token.

@@ -115,22 +115,27 @@ def _example(text: bytes) -> dict:
     return {"signature": smallest, "text": b" ".join(windows), "words": list(dict.fromkeys(windows))}
 
 
-def _train_dictionaries(examples: DataFrame, max_words: int) -> Dictionaries:
-    uses = examples.select(F.explode("words").alias("word"), "label")
-    words = uses.groupBy("word").agg(F.count_if(F.col("label") == 1).alias("toxic"), F.count("*").alias("uses"))
-    words = materialize(words, "labelled-words")
+def _toxic_words(words: DataFrame) -> DataFrame:
+    """The mostly toxic words that have a toxic stem, the best attested first."""
     toxic_uses, all_uses = words.agg(F.sum("toxic"), F.sum("uses")).first()
     base_rate = ((toxic_uses or 0) + 1) / ((all_uses or 0) + 2)
-
     ended = F.concat("word", F.lit(b" "))
     stemmed = words.withColumn("stem", F.explode(F.array_distinct(F.array(*(ended.substr(1, n) for n in STEM_BYTES)))))
-    stems = stemmed.groupBy("stem").agg(F.sum("uses").alias("seen"), (F.sum("toxic") / F.sum("uses")).alias("share"))
-    share = F.col("share")
-    divergence = share * F.log(share / base_rate) + F.coalesce((1 - share) * F.log((1 - share) / (1 - base_rate)), F.lit(0))
-    telling = stems.where(share >= max(MIN_TOXIC_SHARE, base_rate)).select("stem", (F.col("seen") * divergence).alias("evidence"))
-    marked = lookup(stemmed.where(2 * F.col("toxic") > F.col("uses")), telling.where(F.col("evidence") >= MIN_EVIDENCE), "stem", "inner")
-    ranked = marked.groupBy("word").agg(F.max("evidence").alias("evidence")).orderBy(F.desc("evidence"), "word")
-    toxic = _content(ranked, max_words)
+
+    share = F.sum("toxic") / F.sum("uses")
+    of_the_rest = F.coalesce((1 - share) * F.log((1 - share) / (1 - base_rate)), F.lit(0))
+    evidence = F.sum("uses") * (share * F.log(share / base_rate) + of_the_rest)
+    stems = stemmed.groupBy("stem").agg(F.when(share >= max(MIN_TOXIC_SHARE, base_rate), evidence).alias("evidence"))
+    telling = stems.where(F.col("evidence") >= MIN_EVIDENCE)
+    marked = lookup(stemmed.where(2 * F.col("toxic") > F.col("uses")), telling, "stem", "inner")
+    return marked.groupBy("word").agg(F.max("evidence").alias("evidence")).orderBy(F.desc("evidence"), "word")
+
+
+def _train_dictionaries(examples: DataFrame, max_words: int) -> Dictionaries:
+    uses = examples.select(F.explode("words").alias("word"), "label")
+    words = uses.groupBy("word").agg(F.count_if(F.col("label") == 1).alias("toxic"), F.count("*").alias("uses"))
+    words = materialize(words, "labelled-words")
+    toxic = _content(_toxic_words(words), max_words)
 
     shortened = _using(Dictionaries(toxic, b""), Savings.__getitem__, "long")("word") > 0
     ordinary_words = words.where(2 * F.col("toxic") <= F.col("uses")).withColumn("shortened", shortened)
@@ -158,11 +163,12 @@ def fit_toxicity_model(
 
     calibrates = F.pmod(F.xxhash64("signature"), F.lit(CALIBRATION_PARTS)) == 0
     trial = _train_dictionaries(examples.where(~calibrates), dictionary_words)
-    measured = examples.where(calibrates).select(_using(trial, Savings.features, "array<double>")("text").alias("row"), "label")
-    measured = measured.orderBy(F.xxhash64("row"), "label").take(max_rows)
+    features = _using(trial, Savings.features, "array<double>")("text").alias("features")
+    measured = examples.where(calibrates).select(features, "label", "signature").orderBy("signature", "label")
+    measured = measured.take(max_rows)
     prior = np.array([-3.0, 0.0, *np.full(2 * len(SAVED_BYTES), 0.5)])
-    rows, labels = np.reshape([row for row, _ in measured], (-1, len(prior))), np.array([label for _, label in measured])
-    weights = fit_logistic(rows, labels, np.ones(len(rows)), prior, l2=1.0)
+    rows = np.reshape([row.features for row in measured], (-1, len(prior)))
+    weights = fit_logistic(rows, np.array([row.label for row in measured]), np.ones(len(rows)), prior, l2=1.0)
     return ToxicityModel(_train_dictionaries(examples, dictionary_words), weights)
 
 
