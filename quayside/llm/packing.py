@@ -55,7 +55,7 @@ class Piece(NamedTuple):
 
 def fill_bins(needs: np.ndarray, capacity: np.ndarray) -> Iterator[list[int]]:
     """The rows of ``needs`` that go into each bin. Of equally good rows the first is taken."""
-    waiting = needs.T.astype(float)
+    waiting = np.ascontiguousarray(needs.T, float)
     # The scarcer a resource is among all the rows, the more it counts.
     weights = waiting.sum(axis=1) / capacity.astype(float) ** 3
     placed = np.zeros(len(needs), bool)

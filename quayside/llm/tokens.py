@@ -1,13 +1,16 @@
 """Token ids for whole batches of texts.
 
-A byte-level BPE never merges across the white space before a word, and a corpus repeats its words.
-So texts are cut there, each distinct fragment is encoded once, and Arrow puts the ids back together.
-The ids equal those of encoding each text whole, which is what happens for any other kind of tokenizer.
+A byte-level BPE never merges across the white space before a word or the punctuation after it, and a
+corpus repeats its words. So texts are cut there, each distinct fragment is encoded once, and Arrow
+puts the ids back together. The ids equal those of encoding each text whole, which is what happens
+for any other kind of tokenizer.
 """
 
 from __future__ import annotations
 
 import os
+import string
+import struct
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -21,8 +24,9 @@ from quayside.llm.batches import byte_sizes, flat_bytes, portions
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
 PORTION_BYTES = 1 << 22
-REMEMBERED_BYTES = 1 << 26
-ENTRY_BYTES = 150
+REMEMBERED_BYTES = 80 << 20
+ENTRY_BYTES = 130
+PUNCTUATION = ".,;:!?"
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -42,28 +46,36 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._starts_word = self._word_starts()
+        self._may_cut = self._safe_cuts()
         self._known: dict[bytes, bytes] = {}
         self._known_bytes = 0
 
-    def _word_starts(self) -> np.ndarray:
-        """For each byte, whether a text may be cut before the space or line break that precedes it."""
+    def _safe_cuts(self) -> np.ndarray:
+        """For each pair of bytes: 1 if a text may be cut before the pair, 2 if within it, else 0."""
         splitter = self._tokenizer.pre_tokenizer
         added = self._tokenizer.get_added_tokens_decoder().values()
         by_words = isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
         reach_across = any(token.rstrip or token.content.split() != [token.content] for token in added)
-        starts = np.full(256, by_words and not reach_across and self._tokenizer.normalizer is None)
-        # Bytes that can begin white space in UTF-8, or an added token.
-        starts[[*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3, *(token.content.encode()[0] for token in added)]] = False
-        return starts
+        cuts = np.zeros((256, 256), np.uint8)
+        if by_words and not reach_across and self._tokenizer.normalizer is None:
+            # Bytes that can begin white space in UTF-8, or an added token.
+            unsafe = {*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3, *(token.content.encode()[0] for token in added)}
+            cuts[np.ix_(list(b" \n"), list(set(range(256)) - unsafe))] = 1
+            for mark in set(PUNCTUATION).difference(*(token.content for token in added)):
+                cuts[list(string.ascii_letters.encode()), ord(mark)] = 2
+        return cuts.ravel()
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text in a binary array of UTF-8 without nulls."""
         for part in portions(byte_sizes(texts), PORTION_BYTES):
             data, offsets = flat_bytes(texts[part])
-            gaps = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
+            kinds = self._may_cut[data[:-1].astype(np.uint16) << 8 | data[1:]]
             is_cut = np.zeros(len(data) + 1, bool)
-            is_cut[gaps[self._starts_word[data[gaps + 1]]]] = is_cut[offsets] = True
+            is_cut[:-2] = kinds == 1
+            is_cut[1:-1] |= kinds == 2
+            # The last byte of a text forms no pair with the first of the next.
+            is_cut[offsets - 1] = False
+            is_cut[offsets] = True
             cuts = np.flatnonzero(is_cut)
             buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
             fragments = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
@@ -79,6 +91,6 @@ class Encoder:
         for part in portions(sizes, PORTION_BYTES // 4):
             texts = [fragment.decode(errors="replace") for fragment in new[part]]
             encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            self._known.update(zip(new[part], (np.array(encoded.ids, ID_TYPE).tobytes() for encoded in encodings)))
+            self._known.update(zip(new[part], [struct.pack(f"<{len(one)}I", *one.ids) for one in encodings]))
         self._known_bytes += sizes.sum()
         return pa.array([self._known[fragment] for fragment in fragments], pa.large_binary())

@@ -25,7 +25,7 @@ def plain_measures(text: str | None) -> tuple:
 
 
 def test_measures_equal_brute_force(corpus):
-    random, pieces = Random(7), ["a", "b", "é\U0001f620", "<", "|", " ", " ", "\n", "\r\n", "\t", " ", "\x1c"]
+    random, pieces = Random(7), ["a", "b", "é\U0001f620", "<", "|", " ", " ", "\n", "\r\n", "\t", "\u00a0", "\x1c"]
     docs = [*((n, "".join(random.choices(pieces, k=random.randrange(400)))) for n in range(300)), *ODD_ROWS]
     docs.append((999, "again and " * 40_000))
     judged = apply_line_rules(corpus(docs).withColumns({"n_words": F.lit("x"), "fields": F.lit(1)}))

@@ -39,8 +39,8 @@ def sequences_within(pieces, limits: Limits) -> list[list]:
 @pytest.mark.parametrize("file", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_ids_equal_those_of_whole_texts(file):
     definition, random = read_tokenizer(str(Path(os.environ["TOKENIZER_DIR"], file))), Random(14)
-    pieces = [" ", " ", "\n", "\t", "\r", " ", " ", "　", "\x85", "\x1c", "the", "'s", "'", "1", ".", "é"]
-    pieces += ["\U0001f620", "<|endoftext|>", "<", "«", "\0"]
+    pieces = [" ", " ", "\n", "\t", "\r", "\xa0", "\N{EM SPACE}", "\N{IDEOGRAPHIC SPACE}", "\x85", "\x1c", "\0"]
+    pieces += ["the", "'s", "'", "1", ".", ",", "é", "\U0001f620", "<|endoftext|>", "<", "«"]
     texts = ["".join(random.choices(pieces, k=random.randrange(25))) for _ in range(4000)]
     encoded = Encoder(definition).encode(pa.array(["skipped", *texts], pa.binary())[1:])
     expected = Tokenizer.from_str(definition).encode_batch(texts, add_special_tokens=False)

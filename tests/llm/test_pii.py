@@ -71,7 +71,7 @@ def test_trusted_patterns_find_identifiers_that_lead_to_further_patterns(corpus)
 
 def test_redaction_replaces_spans_and_nothing_else(corpus):
     changed = {
-        "﻿\U0001f620 a@b.org﻿, 10.0.0.1": "﻿\U0001f620 [EMAIL]﻿, [IP]",
+        "\ufeff\U0001f620 a@b.org\ufeff, 10.0.0.1": "\ufeff\U0001f620 [EMAIL]\ufeff, [IP]",
         "Call +4222 2222 2222 2 now, 100%s": "Call [PHONE] now, 100%s",
     }
     docs = corpus([*enumerate(changed), *ODD_ROWS]).withColumns({"n_chars": F.lit(0), "spans": F.lit("mine")})

@@ -28,7 +28,7 @@ ODD_ROWS = [
     (904, "The same row comes twice."),
     (905, "One id"),
     (905, "has two texts"),
-    (906, "﻿É \U0001f620 İ ß  \0 漢字。"),
+    (906, "\ufeffÉ \U0001f620 İ\u00a0ß  \0 漢字。"),
     (907, "a" * 5000),
     (-908, LONG_TEXT),
 ]
