@@ -18,26 +18,27 @@ from quayside.reports.star import with_category
 from quayside.session import materialize
 
 FORECAST_FROM = date(2019, 9, 2)
-HISTORY_YEARS = 2
 DAYS_PER_YEAR = 365
-SHARE_HALF_LIFE_DAYS = 365
+HALF_LIFE_DAYS = 365
 
 
 def weekly_outlook(units_by_day: Mapping[int, int], weeks: int) -> list[float]:
     """The marketplace's units for the coming weeks, from its units on past days -1, -2 and so on.
 
     A straight trend is scaled by how far the same dates lay off that trend in earlier years.
+    Every day counts, but in the trend its weight halves with each year of age.
     """
     days = np.arange(min(units_by_day, default=-1), 0)
     units = np.array([units_by_day.get(day, 0) for day in days], float)
-    line = np.poly1d(np.polyfit(days, units, 1 if len(days) >= 7 * weeks else 0))
+    weights = 2 ** (days / HALF_LIFE_DAYS)
+    line = np.poly1d(np.polyfit(days, units, 1 if len(days) >= 7 * weeks else 0, w=np.sqrt(weights)))
 
     def trend(on_days: np.ndarray) -> float:
         return float(np.maximum(line(on_days), 0).sum())
 
     outlook = []
     for week in np.arange(7 * weeks).reshape(weeks, 7):
-        earlier = np.isin(days, [week - DAYS_PER_YEAR * years for years in range(1, HISTORY_YEARS + 1)])
+        earlier = np.isin(days % DAYS_PER_YEAR, week % DAYS_PER_YEAR)
         outlook.append(trend(week) * float(units[earlier].sum() + 1) / (trend(days[earlier]) + 1))
     return outlook
 
@@ -52,12 +53,11 @@ def category_demand_forecast(
     daily = lines.groupBy("category", F.datediff("sk_date", F.lit(first_monday)).alias("day")).count()
     daily = materialize(daily.where(day < 7 * weeks), "daily-units")
 
-    # One total per day of the history window, and one row for all days before it.
+    # One total per day of the calendar.
     past = daily.where(day < 0)
-    faded = F.sum(F.when(day < 0, units * F.pow(F.lit(2.0), day / SHARE_HALF_LIFE_DAYS))).alias("faded")
-    in_window = F.when(day >= -HISTORY_YEARS * DAYS_PER_YEAR, day).alias("recent_day")
-    totals = past.groupBy(in_window).agg(F.sum(units).alias("units"), faded).collect()
-    outlook = weekly_outlook({row.recent_day: row.units for row in totals if row.recent_day}, weeks)
+    faded = F.sum(F.when(day < 0, units * F.pow(F.lit(2.0), day / HALF_LIFE_DAYS))).alias("faded")
+    totals = past.groupBy("day").agg(F.sum(units).alias("units"), faded).collect()
+    outlook = weekly_outlook({row.day: row.units for row in totals}, weeks)
     share = faded / sum(row.faded for row in totals)
 
     by_week = (

@@ -6,9 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.times import utc
@@ -16,8 +16,8 @@ from quayside.functions.times import utc
 # Models learn from what came before this instant and are judged on what came after.
 TRAINING_CUTOFF = utc("2019-01-01")
 
-# A model has weights for at most this many ids or words, so its size does not grow with the data.
-VOCABULARY_SIZE = 2**18
+# Every id or word is hashed to one of this many weights, so none is dropped and a model does not grow with the data.
+HASHED_FEATURES = 2**18
 
 
 def fit_and_store(stages: Sequence, training: DataFrame, path: str) -> PipelineModel:
@@ -37,11 +37,6 @@ def with_probability(rows: DataFrame, name: str, training: DataFrame, label: str
         return rows.withColumn(name, F.lit((positives + 1) / (examples + 2)))
     # The same prior on every weight whatever the data's size, so that rare ids are shrunk the most.
     regression = LogisticRegression(regParam=1 / examples, standardization=False, maxIter=60, tol=1e-4)
-    vocabulary = CountVectorizer(inputCol=tokens, outputCol="features", vocabSize=VOCABULARY_SIZE, binary=True)
-    model = fit_and_store([vocabulary, regression], training.withColumn("label", F.col(label).cast("double")), path)
+    hashing = HashingTF(inputCol=tokens, outputCol="features", numFeatures=HASHED_FEATURES, binary=True)
+    model = fit_and_store([hashing, regression], training.withColumn("label", F.col(label).cast("double")), path)
     return model.transform(rows).select(*rows.columns, vector_to_array("probability")[1].alias(name))
-
-
-def bounded(value: Column, low: float, high: float, if_unknown: float) -> Column:
-    """A feature that is always finite: held between two bounds, and a stand-in where it is null."""
-    return F.least(F.greatest(F.coalesce(value, F.lit(if_unknown)), F.lit(low)), F.lit(high)).cast("double")

@@ -9,23 +9,31 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.models.fitting import TRAINING_CUTOFF, bounded, fit_and_store
-from quayside.models.shipments import with_shipment
+from quayside.models.fitting import TRAINING_CUTOFF, fit_and_store
+from quayside.models.shipments import LONGEST_ROUTE_KM, with_shipment
 from quayside.plans.mart import Mart
 from quayside.plans.orders import resolved_orders
 from quayside.session import materialize, scratch_path
 from quayside.sources.feeds import FEEDS, LANDED_AT
 
+# Beyond these a measure is more likely a typing or geocoding error than a parcel.
+USUAL_UP_TO = {"kilograms": 100, "litres": 1_000, "km": LONGEST_ROUTE_KM}
+
 
 def tariff_terms() -> Column:
-    """The terms of a carrier's tariff: by weight, by volume, by distance, and their products."""
-    weight = bounded(F.col("kilograms"), 0, 100, if_unknown=0)
-    volume = bounded(F.col("litres"), 0, 1000, if_unknown=0)
-    distance = bounded(F.col("km") / 1000, 0, 5, if_unknown=0)
-    local = bounded(F.col("same_state").cast("int"), 0, 1, if_unknown=0)
-    unknown = [F.isnull(column).cast("double") for column in ("kilograms", "litres", "km")]
-    crossed = [weight * distance, volume * distance, local * unknown[-1]]
-    return array_to_vector(F.array(weight, volume, distance, F.sqrt(distance), local, *unknown, *crossed))
+    """The terms of a carrier's tariff: by weight, by volume, by distance, and their products.
+
+    An unusual measure enters through a flag and a logarithm of its own, so it counts but cannot bend the tariff.
+    """
+    usual, unusual = [], []
+    for name, limit in USUAL_UP_TO.items():
+        value = F.col(name)
+        usual.append(F.when(value <= limit, value))
+        unusual += [value > limit, F.when((value > limit) & (value < float("inf")), F.log(value / limit))]
+    weight, volume, distance, local = *usual[:2], usual[2] / 1000, F.col("same_state")
+    crossed = [weight * distance, volume * distance, local & F.isnull(distance)]
+    terms = [weight, volume, distance, F.sqrt(distance), local, *map(F.isnull, USUAL_UP_TO), *crossed, *unusual]
+    return array_to_vector(F.array(*(F.coalesce(term.cast("double"), F.lit(0.0)) for term in terms)))
 
 
 def freight_model(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.times import utc_day
-from quayside.models.fitting import TRAINING_CUTOFF, VOCABULARY_SIZE, with_probability
+from quayside.models.fitting import HASHED_FEATURES, TRAINING_CUTOFF, with_probability
 from quayside.models.shipments import with_shipment
 from quayside.operators.joins import lookup
 from quayside.plans.mart import Mart
@@ -19,6 +19,7 @@ from quayside.session import materialize, scratch_path
 STEPS = {
     "days": (10, 12, 14, 16, 18, 20, 22, 25, 30),
     "km": (250, 500, 750, 1000, 1250, 1500, 1750, 2000, 2250, 2500, 2750, 3000, 3500),
+    "odd_route": (0,),
     "kilograms": (2, 10, 30),
     "lines": (1, 4, 16),
 }
@@ -36,9 +37,10 @@ def order_features(mart: Mart) -> DataFrame:
     shipments = with_shipment(lines, orders, mart).groupBy("order_id").agg(
         F.count("*").alias("lines"),
         F.max("km").alias("km"),
+        F.bool_or("odd_route").cast("int").alias("odd_route"),
         F.sum("kilograms").alias("kilograms"),
         # Hashed first, which bounds the set however many sellers an order has.
-        F.collect_set(F.pmod(F.xxhash64("seller_id"), F.lit(VOCABULARY_SIZE)).cast("string")).alias("sellers"),
+        F.collect_set(F.pmod(F.xxhash64("seller_id"), F.lit(HASHED_FEATURES)).cast("string")).alias("sellers"),
     )
     steps = [f"IF({measure} > {step}, '{measure}>{step}', NULL)" for measure in STEPS for step in STEPS[measure]]
     described = F.array_compact(F.expr(f"array(concat_ws(':', 'state', state), {', '.join(steps)})"))

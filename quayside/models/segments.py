@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,7 +31,10 @@ def _squared_distance(centre: Column) -> Column:
 
 
 def _centres(points: DataFrame, segments: int) -> list[list[float]]:
-    """The best of several k-means runs that leaves no segment empty; each point itself if there are few."""
+    """The best of several k-means runs; each point itself if there are few.
+
+    A segment that the run leaves empty starts anew at the point farthest from all centres.
+    """
     weighted = materialize(points.groupBy("point").agg(F.count("*").alias("weight")), "points")
     few = weighted.take(segments + 1)
     if len(few) <= segments:
@@ -43,11 +44,17 @@ def _centres(points: DataFrame, segments: int) -> list[list[float]]:
     def fit(seed: int):
         return KMeans(k=segments, weightCol="weight", seed=seed, maxIter=100, tol=2e-3).fit(training)
 
-    for first_seed in count(0, STARTS):
-        models = in_parallel(points.sparkSession, fit, range(first_seed, first_seed + STARTS)).values()
-        for model in sorted(models, key=lambda model: model.summary.trainingCost):
-            if all(model.summary.clusterSizes):
-                return [centre.tolist() for centre in model.clusterCenters()]
+    best = min(in_parallel(points.sparkSession, fit, range(STARTS)).values(), key=lambda one: one.summary.trainingCost)
+    centres = [centre.tolist() for centre, size in zip(best.clusterCenters(), best.summary.clusterSizes) if size]
+    return with_farthest_points(weighted, centres, segments)
+
+
+def with_farthest_points(points: DataFrame, centres: list[list[float]], count: int) -> list[list[float]]:
+    """``centres`` filled up to ``count``, each time by the ``point`` that is farthest from all so far."""
+    for _ in range(count - len(centres)):
+        gap = F.array_min(F.array(*(_squared_distance(F.lit(centre)) for centre in centres)))
+        centres = [*centres, points.agg(F.max(F.struct(gap, "point"))["point"]).first()[0]]
+    return centres
 
 
 def customer_segments(spark: SparkSession, location: str, segments: int = 5) -> DataFrame:

@@ -17,6 +17,7 @@ LONGEST_ROUTE_KM = 4_500
 def with_shipment(lines: DataFrame, orders: DataFrame, mart: Mart) -> DataFrame:
     """Add ``kilograms``, ``litres``, ``km`` and ``same_state``, each null where it is not known.
 
+    ``odd_route`` flags a distance that cannot be right.
     ``orders`` has one row per order, with its address. No line is lost or multiplied.
     """
     parcels = mart.silver("products").groupBy("product_id").agg(
@@ -32,6 +33,7 @@ def with_shipment(lines: DataFrame, orders: DataFrame, mart: Mart) -> DataFrame:
         *lines.columns,
         "kilograms",
         "litres",
-        F.when(F.col("km") <= LONGEST_ROUTE_KM, F.col("km")).alias("km"),
+        "km",
+        (F.col("km") > LONGEST_ROUTE_KM).alias("odd_route"),
         (F.col("state") == F.col("seller_state")).alias("same_state"),
     )

@@ -5,17 +5,20 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.models.sentiment import opinions
+from quayside.operators.dedup import top_per_key
+from quayside.operators.joins import lookup
 from quayside.plans.mart import Mart
 from quayside.session import in_parallel, materialize
 
-THEME_COUNTS = (2, 4, 8)
-THEME_VOCABULARY_SIZE = 20_000
+THEME_COUNTS = (2, 3, 4, 6, 8)
+HASHED_WORDS = 2**15
+HELD_OUT_PARTS = 5
 WORDS_PER_THEME = 8
 
 # A word tells of a complaint if several use it, and it is this many times likelier there than in praise.
@@ -26,47 +29,91 @@ MIN_LIFT = 2
 MIN_WEIGHT = 0.25
 
 
-def complaint_words(reviews: DataFrame) -> list[str]:
-    """The words that set complaints apart from praise. This takes the place of a list of stop words."""
+def complaint_words(reviews: DataFrame) -> DataFrame:
+    """Every ``word`` that sets complaints apart from praise. This takes the place of a list of stop words."""
     sides = F.count_if("is_negative").alias("complaints"), F.count_if(~F.col("is_negative")).alias("praise")
     complaints, praise = reviews.agg(*sides).first()
     usage = reviews.select(F.explode("words").alias("word"), "is_negative").groupBy("word").agg(*sides)
     telling = F.col("complaints") / max(complaints, 1) >= MIN_LIFT * F.col("praise") / max(praise, 1)
-    ranked = usage.where(telling & (F.col("complaints") >= MIN_COMPLAINTS)).orderBy(F.desc("complaints"), "word")
-    return [row.word for row in ranked.limit(THEME_VOCABULARY_SIZE).collect()]
+    return usage.where(telling & (F.col("complaints") >= MIN_COMPLAINTS)).select("word")
+
+
+def _hashed(documents: DataFrame) -> DataFrame:
+    return HashingTF(inputCol="words", outputCol="features", numFeatures=HASHED_WORDS).transform(documents)
+
+
+def _weights(model: LDAModel, documents: DataFrame) -> DataFrame:
+    """The documents' columns, once for each ``theme`` with its ``weight``."""
+    shares = F.posexplode(vector_to_array("topicDistribution")).alias("theme", "weight")
+    return model.transform(_hashed(documents)).select(*documents.columns, shares)
+
+
+def _word_masses(weights: DataFrame) -> DataFrame:
+    """How much of each ``word``'s use falls to each ``theme``."""
+    return weights.withColumn("word", F.explode("words")).groupBy("theme", "word").agg(F.sum("weight").alias("mass"))
+
+
+def _completion_score(model: LDAModel, training: DataFrame, held_out: DataFrame) -> float:
+    """The log-likelihood of one word of each held-out document, given the themes of its other words."""
+    masses = materialize(_word_masses(_weights(model, training)), "word-masses")
+    shares = masses.join(masses.groupBy("theme").agg(F.sum("mass").alias("total")), "theme")
+    word = F.element_at("words", (F.pmod(F.hash("review_id"), F.size("words")) + 1).cast("int"))
+    asked = held_out.withColumn("word", word).withColumn("words", F.array_remove("words", F.col("word")))
+    explained = lookup(_weights(model, asked.where(F.size("words") > 0)), shares, ["theme", "word"], "inner")
+    likelihoods = explained.groupBy("review_id").agg(F.expr("ln(sum(weight * mass / total)) AS score"))
+    return likelihoods.agg(F.sum("score")).first()[0] or 0.0
 
 
 def fit_themes(documents: DataFrame, theme_counts: Sequence[int]) -> LDAModel:
-    """The topic model, among those with the given numbers of themes, that explains the documents best."""
+    """The topic model, among those with the given numbers of themes, that best completes held-out documents."""
+    is_held_out = F.pmod(F.xxhash64("review_id"), F.lit(HELD_OUT_PARTS)) == 0
+    training = documents if documents.where(~is_held_out).isEmpty() else documents.where(~is_held_out)
 
     def fit(themes: int) -> tuple[float, LDAModel]:
-        model = LDA(k=themes, maxIter=25, subsamplingRate=0.5, learningOffset=1.0, seed=0).fit(documents)
-        return model.logLikelihood(documents), model
+        model = LDA(k=themes, maxIter=25, subsamplingRate=0.5, learningOffset=1.0, seed=0).fit(_hashed(training))
+        return _completion_score(model, training, documents.where(is_held_out)), model
 
     return max(in_parallel(documents.sparkSession, fit, theme_counts).values(), key=lambda fitted: fitted[0])[1]
 
 
+def _theme_weights(complaints: DataFrame, documents: DataFrame, model: LDAModel) -> tuple[DataFrame, list[str]]:
+    """Each complaint's ``weights`` by theme, and each theme's most typical words."""
+    fitted = materialize(_weights(model, documents), "theme-weights")
+    typical = top_per_key(_word_masses(fitted), ["theme"], [F.desc("mass"), F.col("word")], WORDS_PER_THEME, "place")
+    ranked = typical.orderBy("place").collect()
+    names = [" ".join(row.word for row in ranked if row.theme == theme) for theme in range(model.getK())]
+    by_theme = F.array(*(F.avg(F.when(F.col("theme") == theme, F.col("weight"))) for theme in range(len(names))))
+
+    masses = materialize(_word_masses(lookup(fitted.drop("words"), complaints, "review_id", "inner")), "word-masses")
+    leanings = masses.join(masses.groupBy("word").agg(F.sum("mass").alias("total")), "word")
+    others = lookup(complaints, documents.select("review_id"), "review_id", "anti")
+    inferred = lookup(others.withColumn("word", F.explode("words")), leanings, "word", "inner")
+    shares = fitted.drop("words").union(inferred.selectExpr("review_id", "theme", "mass / total"))
+    weighted = lookup(complaints, shares.groupBy("review_id").agg(by_theme.alias("weights")), "review_id")
+    return weighted.withColumn("weights", F.coalesce("weights", F.lit(fitted.agg(by_theme).first()[0]))), names
+
+
 def review_complaint_topics(
     spark: SparkSession, location: str, theme_counts: Sequence[int] = THEME_COUNTS
 ) -> DataFrame:
     """One row per low-scored comment and theme, with the theme's typical words and its ``weight`` in the comment.
 
-    A comment that has none of the words typical of complaints is listed once, without a theme.
+    A comment with none of the words typical of complaints gets the themes in which its own words
+    usually stand, or else the commonest. Only if no word at all is typical are there no themes.
     """
     reviews = materialize(opinions(Mart.open(spark, location).silver("order_reviews")), "opinions")
-    complaints, vocabulary = reviews.where("is_negative"), complaint_words(reviews)
-    names, weights = [], F.array()
-    if vocabulary:
-        documents = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features").transform(complaints)
-        model = fit_themes(documents, theme_counts)
-        topics = sorted(model.describeTopics(WORDS_PER_THEME).collect())
-        names = [" ".join(vocabulary[index] for index in topic.termIndices) for topic in topics]
-        complaints, weights = model.transform(documents), vector_to_array("topicDistribution")
+    complaints = reviews.where("is_negative").select("review_id", "words")
+    telling = lookup(complaints.withColumn("word", F.explode("words")), complaint_words(reviews), "word", "semi")
+    documents = telling.groupBy("review_id").agg(F.sort_array(F.collect_list("word")).alias("words"))
+    documents = materialize(documents.sortWithinPartitions("review_id"), "complaint-words")
+    weighted, names = complaints.withColumn("weights", F.array().cast("array<double>")), []
+    if not documents.isEmpty():
+        weighted, names = _theme_weights(complaints, documents, fit_themes(documents, theme_counts))
 
     def theme(weight, index):
         name = F.lit(names).cast("array<string>")[index]
         return F.struct((index + 1).alias("theme"), name.alias("theme_words"), weight.alias("weight"))
 
     enough = F.least(F.array_max("weights"), F.lit(MIN_WEIGHT))
-    themes = F.filter(F.transform("weights", theme), lambda found: (found.weight > 0) & (found.weight >= enough))
-    return complaints.withColumn("weights", weights.cast("array<double>")).select("review_id", F.inline_outer(themes))
+    themes = F.filter(F.transform("weights", theme), lambda found: found.weight >= enough)
+    return weighted.select("review_id", F.inline_outer(themes))

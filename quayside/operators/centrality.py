@@ -2,13 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.joins import lookup
-from quayside.session import materialize
+from quayside.session import materialize, shuffle_width
 
 STEPS_PER_PLAN = 5
+LINKS_PER_LANE = 10_000
+
+
+def _lanes(links: Column) -> Column:
+    return F.ceil(links / LINKS_PER_LANE)
+
+
+def _laid_out(links: DataFrame, end: str, other_end: str) -> DataFrame:
+    """The links, kept partitioned by one end so that no step moves them. A busy end is spread over lanes."""
+    in_lanes = links.withColumn("lane", F.pmod(F.xxhash64(other_end), F.col(f"{end}_lanes"))).drop(f"{end}_lanes")
+    partitioned = in_lanes.repartition(shuffle_width(links.sparkSession), end, "lane")
+    return partitioned.sortWithinPartitions(end, "lane").cache()
+
+
+def _along(links: DataFrame, values: DataFrame, end: str) -> DataFrame:
+    lanes = F.explode(F.sequence(F.lit(0), F.col(f"{end}_lanes") - 1))
+    return links.join(values.withColumn("lane", lanes), [end, "lane"])
 
 
 def cooccurrence_pagerank(members: DataFrame, steps: int = 20, damping: float = 0.85) -> DataFrame:
@@ -21,18 +38,26 @@ def cooccurrence_pagerank(members: DataFrame, steps: int = 20, damping: float =
     """
     shared = members.where(F.col("size") > 1)
     items = shared.groupBy("item").agg(F.count("*").alias("groups"), (1 / F.sum(F.col("size") - 1)).alias("sends"))
-    items = materialize(items.withColumn("node", F.monotonically_increasing_id()), "nodes")
-    hubs = materialize(shared.select("group").distinct().withColumn("hub", F.monotonically_increasing_id()), "hubs")
+    numbered = {"node": F.monotonically_increasing_id(), "node_lanes": _lanes(F.col("groups"))}
+    items = materialize(items.withColumns(numbered), "nodes")
+    hubs = shared.select("group", _lanes(F.col("size")).alias("hub_lanes")).distinct()
+    hubs = materialize(hubs.withColumn("hub", F.monotonically_increasing_id()), "hubs")
     public = lookup(lookup(shared, items, "item", "inner"), hubs, "group", "inner")
-    links = public.selectExpr("node", "hub", "sends", "1L AS receives")
-    links = materialize(links.union(items.selectExpr("node", "-1 - node", "sends", "-groups")), "links")
+    links = public.selectExpr("node", "node_lanes", "hub", "hub_lanes", "sends", "1L AS receives")
+    private = items.selectExpr("node", "node_lanes", "-1 - node", "1L", "sends", "-groups")
+    links = materialize(links.union(private), "links")
 
     even_share = 1 / max(items.count(), 1)
-    scores = items.select("node", F.lit(even_share).alias("score"))
-    for step in range(1, steps + 1):
-        sent = lookup(links, scores, "node", "inner").groupBy("hub").agg(F.expr("sum(score * sends) AS pooled"))
-        score = (1 - damping) * even_share + damping * F.expr("sum(pooled * receives)")
-        scores = lookup(links, sent, "hub", "inner").groupBy("node").agg(score.alias("score"))
-        if step % STEPS_PER_PLAN == 0:
-            scores = materialize(scores, "scores")
+    score = (1 - damping) * even_share + damping * F.expr("sum(pooled * receives)")
+    scores = items.select("node", "node_lanes", F.lit(even_share).alias("score"))
+    by_node, by_hub = _laid_out(links.drop("receives"), "node", "hub"), _laid_out(links.drop("sends"), "hub", "node")
+    try:
+        for step in range(1, steps + 1):
+            sent = _along(by_node, scores, "node").groupBy("hub", "hub_lanes").agg(F.expr("sum(score * sends) pooled"))
+            scores = _along(by_hub, sent, "hub").groupBy("node", "node_lanes").agg(score.alias("score"))
+            if step % STEPS_PER_PLAN == 0 or step == steps:
+                scores = materialize(scores, "scores")
+    finally:
+        by_node.unpersist()
+        by_hub.unpersist()
     return items.join(scores, "node").select("item", "score")

@@ -1,25 +1,23 @@
 """Items that occur together in groups, such as products in baskets, counted exactly.
 
-Listing the pairs of a group costs the square of its size, so no group is ever expanded as a whole:
+Listing the pairs of a group costs the square of its size, so as little as possible is listed:
 
-* The few giant groups are not expanded at all. Each item carries a bit mask of the giants that hold
-  it, and what two items share among those is read from their masks.
-* Any other group is cut into blocks, and each pair of blocks is a unit of work of its own.
+* For pairs that share ``t`` groups, no item is listed in its ``t - 1`` largest ones (prefix filtering;
+  Chaudhuri, Ganti and Kaushik, 2006).
+* For neighbours, items that lie in the same large groups are listed there as one.
+* What remains of a group is cut into blocks, and each pair of blocks is a unit of work of its own.
 """
 
 from __future__ import annotations
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.operators.dedup import top_per_key
 from quayside.operators.joins import lookup
 from quayside.session import materialize
 
 BLOCK_ITEMS = 128
-GIANT_ABOVE = 1_000
-MASK_BITS = 63
 
 
 def _with_size(members: DataFrame) -> DataFrame:
@@ -55,16 +53,10 @@ def _both_ways(pairs: DataFrame) -> DataFrame:
 class Cooccurrence:
     """The memberships in a frame of group and item. Repeats and nulls do not count."""
 
-    def __init__(self, members: DataFrame, giant_above: int = GIANT_ABOVE, block_items: int = BLOCK_ITEMS) -> None:
+    def __init__(self, members: DataFrame, block_items: int = BLOCK_ITEMS) -> None:
         self.members = materialize(_with_size(members.toDF("group", "item").dropna().distinct()), "members")
-        self.giant_above = giant_above
         self.block_items = block_items
 
-    @cached_property
-    def _giants(self) -> list:
-        large = self.members.where(F.col("size") > self.giant_above).select("group", "size").distinct()
-        return [row.group for row in large.orderBy(F.desc("size"), "group").limit(MASK_BITS).collect()]
-
     def group_count(self) -> int:
         return self.members.select("group").distinct().count()
 
@@ -72,53 +64,50 @@ class Cooccurrence:
         """Each ``item`` with the number of ``groups`` that hold it."""
         return self.members.groupBy("item").agg(F.count("*").alias("groups"))
 
-    def pairs(self, min_shared: int, giants_suffice: bool = True) -> DataFrame:
+    def pairs(self, min_shared: int) -> DataFrame:
         """Each ``item`` and ``other`` item that have ``shared`` at least so many groups, both ways.
 
-        Unless ``giants_suffice``, at least one of those groups must be an ordinary one.
+        Groups are ranked by size. The smallest group that such a pair shares is among the largest of
+        neither item, so the pair is found there. Any group that it shares without being listed is
+        among the largest of the item whose largest groups begin lower, and is looked up.
         """
-        frequent = lookup(self.members, self.item_counts().where(F.col("groups") >= min_shared), "item", "semi")
-        found = self._ordinary_pairs(frequent).selectExpr("item", "other", "shared + shared_giants AS shared")
-        found = found.where(F.col("shared") >= min_shared)
-        if giants_suffice and len(self._giants) >= min_shared:
-            masks = self._masks(frequent).where(F.bit_count("mask") >= min_shared)
-            kinds = self._mask_pairs(masks).where(F.col("shared") >= min_shared)
-            halves = lookup(masks, kinds, "mask", "inner")
-            in_giants = lookup(halves, masks.toDF("other", "other_mask"), "other_mask", "inner").where("item < other")
-            found = found.unionByName(in_giants.select(*found.columns))
-            found = found.groupBy("item", "other").agg(F.max("shared").alias("shared"))
-        return _both_ways(found)
+        if min_shared <= 1:
+            return _both_ways(_count_pairs(self.members, self.block_items))
+        rank = F.struct("size", "group")
+        largest = top_per_key(self.members, ["item"], [F.desc("size"), F.desc("group")], min_shared - 1, "place")
+        largest = materialize(largest.groupBy("item").agg(F.sort_array(F.collect_list(rank)).alias("largest")), "tops")
+        listed = lookup(self.members, largest, "item", "inner").where(rank < F.col("largest")[0])
+        listed = _with_size(materialize(listed.select("group", "item"), "listed-members"))
+
+        found = lookup(_count_pairs(listed, self.block_items), largest, "item", "inner")
+        found = lookup(found, largest.toDF("other", "other_largest"), "other", "inner")
+        asked = F.when(F.col("largest") <= F.col("other_largest"), F.col("other")).otherwise(F.col("item"))
+        unlisted = F.explode(F.least("largest", "other_largest")["group"]).alias("group")
+        probes = found.select("item", "other", "shared", asked.alias("asked"), unlisted)
+        answers = lookup(probes, self.members.withColumnRenamed("item", "asked"), ["group", "asked"])
+        counted = answers.groupBy("item", "other").agg((F.max("shared") + F.count("size")).alias("shared"))
+        return _both_ways(counted.where(F.col("shared") >= min_shared))
 
     def neighbour_counts(self) -> DataFrame:
-        """Each ``item`` that shares a group, with the number of different ``neighbours`` it does so with."""
-        outside_giants = self._ordinary_pairs(self.members).where(F.col("shared_giants") == 0)
-        counts = _both_ways(outside_giants).select("item", F.lit(1).cast("long").alias("neighbours"))
-        if self._giants:
-            masks = self._masks(self.members)
-            sizes = masks.groupBy(F.col("mask").alias("other_mask")).agg(F.count("*").alias("items"))
-            reached = lookup(self._mask_pairs(masks), sizes, "other_mask", "inner")
-            reach = reached.groupBy("mask").agg((F.sum("items") - 1).alias("neighbours"))
-            counts = counts.unionByName(lookup(masks, reach, "mask", "inner").drop("mask"))
-        return counts.groupBy("item").agg(F.sum("neighbours").alias("neighbours"))
+        """Each ``item`` that shares a group, with the number of different ``neighbours`` it does so with.
 
-    def _masks(self, members: DataFrame) -> DataFrame:
-        bit = F.array_position(F.lit(self._giants), F.col("group")).cast("int") - 1
-        bits = members.where(F.col("group").isin(self._giants)).select("item", bit.alias("bit"))
-        return bits.groupBy("item").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("mask"))
-
-    def _ordinary_pairs(self, members: DataFrame) -> DataFrame:
-        """The pairs that share a group other than a giant, and how many giants they share besides."""
-        if not self._giants:
-            return _count_pairs(members, self.block_items).withColumn("shared_giants", F.lit(0))
-        pairs = _count_pairs(members.where(~F.col("group").isin(self._giants)), self.block_items)
-        masks = self._masks(members)
-        masked = lookup(lookup(pairs, masks, "item"), masks.toDF("other", "other_mask"), "other")
-        return masked.withColumn("shared_giants", F.expr("coalesce(bit_count(mask & other_mask), 0)"))
-
-    def _mask_pairs(self, masks: DataFrame) -> DataFrame:
-        """The pairs of different or equal masks that share giants. Items of one mask are interchangeable."""
-        kinds = masks.select(F.col("mask").alias("item")).distinct()
-        bits = kinds.withColumn("group", F.explode(F.lit(list(range(len(self._giants))))))
-        held = _with_size(bits.where(F.getbit("item", "group") == 1))
-        different = _both_ways(_count_pairs(held, self.block_items))
-        return different.union(kinds.select("item", "item", F.bit_count("item"))).toDF("mask", "other_mask", "shared")
+        An item's ``kind`` is a 128-bit hash of the set of its groups that exceed a block. It reaches all
+        items of the kinds that its own meets, and beyond those the ones in its small groups.
+        """
+        is_large = F.col("size") > self.block_items
+        large = self.members.where(is_large)
+        kind = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "group")).alias(half) for half in ("high", "low")))
+        kinds = materialize(large.groupBy("item").agg(kind.alias("kind")), "kinds")
+        close = _both_ways(_count_pairs(self.members.where(~is_large), self.block_items))
+        if kinds.isEmpty():
+            return close.groupBy("item").agg(F.count("*").alias("neighbours"))
+
+        held = lookup(large, kinds, "item", "inner").select("group", F.col("kind").alias("item")).distinct()
+        different = _both_ways(_count_pairs(_with_size(held), self.block_items)).drop("shared")
+        meeting = different.union(kinds.select("kind", "kind").distinct()).toDF("kind", "other_kind")
+        meeting, other_kinds = materialize(meeting, "meeting-kinds"), kinds.toDF("other", "other_kind")
+        met = lookup(meeting, other_kinds.groupBy("other_kind").count(), "other_kind", "inner")
+        reach = lookup(kinds, met.groupBy("kind").agg((F.sum("count") - 1).alias("neighbours")), "kind", "inner")
+        beyond = lookup(lookup(lookup(close, kinds, "item"), other_kinds, "other"), meeting, meeting.columns, "anti")
+        counts = reach.drop("kind").union(beyond.select("item", F.lit(1)))
+        return counts.groupBy("item").agg(F.sum("neighbours").alias("neighbours"))

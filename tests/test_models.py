@@ -2,7 +2,7 @@
 
 from collections import Counter, defaultdict
 from datetime import date, datetime
-from itertools import permutations
+from itertools import islice, permutations
 from random import Random
 
 import numpy as np
@@ -15,11 +15,10 @@ from quayside.models.categories import product_category_model
 from quayside.models.demand import category_demand_forecast, weekly_outlook
 from quayside.models.freight import freight_model
 from quayside.models.late_delivery import late_delivery_model, order_features
-from quayside.models.recommendations import PRIOR_BUYERS, product_recommendations, recommend
-from quayside.models.segments import customer_segments
+from quayside.models.recommendations import NEARBY_PURCHASES, PRIOR_BUYERS, product_recommendations, recommend
+from quayside.models.segments import customer_segments, with_farthest_points
 from quayside.models.sentiment import review_sentiment_model
 from quayside.models.themes import review_complaint_topics
-from quayside.operators.cooccurrence import Cooccurrence
 from quayside.plans.mart import Mart
 from quayside.session import small_frame
 from tests.odd_feeds import odd_feeds
@@ -59,10 +58,11 @@ def test_complaints_are_recognised(spark):
 
 def test_sentiment_reads_the_whole_comment_and_nothing_else(spark, tmp_path):
     reviews = [("1", "broken") if number % 2 else ("5", "lovely") for number in range(20)]
+    reviews += [("1", "mouldy"), ("5", "superb")]
     asked = {
         "plain": ("5", "broken"), "loud": ("1", "BROKEN"), "long": ("4", "so " * 9000 + "broken"), "new": ("2", "zzz")
     }
-    asked |= {"neutral": ("3", "broken"), "blank": ("1", " \r\n")}
+    asked |= {"rare": ("5", "mouldy"), "neutral": ("3", "broken"), "blank": ("1", " \r\n")}
     records = [
         {"review_id": str(name), "review_score": score, "review_comment_message": comment}
         | ({"landed_at": LATER} if name in asked else {})
@@ -71,7 +71,7 @@ def test_sentiment_reads_the_whole_comment_and_nothing_else(spark, tmp_path):
     scored = {
         row[0]: row[2] for row in rows(review_sentiment_model(spark, write_archive(tmp_path, order_reviews=records)))
     }
-    assert scored.keys() == {"plain", "loud", "long", "new"}
+    assert scored.keys() == {"plain", "loud", "long", "new", "rare"} and scored["rare"] > 0.55
     assert scored["plain"] == scored["loud"] == scored["long"] > scored["new"] == pytest.approx(0.5, abs=0.01)
 
 
@@ -137,6 +137,16 @@ def test_the_outlook_follows_the_trend_and_repeats_a_yearly_peak():
     assert calm == pytest.approx(7 * 1003, rel=0.1) and peak > 1.4 * calm
 
 
+def test_a_peak_of_three_years_ago_shapes_the_outlook():
+    level = dict.fromkeys(range(-1200, 0), 100)
+    assert weekly_outlook(level | {3 - 3 * 365: 2000}, 1)[0] > 1.5 * weekly_outlook(level, 1)[0]
+
+
+def test_an_empty_segment_starts_anew_at_the_farthest_point(spark):
+    points = small_frame(spark, [([value, 0.0, 0.0],) for value in (0.0, 1.0, 5.0, 9.0)], "point array<double>")
+    assert [centre[0] for centre in with_farthest_points(points, [[0.0] * 3], 3)] == [0, 9, 5]
+
+
 def test_the_forecast_beats_each_category_s_mean_week(spark):
     archive = sample_archive("sf0.1")
     past = database(archive).sql(definition("mean_weekly_demand"))
@@ -159,14 +169,17 @@ def test_later_sales_are_counted_but_change_no_forecast(spark, odd_archive, tmp_
 def test_recommendations_equal_scoring_every_product_for_every_person(spark):
     random, products = Random(8), [f"p{number:02}" for number in range(70)]
     sizes = [70, 66, 40, *random.choices([1, 2, 5, 12], k=80)]
-    owned = {f"u{number}": set(random.sample(products, size)) for number, size in enumerate(sizes)}
+    owned = {f"u{number}": random.sample(products, size) for number, size in enumerate(sizes)}
     buyers = Counter(product for bought in owned.values() for product in bought)
-    shared = Counter(pair for bought in owned.values() for pair in permutations(bought, 2))
-    private = {pair for bought in owned.values() if len(bought) <= 50 for pair in permutations(bought, 2)}
+    shared = Counter(
+        (bought[one], bought[other])
+        for bought in owned.values()
+        for one, other in permutations(range(len(bought)), 2)
+        if abs(one - other) <= NEARBY_PURCHASES
+    )
 
     def score(bought, product):
-        cues = (cue for cue in bought if (cue, product) in private)
-        rules = ((shared[cue, product] - 1) / (buyers[cue] + PRIOR_BUYERS) for cue in cues)
+        rules = ((shared[cue, product] - 1) / (buyers[cue] + PRIOR_BUYERS) for cue in bought)
         return max([buyers[product] / len(owned), *rules])
 
     expected = [
@@ -174,12 +187,19 @@ def test_recommendations_equal_scoring_every_product_for_every_person(spark):
         for person, bought in owned.items()
         for place, product in enumerate(sorted(buyers.keys() - bought, key=lambda p: (-score(bought, p), p))[:10], 1)
     ]
-    purchases = small_frame(spark, [(person, item) for person in owned for item in owned[person]], "u string, p string")
-    assert_rows(recommend(Cooccurrence(purchases, giant_above=50), 10).drop("score"), expected)
+    purchases = [(person, item, time) for person in owned for time, item in enumerate(owned[person] * 2)]
+    assert_rows(recommend(small_frame(spark, purchases, "u string, p string, t int"), 10).drop("score"), expected)
+
+
+def test_very_large_buyers_count_like_any_other(spark):
+    resellers = spark.range(6000).selectExpr("id DIV 2000 AS person", "id % 2000 AS product", "id AS time")
+    others = spark.range(100).selectExpr("id + 10", "IF(id = 0, 1500, id)", "id")
+    best = recommend(resellers.union(others), 1).where("group = 10")
+    assert_rows(best.select("other"), [(1500 - NEARBY_PURCHASES,)])
 
 
 def test_recommendations_hit_more_often_than_best_sellers(spark):
-    archive = sample_archive("sf0.01")
+    archive = sample_archive("sf0.1")
     purchases = database(archive).sql(definition("bought_products"))
     earlier, later, offered = defaultdict(set), defaultdict(set), defaultdict(set)
     for person, product, is_later in rows(purchases):
@@ -191,9 +211,9 @@ def test_recommendations_hit_more_often_than_best_sellers(spark):
 
     buyers = Counter(product for bought in earlier.values() for product in bought)
     best_sellers = sorted(buyers, key=lambda product: (-buyers[product], product))
-    usual = {person: set([p for p in best_sellers if p not in bought][:10]) for person, bought in earlier.items()}
+    usual = {person: set(islice((p for p in best_sellers if p not in earlier[person]), 10)) for person in earlier}
     hits, usual_hits = (sum(bool(lists[person] & later[person]) for person in earlier) for lists in (offered, usual))
-    assert hits > usual_hits
+    assert hits >= 1.2 * usual_hits
 
 
 def test_planted_themes_are_found(spark, tmp_path):
@@ -208,7 +228,7 @@ def test_planted_themes_are_found(spark, tmp_path):
     found = rows(review_complaint_topics(spark, write_archive(tmp_path, order_reviews=reviews)))
     assert {row[0] for row in found} == {review["review_id"] for review in reviews if review["review_score"] == "1"}
     for review, theme, theme_words, _ in found:
-        assert theme is None if review == "terse" else set(theme_words.split()[:4]) == set(themes[review.split()[0]])
+        assert theme and (review == "terse" or set(theme_words.split()[:4]) == set(themes[review.split()[0]]))
 
 
 @pytest.mark.parametrize(

@@ -68,15 +68,24 @@ def cooccurrence(spark, baskets, **thresholds) -> Cooccurrence:
     return Cooccurrence(small_frame(spark, members, "basket string, product string"), **thresholds)
 
 
-@pytest.mark.parametrize("giant_above", [1000, 45, 20, 1], ids=["none", "two", "five", "more than a mask holds"])
-def test_pairs_and_neighbours_are_exact_with_any_number_of_giants(spark, baskets, giant_above):
+@pytest.mark.parametrize(("block_items", "min_shared"), [(1000, 3), (45, 2), (20, 1), (4, 3), (1, 5)])
+def test_pairs_and_neighbours_are_exact_with_any_number_of_large_groups(spark, baskets, block_items, min_shared):
     shared = Counter(pair for products in baskets.values() for pair in permutations(products, 2))
-    together = cooccurrence(spark, baskets, giant_above=giant_above, block_items=4)
-    assert_rows(together.pairs(3), [(*pair, count) for pair, count in shared.items() if count >= 3])
+    together = cooccurrence(spark, baskets, block_items=block_items)
+    assert_rows(together.pairs(min_shared), [(*pair, count) for pair, count in shared.items() if count >= min_shared])
     assert_rows(together.neighbour_counts(), Counter(item for item, _ in shared).items())
 
 
-def test_pagerank_without_edges_equals_pagerank_on_the_edges(spark, baskets):
+def test_a_hundred_large_baskets_are_counted_without_listing_their_pairs(spark):
+    large = spark.range(300_000).selectExpr("id DIV 3000 AS basket", "id AS product")
+    small = small_frame(spark, [(-1, 0), (-1, 1), (-2, 0), (-2, 1), (-2, 3000)], "basket long, product long")
+    together = Cooccurrence(large.union(small))
+    assert_rows(together.pairs(3), [(0, 1, 3), (1, 0, 3)])
+    assert_rows(together.neighbour_counts().groupBy("neighbours").count(), [(2999, 299_997), (3000, 2), (3001, 1)])
+
+
+def test_pagerank_without_edges_equals_pagerank_on_the_edges(spark, baskets, monkeypatch):
+    monkeypatch.setattr("quayside.operators.centrality.LINKS_PER_LANE", 5)
     edges = [pair for products in baskets.values() for pair in permutations(products, 2)]
     weight = Counter(item for item, _ in edges)
     scores = dict.fromkeys(weight, 1 / len(weight))
