@@ -127,7 +127,10 @@ def approx_bronze_profile(spark: SparkSession, location: str) -> DataFrame:
 
 
 def feed_freshness(spark: SparkSession, location: str) -> DataFrame:
-    """Per feed: its days with a delivery, its longest pause, and how many days it trails the freshest feed."""
+    """Per feed: its days with a delivery, its longest pause, and how many days it trails the freshest feed.
+
+    A feed that has never delivered is listed with counts of 0 and no days.
+    """
     raw = raw_feeds(spark, location)
     landings = union_all(raw(feed).select(F.lit(feed).alias("feed"), utc_day(LANDED_AT).alias("day")) for feed in FEEDS)
     pause = F.datediff("day", F.lag("day").over(Window.partitionBy("feed").orderBy("day")))
@@ -144,6 +147,8 @@ def feed_freshness(spark: SparkSession, location: str) -> DataFrame:
             F.max("pause").alias("longest_gap_days"),
         )
     )
+    every_feed = small_frame(spark, zip(FEEDS), "feed string")
+    feeds = every_feed.join(feeds, "feed", "left").fillna(0, ["row_count", "delivery_days"])
     together = feeds.agg(F.collect_list(F.struct("*")).alias("feeds"), F.max("last_day").alias("freshest"))
     behind = F.datediff("freshest", "last_day").alias("days_behind")
     return together.select(F.inline("feeds"), "freshest").select(*feeds.columns, behind)

@@ -11,7 +11,9 @@ WITH landings(feed, landed_at) AS (
 ), paused AS (
     SELECT feed, landed_at::DATE AS day, day - lag(day) OVER (PARTITION BY feed ORDER BY day) AS pause FROM landings
 )
-SELECT feed, count(*) AS row_count, count(DISTINCT day) AS delivery_days, min(day) AS first_day, max(day) AS last_day,
+SELECT feed, count(day) AS row_count, count(DISTINCT day) AS delivery_days, min(day) AS first_day, max(day) AS last_day,
     nullif(max(pause), 0)::INTEGER AS longest_gap_days, (max(max(day)) OVER () - max(day))::INTEGER AS days_behind
-FROM paused
+FROM (VALUES ('customers'), ('orders'), ('order_items'), ('order_payments'), ('order_reviews'), ('products'),
+    ('sellers'), ('geolocation'), ('category_translation')) AS feeds(feed)
+LEFT JOIN paused USING (feed)
 GROUP BY feed

@@ -81,5 +81,6 @@ def empty_results(spark, empty_archive, run_ahead):
 
 @pytest.mark.parametrize("name", REPORTS)
 def test_every_report_copes_without_any_rows(empty_results, name):
-    always_listed = {"daily_revenue_trend": 1461, "calendar_coverage": 1461, "cast_failure_audit": 21}
+    always_listed = {"daily_revenue_trend": 1461, "calendar_coverage": 1461}
+    always_listed |= {"cast_failure_audit": 21, "feed_freshness": 9}
     assert len(empty_results[name].result()) == always_listed.get(name, 0)
