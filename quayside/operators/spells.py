@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.functions.times import utc_month
 from quayside.operators.joins import lookup
 from quayside.session import materialize
 
@@ -16,33 +15,37 @@ def spells(observations: DataFrame, key: str, time: str, state: Sequence[str]) -
     """One row per spell: the observation that opened it, its ``spell`` number, ``until`` and ``observations``.
 
     A key may be observed at most once per instant. To keep a very active key out of a single task,
-    changes are found within each month, and only one summary per month is compared across months.
+    the observations are cut into even ranges of key and time. Changes are found within each range,
+    and only one summary per key and range is compared across ranges.
     """
-    in_month = Window.partitionBy(key, "_month").orderBy(time)
+    in_range = Window.partitionBy(key, "_range").orderBy(time)
     current = F.col("_state")
-    marked = observations.withColumns({"_month": utc_month(time), "_state": F.struct(*state)})
-    marked = marked.withColumn("_changed", F.coalesce(F.lag(current).over(in_month) != current, F.lit(False)))
-    marked = marked.withColumn("_changes", F.count_if("_changed").over(in_month))
-
-    # A piece is the part of a spell that lies within one month.
-    pieces = marked.groupBy(key, "_month", "_changes", "_state").agg(
+    # Stored, because the cuts come from a sample and must be the same for a retried task.
+    ranges = materialize(observations.repartitionByRange(key, time).withColumn("_range", F.spark_partition_id()), "cut")
+    marked = ranges.withColumn("_state", F.struct(*state))
+    marked = marked.withColumn("_changed", F.coalesce(F.lag(current).over(in_range) != current, F.lit(False)))
+    marked = marked.withColumn("_changes", F.count_if("_changed").over(in_range))
+
+    # A piece is the part of a spell that lies within one range.
+    pieces = marked.groupBy(key, "_range", "_changes", "_state").agg(
         F.min_by(F.struct(*observations.columns), time).alias("opening"), F.count("*").alias("observations")
     )
     pieces = materialize(pieces, "spell-pieces")
-    months = pieces.groupBy(key, "_month").agg(
+    summaries = pieces.groupBy(key, "_range").agg(
         F.min_by("_state", "_changes").alias("first_state"),
         F.max_by("_state", "_changes").alias("last_state"),
         F.max("_changes").alias("changes"),
     )
-    by_month = Window.partitionBy(key).orderBy("_month")
-    opens = (~F.lag("last_state").over(by_month).eqNullSafe(F.col("first_state"))).cast("long")
-    months = months.withColumn("opened", opens + F.col("changes"))
-    months = months.select(key, "_month", (F.sum("opened").over(by_month) - F.col("changes")).alias("first_spell"))
+    by_range = Window.partitionBy(key).orderBy("_range")
+    opens = (~F.lag("last_state").over(by_range).eqNullSafe(F.col("first_state"))).cast("long")
+    summaries = summaries.withColumn("opened", opens + F.col("changes"))
+    first_spell = F.sum("opened").over(by_range) - F.col("changes")
+    summaries = summaries.select(key, "_range", first_spell.alias("first_spell"))
 
     whole = (
-        lookup(pieces, months, [key, "_month"], "inner")
+        lookup(pieces, summaries, [key, "_range"], "inner")
         .groupBy(key, (F.col("first_spell") + F.col("_changes")).cast("int").alias("spell"))
-        .agg(F.min_by("opening", "_month").alias("opening"), F.sum("observations").alias("observations"))
+        .agg(F.min_by("opening", "_range").alias("opening"), F.sum("observations").alias("observations"))
     )
     ends = whole.select(key, (F.col("spell") - 1).alias("spell"), F.col("opening")[time].alias("until"))
     return whole.join(ends, [key, "spell"], "left").select("opening.*", "spell", "until", "observations")
