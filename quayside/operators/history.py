@@ -35,6 +35,12 @@ def versions_as_of(history: DataFrame, instants: Sequence[str | datetime]) -> Da
     return history.select(F.explode(F.filter(asked, valid_at)).alias("as_of"), "*")
 
 
+def _part() -> Column:
+    """The part that holds a version: the open one, or that named by the UTC time of the run that closed it."""
+    closed_at = F.expr("timestampadd(SECOND, unix_seconds(valid_to), TIMESTAMP_NTZ '1970-01-01')")
+    return F.coalesce(F.concat(F.lit("closed-"), F.translate(closed_at.cast("string"), " -:", "-")), F.lit(OPEN))
+
+
 @dataclass(frozen=True)
 class History:
     """A stored history of the rows identified by ``key``.
@@ -60,12 +66,11 @@ class History:
         Rows without a key cannot be followed over time and are left out.
 
         With a ``prefer`` order, the first of a key's rows is taken. Without one, a repeated key
-        raises ``DuplicateKeys`` before anything is written. Repeating the latest run does nothing.
+        raises ``DuplicateKeys`` before anything is written. A run at the time of the latest one
+        corrects it, and so changes nothing unless the source has changed.
         """
         run_time = utc(run_time).replace(microsecond=0)
         stamp, latest = f"{run_time:%Y-%m-%d %H:%M:%S}", self.table.mark()
-        if stamp == latest:
-            return
         if latest and stamp < latest:
             raise ValueError(f"The history already reaches {latest}; a run at {stamp} would overlap it.")
 
@@ -78,10 +83,21 @@ class History:
                 "scd_id": F.md5(F.concat_ws("|", self.key, F.lit(stamp))),
             }
         )
+        parts = [OPEN, f"closed-{run_time:%Y%m%d-%H%M%S}"]
         if latest:
-            versions = self._advance(self.table.read([OPEN]), versions)
-        part = F.when(F.col("valid_to").isNull(), OPEN).otherwise(f"closed-{run_time:%Y%m%d-%H%M%S}")
-        self.table.replace_parts(versions, part, [OPEN], stamp)
+            stored = self.table.read(parts)
+            if stamp == latest:
+                its_own = F.col("valid_from") == F.lit(run_time)
+                versions = versions.unionByName(stored.where(its_own).join(versions, self.key, "anti"))
+                stored = stored.where(~its_own).withColumn("valid_to", F.lit(None).cast("timestamp"))
+            versions = self._advance(stored, versions)
+        self.table.replace_parts(versions, _part(), parts, stamp)
+
+    def forget(self, keys: DataFrame) -> None:
+        """Take every version of the ``keys`` out of the history."""
+        if self.table.exists():
+            kept = self.read().join(keys, self.key, "anti")
+            self.table.replace_parts(kept, _part(), self.table.parts(), self.table.mark())
 
     def _checked(self, source: DataFrame) -> DataFrame:
         repeated = source.groupBy(self.key).agg(F.count("*").alias("source_rows")).where("source_rows > 1")

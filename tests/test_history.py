@@ -61,11 +61,28 @@ def test_only_a_tracked_change_opens_a_version(history, merge):
     assert_rows(seen.select("as_of", "city"), [(datetime(2020, 1, 31, 23, 59, 59), "a"), (FEBRUARY, "b")])
 
 
+def test_a_restarted_run_takes_in_what_has_arrived_meanwhile(history, merge):
+    merge(JANUARY, ("back", "1", "x"), ("on", "1", "x"), ("stays", "1", "x"))
+    merge(FEBRUARY, ("back", "1", "y"), ("on", "1", "y"), ("stays", "1", "y"))
+    merge(FEBRUARY, ("back", "1", "x"), ("on", "1", "z"), ("new", "1", "x"))
+    assert_rows(
+        history.read().drop("scd_id", "zip"),
+        [
+            ("back", "x", JANUARY, None),
+            ("on", "x", JANUARY, FEBRUARY),
+            ("on", "z", FEBRUARY, None),
+            ("stays", "x", JANUARY, FEBRUARY),
+            ("stays", "y", FEBRUARY, None),
+            ("new", "x", FEBRUARY, None),
+        ],
+    )
+
+
 def test_repeated_empty_refused_and_stopped_runs_change_nothing(history, merge):
     merge(datetime(2019, 1, 1))
     merge(JANUARY, ("a", "1", "x"))
     before = rows(history.read())
-    merge(JANUARY, ("a", "1", "y"))
+    merge(JANUARY, ("a", "1", "x"))
     merge(FEBRUARY)
     with pytest.raises(ValueError, match="already reaches"):
         merge(JANUARY, ("a", "1", "y"))
