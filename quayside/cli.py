@@ -14,16 +14,20 @@ from quayside.operators.calendar import Calendar
 from quayside.plans import catalog
 from quayside.plans.dimensions import CALENDAR
 from quayside.plans.load import TablesHeldBack, inventory, load_warehouse
+from quayside.plans.mart import GOLD_TABLES, Mart, with_dependants
+from quayside.plans.recovery import erase_persons, undo_replayed_files
 from quayside.plans.warehouse import LAYERS, Warehouse
-from quayside.quality.status import bronze_contents, ingested_files, schema_history
+from quayside.quality.builds import build_and_test, build_differences
+from quayside.quality.repairs import replay_quarantine
+from quayside.quality.status import bronze_contents, ingested_files, refusals, schema_history
 from quayside.quality.suite import gold_test_report
-from quayside.session import build_session, materialize
+from quayside.session import build_session, in_parallel, materialize
 from quayside.sources.feeds import FEEDS
 from quayside.sources.folders import Folder
 from quayside.sources.landing import audit_field_counts
 from quayside.streaming.bronze import FORMATS
 from quayside.streaming.live import LIVE_TABLES, LiveTables
-from quayside.streaming.silver import quarantined, rule_totals
+from quayside.streaming.silver import quarantined, rebuild_silver, rule_totals
 
 log = logging.getLogger(__name__)
 
@@ -33,6 +37,7 @@ PREVIEW_WIDTH = 70
 STATUS_VIEWS = {
     "tables": inventory,
     "files": ingested_files,
+    "refused": refusals,
     "schemas": schema_history,
     "bronze": bronze_contents,
     "rules": rule_totals,
@@ -47,6 +52,14 @@ def _deliver(result: DataFrame, output: str | None) -> None:
         result.show(PREVIEW_ROWS, truncate=PREVIEW_WIDTH)
 
 
+def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
+    return Warehouse(spark, options.location, options.register)
+
+
+def _selected(options: Namespace) -> list[str]:
+    return with_dependants(options.select) if options.with_dependants else options.select
+
+
 def screen(spark: SparkSession, options: Namespace) -> int:
     """Look for landed CSV records with too few or too many fields, and quarantine them."""
     quarantine = Warehouse(spark, options.location).system("malformed_records")
@@ -58,7 +71,7 @@ def screen(spark: SparkSession, options: Namespace) -> int:
 
 def load(spark: SparkSession, options: Namespace) -> int:
     """Take new landed files through bronze, silver, the customer history and gold."""
-    warehouse = Warehouse(spark, options.location)
+    warehouse = _warehouse(spark, options)
     try:
         load_warehouse(
             warehouse,
@@ -67,32 +80,78 @@ def load(spark: SparkSession, options: Namespace) -> int:
             layers=options.layers,
             file_format=options.format,
             prefixes=dict(options.prefix),
+            one_line_feeds=options.one_line,
             calendar=Calendar(*options.calendar),
             fail_on_violation=options.fail_on_violation,
         )
     except TablesHeldBack as refusal:
         log.error("%s", refusal)
         return 1
-    finally:
-        if options.register is not None:
-            catalog.register(warehouse, options.register)
     _deliver(inventory(warehouse), None)
     return 0
 
 
 def follow(spark: SparkSession, options: Namespace) -> int:
     """Bring the live tables up to date with silver."""
-    LiveTables(Warehouse(spark, options.location)).refresh(options.tables)
+    LiveTables(_warehouse(spark, options)).refresh(options.tables)
     return 0
 
 
 def check(spark: SparkSession, options: Namespace) -> int:
     """Run the declared data tests on gold."""
-    outcomes = materialize(gold_test_report(spark, options.location), "test-report")
+    outcomes = materialize(gold_test_report(spark, options.location, _selected(options)), "test-report")
     _deliver(outcomes.orderBy("passed", "table_name", "test_name", "column_name"), options.output)
     return 0 if outcomes.where("NOT passed").isEmpty() else 1
 
 
+def build(spark: SparkSession, options: Namespace) -> int:
+    """Rebuild and test some gold tables, and leave the others as they are."""
+    warehouse = _warehouse(spark, options)
+    source = Mart(spark, warehouse.read_silver, calendar=Calendar(*options.calendar))
+    outcomes = materialize(build_and_test(source, warehouse, _selected(options)), "build-report")
+    _deliver(outcomes, options.output)
+    return 0 if outcomes.where("failed_tests > 0").isEmpty() else 1
+
+
+def diff(spark: SparkSession, options: Namespace) -> int:
+    """List the keys on which the gold tables of two warehouses differ."""
+    _deliver(build_differences(Mart.open(spark, options.location), Mart.open(spark, options.other)), options.output)
+    return 0
+
+
+def compact(spark: SparkSession, options: Namespace) -> int:
+    """Merge the small batches of bronze into few files."""
+    warehouse = _warehouse(spark, options)
+    with catalog.kept_current(warehouse, "bronze"):
+        in_parallel(spark, lambda feed: warehouse.bronze(feed).compact(), FEEDS)
+    return 0
+
+
+def rejudge(spark: SparkSession, options: Namespace) -> int:
+    """Rebuild a feed's silver table and quarantine from all of bronze, after its rules have changed."""
+    rebuild_silver(_warehouse(spark, options), options.feed)
+    return 0
+
+
+def replay(spark: SparkSession, options: Namespace) -> int:
+    """Repair quarantined rows and move those that then pass to silver."""
+    replay_quarantine(_warehouse(spark, options))
+    return 0
+
+
+def recover(spark: SparkSession, options: Namespace) -> int:
+    """Take files that were ingested twice out of bronze, silver and gold."""
+    log.info("Repaired feeds: %s", ", ".join(undo_replayed_files(_warehouse(spark, options))) or "none")
+    return 0
+
+
+def erase(spark: SparkSession, options: Namespace) -> int:
+    """Take persons out of every current table, and list the folders that must be expired to finish."""
+    for path in erase_persons(_warehouse(spark, options), spark.read.parquet(options.persons)):
+        print(path)
+    return 0
+
+
 def status(spark: SparkSession, options: Namespace) -> int:
     """Show what the loads so far have stored, taken in and set aside."""
     _deliver(STATUS_VIEWS[options.view](Warehouse(spark, options.location)), options.output)
@@ -128,24 +187,32 @@ def superseded(spark: SparkSession, options: Namespace) -> int:
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="quayside", description="A layered marketplace warehouse on Spark.")
     subparsers, commands = parser.add_subparsers(required=True), {}
-    for command in (screen, load, follow, check, status, report, trial, sql, superseded):
+    writing = (load, follow, build, compact, rejudge, replay, recover, erase)
+    for command in (screen, *writing, check, diff, status, report, trial, sql, superseded):
         commands[command] = subparsers.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
         commands[command].add_argument("location", help="the root folder of the warehouse or archive")
         commands[command].set_defaults(command=command)
-    for command in (screen, check, status, report, trial, sql):
+    for command in (screen, build, check, diff, status, report, trial, sql):
         commands[command].add_argument("--output", help="a new folder for the whole result; without it, a preview")
     for command in (screen, load):
         commands[command].add_argument("landing", help="the folder in which files arrive")
+    for command in (*writing, sql):
+        commands[command].add_argument("--register", default="", metavar="PREFIX", help="put before each layer's name")
+    for command in (build, check):
+        add = commands[command].add_argument
+        add("--select", nargs="+", choices=GOLD_TABLES, default=list(GOLD_TABLES), help="gold tables; default: all")
+        add("--with-dependants", action="store_true", help="also the tables that are built on the selected ones")
+    for command in (load, build):
+        days = {"type": date.fromisoformat, "default": (CALENDAR.start, CALENDAR.end), "metavar": ("FROM", "BEFORE")}
+        commands[command].add_argument("--calendar", nargs=2, help="the days of dim_date", **days)
 
     add = commands[load].add_argument
     add("--run-time", type=datetime.fromisoformat, help="the time of this load in the history; default: now")
     add("--layers", nargs="+", choices=LAYERS, default=LAYERS, help="the stages to run; default: all")
     add("--format", choices=FORMATS, default="csv", help="the format and extension of the files")
     add("--prefix", nargs=2, action="append", default=[], metavar=("FEED", "PREFIX"), help="how a feed's files start")
-    days = CALENDAR.start, CALENDAR.end
-    add("--calendar", nargs=2, type=date.fromisoformat, default=days, metavar=("FROM", "BEFORE"), help="for dim_date")
+    add("--one-line", nargs="+", choices=FEEDS, default=[], help="feeds whose CSV records hold no line breaks")
     add("--fail-on-violation", action="store_true", help="publish only the gold tables that pass their tests")
-    add("--register", nargs="?", const="", metavar="PREFIX", help="name the tables in the catalog afterwards")
 
     commands[screen].add_argument("--prefixes", nargs="+", default=list(FEEDS), help="default: the feeds' names")
     commands[status].add_argument("view", nargs="?", choices=STATUS_VIEWS, default="tables")
@@ -155,7 +222,9 @@ def _parser() -> ArgumentParser:
         commands[command].formatter_class = RawDescriptionHelpFormatter
         commands[command].epilog = "\n".join(f"{name}\n    {job.__doc__.splitlines()[0]}" for name, job in jobs.items())
     commands[sql].add_argument("statement")
-    commands[sql].add_argument("--register", default="", metavar="PREFIX", help="put this before each layer's name")
+    commands[diff].add_argument("other", help="the root folder of the newer warehouse")
+    commands[rejudge].add_argument("feed", choices=FEEDS)
+    commands[erase].add_argument("persons", help="a Parquet table with the column customer_unique_id")
     return parser
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quayside.models import categories, demand, freight, late_delivery, recommendations, segments, sentiment, themes
 from quayside.plans import gold, incremental, snapshot
-from quayside.quality import audits, publish, repairs, suite
+from quayside.quality import audits, builds, publish, repairs, suite
 from quayside.reports import customers, geography, orders, products, ratings, revenue
 from quayside.streaming import sales, silver
 from quayside.streaming.orders import stream_daily_orders
@@ -89,6 +89,7 @@ TRIALS = _by_name(
     snapshot.snapshot_partial_source,
     snapshot.snapshot_duplicate_guard,
     gold.int_geolocation,
+    gold.dim_date,
     gold.dim_customer,
     gold.dim_seller,
     gold.dim_product,
@@ -97,6 +98,8 @@ TRIALS = _by_name(
     gold.fct_order_reviews,
     gold.gold_refresh,
     publish.gold_gated_publish,
+    builds.gold_selected_build,
+    builds.gold_build_diff,
     incremental.merge_customer_dimension,
     incremental.incremental_item_facts,
     incremental.backfill_payment_months,

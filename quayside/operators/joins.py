@@ -8,14 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.quoting import identifier
-from quayside.session import shuffle_width
+from quayside.session import materialize, shuffle_width
 
 KEY_HASH = "_key_hash"
 
-# A parent key is flooded from about this many rows on. The sample holds 100 of them.
-FLOOD_ROWS = 100_000
-FLOOD_SAMPLE_ROWS = 100
-MAX_FLOODED_KEYS = 1_000
+# A parent key is flooded from about this many rows on. The sample holds 40 of them.
+FLOOD_ROWS = 2_000
+FLOOD_SAMPLE_ROWS = 40
 
 Lookup = Callable[[DataFrame, DataFrame, str], DataFrame]
 
@@ -45,22 +44,29 @@ def lookup(
     return joined.drop(KEY_HASH, *renamed.values())
 
 
+def flooded_keys(keys: DataFrame, flood_rows: int = FLOOD_ROWS) -> DataFrame:
+    """The values of one column that fill about ``flood_rows`` rows or more, with their ``count`` in a sample."""
+    sample = keys.dropna().sample(min(FLOOD_SAMPLE_ROWS / flood_rows, 1.0), seed=0)
+    return sample.groupBy(*keys.columns).count().where(F.col("count") >= FLOOD_SAMPLE_ROWS)
+
+
 def lookup_flooded(rows: DataFrame, parents: DataFrame, on: str, flood_rows: int = FLOOD_ROWS) -> DataFrame:
-    """A left ``lookup`` that also stays balanced when one key holds many of the ``parents``.
+    """A left ``lookup`` that also stays balanced when any number of keys each hold many of the ``parents``.
 
     Spark cannot split that side of an outer join. So a sample, taken right away, finds such keys;
     their parents are dealt out over lanes, and their rows visit every lane. The sample only steers
-    the work and has no bearing on the result. ``parents`` must be a plain scan of stored files,
-    which a retried task reads in the same order and so deals out the same way.
+    the work and has no bearing on the result. The deal is stored, so a retried task sees the same.
     """
-    sampled = parents.select(on).dropna().sample(min(FLOOD_SAMPLE_ROWS / flood_rows, 1.0), seed=0).groupBy(on).count()
-    heaviest = sampled.where(F.col("count") >= FLOOD_SAMPLE_ROWS).orderBy(F.desc("count")).take(MAX_FLOODED_KEYS)
-    if not heaviest:
+    wanted = F.least("count", F.lit(4 * shuffle_width(rows.sparkSession))).cast("int").alias("_lanes")
+    flooded = materialize(flooded_keys(parents.select(on), flood_rows).select(on, wanted), "flooded-keys")
+    if flooded.isEmpty():
         return lookup(rows, parents, on)
-    lanes = F.when(F.col(on).isin([row[0] for row in heaviest]), shuffle_width(rows.sparkSession)).otherwise(1)
-    dealt = parents.withColumns({"_lane": (F.monotonically_increasing_id() % lanes).cast("int"), "_found": F.lit(True)})
-    joined = lookup(rows.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1))), dealt, [on, "_lane"])
-    return joined.where(F.col("_found") | (lanes == 1)).drop("_lane", "_found")
+    lanes = F.coalesce("_lanes", F.lit(1))
+    deal = {"_lane": (F.monotonically_increasing_id() % lanes).cast("int"), "_found": F.lit(True)}
+    dealt = materialize(lookup(parents, flooded, on).withColumns(deal).drop("_lanes"), "dealt-parents")
+    visitors = lookup(rows, flooded, on).withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    joined = lookup(visitors, dealt.hint("shuffle_merge"), [on, "_lane"])
+    return joined.where(F.col("_found") | F.isnull("_lanes")).drop("_lane", "_lanes", "_found")
 
 
 def union_all(frames: Iterable[DataFrame], allow_missing: bool = False) -> DataFrame:

@@ -2,36 +2,84 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+
+from pyspark.sql.types import StructType
+
 from quayside.functions.quoting import identifier, literal
 from quayside.plans.warehouse import LAYERS, Warehouse
+from quayside.session import in_parallel
+from quayside.sources.feeds import FEEDS, text_schema
 from quayside.sources.tables import AppendTable, VersionedTable
 
+log = logging.getLogger(__name__)
+
+NAMESPACES = (*LAYERS, "live", "quarantine")
+
+
+class NamespaceTaken(RuntimeError):
+    """A database of the wanted name serves another warehouse or purpose."""
+
 
-def register(warehouse: Warehouse, prefix: str = "") -> None:
-    """Make every stored table readable as ``<prefix><layer>.<table>``, such as ``gold.dim_customer``.
+def register(warehouse: Warehouse, prefix: str = "", layers: Sequence[str] = NAMESPACES) -> None:
+    """Make every table readable as ``<prefix><layer>.<table>``, such as ``gold.dim_customer``.
 
-    Call it after each load. The catalog only points at the files, so dropping an entry loses no data.
-    A ``prefix`` lets several warehouses, such as development and production, share one catalog.
+    The jobs do this by themselves; a session with a fresh catalog can call it. The catalog only points
+    at the files, so dropping an entry loses no data.
     """
-    root = warehouse.root.absolute()
-    for layer in (*LAYERS, "live", "quarantine"):
-        database, namespace = identifier(prefix + layer), root / layer
-        root.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {literal(namespace.path)}")
-        for name in namespace.names():
-            if VersionedTable(namespace / name).exists():
-                _register_current(VersionedTable(namespace / name), f"{database}.{identifier(name)}")
-            elif AppendTable(namespace / name).batches():
-                _register_growing(AppendTable(namespace / name), f"{database}.{identifier(name)}")
-
-
-def _register_growing(table: AppendTable, name: str) -> None:
-    """An external table over all batches, which gets the columns that have been added since."""
-    spark, schema = table.spark, table.schema()
-    if not spark.catalog.tableExists(name):
-        spark.catalog.createTable(name, table.folder.path, "parquet", schema, recursiveFileLookup="true")
-    known = spark.table(name).columns
-    if added := [f"{identifier(new.name)} {new.dataType.simpleString()}" for new in schema if new.name not in known]:
+    spark = warehouse.spark
+    warehouse = Warehouse(spark, warehouse.root.absolute().path)
+    for layer in layers:
+        database, owner = identifier(prefix + layer), f"Tables of the warehouse at {warehouse.root.path}"
+        location = literal((warehouse.root / layer).path)
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} COMMENT {literal(owner)} LOCATION {location}")
+        if spark.catalog.getDatabase(database).description != owner:
+            raise NamespaceTaken(f"{database} does not belong to {warehouse.root.path}; choose another prefix.")
+        namespace = warehouse.live if layer == "live" else warehouse.root / layer
+        always = FEEDS if layer in ("bronze", "silver") else ()
+
+        def name_table(name: str) -> None:
+            folder, full_name = namespace / name, f"{database}.{identifier(name)}"
+            if VersionedTable(folder).exists():
+                _register_current(VersionedTable(folder), full_name)
+            elif schema := AppendTable(folder).schema():
+                _register_growing(AppendTable(folder), full_name, schema)
+            elif name in always:
+                empty = text_schema(FEEDS[name]) if layer == "bronze" else warehouse.read_silver(name).schema
+                _register_growing(AppendTable(folder.create()), full_name, empty)
+
+        in_parallel(spark, name_table, {*namespace.names(), *always})
+
+
+@contextmanager
+def kept_current(warehouse: Warehouse, *layers: str) -> Iterator[None]:
+    """Let the names in ``layers`` show whatever the enclosed job commits, even if it then fails."""
+    try:
+        yield
+    finally:
+        try:
+            if warehouse.prefix is not None:
+                register(warehouse, warehouse.prefix, layers)
+        except NamespaceTaken as refusal:
+            log.warning("The tables have no names in the catalog: %s", refusal)
+
+
+def _register_growing(table: AppendTable, name: str, schema: StructType) -> None:
+    """An external table over the current batches. It is only made anew if a column went or changed its type."""
+    spark = table.spark
+    location = table.pattern() if table.generation() else table.folder.path
+    wanted = {field.name: field.dataType.simpleString() for field in schema}
+    known = dict(spark.table(name).dtypes) if spark.catalog.tableExists(name) else None
+    if known is None or not known.items() <= wanted.items():
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.catalog.createTable(name, location, "parquet", schema, recursiveFileLookup="true")
+        return
+    if added := [f"{identifier(column)} {kind}" for column, kind in wanted.items() if column not in known]:
         spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({', '.join(added)})")
+    if table.generation():
+        spark.sql(f"ALTER TABLE {name} SET LOCATION {literal(location)}")
     spark.catalog.refreshTable(name)
 
 
@@ -39,8 +87,9 @@ def _register_current(table: VersionedTable, name: str) -> None:
     """A view of the current version, which is switched in one step."""
     choices = ",".join(folder.path.removeprefix(f"{table.folder.path}/") for folder in table.current_folders())
     if choices:
-        content = "* FROM parquet." + identifier(f"{table.folder.pattern}/{{{choices}}}")
+        files = "parquet." + identifier(f"{table.folder.pattern}/{{{choices}}}")
+        content = (table.pending_combine() or "SELECT * FROM {rows}").format(rows=files)
     else:
         nulls = (f"CAST(NULL AS {kind}) AS {identifier(column)}" for column, kind in table.read().dtypes)
-        content = f"{', '.join(nulls)} WHERE false"
-    table.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {content}")
+        content = f"SELECT {', '.join(nulls)} WHERE false"
+    table.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {content}")

@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import logging
+from collections.abc import Collection, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.operators.joins import union_all
 from quayside.operators.profile import null_counts
-from quayside.plans.mart import GOLD_TABLES, Mart
+from quayside.plans.catalog import kept_current
+from quayside.plans.facts import with_date_key
+from quayside.plans.mart import FACTS, GOLD_TABLES, READERS, Mart, with_dependants
 from quayside.plans.snapshot import snapshot_customers
 from quayside.plans.warehouse import Warehouse
 from quayside.session import in_parallel
 from quayside.sources.feeds import Run, runs_at
-from quayside.sources.tables import VersionedTable
+
+log = logging.getLogger(__name__)
 
 # Tables of one step are independent of each other and are built side by side.
 BUILD_STEPS = (
@@ -23,24 +27,40 @@ BUILD_STEPS = (
     ("order_keys",),
     ("fct_order_items", "fct_order_payments", "fct_order_reviews"),
 )
+# The look for floods of repeated parents runs beside the first step.
+FLOOD_CHECK = "flood check"
 
 REBUILDS = runs_at("2019-01-01", "2020-07-01")
 
 
-def build_gold(source: Mart, target: Callable[[str], VersionedTable]) -> Mart:
-    """Write every gold table from the silver of ``source`` to ``target(name)``, and return the new build.
+def build_gold(source: Mart, warehouse: Warehouse, selected: Collection[str] = GOLD_TABLES) -> Mart:
+    """Replace the ``selected`` gold tables of a warehouse from the silver of ``source``, and return the result.
 
-    Each step reads what the steps before it stored. If a table fails, its previous content stays
-    readable and no later step runs.
+    Each step reads what the steps before it stored, and tables that are not selected as they stand.
+    If a table fails, its previous content stays readable and no later step runs.
     """
-    tables = {name: target(name) for name in GOLD_TABLES}
-    tables["order_keys"] = VersionedTable.scratch(source.spark, "order-keys")
+    if unknown := sorted(set(selected) - GOLD_TABLES.keys()):
+        raise ValueError(f"There is no gold table named {unknown[0]!r}.")
+    tables = {name: warehouse.gold(name) for name in GOLD_TABLES} | {"order_keys": warehouse.system("order_keys")}
+    due = {*selected, "order_keys"} if set(selected) & set(FACTS) else set(selected)
     build = Mart(source.spark, source.silver, tables, source.calendar)
-    for step in BUILD_STEPS:
-        in_parallel(source.spark, lambda name: tables[name].replace(build.build(name)), step)
+
+    def run(name: str) -> object:
+        return build.multiplying if name == FLOOD_CHECK else tables[name].replace(build.build(name))
+
+    first, *later = (due.intersection(step) for step in BUILD_STEPS)
+    with kept_current(warehouse, "gold"):
+        for step in ({*first, FLOOD_CHECK} if "order_keys" in due else first, *later):
+            in_parallel(source.spark, run, step)
     return build
 
 
+def rebuild_from(warehouse: Warehouse, feeds: Iterable[str]) -> None:
+    """Replace the published gold tables that depend on some feeds, after those have been repaired."""
+    affected = with_dependants(name for feed in feeds for name in READERS[feed])
+    build_gold(Mart.of_warehouse(warehouse), warehouse, [name for name in affected if warehouse.gold(name).exists()])
+
+
 def gold_refresh(spark: SparkSession, location: str, runs: Sequence[Run] = REBUILDS) -> DataFrame:
     """Replay the gold job, history first, and give each run's row and null counts per gold column."""
     mart, warehouse = Mart.open(spark, location), Warehouse.scratch(spark)
@@ -48,7 +68,7 @@ def gold_refresh(spark: SparkSession, location: str, runs: Sequence[Run] = REBUI
     for run in runs:
         source = mart.landed(run.so_far())
         snapshot_customers(warehouse, source.silver("customers"), run.time)
-        built = build_gold(source, warehouse.gold)
+        built = build_gold(source, warehouse)
         labels = F.lit(run.number).alias("run_no")
         reports += [
             null_counts(built.gold(name)).select(labels, F.lit(name).alias("table_name"), "*") for name in GOLD_TABLES
@@ -68,6 +88,15 @@ def int_geolocation(spark: SparkSession, location: str) -> DataFrame:
     return _rebuilt(spark, location, "int_geolocation")
 
 
+def dim_date(spark: SparkSession, location: str) -> DataFrame:
+    """One row per day of the calendar. The order rows purchased on other days are counted and logged."""
+    days, purchase = _rebuilt(spark, location, "dim_date"), F.col("order_purchase_timestamp")
+    dated = with_date_key(Mart.open(spark, location).silver("orders").where(purchase.isNotNull()), purchase, days)
+    outside = dated.where("sk_date IS NULL").count()
+    log.log(logging.WARNING if outside else logging.INFO, "%d order rows were purchased outside the calendar", outside)
+    return days
+
+
 def dim_customer(spark: SparkSession, location: str) -> DataFrame:
     """One current address, position and key per person."""
     return _rebuilt(spark, location, "dim_customer")

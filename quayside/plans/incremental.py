@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from quayside.functions.keys import surrogate_key
 from quayside.functions.measures import total
 from quayside.functions.times import utc_day
-from quayside.operators.dedup import ascending, first_arrivals, first_per_key, sum_per_key
+from quayside.operators.combine import first_by, summed
+from quayside.operators.dedup import first_arrivals, first_per_key
 from quayside.operators.joins import lookup, union_all
 from quayside.plans.dimensions import ADDRESS, CUSTOMER_ADDRESS, PERSON, current_record_first, with_position
 from quayside.plans.facts import item_facts, order_keys
@@ -18,7 +19,7 @@ from quayside.plans.mart import Mart
 from quayside.plans.warehouse import Warehouse
 from quayside.session import materialize
 from quayside.sources.feeds import FEEDS, LANDED_AT, REPLAY, Run, read_raw
-from quayside.sources.tables import KeyedTable, Mark, VersionedTable
+from quayside.sources.tables import BATCH, AppendTable, KeyedTable, Mark, VersionedTable
 from quayside.streaming.runner import drain
 
 CUSTOMER_DIMENSION_COLUMNS = ("sk_customer", PERSON, *ADDRESS, "latitude", "longitude", "inserted_run", "address_run")
@@ -32,7 +33,7 @@ def _merge_positions(sums: KeyedTable, geolocation: DataFrame, run: int) -> Data
         *(f"geolocation_{axis} AS {axis}_sum" for axis in ("lat", "lng")),
         *(f"nvl2(geolocation_{axis}, 1L, 0L) AS {axis}_count" for axis in ("lat", "lng")),
     )
-    sums.merge(added, sum_per_key, run)
+    sums.merge(added, summed(), run)
     means = (f"try_divide({axis}_sum, {axis}_count) AS {axis}" for axis in ("lat", "lng"))
     return sums.read().selectExpr("zip_code_prefix", *means)
 
@@ -51,7 +52,14 @@ def merge_customers(dimension: KeyedTable, customers: DataFrame, geolocation: Da
     changes = changes.withColumns({"inserted_run": F.lit(run), "address_run": F.lit(run)})
 
     if dimension.exists():
-        stored = dimension.read().select(*changes.columns)
+        # One pass finds the stored persons that the run can change: by a new record, or by a new position.
+        person, regeocoded = F.struct(PERSON).alias("person"), F.col("zip_code_prefix_changed")
+        changed = {
+            "person": changes.select(person),
+            "zip_code_prefix": geolocation.selectExpr("geolocation_zip_code_prefix AS zip_code_prefix"),
+        }
+        touched = materialize(_flagged(dimension.read().select(*changes.columns, person), changed), "touched-persons")
+        stored = touched.select(*changes.columns)
         known = stored.select(F.struct("*").alias("old"), F.struct(*ADDRESS).alias("old_address"))
         same_address = F.struct(*ADDRESS) == F.col("old_address")
         offered = changes.join(known, F.col(PERSON).eqNullSafe(F.col("old")[PERSON]), "left").withColumns(
@@ -60,13 +68,12 @@ def merge_customers(dimension: KeyedTable, customers: DataFrame, geolocation: Da
                 "address_run": F.when(same_address, F.col("old.address_run")).otherwise(run),
             }
         )
-        regeocoded = geolocation.selectExpr("geolocation_zip_code_prefix AS zip_code_prefix").distinct()
-        changes = offered.select(*stored.columns).union(lookup(stored, regeocoded, "zip_code_prefix", "semi"))
+        changes = offered.select(*stored.columns).union(touched.where(regeocoded).select(*stored.columns))
 
     changes = with_position(changes, "zip_code_prefix", positions)
     changes = changes.withColumns({"sk_customer": surrogate_key(PERSON), "written_run": F.lit(run)})
-    winner_first = [F.desc("customer_id"), *ascending(*ADDRESS), F.desc("written_run")]
-    dimension.merge(changes, lambda rows, key: first_per_key(rows, key, winner_first), run)
+    winner = first_by("customer_id DESC", *(f"{column} NULLS LAST" for column in ADDRESS), "written_run DESC")
+    dimension.merge(changes, winner, run)
 
 
 def follow_customers(dimension: KeyedTable, customers: DataFrame, geolocation: DataFrame) -> None:
@@ -118,18 +125,17 @@ def _changed_parents(mart: Mart, is_new: Column) -> dict[str, DataFrame]:
     }
 
 
-def _affected(lines: DataFrame, changed: dict[str, DataFrame]) -> DataFrame:
-    """The lines that refer to at least one changed id."""
-    flagged = lines
+def _flagged(rows: DataFrame, changed: dict[str, DataFrame]) -> DataFrame:
+    """The rows that refer to at least one changed id, with a flag ``<column>_changed`` for each."""
     for column, ids in changed.items():
-        flagged = lookup(flagged, ids.distinct().withColumn(f"{column}_changed", F.lit(True)), column)
-    return flagged.where(" OR ".join(f"{column}_changed" for column in changed)).select(*lines.columns)
+        rows = lookup(rows, ids.distinct().withColumn(f"{column}_changed", F.lit(True)), column)
+    return rows.where(" OR ".join(f"{column}_changed" for column in changed))
 
 
 def _item_facts(lines: DataFrame, orders: DataFrame, mart: Mart) -> DataFrame:
-    keys = order_keys(orders, mart.silver("customers"), mart.gold("dim_date"))
+    keys = order_keys(orders, mart.silver("customers"), mart.gold("dim_date"), multiplying=mart.multiplying)
     dimensions = mart.gold("dim_product"), mart.gold("dim_seller")
-    return item_facts(lines, keys, *dimensions, also=("product_id", "seller_id", LANDED_AT))
+    return item_facts(lines, keys, *dimensions, mart.multiplying, also=("product_id", "seller_id", LANDED_AT))
 
 
 def update_item_facts(table: VersionedTable, mart: Mart, is_new: Column, run: Mark) -> None:
@@ -146,7 +152,8 @@ def update_item_facts(table: VersionedTable, mart: Mart, is_new: Column, run: Ma
     if not table.exists():
         table.replace_parts(_by_part(_item_facts(lines, mart.silver("orders"), mart), part), part, (), run)
         return
-    outdated = materialize(_affected(lines.where(~is_new), _changed_parents(mart, is_new)), "outdated-lines")
+    outdated = _flagged(lines.where(~is_new), _changed_parents(mart, is_new)).select(*lines.columns)
+    outdated = materialize(outdated, "outdated-lines")
     to_build = lines.where(is_new).union(outdated)
     months = [row[0] for row in to_build.select(part).distinct().collect()]
     their_orders = lookup(mart.silver("orders"), to_build.select("order_id").distinct(), "order_id", "semi")
@@ -230,14 +237,15 @@ def backfill_payment_months(spark: SparkSession, location: str, first_load: Run
     )
 
 
-def remove_replayed_rows(table: VersionedTable, identity: Sequence[str]) -> None:
+def remove_replayed_rows(bronze: AppendTable, identity: Sequence[str]) -> None:
     """Reduce rows that were loaded more than once to their first arrival, noting the copies removed."""
-    table.replace(first_arrivals(table.read(), identity, F.col(LANDED_AT)))
+    rows = bronze.read(numbered=True)
+    bronze.revise(first_arrivals(rows, identity, F.col(LANDED_AT if LANDED_AT in rows.columns else BATCH)))
 
 
 def repair_replayed_rows(spark: SparkSession, archive: str, feed: str = "order_items") -> DataFrame:
-    """A stored copy of an archived feed, repaired so that each record is there once."""
-    table = VersionedTable.scratch(spark, f"bronze-{feed}")
-    table.replace(read_raw(spark, archive, feed))
-    remove_replayed_rows(table, FEEDS[feed])
-    return table.read()
+    """A bronze table of an archived feed, repaired so that each record is there once."""
+    bronze = Warehouse.scratch(spark).bronze(feed)
+    bronze.append(read_raw(spark, archive, feed), 0)
+    remove_replayed_rows(bronze, FEEDS[feed])
+    return bronze.read()

@@ -43,6 +43,7 @@ def load_warehouse(
     layers: Collection[str] = LAYERS,
     file_format: str = "csv",
     prefixes: Mapping[str, str] | None = None,
+    one_line_feeds: Collection[str] = (),
     calendar: Calendar = CALENDAR,
     fail_on_violation: bool = False,
 ) -> None:
@@ -58,7 +59,7 @@ def load_warehouse(
     if unknown := sorted(set(layers) - set(LAYERS)):
         raise ValueError(f"There is no layer named {unknown[0]!r}; the layers are {', '.join(LAYERS)}.")
     if "bronze" in layers:
-        ingest_feeds(warehouse, landing, file_format, prefixes)
+        ingest_feeds(warehouse, landing, file_format, prefixes, one_line_feeds)
         log.info("Bronze holds every file of %s", landing)
     if "silver" in layers:
         for feed, counts in refresh_silver(warehouse).items():
@@ -74,7 +75,7 @@ def load_warehouse(
 
 def _refresh_gold(source: Mart, warehouse: Warehouse, gated: bool) -> None:
     if not gated:
-        build_gold(source, warehouse.gold)
+        build_gold(source, warehouse)
     elif held := [decision for decision in publish_tested(source, warehouse) if decision.status != PUBLISHED]:
         raise TablesHeldBack("Not published: " + ", ".join(f"{table.table_name} ({table.status})" for table in held))
 

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-from functools import cache, partial
+from collections.abc import Callable, Iterable, Mapping
+from functools import cache, cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from quayside.operators.calendar import Calendar
-from quayside.operators.joins import lookup, lookup_flooded
+from quayside.operators.joins import Lookup, flooded_keys, lookup, lookup_flooded, union_all
 from quayside.plans import dimensions, facts
 from quayside.plans.dimensions import CALENDAR
 from quayside.plans.silver import SILVER
@@ -28,6 +28,37 @@ GOLD_TABLES = {
     "fct_order_reviews": ("dim_customer", "dim_date"),
 }
 
+# The gold tables that read each feed directly.
+FACTS = ("fct_order_items", "fct_order_payments", "fct_order_reviews")
+READERS = {
+    "customers": ("dim_customer", *FACTS),
+    "orders": FACTS,
+    "order_items": ("fct_order_items",),
+    "order_payments": ("fct_order_payments",),
+    "order_reviews": ("fct_order_reviews",),
+    "products": ("dim_product",),
+    "sellers": ("dim_seller",),
+    "geolocation": ("int_geolocation",),
+    "category_translation": ("dim_product",),
+}
+
+# The feeds whose repeated keys multiply fact rows.
+PARENT_KEYS = {
+    "orders": "order_id",
+    "customers": "customer_id",
+    "products": "product_id",
+    "category_translation": "product_category_name",
+}
+
+
+def with_dependants(names: Iterable[str]) -> list[str]:
+    """Gold tables and all that depend on them, directly or not, in build order."""
+    chosen = set(names)
+    for name, inputs in GOLD_TABLES.items():
+        if chosen.intersection(inputs):
+            chosen.add(name)
+    return sorted(chosen, key=list(GOLD_TABLES).index)
+
 
 def raw_feeds(spark: SparkSession, location: str) -> Callable[[str], DataFrame]:
     """A reader of each feed's unchecked records: a warehouse's bronze tables, or else an archive."""
@@ -75,6 +106,12 @@ class Mart:
         """Silver restricted by a condition on the landing time, and gold derived from that alone."""
         return Mart(self.spark, lambda feed: self.silver(feed).where(condition), calendar=self.calendar)
 
+    @cached_property
+    def multiplying(self) -> Lookup:
+        """The join for parents that may repeat. One look at a sample of their keys tells if any came in a flood."""
+        keys = union_all(self.silver(feed).select(key).toDF("key") for feed, key in PARENT_KEYS.items())
+        return lookup if flooded_keys(keys).isEmpty() else lookup_flooded
+
     def gold(self, name: str) -> DataFrame:
         if name not in self._gold:
             self._gold[name] = self.stored[name].read() if name in self.stored else self.build(name)
@@ -83,9 +120,6 @@ class Mart:
     def build(self, name: str) -> DataFrame:
         """The plan that computes a gold table, or the facts' shared 'order_keys', afresh from its inputs."""
         silver, gold = self.silver, self.gold
-        # A full build stores every step, which makes it cheap to look for floods of repeated parents.
-        full_build = "order_keys" in self.stored
-        join = lookup_flooded if full_build else lookup
         match name:
             case "int_geolocation":
                 return dimensions.summarize_geolocation(silver("geolocation"))
@@ -98,13 +132,14 @@ class Mart:
             case "dim_seller":
                 return dimensions.seller_dimension(silver("sellers"), gold("int_geolocation"))
             case "order_keys":
-                persons = gold("dim_customer") if full_build else None
-                return facts.order_keys(silver("orders"), silver("customers"), gold("dim_date"), persons, join)
+                parents = gold("dim_date"), gold("dim_customer") if "dim_customer" in self.stored else None
+                return facts.order_keys(silver("orders"), silver("customers"), *parents, self.multiplying)
             case "fct_order_items":
                 parents = gold("order_keys"), gold("dim_product"), gold("dim_seller")
-                return facts.item_facts(silver("order_items"), *parents, join)
+                return facts.item_facts(silver("order_items"), *parents, self.multiplying)
             case "fct_order_payments":
-                return facts.payment_facts(silver("order_payments"), gold("order_keys"), join)
+                return facts.payment_facts(silver("order_payments"), gold("order_keys"), self.multiplying)
             case "fct_order_reviews":
-                return facts.review_facts(silver("order_reviews"), gold("order_keys"), gold("dim_date"), join)
+                parents = gold("order_keys"), gold("dim_date")
+                return facts.review_facts(silver("order_reviews"), *parents, self.multiplying)
         raise ValueError(f"There is no gold table named {name!r}.")

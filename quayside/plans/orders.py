@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,15 +15,14 @@ from quayside.sources.feeds import LANDED_AT
 
 ABANDONED_STATUSES = ("canceled", "unavailable")
 
+# What makes an export the latest. Among exports that landed together the furthest status wins, and then the
+# greatest values, so the outcome does not depend on the order in which rows arrive.
+RECENCY = (LANDED_AT, f"find_in_set(order_status, '{','.join(ORDER_STATUSES)}')", "customer_id", *ORDER_TIMES)
 
-def latest_exports(orders: DataFrame, key: Sequence[str] = ("order_id",)) -> DataFrame:
-    """Each order's latest export.
 
-    Among exports that landed together the furthest status wins, and then the greatest values, so
-    the outcome does not depend on the order in which rows arrive.
-    """
-    progress = F.find_in_set("order_status", F.lit(",".join(ORDER_STATUSES)))
-    return first_per_key(orders, key, [F.desc(column) for column in (LANDED_AT, progress, "customer_id", *ORDER_TIMES)])
+def latest_exports(orders: DataFrame) -> DataFrame:
+    """Each order's latest export."""
+    return first_per_key(orders, ["order_id"], [F.expr(term).desc() for term in RECENCY])
 
 
 def with_buyer(orders: DataFrame, customers: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.operators.history import DuplicateKeys, versions_as_of
+from quayside.plans.catalog import kept_current
 from quayside.plans.dimensions import CUSTOMER_ADDRESS, PERSON, current_record_first
 from quayside.plans.mart import Mart
 from quayside.plans.warehouse import Warehouse
@@ -20,7 +21,8 @@ AUDIT_INSTANTS = ("2017-12-31 23:59:59", "2018-06-30 12:00:00", "2019-01-01 00:0
 
 def snapshot_customers(warehouse: Warehouse, customers: DataFrame, run_time: datetime) -> None:
     """Merge silver customer records into the history, taking each person's record as the dimension does."""
-    warehouse.customer_history.merge(customers, CUSTOMER_ADDRESS, run_time, prefer=current_record_first())
+    with kept_current(warehouse, "snapshots"):
+        warehouse.customer_history.merge(customers, CUSTOMER_ADDRESS, run_time, prefer=current_record_first())
 
 
 def customer_snapshot(spark: SparkSession, location: str, runs: Sequence[Run] = REPLAY) -> DataFrame:

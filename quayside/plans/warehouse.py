@@ -10,8 +10,8 @@ from pyspark.sql.types import StructType
 from quayside.operators.history import History
 from quayside.plans.silver import SILVER
 from quayside.session import scratch_path, small_frame
-from quayside.sources.feeds import as_raw, raw_schema
-from quayside.sources.folders import Folder
+from quayside.sources.feeds import FEEDS, as_raw, raw_schema
+from quayside.sources.folders import STAGING, Folder
 from quayside.sources.tables import AppendTable, VersionedTable
 
 LAYERS = ("bronze", "silver", "snapshots", "gold")
@@ -19,16 +19,21 @@ CUSTOMER_HISTORY = "snap_dim_customers"
 
 
 class Warehouse:
-    """The tables under one root. Nothing is created until a job writes to it."""
+    """The tables under one root. Nothing is created until a job writes to it.
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    Jobs keep the tables readable in SQL as ``<prefix><layer>.<table>``, unless ``prefix`` is ``None``.
+    Prefixes let several warehouses, such as development and production, share one catalog.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, prefix: str | None = "") -> None:
         self.spark = spark
         self.root = Folder(spark, root)
+        self.prefix = prefix
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> Warehouse:
-        """A new, empty warehouse in the cluster's shared scratch space."""
-        return cls(spark, scratch_path(spark, "warehouse"))
+    def scratch(cls, spark: SparkSession, prefix: str | None = None) -> Warehouse:
+        """A new, empty warehouse in the cluster's shared scratch space, by default without names in the catalog."""
+        return cls(spark, scratch_path(spark, "warehouse"), prefix)
 
     def exists(self) -> bool:
         return any((self.root / layer).exists() for layer in LAYERS)
@@ -58,9 +63,15 @@ class Warehouse:
         table = VersionedTable(self.root / "snapshots" / CUSTOMER_HISTORY)
         return History(table, "customer_unique_id", ("customer_city", "customer_state"))
 
-    def read_bronze(self, feed: str) -> DataFrame:
+    @property
+    def live(self) -> Folder:
+        """Where the live tables are. They start afresh in a new place whenever silver has been revised."""
+        generation = sum(self.silver(feed).generation() for feed in FEEDS)
+        return self.root / (f"live-{generation}" if generation else "live")
+
+    def read_bronze(self, feed: str, batches: Sequence[int] | None = None, numbered: bool = False) -> DataFrame:
         """A feed's bronze rows with every column that silver relies on, even if no file has had it."""
-        return as_raw(self.bronze(feed).read(at_least=raw_schema(feed)), feed)
+        return as_raw(self.bronze(feed).read(raw_schema(feed), batches, numbered), feed)
 
     def stream_bronze(self, feed: str) -> DataFrame:
         return as_raw(self.bronze(feed).stream(at_least=raw_schema(feed)), feed)
@@ -72,13 +83,22 @@ class Warehouse:
     def stream_silver(self, feed: str) -> DataFrame:
         return self.silver(feed).stream(at_least=self._columns_if_empty(feed))
 
-    def superseded(self) -> list[str]:
-        """The versions of all replaceable tables that are no longer current."""
-        namespaces = [self.root / name for name in ("snapshots", "gold", "live", "system")]
+    def superseded(self, with_staging: bool = False) -> list[str]:
+        """The versions, batches and live tables that are no longer current.
+
+        ``with_staging`` adds the folders of unfinished writes, which may only go while no job runs.
+        """
+        live = self.live
+        namespaces = [*(self.root / name for name in (*LAYERS, "quarantine", "system", "system/rule_metrics")), live]
         folders = [namespace / name for namespace in namespaces for name in namespace.names()]
         beside = [VersionedTable(folder).progress for folder in folders]
         folders += [progress / name for progress in beside for name in progress.names()]
-        return [path for folder in folders for path in VersionedTable(folder).superseded()]
+        tables = [kind(folder) for folder in folders for kind in (VersionedTable, AppendTable)]
+        replaced = [path for table in tables for path in table.superseded()]
+        unused = [self.root / name for name in self.root.names() if name.partition("-")[0] == "live"]
+        if with_staging:
+            unused += filter(Folder.exists, (folder / STAGING for folder in (self.root, *folders)))
+        return [*replaced, *(folder.path for folder in unused if folder != live)]
 
     def _columns_if_empty(self, feed: str) -> StructType | None:
         if self.silver(feed).has(0):

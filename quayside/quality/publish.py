@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from quayside.operators.assertions import Assertion, outcomes
 from quayside.operators.profile import table_sizes
+from quayside.plans.catalog import kept_current
 from quayside.plans.gold import build_gold
 from quayside.plans.mart import GOLD_TABLES, Mart
 from quayside.plans.warehouse import Warehouse
 from quayside.quality.suite import GOLD_TESTS
 from quayside.session import small_frame
-from quayside.sources.tables import VersionedTable
 
 PUBLISHED, FAILED, BLOCKED = "published", "failed", "blocked"
 TEST_REPORT = "gold_test_report"
@@ -41,22 +41,22 @@ def publish_tested(source: Mart, warehouse: Warehouse, tests: Sequence[Assertion
     A table that fails a test is held back, and so is every table built on one that is held back.
     Their published content stays as it was, and their staged rows stay in place for inspection.
     """
-    staging = warehouse.root.staging()
-    staged = build_gold(source, lambda name: VersionedTable(staging / name))
+    staged = build_gold(source, Warehouse(warehouse.spark, warehouse.root.staging().path, prefix=None))
     report = warehouse.system(TEST_REPORT)
     report.replace(outcomes(tests, staged.gold))
     failed = dict(report.read().where(~F.col("passed")).groupBy("table_name").count().collect())
     sizes = dict(_row_counts(staged.gold).collect())
 
     status = {}
-    for name, inputs in GOLD_TABLES.items():
-        if name in failed:
-            status[name] = FAILED
-        elif any(status[table] != PUBLISHED for table in inputs):
-            status[name] = BLOCKED
-        else:
-            warehouse.gold(name).publish(staged.stored[name])
-            status[name] = PUBLISHED
+    with kept_current(warehouse, "gold"):
+        for name, inputs in GOLD_TABLES.items():
+            if name in failed:
+                status[name] = FAILED
+            elif any(status[table] != PUBLISHED for table in inputs):
+                status[name] = BLOCKED
+            else:
+                warehouse.gold(name).publish(staged.stored[name])
+                status[name] = PUBLISHED
     return [
         Decision(name, sizes[name], sum(test.table == name for test in tests), failed.get(name, 0), status[name])
         for name in GOLD_TABLES

@@ -2,22 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.operators.expectations import passes
 from quayside.operators.joins import union_all
+from quayside.plans.catalog import kept_current
 from quayside.plans.mart import raw_feeds
 from quayside.plans.silver import REJECTED, SILVER
+from quayside.plans.warehouse import Warehouse
+from quayside.session import in_parallel
 from quayside.streaming.silver import CHECKED_FEEDS
 
 # By feed and column, a rewrite of the raw text that cannot change its meaning.
 REPAIRS = {
-    "orders": {"order_status": "lower(trim(order_status))"},
-    "customers": {
-        "customer_zip_code_prefix": r"regexp_replace(customer_zip_code_prefix, r'^ *(\d{5})-\d{3} *\z', '$1')"
-    },
-    "order_items": {"price": r"regexp_replace(price, r'^ *(?:R\$ *)?(\d+)[.,](\d{1,2}) *\z', '$1.$2')"},
+    "orders": {"order_status": r"regexp_replace(lower(trim(order_status)), r'^cancelled\z', 'canceled')"},
+    "customers": {"customer_zip_code_prefix": r"regexp_replace(trim(customer_zip_code_prefix), r'-\d{3}\z', '')"},
+    "order_items": {"price": r"regexp_replace(regexp_replace(trim(price), r'^R\$', ''), r',(?=\d\d\z)', '.')"},
 }
 
 
@@ -26,6 +29,38 @@ def repaired(quarantined: DataFrame, feed: str) -> DataFrame:
     return quarantined.withColumns({column: F.expr(repair) for column, repair in REPAIRS.get(feed, {}).items()})
 
 
+def replay_quarantine(warehouse: Warehouse, feeds: Sequence[str] = CHECKED_FEEDS) -> dict[str, list[int]]:
+    """Move the quarantined rows that pass once repaired to silver; the others stay as they are.
+
+    Returns the silver batches that this added, by feed. Repeating it changes nothing.
+    """
+    with kept_current(warehouse, "silver", "quarantine"):
+        return in_parallel(warehouse.spark, lambda feed: _replay(warehouse, feed), feeds)
+
+
+def _replay(warehouse: Warehouse, feed: str) -> list[int]:
+    """Silver is written first and notes what it took, so a stopped replay can finish taking that out of quarantine."""
+    silver, quarantine, spec = warehouse.silver(feed), warehouse.quarantine(feed), SILVER[feed]
+
+    def retried(last: int) -> DataFrame:
+        held = quarantine.read(batches=range(last + 1))
+        return spec.typed(repaired(held.withColumn(REJECTED, F.struct("*")), feed))
+
+    def remove_replayed(last: int) -> None:
+        quarantine.revise(retried(last).where(~passes(spec.rules)).select(f"{REJECTED}.*"), last)
+
+    generation, last = silver.notes().get("replayed", (None, None))
+    if generation == quarantine.generation():
+        remove_replayed(last)
+    last = quarantine.next_batch() - 1
+    if last < 0 or (passing := retried(last).where(passes(spec.rules))).isEmpty():
+        return []
+    batch = silver.next_batch()
+    silver.append(passing.drop(REJECTED, "failed_rules"), batch, replayed=[quarantine.generation(), last])
+    remove_replayed(last)
+    return [batch]
+
+
 def quarantine_repair_yield(spark: SparkSession, location: str) -> DataFrame:
     """Per feed and set of broken rules: the rows dropped, and how many of them would pass once repaired."""
     raw = raw_feeds(spark, location)

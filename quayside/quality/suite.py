@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from quayside.operators import assertions
 from quayside.operators.assertions import accepted_values, not_null, relationship, unique, unique_combination
 from quayside.operators.joins import union_all
 from quayside.plans.gold import build_gold
-from quayside.plans.mart import Mart
+from quayside.plans.mart import FACTS, GOLD_TABLES, Mart
 from quayside.plans.silver import ORDER_STATUSES
 from quayside.plans.warehouse import Warehouse
 
@@ -35,8 +37,6 @@ REQUIRED = {
     "fct_order_reviews": ("order_id", "sk_customer", "sk_date", "review_score"),
 }
 
-FACTS = ("fct_order_items", "fct_order_payments", "fct_order_reviews")
-
 GOLD_TESTS = (
     *(unique(table, column) for table, columns in KEYS.items() for column in columns),
     unique_combination("fct_order_items", "order_id", "order_item_id"),
@@ -74,12 +74,17 @@ SILVER_LINKS = (
 )
 
 
-def gold_test_report(spark: SparkSession, location: str) -> DataFrame:
+def run_tests(mart: Mart, selected: Collection[str] = GOLD_TABLES) -> DataFrame:
+    """The outcome of each test of the ``selected`` gold tables."""
+    return assertions.outcomes([test for test in GOLD_TESTS if test.table in selected], mart.gold)
+
+
+def gold_test_report(spark: SparkSession, location: str, selected: Collection[str] = GOLD_TABLES) -> DataFrame:
     """The outcome of every gold test. For an archive, the gold tables are first built and stored."""
     mart = Mart.open(spark, location)
     if not mart.stored:
-        mart = build_gold(mart, Warehouse.scratch(spark).gold)
-    return assertions.outcomes(GOLD_TESTS, mart.gold)
+        mart = build_gold(mart, Warehouse.scratch(spark))
+    return run_tests(mart, selected)
 
 
 def _gold_violations(spark: SparkSession, location: str, kind: str) -> DataFrame:

@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from typing import TypeVar
 
 import pyarrow as pa
@@ -17,6 +18,8 @@ from pyspark.sql.types import StructType
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+THREADS = 32
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -56,10 +59,13 @@ def session_for_many_files(spark: SparkSession) -> SparkSession:
     """A sibling session for reading long lists of files, most of which may be small.
 
     By default Spark starts a task per file merely to look up its size, and packs few files per task.
+    Names that differ in case are different columns here, and times are written as text in UTC.
     """
     settings = {
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
         "spark.sql.files.openCostInBytes": "1m",
+        "spark.sql.caseSensitive": "true",
+        "spark.sql.session.timeZone": "UTC",
     }
     return session_with(spark, settings)
 
@@ -78,8 +84,12 @@ def shared_folder(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="quayside-"))
-    return context.getCheckpointDir()
+    return _single_machine_folder()
+
+
+@cache
+def _single_machine_folder() -> str:
+    return "file:" + tempfile.mkdtemp(prefix="quayside-")
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -107,7 +117,6 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
 
 def in_parallel(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> dict[Item, Result]:
     """Submit one independent Spark job per item at once; wait for all, then raise the first failure."""
-    items = list(items)
-    with ThreadPoolExecutor(max(len(items), 1)) as pool:
+    with ThreadPoolExecutor(THREADS) as pool:
         running = {item: pool.submit(inheritable_thread_target(spark)(job), item) for item in items}
     return {item: future.result() for item, future in running.items()}

@@ -11,6 +11,7 @@ from functools import cache, cached_property
 from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
+STAGING = "_staging"
 SCHEME_AND_HOST = re.compile(r"(?:[\w+.-]+:(?://[^/]*)?)?")
 
 
@@ -19,6 +20,17 @@ def escape_glob(text: str) -> str:
     return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", text)
 
 
+def numbers_from(first: int) -> str:
+    """A glob for all whole numbers from ``first`` on."""
+    digits = str(first)
+    greater = (
+        f"{digits[:place]}[{int(digit) + 1}-9]{'?' * (len(digits) - place - 1)}"
+        for place, digit in enumerate(digits)
+        if digit != "9"
+    )
+    return "{" + ",".join([digits, *greater, "?" * (len(digits) + 1) + "*"]) + "}"
+
+
 @cache
 def _java_class(context: SparkContext, name: str):
     return getattr(context._jvm, name)
@@ -73,9 +85,21 @@ class Folder:
         """The numbers of the entries named ``<prefix><number>``, ascending."""
         return sorted(int(name.removeprefix(prefix)) for name in self.names() if name.startswith(prefix))
 
+    def size(self) -> int:
+        """The bytes of all files within."""
+        return self._file_system.getContentSummary(self._location).getLength()
+
+    def first_bytes(self, count: int) -> bytes:
+        """The start of the file at this path, such as its header."""
+        stream = self._file_system.open(self._location)
+        try:
+            return bytes(stream.readNBytes(count))
+        finally:
+            stream.close()
+
     def staging(self) -> Folder:
         """A new place inside this folder that readers do not see."""
-        return self / "_staging" / uuid.uuid4().hex
+        return self / STAGING / uuid.uuid4().hex
 
     def commit_as(self, target: Folder) -> None:
         """Make staged content visible in one rename. An existing target is never replaced."""

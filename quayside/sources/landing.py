@@ -9,69 +9,96 @@ from pyspark.sql import functions as F
 
 from quayside.operators.joins import lookup, union_all
 from quayside.session import materialize, session_for_many_files, small_frame
-from quayside.sources.csv_files import column_names, csv_records, file_name, inspect_csv, patterns, read_csv
+from quayside.sources.csv_files import MAX_HEADER_BYTES, Files, Layout, bind_records, column_names, csv_records
 from quayside.sources.feeds import text_schema
 from quayside.sources.folders import Folder, escape_glob
-from quayside.sources.provenance import SOURCE, SOURCE_TYPE, source_metadata
+from quayside.sources.provenance import SOURCE, SOURCE_TYPE, name_on_disk, source_metadata
 from quayside.sources.tables import VersionedTable
 
 BATCH_EXTENSIONS = ("csv", "json")
 
 
-def find_files(landing: Folder, name_pattern: str) -> list[str]:
-    """The URIs of the landed files whose names match a glob, empty files included."""
-    found = landing.spark.read.load(
-        landing.pattern, "binaryFile", pathGlobFilter=name_pattern, recursiveFileLookup=True
-    )
+def matching(landing: Folder, name_pattern: str) -> Files:
+    """The landed files whose names match a glob."""
+    return lambda reader: reader.load(landing.pattern, pathGlobFilter=name_pattern, recursiveFileLookup=True)
+
+
+def _listing(landing: Folder, files: Files) -> DataFrame:
+    """The ``uri`` of each file. No scan reports an empty one, so Spark's own listing is made a table where it is."""
+    spark, jvm = landing.spark, landing.spark._jvm
+    found = files(spark.read.format("binaryFile"))
+    uris = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(found._jdf.inputFiles())
+    listing = spark._jsparkSession.createDataset(uris, jvm.org.apache.spark.sql.Encoders.STRING()).toDF()
     # Spelled as in the provenance of rows, which leaves out an empty host.
-    return [uri.replace(":///", ":/", 1) for uri in found.inputFiles()]
+    return DataFrame(listing, spark).select(F.regexp_replace("value", "^([^/]*:)///", "$1/").alias("uri"))
 
 
 def load_files(
-    landing: Folder, prefix: str, extensions: Sequence[str] = BATCH_EXTENSIONS, columns: Sequence[str] | None = None
+    landing: Folder,
+    prefix: str,
+    extensions: Sequence[str] = BATCH_EXTENSIONS,
+    columns: Sequence[str] | None = None,
+    one_line_records: bool = False,
 ) -> DataFrame:
     """The records of a feed's CSV files and JSON array files, as text, with provenance.
 
     The reader is chosen by the extension, whatever its case. Without ``columns``, the result has
-    every column found in the files.
+    every column found in the files. CSV files of ``one_line_records`` are split among tasks.
     """
     wanted = {extension.lower().removeprefix(".") for extension in extensions}
     if unsupported := sorted(wanted - set(BATCH_EXTENSIONS)):
         raise ValueError(f"Cannot load .{unsupported[0]} files; the supported extensions are .csv and .json.")
 
-    def files_ending(extension: str) -> list[str]:
+    def files_ending(extension: str) -> Files:
         any_case = "".join(f"[{letter}{letter.upper()}]" for letter in extension)
-        return find_files(landing, f"{escape_glob(prefix)}*.{any_case}") if extension in wanted else []
+        return matching(landing, f"{escape_glob(prefix)}*.{any_case}")
 
     spark = session_for_many_files(landing.spark)
     loaded = [small_frame(landing.spark, [], text_schema(columns or ()).add(SOURCE, SOURCE_TYPE))]
-    if csv_files := inspect_csv(spark, files_ending("csv")):
-        names = columns or list(dict.fromkeys(name for file in csv_files for name in file.header))
-        loaded.append(read_csv(spark, csv_files, dict(zip(names, column_names(names)))))
-    if json_files := files_ending("json"):
-        schema = text_schema(columns) if columns else None
-        arrays = spark.read.json(patterns(json_files), schema, multiLine=True, primitivesAsString=True)
-        loaded.append(arrays.select("*", source_metadata()))
+    if "csv" in wanted:
+        headers = _headers(csv_records(spark, files_ending("csv")))
+        if width := headers.agg(F.max(F.size("header"))).first()[0]:
+            names, layout = columns or _names(headers), Layout(width, one_line_records, after_blank_lines=True)
+            named = dict(zip(names, column_names(names)))
+            loaded.append(bind_records(spark, files_ending("csv"), layout, headers, named))
+    if "json" in wanted and (columns or not _listing(landing, files_ending("json")).isEmpty()):
+        reader = spark.read.format("json").options(multiLine=True, primitivesAsString=True)
+        arrays = files_ending("json")(reader.schema(text_schema(columns)) if columns else reader)
+        loaded.append(arrays.select("*", source_metadata()).toDF(*column_names(arrays.columns), SOURCE))
     return union_all(loaded, allow_missing=True)
 
 
+def _headers(records: DataFrame) -> DataFrame:
+    """Each file's first record. One that cannot be a header stops the load, which has nowhere to note it."""
+    header = F.min_by("fields", "sequence")
+    refusal = F.raise_error(F.concat(F.lit("The first record is too long to be a header: "), "uri"))
+    checked = F.when(F.octet_length(F.array_join(header, ",")) > MAX_HEADER_BYTES, refusal).otherwise(header)
+    return materialize(records.groupBy("uri").agg(checked.alias("header")), "headers")
+
+
+def _names(headers: DataFrame) -> list[str]:
+    """The distinct column names, in the order in which the files bring them."""
+    named = headers.select("uri", F.posexplode("header").alias("place", "name"))
+    first_seen = named.groupBy("name").agg(F.min(F.struct("uri", "place")).alias("first"))
+    return [row.name for row in first_seen.orderBy("first").collect()]
+
+
 def audit_field_counts(landing: Folder, prefixes: Sequence[str], quarantine: VersionedTable) -> DataFrame:
     """Find CSV records with more or fewer fields than their header, before shifted values are loaded.
 
     Such records replace the content of ``quarantine``, with all their fields. The result has one
     row per file, with its counts and the position of its first bad record.
     """
-    spark = session_for_many_files(landing.spark)
-    uris = find_files(landing, "{" + ",".join(map(escape_glob, prefixes)) + "}*.csv")
-    every_file = small_frame(landing.spark, [(uri, file_name(uri)) for uri in uris], "uri string, file_name string")
-    counts = ["header_fields", "records", "short_records", "long_records"]
-    report = every_file.join(_field_counts(csv_records(spark, uris)), "uri", "left").fillna(0, counts)
-    report = materialize(report, "field-counts")
+    files = matching(landing, "{" + ",".join(map(escape_glob, prefixes)) + "}*.csv")
+    records = csv_records(session_for_many_files(landing.spark), files)
+    name = F.expr(name_on_disk("substring_index(uri, '/', -1)"))
+    report = _listing(landing, files).withColumn("file_name", name).join(_field_counts(records), "uri", "left")
+    report = materialize(report.fillna(0, ["header_fields", "records", "short_records", "long_records"]), "fields")
 
-    # Only the files with a bad record are read a second time.
+    # If no file is flawed, the records are not read a second time.
     flawed = report.where("first_bad_record IS NOT NULL")
-    records = lookup(csv_records(spark, [file.uri for file in flawed.select("uri").collect()]), flawed, "uri")
-    quarantine.replace(records.where("size(fields) != header_fields").select("file_name", "header_fields", "fields"))
+    bad = lookup(records, flawed, "uri", "inner").where("size(fields) != header_fields")
+    quarantine.replace(bad.select("file_name", "header_fields", "fields"))
     return report.drop("uri")
 
 

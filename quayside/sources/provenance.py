@@ -9,7 +9,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 # Not '_metadata': a filter on a stored column of that name binds to Spark's hidden one instead.
 SOURCE = "_source_metadata"
 INGEST_RUN = "_ingest_run"
-RESERVED_COLUMNS = ("_metadata", SOURCE, INGEST_RUN)
+RESERVED_COLUMNS = ("_metadata", "_batch", SOURCE, INGEST_RUN)
 
 SOURCE_TYPE = StructType(
     [
@@ -21,11 +21,14 @@ SOURCE_TYPE = StructType(
 )
 
 
+def name_on_disk(name: str) -> str:
+    """SQL for a file's name, which Spark reports percent-encoded."""
+    return f"IF(contains({name}, '%'), url_decode(replace({name}, '+', '%2B')), {name})"
+
+
 def source_metadata(file: str = "_metadata") -> Column:
     """The path, name, size and modification time of the file that a row is being read from."""
-    # Spark reports the name percent-encoded.
-    name = f"{file}.file_name"
-    as_on_disk = f"IF(contains({name}, '%'), url_decode(replace({name}, '+', '%2B')), {name}) AS file_name"
+    as_on_disk = name_on_disk(f"{file}.file_name") + " AS file_name"
     return F.expr(f"struct({file}.file_path, {as_on_disk}, {file}.file_size, {file}.file_modification_time) {SOURCE}")
 
 

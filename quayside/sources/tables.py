@@ -7,23 +7,32 @@ checkpoints ask of it, and allows one writer per table at a time. Nothing is eve
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Iterable, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
-from quayside.session import scratch_path, shuffle_width, small_frame
-from quayside.sources.folders import Folder
+from quayside.operators.combine import Combine
+from quayside.session import scratch_path, small_frame
+from quayside.sources.folders import Folder, numbers_from
 
 FILES_PER_BATCH = 10_000
 MANIFEST = "_manifest.json"
 PART = "_part"
+BATCH = "_batch"
+ARRIVAL = "_arrival/batch.json"
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+
+COMPACT_FILE_BYTES = 256 << 20
+# A keyed table takes its changes in once they have this share of its size, and joins them once there are so many.
+FOLD_SHARE = 0.5
+MAX_CHANGE_PARTS = 32
 
 Mark = int | str | list[int]
-Combine = Callable[[DataFrame, list[str]], DataFrame]
 
 
 class SchemaConflict(ValueError):
@@ -73,32 +82,71 @@ class Table:
         return self.spark.read.schema(schema).parquet(*paths) if paths else small_frame(self.spark, [], schema)
 
 
+class Revision(NamedTuple):
+    """Rows that stand in for the batches ``first`` to ``last``."""
+
+    number: int
+    first: int
+    last: int
+    manifest: dict
+
+
 class AppendTable(Table):
-    """An append-only table with one folder per numbered batch, so a retried batch is stored once."""
+    """A table that grows by one folder per numbered batch, so a retried batch is stored once.
+
+    Compaction and repairs never change a batch. They commit a revision, which stands in for a range
+    of batches from then on. Its rows keep their batch numbers, so readers keep their place.
+    """
 
     def _batch(self, batch_id: int) -> Folder:
         return self.folder / f"batch={batch_id}"
 
+    def _revision(self, number: int) -> Folder:
+        return self.folder / f"revision={number}"
+
+    def revisions(self) -> list[Revision]:
+        """The revisions in force, the oldest rows first."""
+        in_force: list[Revision] = []
+        for number in reversed(self.folder.numbered("revision=")):
+            manifest = self._revision(number).read_json(MANIFEST)
+            if not in_force or manifest["last"] < in_force[0].first:
+                in_force.insert(0, Revision(number, manifest["first"], manifest["last"], manifest))
+            if in_force[0].first == 0:
+                break
+        return in_force
+
+    def generation(self) -> int:
+        """How often the table has been revised."""
+        return max(self.folder.numbered("revision="), default=0)
+
+    def _layout(self) -> tuple[list[Revision], list[int]]:
+        """The revisions in force, and the batches that came after them."""
+        names = self.folder.names()
+        revisions = self.revisions() if any(name.startswith("revision=") for name in names) else []
+        numbers = sorted(int(name.removeprefix("batch=")) for name in names if name.startswith("batch="))
+        return revisions, [number for number in numbers if not revisions or number > revisions[-1].last]
+
     def batches(self) -> list[int]:
-        return self.folder.numbered("batch=")
+        revisions, later = self._layout()
+        return [*(number for revision in revisions for number in range(revision.first, revision.last + 1)), *later]
 
     def has(self, batch_id: int) -> bool:
-        return self._batch(batch_id).exists()
+        return batch_id in self.batches()
+
+    def next_batch(self) -> int:
+        return max(self.batches(), default=-1) + 1
+
+    def notes(self) -> dict:
+        """What the writers have recorded, such as how far they have read. A note holds until it is written again."""
+        revisions, later = self._layout()
+        return self._batch(later[-1]).read_json(MANIFEST) if later else revisions[-1].manifest if revisions else {}
 
     def schema(self, at_least: StructType | None = None) -> StructType:
         """Every column stored so far, followed by those of ``at_least`` that no batch has had.
 
         A stored column that differs from a wanted one only in case is read under the wanted name.
         """
-        batches = self.batches()
-        schema = StructType.fromJson(self.notes(batches[-1])["schema"]) if batches else StructType()
-        wanted = {field.name.lower(): field for field in at_least or ()}
-        stored = [StructField(wanted.pop(field.name.lower(), field).name, field.dataType) for field in schema]
-        return StructType([*stored, *wanted.values()])
-
-    def notes(self, batch_id: int) -> dict:
-        """What the writer recorded about a batch."""
-        return self._batch(batch_id).read_json(MANIFEST)
+        return _with_wanted(self.notes(), at_least)
 
     def append(self, rows: DataFrame, batch_id: int, **notes) -> None:
         """Add a batch unless it is already there. New columns widen the table."""
@@ -109,18 +157,103 @@ class AppendTable(Table):
 
     def commit(self, staged: Folder, schema: StructType, batch_id: int, **notes) -> None:
         """Add a batch whose files this run has already written to a staging folder."""
-        staged.write_json(MANIFEST, {"schema": widen(self.schema(), schema).jsonValue(), **notes})
+        earlier = self.notes()
+        staged.write_json(MANIFEST, {**earlier, **notes, "schema": widen(_with_wanted(earlier), schema).jsonValue()})
+        staged.write_json(ARRIVAL, {"batch": batch_id})
         staged.commit_as(self._batch(batch_id))
 
-    def read(self, at_least: StructType | None = None, batches: Sequence[int] | None = None) -> DataFrame:
-        """All rows, or those of some batches. Columns that a batch lacks are null in its rows."""
-        folders = map(self._batch, self.batches() if batches is None else batches)
-        return self._scan(folders, self.schema(at_least))
+    def read(
+        self, at_least: StructType | None = None, batches: Sequence[int] | None = None, numbered: bool = False
+    ) -> DataFrame:
+        """All rows, or those of consecutive ``batches``. Columns that a batch lacks are null in its rows.
+
+        If ``numbered``, the column ``_batch`` tells in which batch each row came.
+        """
+        (revisions, later), notes = self._layout(), self.notes()
+        if batches is not None:
+            first, last = (batches[0], batches[-1]) if batches else (0, -1)
+            revisions = [revision for revision in revisions if first <= revision.last and revision.first <= last]
+            later = [number for number in later if first <= number <= last]
+        folders = [*(self._revision(revision.number) for revision in revisions), *map(self._batch, later)]
+        schema = _with_wanted(notes, at_least)
+        if not revisions and not numbered:
+            return _exactly_named(self._scan(folders, schema), notes, at_least)
+        rows = self._scan(folders, schema.add(BATCH, LongType()))
+        if batches is not None:
+            rows = rows.where(F.isnull(BATCH) | F.col(BATCH).between(first, last))
+        if later:
+            of_folder = F.regexp_extract("_metadata.file_path", r"batch=(\d+)/[^/]+$", 1).try_cast("long")
+            rows = rows.withColumn(BATCH, F.coalesce(BATCH, of_folder))
+        return _exactly_named(rows if numbered else rows.drop(BATCH), notes, at_least)
+
+    def revise(self, rows: DataFrame, last: int | None = None, first: int = 0, **notes) -> None:
+        """Let ``rows`` stand in for the batches ``first`` to ``last``, by default for all.
+
+        Rows without a ``_batch`` count towards the last. They may be computed from the table itself.
+        """
+        last = self.next_batch() - 1 if last is None else last
+        if last < first:
+            return
+        staged, schema = self.folder.staging(), rows.drop(BATCH).schema.toNullable()
+        (rows if BATCH in rows.columns else rows.withColumn(BATCH, F.lit(last).cast("long"))).write.parquet(staged.path)
+        notes |= {"schema": schema.jsonValue(), "first": first, "last": last}
+        staged.write_json(MANIFEST, self.notes() | notes)
+        staged.write_json(ARRIVAL, {"batch": last})
+        staged.commit_as(self._revision(self.generation() + 1))
+
+    def compact(self, file_bytes: int = COMPACT_FILE_BYTES) -> None:
+        """Merge the batches since the last revision, and that one too if it is small, into few files."""
+        revisions, later = self._layout()
+        if not later:
+            return
+        first, size = revisions[-1].last + 1 if revisions else 0, sum(self._batch(number).size() for number in later)
+        if revisions and (revised := self._revision(revisions[-1].number).size()) < file_bytes:
+            first, size = revisions[-1].first, size + revised
+        rows = self.read(batches=range(first, later[-1] + 1), numbered=True)
+        self.revise(rows.coalesce(size // file_bytes + 1), later[-1], first)
+
+    def pattern(self) -> str:
+        """A glob for the current folders and for those of all batches to come."""
+        revisions = self.revisions()
+        if not revisions:
+            return f"{self.folder.pattern}/batch=*"
+        revised = ",".join(f"revision={revision.number}" for revision in revisions)
+        return f"{self.folder.pattern}/{{{revised},batch={numbers_from(revisions[-1].last + 1)}}}"
 
     def stream(self, at_least: StructType | None = None, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-        """The table as a stream. A restarted reader picks up new columns and keeps its place."""
-        reader = file_stream(self.spark, self.schema(at_least), files_per_batch)
-        return reader.parquet(f"{self.folder.pattern}/batch=*")
+        """The rows as a stream. A restarted reader picks up new columns and keeps its place.
+
+        It must start afresh after a revision, whose rows it would take as new. ``arrivals`` need not.
+        """
+        notes = self.notes()
+        reader = file_stream(self.spark, _with_wanted(notes, at_least), files_per_batch)
+        return _exactly_named(reader.parquet(self.pattern()), notes, at_least)
+
+    def arrivals(self) -> DataFrame:
+        """A stream with a row for each commit: the highest ``batch`` that can be read since."""
+        commits = f"{self.folder.pattern}/{{batch,revision}}=*/{ARRIVAL}"
+        return file_stream(self.spark, "batch long", FILES_PER_BATCH).json(commits)
+
+    def superseded(self) -> list[str]:
+        """The folders that revisions have replaced, for a retention policy to expire."""
+        revisions, later = self._layout()
+        in_use = {*(f"revision={revision.number}" for revision in revisions), *(f"batch={number}" for number in later)}
+        stored = (name for name in self.folder.names() if name.startswith(("batch=", "revision=")))
+        return [(self.folder / name).path for name in stored if name not in in_use]
+
+
+def _with_wanted(notes: Mapping, at_least: StructType | None = None) -> StructType:
+    wanted = {field.name.lower(): field for field in at_least or ()}
+    schema = StructType.fromJson(notes["schema"]) if notes else ()
+    stored = [StructField(wanted.pop(field.name.lower(), field).name, field.dataType) for field in schema]
+    return StructType([*stored, *wanted.values()])
+
+
+def _exactly_named(rows: DataFrame, notes: Mapping, at_least: StructType | None) -> DataFrame:
+    """Give a wanted name to the column that was delivered under just that name, but ``stored_as`` another."""
+    swaps = {name: column for name, column in notes.get("stored_as", {}).items() if at_least and name in at_least.names}
+    swaps |= {column: name for name, column in swaps.items()}
+    return rows.toDF(*(swaps.get(column, column) for column in rows.columns)) if swaps else rows
 
 
 class VersionedTable(Table):
@@ -168,7 +301,12 @@ class VersionedTable(Table):
             if if_absent is None:
                 raise FileNotFoundError(f"No table has been written to {self.folder.path}.")
             return self._scan([], if_absent)
-        return self._scan(self._folders(manifest, parts), StructType.fromJson(manifest["schema"]))
+        rows = self._scan(self._folders(manifest, parts), StructType.fromJson(manifest["schema"]))
+        return self.spark.sql(manifest["combine"], rows=rows) if manifest.get("combine") and parts is None else rows
+
+    def pending_combine(self) -> str | None:
+        """The statement over ``{rows}`` that makes the content of the current files, if they need one."""
+        return self._manifest().get("combine")
 
     def current_folders(self) -> list[Folder]:
         """The folders whose files make up the current content."""
@@ -210,40 +348,35 @@ class VersionedTable(Table):
 
 @dataclass(frozen=True)
 class KeyedTable(VersionedTable):
-    """A table of one row per key, hashed into buckets so that a merge rewrites only those it touches.
+    """A table of one row per key, in which a merge costs only what it changes.
 
-    ``buckets`` defaults to the session's shuffle width. It takes effect whenever a merge rewrites the
-    whole table anyway, so the layout follows the table's growth at no extra cost.
+    Each merge stores its reduced changes as a part of their own, and reading combines the parts. The
+    changes are folded into the main part when they have grown to half its size, so over time a row is
+    written a constant number of times.
     """
 
     key: Sequence[str]
-    buckets: int | None = None
 
     def merge(self, changes: DataFrame, combine: Combine, mark: int) -> None:
-        """Insert new keys and update known ones, once per ``mark``.
-
-        ``combine(rows, key)`` reduces rows to one per key, and must give the same result however
-        they are grouped and ordered. It first reduces the changes alone, so a hot key reaches its
-        bucket as a single row and the stored rows are shuffled just once.
-        """
+        """Insert new keys and update known ones, once per ``mark``."""
         if self.has_applied(mark):
             return
-        reduced, wanted = combine(changes, list(self.key)), self.buckets or shuffle_width(self.spark)
-        if not self.exists():
-            self._store(reduced, combine, wanted, (), mark)
-            return
-        try:
-            buckets = self._manifest()["buckets"]
-            touched = {str(row[0]) for row in reduced.persist().select(self._bucket(buckets)).distinct().collect()}
-            together = reduced.unionByName(self.read(touched), allowMissingColumns=True)
-            self._store(together, combine, wanted if touched.issuperset(self.parts()) else buckets, touched, mark)
-        finally:
-            reduced.unpersist()
-
-    def _bucket(self, buckets: int) -> Column:
-        return F.pmod(F.xxhash64(*self.key), F.lit(buckets)).cast("int")
-
-    def _store(self, rows: DataFrame, combine: Combine, buckets: int, replaced: Collection[str], mark: int) -> None:
-        by_bucket = rows.withColumn(PART, self._bucket(buckets)).repartitionById(buckets, PART)
-        merged = combine(by_bucket, [PART, *self.key]).select(*rows.columns)
-        self.replace_parts(merged, self._bucket(buckets), replaced, mark, buckets=buckets)
+        parts = self.parts()
+        folded = self._due(parts, changes) if parts else []
+        rows = self._reduced(changes, combine)
+        if parts:
+            rows = self.read(folded).unionByName(rows, allowMissingColumns=True)
+        pending = combine(dict(rows.dtypes), self.key) if folded != parts else None
+        part = f"changes-{mark}" if pending else "main"
+        self.replace_parts(self._reduced(rows, combine) if folded else rows, F.lit(part), folded, mark, combine=pending)
+
+    def _reduced(self, rows: DataFrame, combine: Combine) -> DataFrame:
+        return rows.sparkSession.sql(combine(dict(rows.dtypes), self.key), rows=rows)
+
+    def _due(self, parts: list[str], changes: DataFrame) -> list[str]:
+        """The parts to write anew along with the changes. All parts must have the same columns."""
+        sizes = {part: folder.size() for part, folder in zip(parts, self.current_folders())}
+        main_size = sizes.pop("main", 0)
+        if sum(sizes.values()) >= FOLD_SHARE * main_size or set(changes.columns) - set(self.read([]).columns):
+            return parts
+        return list(sizes) if len(sizes) >= MAX_CHANGE_PARTS else []

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from quayside.plans.catalog import kept_current
 from quayside.plans.dimensions import PERSON
 from quayside.plans.incremental import backfill_months, follow_customers, follow_item_facts
 from quayside.plans.warehouse import Warehouse
@@ -33,7 +34,7 @@ class LiveTables:
     """The tables in a warehouse's ``live`` namespace. Each follows silver with a progress of its own."""
 
     def __init__(self, warehouse: Warehouse) -> None:
-        live = warehouse.root / "live"
+        live = warehouse.live
         self.warehouse = warehouse
         self.current_orders = KeyedTable(live / "current_orders", ["order_id"])
         self.daily_orders = KeyedTable(live / "daily_orders", DAY_AND_STATUS)
@@ -71,4 +72,5 @@ class LiveTables:
                 self.monthly_payments, warehouse.gold("fct_order_payments").read(), "sk_date"
             ),
         }
-        in_parallel(warehouse.spark, lambda table: jobs[table](), tables)
+        with kept_current(warehouse, "live"):
+            in_parallel(warehouse.spark, lambda table: jobs[table](), tables)

@@ -7,6 +7,7 @@ batch instead, against a stored table of the recent rows that can still find a p
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -32,8 +33,10 @@ class LineMatcher:
     """Appends each line to ``matches`` once per order row that landed within ``limit`` of it.
 
     A line that finds none is appended once with nulls, as soon as none can come any more. Each
-    stream must arrive in landing order from batch to batch; either may run ahead of the other.
-    Stream batches take the even batch numbers of ``matches``, and ``release`` the odd ones.
+    stream must arrive in landing order from run to run, and either may run ahead of the other. Within
+    a run the order is free, because nothing is given up until the run has taken all that waits.
+    Of every three batch numbers of ``matches``, the first is a stream batch's, the second is for the
+    end of a run, and the third for ``release``.
     """
 
     matches: AppendTable
@@ -41,7 +44,7 @@ class LineMatcher:
 
     @property
     def waiting(self) -> VersionedTable:
-        """The lines and orders that are recent enough to match. A ``settled`` line has been appended."""
+        """The lines and orders that are recent enough to match. A ``settled`` line needs no release."""
         return VersionedTable(self.matches.progress / "waiting")
 
     def run(self, lines: DataFrame, orders: DataFrame) -> None:
@@ -49,44 +52,60 @@ class LineMatcher:
         line_events = lines.withColumnRenamed(LANDED_AT, "item_landed_at").select(*LINE_COLUMNS)
         order_events = orders.withColumnRenamed(LANDED_AT, "order_landed_at").select("order_id", *ORDER_COLUMNS)
         events = line_events.unionByName(order_events, allowMissingColumns=True).withColumn("settled", F.lit(False))
-        drain(events, self.matches, lambda batch, batch_id: self._match(batch, 2 * batch_id), reread=True)
+        drain(events, self.matches, lambda batch, batch_id: self._match(batch, 3 * batch_id), reread=True)
+        self._forget()
 
     def release(self) -> None:
         """Append the lines that still wait for an order, for when the input has ended."""
+        self._forget()
         last = self.waiting.mark()
-        if last is not None and last % 2 == 0:
+        if last is not None and last % 3 == 1:
             waiting = self.waiting.read()
             self.matches.append(waiting.where("item_landed_at IS NOT NULL AND NOT settled").drop("settled"), last + 1)
-            self.waiting.replace(waiting.withColumn("settled", F.lit(True)), last + 1)
+            self._keep(waiting.withColumn("settled", F.lit(True)), last + 1, self.waiting.parts())
 
     def read(self) -> DataFrame:
         return self.matches.read(at_least=StructType.fromDDL(MATCHES_SCHEMA))
 
+    @property
+    def _limit_micros(self) -> int:
+        return self.limit // timedelta(microseconds=1)
+
+    def _pair(self, lines: DataFrame, orders: DataFrame, how: str) -> DataFrame:
+        """Join the lines among some events to the orders among others."""
+        close_enough = F.abs(F.unix_micros("item_landed_at") - F.unix_micros("order_landed_at")) <= self._limit_micros
+        lines = lines.where("item_landed_at IS NOT NULL").select(*LINE_COLUMNS, "settled")
+        orders = orders.where("order_landed_at IS NOT NULL").select("order_id", *ORDER_COLUMNS)
+        return lookup(lines, orders, "order_id", how, close_enough)
+
+    def _keep(self, events: DataFrame, number: int, replaced: Sequence[str] = ()) -> None:
+        self.waiting.replace_parts(events, F.lit(number), replaced, number)
+
     def _match(self, batch: DataFrame, number: int) -> None:
+        """Append the pairs that a batch completes, and add its rows to the waiting ones."""
         if self.waiting.has_applied(number):
             return
         earlier = self.waiting.read(if_absent=batch.schema)
-        events = batch.withColumn("new", F.lit(True)).unionByName(earlier.withColumn("new", F.lit(False)))
-        line_time, order_time = F.unix_micros("item_landed_at"), F.unix_micros("order_landed_at")
-        lines = events.where(line_time.isNotNull()).select(*LINE_COLUMNS, "settled", "new")
-        orders = events.where(order_time.isNotNull()).select(
-            "order_id", *ORDER_COLUMNS, F.col("new").alias("new_order")
-        )
+        pairs = self._pair(batch, batch.union(earlier), "inner").union(self._pair(earlier, batch, "inner"))
+        self.matches.append(pairs.drop("settled"), number)
+        self._keep(batch, number)
 
-        limit = self.limit // timedelta(microseconds=1)
-        close_enough = F.abs(line_time - order_time) <= limit
+    def _forget(self) -> None:
+        """Drop the rows that both streams have left behind. Lines among them that never matched are appended."""
+        last = self.waiting.mark()
+        if last is None or last % 3:
+            return
+        events = self.waiting.read()
+        line_time, order_time = F.unix_micros("item_landed_at"), F.unix_micros("order_landed_at")
         clocks = events.agg(F.max(line_time), F.max(order_time)).first()
-        horizon = float("-inf") if None in list(clocks) else min(clocks) - limit
-
-        gave_up = ~F.col("settled") & (line_time < horizon)
-        due = F.when(order_time.isNull(), gave_up).otherwise(F.col("new") | F.col("new_order"))
-        joined = lookup(lines, orders, "order_id", also=close_enough)
-        self.matches.append(joined.where(due).select(*LINE_COLUMNS, *ORDER_COLUMNS), number)
-
-        recent = lines.where(line_time >= horizon)
-        still_open = [
-            lookup(recent, orders, "order_id", "semi", close_enough).withColumn("settled", F.lit(True)),
-            lookup(recent, orders, "order_id", "anti", close_enough),
-            orders.where(order_time >= horizon),
-        ]
-        self.waiting.replace(union_all(still_open, allow_missing=True).select(*batch.columns), number)
+        horizon = float("-inf") if None in list(clocks) else min(clocks) - self._limit_micros
+        recent = F.coalesce(line_time, order_time) >= horizon
+
+        def as_events(*frames: DataFrame) -> DataFrame:
+            return union_all([events.limit(0), *frames], allow_missing=True)
+
+        given_up = self._pair(events.where(~recent & ~F.col("settled")), events, "anti")
+        self.matches.append(as_events(given_up).drop("settled"), last + 1)
+        matched, alone = (self._pair(events.where(recent), events, how) for how in ("semi", "anti"))
+        still_open = as_events(matched.withColumn("settled", F.lit(True)), alone, events.where(order_time >= horizon))
+        self._keep(still_open, last + 1, self.waiting.parts())

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quayside.functions.times import utc_day, utc_midnight
-from quayside.operators.dedup import sum_per_key
-from quayside.plans.orders import latest_exports
+from quayside.operators.combine import first_by, summed
+from quayside.plans.orders import RECENCY
 from quayside.plans.silver import SILVER
 from quayside.sources.feeds import LANDED_AT, stream_raw
 from quayside.sources.tables import AppendTable, KeyedTable
@@ -21,7 +21,8 @@ DAILY_COUNTS_SCHEMA = "purchase_date date, order_status string, order_rows bigin
 
 def upsert_orders(orders: DataFrame, current: KeyedTable) -> None:
     """Merge a stream of silver orders into one row per order. An older export never replaces a newer one."""
-    drain(orders, current, lambda batch, batch_id: current.merge(batch, latest_exports, batch_id))
+    latest = first_by(*(f"{term} DESC" for term in RECENCY))
+    drain(orders, current, lambda batch, batch_id: current.merge(batch, latest, batch_id))
 
 
 def count_daily_orders(
@@ -50,7 +51,7 @@ def count_daily_orders(
         rows = batch.select(*DAY_AND_STATUS, (~is_late).cast("long"), F.lit(0).cast("long"), is_late.cast("long"))
         first_seen = seen.read(batches=[batch_id]).selectExpr(*DAY_AND_STATUS, "0L", "1L", "0L")
         added = rows.union(first_seen).toDF(*DAY_AND_STATUS, "order_rows", "orders", "late_rows")
-        counts.merge(added, sum_per_key, batch_id)
+        counts.merge(added, summed(), batch_id)
 
     dated = orders.withColumn("purchase_date", utc_day("order_purchase_timestamp"))
     drain(dated.where(F.col("purchase_date").isNotNull()), counts, count_batch, reread=True)

@@ -6,15 +6,13 @@ added to it under its batch number. No row is too late to count, and none counts
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quayside.functions.measures import MONEY_TOTAL, money_or_zero, total
 from quayside.functions.times import utc_day, utc_midnight
-from quayside.operators.dedup import sum_per_key
+from quayside.operators.combine import summed
 from quayside.operators.frequent import COUNTERS, shrink
 from quayside.operators.joins import lookup, union_all
 from quayside.plans.dimensions import product_categories
@@ -30,6 +28,17 @@ CATEGORY_REVENUE_SCHEMA = f"window_start timestamp, category string, lines bigin
 BALANCE_SCHEMA = f"order_id string, lines bigint, payments bigint, billed {MONEY_TOTAL}, paid {MONEY_TOTAL}"
 SUMMARY_SCHEMA = "column_name string, total_rows bigint, counters array<struct<weight: bigint, value: string>>"
 
+BALANCED = summed(
+    balance=f"CAST(billed - paid AS {MONEY_TOTAL})",
+    status="""CASE
+        WHEN lines = 0 THEN 'no_lines'
+        WHEN payments = 0 THEN 'unpaid'
+        WHEN billed = paid THEN 'settled'
+        WHEN billed > paid THEN 'underpaid'
+        ELSE 'overpaid'
+    END""",
+)
+
 
 def track_category_revenue(
     lines: DataFrame, dim_product: DataFrame, totals: KeyedTable, weeks: int = WINDOW_WEEKS
@@ -41,7 +50,7 @@ def track_category_revenue(
         weekly = batch.groupBy("product_id", "monday").agg(F.count("*").alias("lines"), total("price").alias("revenue"))
         starts = F.array(*(utc_midnight(F.date_sub("monday", 7 * back)) for back in range(weeks)))
         windowed = lookup(weekly, categories, "product_id").withColumn("window_start", F.explode(starts))
-        totals.merge(windowed.select("window_start", "category", "lines", "revenue"), sum_per_key, batch_id)
+        totals.merge(windowed.select("window_start", "category", "lines", "revenue"), summed(), batch_id)
 
     drain(lines.select("product_id", "price", F.trunc(utc_day(LANDED_AT), "week").alias("monday")), totals, add_batch)
 
@@ -54,19 +63,6 @@ def stream_category_revenue(spark: SparkSession, archive: str) -> DataFrame:
     return totals.read(if_absent=StructType.fromDDL(CATEGORY_REVENUE_SCHEMA))
 
 
-def _balanced(entries: DataFrame, key: Sequence[str]) -> DataFrame:
-    sums = sum_per_key(entries.drop("balance", "status"), key)
-    balance = (F.col("billed") - F.col("paid")).cast(MONEY_TOTAL)
-    status = (
-        F.when(F.col("lines") == 0, "no_lines")
-        .when(F.col("payments") == 0, "unpaid")
-        .when(balance == 0, "settled")
-        .when(balance > 0, "underpaid")
-        .otherwise("overpaid")
-    )
-    return sums.withColumns({"balance": balance, "status": status})
-
-
 def track_order_balances(lines: DataFrame, payments: DataFrame, balances: KeyedTable) -> None:
     """Keep what was billed and paid per order, whichever of the two streams brings its part first."""
     one, none, nothing = F.lit(1).cast("long"), F.lit(0).cast("long"), money_or_zero(F.lit(0))
@@ -75,7 +71,7 @@ def track_order_balances(lines: DataFrame, payments: DataFrame, balances: KeyedT
         payments.select("order_id", none, one, nothing, money_or_zero("payment_value"))
     )
     entries = entries.toDF("order_id", "lines", "payments", "billed", "paid").where(F.col("order_id").isNotNull())
-    drain(entries, balances, lambda batch, batch_id: balances.merge(batch, _balanced, batch_id))
+    drain(entries, balances, lambda batch, batch_id: balances.merge(batch, BALANCED, batch_id))
 
 
 def stream_order_balance(spark: SparkSession, archive: str) -> DataFrame:

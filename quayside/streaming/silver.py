@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from quayside.operators.expectations import rule_counters
 from quayside.operators.joins import union_all
-from quayside.plans.silver import REJECTED, SILVER
+from quayside.plans.catalog import kept_current
+from quayside.plans.silver import REJECTED, SILVER, SilverSpec
 from quayside.plans.warehouse import Warehouse
 from quayside.session import in_parallel, small_frame
 from quayside.sources.feeds import FEEDS, LANDED_AT, raw_schema, stream_raw
@@ -30,61 +31,100 @@ class RowCounts(NamedTuple):
     rows_warned: int = 0
 
 
-def refine(warehouse: Warehouse, feed: str, raw: DataFrame) -> RowCounts:
-    """Drain a stream of a feed's raw rows into its silver table.
+def refine(warehouse: Warehouse, feed: str, raw: DataFrame | None = None, spec: SilverSpec | None = None) -> RowCounts:
+    """Drain a stream of a feed's raw rows, by default its new bronze batches, into its silver table.
 
     Rows that a rule drops go to the feed's quarantine table with their raw text and reasons, and
     each rule's counts go to its metrics table. The silver batch is committed last, so wherever a
-    run stops, the next completes all three.
+    run stops, the next completes all three. ``spec`` takes the place of the feed's usual rules.
+
+    Bronze is followed by its batch numbers rather than its files, so it can be compacted or repaired
+    between runs.
     """
     silver, totals = warehouse.silver(feed), Counter()
 
     def refine_batch(batch: DataFrame, batch_id: int) -> None:
-        counts = silver.notes(batch_id) if silver.has(batch_id) else _store_batch(warehouse, feed, batch, batch_id)
-        totals.update({name: counts[name] for name in RowCounts._fields})
-
-    drain(raw, silver, refine_batch)
+        notes = silver.notes()
+        if batch_id > notes.get("stream_batch", -1):
+            place = {"stream_batch": batch_id}
+            if raw is None:
+                taken, arrived = notes.get("bronze_batch", -1), max(row.batch for row in batch.collect())
+                if arrived <= taken:
+                    return
+                place["bronze_batch"] = arrived
+                in_stream = Warehouse(batch.sparkSession, warehouse.root.path)
+                batch = in_stream.read_bronze(feed, range(taken + 1, arrived + 1))
+            notes = _store_batch(warehouse, feed, spec or SILVER[feed], batch, place)
+        totals.update({name: notes[name] for name in RowCounts._fields})
+
+    drain(warehouse.bronze(feed).arrivals() if raw is None else raw, silver, refine_batch)
     return RowCounts(**totals)
 
 
-def _store_batch(warehouse: Warehouse, feed: str, batch: DataFrame, batch_id: int) -> dict[str, int]:
+def _store_batch(warehouse: Warehouse, feed: str, spec: SilverSpec, batch: DataFrame, place: dict) -> dict[str, int]:
     """Convert, count and sort a batch into kept and dropped rows, all in a single pass over it."""
-    spec, silver, spark = SILVER[feed], warehouse.silver(feed), batch.sparkSession
+    silver, spark, batch_id = warehouse.silver(feed), batch.sparkSession, place["stream_batch"]
     staged, observation = silver.folder.staging(), Observation()
     checked = spec.checked(batch) if spec.rules else spec.typed(batch)
     checked = checked.observe(observation, *rule_counters(spec.rules))
     if not spec.rules:
         checked.write.parquet(staged.path)
-        silver.commit(staged, checked.schema, batch_id, **observation.get)
+        silver.commit(staged, checked.schema, silver.next_batch(), **place, **observation.get)
         return observation.get
 
     # With both files open at once, tasks need not sort their rows. The session is the stream's own.
     spark.conf.set("spark.sql.maxConcurrentOutputFileWriters", 3)
     checked.withColumn("_kept", F.isnull(REJECTED)).write.partitionBy("_kept").parquet(staged.path)
     counts = observation.get
-    warehouse.rule_metrics(feed).append(_metrics(spark, feed, batch_id, counts), batch_id)
+    warehouse.rule_metrics(feed).append(_metrics(spark, feed, spec, batch_id, counts), batch_id)
     if counts["rows_dropped"]:
         dropped = spark.read.schema(checked.schema).parquet((staged / "_kept=false").pattern)
         warehouse.quarantine(feed).append(dropped.select(f"{REJECTED}.*"), batch_id)
-    silver.commit(staged / "_kept=true", checked.drop(REJECTED).schema, batch_id, **counts)
+    silver.commit(staged / "_kept=true", checked.drop(REJECTED).schema, silver.next_batch(), **place, **counts)
     return counts
 
 
-def _metrics(spark: SparkSession, feed: str, batch_id: int | None, counts: dict) -> DataFrame:
-    failures = {rule: counts.get(f"failed_{rule.name}", 0) for rule in SILVER[feed].rules}
+def _metrics(spark: SparkSession, feed: str, spec: SilverSpec, batch_id: int | None, counts: dict) -> DataFrame:
+    failures = {rule: counts.get(f"failed_{rule.name}", 0) for rule in spec.rules}
     read = counts.get("rows_read", 0)
     rows = [(batch_id, feed, rule.name, rule.action, read - failed, failed) for rule, failed in failures.items()]
     return small_frame(spark, rows, METRICS_SCHEMA).coalesce(1)
 
 
-def refresh_silver(warehouse: Warehouse, feeds: Sequence[str] = tuple(FEEDS)) -> dict[str, RowCounts]:
+def refresh_silver(
+    warehouse: Warehouse, feeds: Sequence[str] = tuple(FEEDS), specs: Mapping[str, SilverSpec] = SILVER
+) -> dict[str, RowCounts]:
     """The silver job: refine the new bronze rows of all feeds side by side."""
-    return in_parallel(warehouse.spark, lambda feed: refine(warehouse, feed, warehouse.stream_bronze(feed)), feeds)
+    with kept_current(warehouse, "silver", "quarantine"):
+        return in_parallel(warehouse.spark, lambda feed: refine(warehouse, feed, spec=specs[feed]), feeds)
+
+
+def rebuild_silver(
+    warehouse: Warehouse, feed: str, spec: SilverSpec | None = None, raw: DataFrame | None = None
+) -> None:
+    """Judge all of a feed's bronze rows, or ``raw`` in their place, anew; for when its rules have changed.
+
+    The rule counts, the quarantine and last the silver table are each replaced in one step. The next
+    run takes only what reaches bronze afterwards. Rows that a replay had repaired are quarantined again.
+    """
+    spec, seen = spec or SILVER[feed], warehouse.bronze(feed).next_batch()
+    silver, quarantine, metrics = warehouse.silver(feed), warehouse.quarantine(feed), warehouse.rule_metrics(feed)
+    if not silver.batches():
+        refine(warehouse, feed, spec=spec)
+    raw = warehouse.read_bronze(feed, range(seen)) if raw is None else raw
+    # A run that stopped may have left counts and dropped rows of a batch that silver lacks.
+    last = max(silver.notes().get("stream_batch", -1), metrics.next_batch() - 1)
+    counts = spec.typed(raw).agg(*rule_counters(spec.rules)).first().asDict()
+    with kept_current(warehouse, "silver", "quarantine"):
+        metrics.revise(_metrics(warehouse.spark, feed, spec, last, counts), last)
+        if spec.rules or quarantine.batches():
+            quarantine.revise(spec.checked(raw).where(F.col(REJECTED).isNotNull()).select(f"{REJECTED}.*"), last)
+        silver.revise(spec.clean(raw), bronze_batch=seen - 1)
 
 
 def rule_totals(warehouse: Warehouse) -> DataFrame:
     """How many rows have passed and failed each silver rule, over all batches so far."""
-    zeros = [_metrics(warehouse.spark, feed, None, {}) for feed in CHECKED_FEEDS]
+    zeros = [_metrics(warehouse.spark, feed, SILVER[feed], None, {}) for feed in CHECKED_FEEDS]
     stored = [warehouse.rule_metrics(feed).read(at_least=zeros[0].schema) for feed in CHECKED_FEEDS]
     return (
         union_all(zeros + stored)

@@ -22,6 +22,8 @@ from quayside.sources.folders import Folder
 
 def sample_archive(scale: str) -> str:
     """One of the sample archives, such as 'sf0.01'."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("Set TEST_DATA_DIR to the folder that holds the sample archives.")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 

@@ -13,7 +13,7 @@ from quayside.plans.incremental import (
 from quayside.plans.mart import Mart
 from quayside.session import small_frame
 from quayside.sources.feeds import FEEDS, REPLAY, read_raw
-from quayside.sources.tables import KeyedTable, VersionedTable
+from quayside.sources.tables import AppendTable, KeyedTable, VersionedTable
 from tests.support import assert_rows, assert_same, database, rows, stopped_at, write_archive
 
 
@@ -101,9 +101,9 @@ def test_the_payment_backfill_reports_each_month(spark, odd_archive):
 
 
 def test_a_stopped_or_second_repair_changes_nothing(spark, folder, odd_archive):
-    table, raw = VersionedTable(folder), read_raw(spark, odd_archive, "order_items")
-    table.replace(raw)
-    with stopped_at("version="):
+    table, raw = AppendTable(folder), read_raw(spark, odd_archive, "order_items")
+    table.append(raw, 0)
+    with stopped_at("revision="):
         remove_replayed_rows(table, FEEDS["order_items"])
     assert_same(table.read(), raw)
     for _ in range(2):

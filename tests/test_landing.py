@@ -7,11 +7,12 @@ from random import Random
 import pytest
 
 from quayside.session import session_with
-from quayside.sources.csv_files import csv_records, inspect_csv, read_csv
+from quayside.sources.csv_files import csv_records
 from quayside.sources.folders import Folder
-from quayside.sources.landing import audit_field_counts, find_files, load_files
+from quayside.sources.landing import audit_field_counts, load_files, matching
 from quayside.sources.provenance import SOURCE
-from quayside.sources.tables import VersionedTable
+from quayside.sources.tables import AppendTable, VersionedTable
+from quayside.streaming.bronze import ingest
 from tests.support import assert_rows, rows
 
 FILE_NAME = f"{SOURCE}.file_name"
@@ -20,7 +21,7 @@ FILE_NAME = f"{SOURCE}.file_name"
 def random_csv(random: Random, records: int) -> str:
     endings = random.choice([["\n"], ["\r\n"], ["\n", "\r\n"]])
     pieces = ["a", "é", " ", "\t", ",", '"', "\\", "#", "\0", "\U0001f620"]
-    pieces += random.choice([[], ["\n", "\r\n"], ["\n", "\r\n", "\r"] if len(endings) == 1 else ["\ra"]])
+    pieces += random.choice([[], ["\n", "\r\n"], ["\n", "\r\n", "\r"]])
 
     def record(values) -> str:
         quoted = (
@@ -34,7 +35,7 @@ def random_csv(random: Random, records: int) -> str:
 
     header = random.sample(["a", "b", "c", "d"], random.randint(1, 4))
     widths = random.choices([len(header), len(header), 1, 5], k=records)
-    text = random.choice(["", "", "\ufeff", "\n"]) + record(header) + "".join(
+    text = random.choice(["", "", "\ufeff", "\n", "\r\n"]) + record(header) + "".join(
         record([value() for _ in range(n)]) for n in widths
     )
     return text.rstrip("\r\n") if random.random() < 0.3 else text
@@ -59,11 +60,16 @@ def test_values_bind_by_header_name_and_come_through_unchanged(folder, random_fi
         for fields in body
     ]
     assert_rows(load_files(folder, "feed").select(*"abcd", FILE_NAME), expected)
+    bronze = AppendTable.scratch(folder.spark, "test")
+    ingest(folder.path, "feed", bronze)
+    assert_rows(bronze.read().select(*"abcd", FILE_NAME), expected)
+    audited = audit_field_counts(folder, ["feed"], VersionedTable.scratch(folder.spark, "test"))
+    assert audited.groupBy().sum("records").first()[0] == len(expected)
 
 
 def test_records_keep_their_order_and_every_field(spark, folder, random_files):
     found = {name: [] for name in random_files}
-    for uri, _, fields in sorted(rows(csv_records(spark, find_files(folder, "*.csv")))):
+    for uri, _, fields in sorted(rows(csv_records(spark, matching(folder, "*.csv")))):
         found[uri.rpartition("/")[2]].append(fields)
     assert found == random_files
 
@@ -71,22 +77,18 @@ def test_records_keep_their_order_and_every_field(spark, folder, random_files):
 def test_a_large_file_of_one_line_records_is_split_among_tasks(spark, tmp_path):
     (tmp_path / "feed.csv").write_text("b,a\n" + "".join(f'"{n},",{n}\n' for n in range(5000)) + "b,a\n")
     small_splits = session_with(spark, {"spark.sql.files.maxPartitionBytes": 10_000})
-    loaded = load_files(Folder(small_splits, str(tmp_path)), "feed").select("a", "b")
+    loaded = load_files(Folder(small_splits, str(tmp_path)), "feed", one_line_records=True).select("a", "b")
     assert loaded.selectExpr("spark_partition_id()").distinct().count() > 4
     assert_rows(loaded, [*((str(n), f"{n},") for n in range(5000)), ("a", "b")])
 
 
-def test_oversized_multi_line_files_are_split_and_read_the_same(spark, folder, tmp_path):
-    random = Random(12)
-    for number in range(8):
-        (tmp_path / f"feed_{number}.csv").write_bytes(random_csv(random, 1500).encode())
-    (tmp_path / "feed_long.csv").write_text('a,"b\nc",d\n1,2,"' + "longer than a split\n\n" * 900 + '"\n3,4,5')
-    small_splits = session_with(
-        spark, {"spark.sql.files.maxPartitionBytes": 4000, "spark.sql.adaptive.coalescePartitions.enabled": False}
-    )
-    files, columns = inspect_csv(small_splits, find_files(folder, "*.csv")), {name: name for name in "abcd"}
-    assert sum(file.layout.multi_line for file in files) > 4
-    assert_rows(read_csv(small_splits, files, columns, task_bytes=1), rows(read_csv(spark, files, columns)))
+def test_a_file_reads_the_same_however_it_compares_to_a_split(spark, tmp_path):
+    values = ['a 5" screen' if number in (100, 990) else f"plain {number}" for number in range(1000)]
+    long_value = "longer than a split\n\n" * 900
+    (tmp_path / "feed.csv").write_text("a,b\n" + "".join(f"{value},x\n" for value in values) + f'"{long_value}",x')
+    for split_bytes in (4000, 2**27):
+        session = session_with(spark, {"spark.sql.files.maxPartitionBytes": split_bytes})
+        assert_rows(load_files(Folder(session, str(tmp_path)), "feed").select("a"), zip([*values, long_value]))
 
 
 def test_awkward_names_of_columns_and_files(folder, tmp_path):

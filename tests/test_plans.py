@@ -10,7 +10,7 @@ from quayside.plans.mart import GOLD_TABLES, Mart
 from quayside.reports.orders import order_fulfilment
 from quayside.reports.revenue import star_revenue
 from quayside.session import materialize, session_with, small_frame
-from tests.support import assert_same
+from tests.support import assert_same, write_archive
 
 
 @pytest.fixture
@@ -61,6 +61,16 @@ def test_a_flood_of_repeated_parents_is_spread_and_changes_no_result(at_scale):
     assert per_task.agg(F.max("count") / F.sum("count")).first()[0] < 0.25
 
 
+def test_a_fact_derived_on_the_fly_spreads_a_flooded_order_too(at_scale, tmp_path):
+    ids = ["flood" if number % 3 == 0 else str(number) for number in range(18_000)]
+    orders = [{"order_id": order, "customer_id": order, "order_status": "created"} for order in ids]
+    archive = write_archive(tmp_path, orders=orders, order_payments=[{"order_id": order} for order in set(ids)])
+    facts = Mart.of_archive(at_scale, archive).gold("fct_order_payments")
+    per_task = materialize(facts.withColumn("task", F.spark_partition_id()), "test").groupBy("task").count()
+    largest, whole = per_task.agg(F.max("count"), F.sum("count")).first()
+    assert whole == len(ids) and largest < 0.15 * whole
+
+
 @pytest.mark.parametrize("name", GOLD_TABLES)
 def test_gold_stays_in_the_jvm_and_broadcasts_only_the_calendar(at_scale, odd_archive, plan, name):
     text = plan(Mart.of_archive(at_scale, odd_archive).gold(name))

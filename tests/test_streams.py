@@ -16,6 +16,7 @@ from quayside.session import small_frame
 from quayside.sources.feeds import FEEDS, REPLAY, runs_at
 from quayside.sources.tables import AppendTable, VersionedTable
 from quayside.streaming.live import LiveTables
+from quayside.streaming.matching import LineMatcher
 from quayside.streaming.sales import approx_heavy_hitters, dominant_values, track_frequent_values
 from tests.support import assert_rows, assert_same, database, rows, stopped_at, write_archive
 
@@ -106,6 +107,19 @@ def test_lines_wait_exactly_the_limit_and_are_then_forgotten(spark, tmp_path):
     assert_rows(live.matched_lines.waiting.read().select("order_id"), [("still_waiting",), ("last",)])
 
 
+@pytest.mark.parametrize("files_per_batch", [1, 2])
+def test_matches_do_not_depend_on_how_a_run_is_cut_into_batches(spark, folder, odd_archive, files_per_batch):
+    mart, matcher = Mart.of_archive(spark, odd_archive), LineMatcher(AppendTable(folder / "matches"))
+    sources = {feed: AppendTable(folder / feed) for feed in ("order_items", "orders")}
+    for batch, run in enumerate(runs_at("2019-01-01", "2020-07-01")):
+        for feed, source in sources.items():
+            source.append(mart.silver(feed).where(run.new()).repartition(3), batch)
+        matcher.run(*(source.stream(files_per_batch=files_per_batch) for source in sources.values()))
+    assert matcher.waiting.read().count() < sources["order_items"].read().count() / 2
+    matcher.release()
+    assert_same(matcher.read(), database(odd_archive).sql(definition("lines_with_orders")))
+
+
 def test_a_small_summary_stays_within_its_error_bound(spark, folder):
     random, counters = Random(3), 20
     source, summaries, seen = AppendTable(folder / "source"), VersionedTable(folder / "summaries"), Counter()

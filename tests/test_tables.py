@@ -3,8 +3,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from quayside.operators.dedup import sum_per_key
+from quayside.operators.combine import summed
 from quayside.session import materialize, session_with, shared_folder, small_frame
+from quayside.sources import tables
 from quayside.sources.tables import AppendTable, KeyedTable, SchemaConflict, VersionedTable
 from tests.support import assert_rows, stopped_at
 
@@ -56,24 +57,46 @@ def test_replacing_parts_leaves_the_files_of_the_others_alone(folder, counts):
     assert table.superseded() == []
 
 
-def test_a_merge_applies_once_and_rewrites_only_its_buckets(folder, counts):
-    table = KeyedTable(folder, ["key"], buckets=4)
-    table.merge(counts(*((str(key), 1) for key in range(40)), (None, 1)), sum_per_key, 0)
-    before = set(table.read().inputFiles())
+def test_a_small_merge_applies_once_and_writes_little(spark, folder):
+    def entries(count):
+        return spark.range(count).selectExpr("IF(id = 0, NULL, md5(string(id))) AS key", "1L AS n")
+
+    table = KeyedTable(folder, ["key"])
+    table.merge(entries(200_000), summed(), 0)
+    before = folder.size()
     for _ in range(2):
-        KeyedTable(folder, ["key"], buckets=16).merge(counts((None, 2), (None, 3)), sum_per_key, 1)
-    assert_rows(table.read(), [*((str(key), 1) for key in range(40)), (None, 6)])
-    assert (len(before), len(before - set(table.read().inputFiles()))) == (4, 1)
+        table.merge(entries(1000), summed(), 1)
+    assert folder.size() - before < 0.01 * before
+    assert_rows(table.read().groupBy("n").count(), [(1, 199_000), (2, 1000)])
 
 
-def test_a_merge_that_touches_everything_may_change_the_bucket_count(folder, counts):
-    every_key = counts(*((str(key), 1) for key in range(40)))
-    for mark, buckets in enumerate((2, 5)):
-        KeyedTable(folder, ["key"], buckets).merge(every_key, sum_per_key, mark)
-    table = KeyedTable(folder, ["key"])
-    table.merge(counts(("7", 10)), sum_per_key, 2)
-    assert table.parts() == list("01234")
-    assert_rows(table.read(), [(str(key), 12 if key == 7 else 2) for key in range(40)])
+def test_changes_are_joined_when_many_and_folded_in_when_large(spark, folder, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_CHANGE_PARTS", 2)
+    table, parts = KeyedTable(folder, ["key"]), []
+    for mark, count in enumerate([5000, 1, 1, 1, 5000, 1]):
+        table.merge(spark.range(count).selectExpr("md5(string(id)) AS key", "1L AS n"), summed(twice="2 * n"), mark)
+        parts.append(len(table.parts()))
+    assert parts == [1, 2, 3, 2, 3, 1]
+    assert_rows(table.read().groupBy("n", "twice").count(), [(2, 4, 4999), (6, 12, 1)])
+
+
+def test_compaction_keeps_rows_and_batch_numbers_and_frees_the_old_folders(folder, counts):
+    table = AppendTable(folder)
+    for batch in range(9):
+        table.append(counts(("a", batch)).coalesce(1), batch)
+    with stopped_at("revision=1"):
+        table.compact()
+    assert len(table.read().inputFiles()) == 9
+    table.compact()
+    table.compact()
+    assert (table.generation(), len(table.read().inputFiles()), len(table.superseded())) == (1, 1, 9)
+    for batch in range(9, 12):
+        table.append(counts(("a", batch)).coalesce(1).withColumn("extra", F.lit("x")), batch)
+    assert table.spark.read.schema(table.schema()).parquet(table.pattern()).count() == 12
+    table.compact(file_bytes=500)
+    assert [(revision.first, revision.last) for revision in table.revisions()] == [(0, 8), (9, 11)]
+    expected = [("a", 7, None, 7), ("a", 8, None, 8), ("a", 9, "x", 9)]
+    assert_rows(table.read(batches=range(7, 10), numbered=True), expected)
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark, counts):
