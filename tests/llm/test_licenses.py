@@ -33,7 +33,8 @@ HELD_OUT = {
 @pytest.fixture(scope="module")
 def model(corpus):
     random = Random(11)
-    return fit_license_model(corpus((n, f"The {prose(random, 30)} It is of this {prose(random, 9)}") for n in range(300)))
+    texts = (f"The {prose(random, 30)} It is of this {prose(random, 9)}" for _ in range(300))
+    return fit_license_model(corpus(enumerate(texts)))
 
 
 def test_families_of_notices_in_unseen_wording(corpus, model):

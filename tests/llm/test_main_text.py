@@ -42,14 +42,15 @@ PAGES = {
         f'<form><p>{OTHER}</p></form><section class="comments"><article>{OTHER}</article></section>{MENU}</article>',
         TEXT,
     ),
-    "teasers beside the article": (f"<article>{BODY}</article><div><article><h2>More</h2><p>Short.</article></div>", TEXT),
+    "teasers": (f"<article>{BODY}</article><div><article><h2>More</h2><p>Short.</article></div>", TEXT),
     "lists, tables and a lone link": (
         f'<article><p>{ONE}<p><a href="/">A link</a><h2>Part</h2><ul><li>x<li>y</ul><table><tr><td>1<td>2</table>'
         f"<pre>a\n  b</pre><p>{TWO}</article>",
         f"{ONE} A link Part x y 1 2 a b {TWO}",
     ),
     "references and inline tags": (
-        "<article><p>\n A&amp;B&nbsp;&#x1F620; &lt;p&gt; un<b>bro</i>ken<br>line<!-- no --> <![x]>end.</p>Tail.</article>",
+        "<article><p>\n A&amp;B&nbsp;&#x1F620; &lt;p&gt; un<b>bro</i>ken<br>line"
+        "<!-- no --> <![x]>end.</p>Tail.</article>",
         "A&B \U0001f620 <p> unbroken line end. Tail.",
     ),
     "only furniture": (f"<nav>{MENU}</nav><article></article><footer>{OTHER}</footer>", ""),

@@ -82,7 +82,7 @@ def test_instructions_meet_all_three_limits(spark, tokenizer, plain_ids):
 
 def test_the_order_in_which_rows_reach_a_task_does_not_matter(corpus, tokenizer):
     docs = [(n, "All of one length.") for n in range(50)]
-    forward, backward = (pack_examples(corpus(order).coalesce(1), tokenizer, Limits(32)) for order in (docs, docs[::-1]))
+    forward, backward = (pack_examples(corpus(one).coalesce(1), tokenizer, Limits(32)) for one in (docs, docs[::-1]))
     assert rows(forward) == rows(backward)
 
 
