@@ -43,22 +43,24 @@ def order_keys(
     dim_date: DataFrame,
     dim_customer: DataFrame | None = None,
     multiplying: Lookup = lookup,
+    also: Sequence[str] = (),
 ) -> DataFrame:
     """Each order row's status, customer key and date key, resolved once for all three facts.
 
     An order's ``customer_id`` is issued per order, so the person is reached through the customer
     records. Without a stored dimension to look persons up in, their key is computed directly: a
     dimension built from the same records would hold every one of them under just that key.
+    ``also`` names further columns of the dimension to bring along.
     """
     buyers = customers.select("customer_id", "customer_unique_id")
     if dim_customer is None:
         known = F.col("customer_unique_id").isNotNull()
         buyers = buyers.withColumn("sk_customer", F.when(known, surrogate_key("customer_unique_id")))
     else:
-        buyers = lookup(buyers, dim_customer.select("customer_unique_id", "sk_customer"), "customer_unique_id")
+        buyers = lookup(buyers, dim_customer.select("customer_unique_id", "sk_customer", *also), "customer_unique_id")
     placed = orders.select("order_id", "customer_id", "order_status", "order_purchase_timestamp")
     dated = with_date_key(placed, F.col("order_purchase_timestamp"), dim_date)
-    return multiplying(dated, buyers, "customer_id").select("order_id", "order_status", "sk_customer", "sk_date")
+    return multiplying(dated, buyers, "customer_id").select("order_id", "order_status", "sk_customer", "sk_date", *also)
 
 
 def item_facts(

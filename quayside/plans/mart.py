@@ -13,6 +13,7 @@ from quayside.plans import dimensions, facts
 from quayside.plans.dimensions import CALENDAR
 from quayside.plans.silver import SILVER
 from quayside.plans.warehouse import Warehouse
+from quayside.session import materialize
 from quayside.sources.feeds import read_raw
 from quayside.sources.tables import VersionedTable
 
@@ -117,6 +118,12 @@ class Mart:
             self._gold[name] = self.stored[name].read() if name in self.stored else self.build(name)
         return self._gold[name]
 
+    def sharing_order_keys(self) -> Mart:
+        """This view, for a reader of several facts: where they are derived, orders are resolved only once."""
+        if not self.stored.keys() >= set(FACTS):
+            self._gold["order_keys"] = materialize(self.gold("order_keys"), "order-keys")
+        return self
+
     def build(self, name: str) -> DataFrame:
         """The plan that computes a gold table, or the facts' shared 'order_keys', afresh from its inputs."""
         silver, gold = self.silver, self.gold

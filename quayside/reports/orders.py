@@ -43,7 +43,7 @@ def order_drill_across(spark: SparkSession, location: str) -> DataFrame:
 
     The three facts are stacked and summed up together rather than joined, which would multiply them.
     """
-    mart = Mart.open(spark, location)
+    mart = Mart.open(spark, location).sharing_order_keys()
     facts = [
         mart.gold("fct_order_items").selectExpr("order_id", "1 AS line", "price", "freight_value"),
         mart.gold("fct_order_payments").selectExpr("order_id", "1 AS payment", "payment_value", "payment_type"),

@@ -12,7 +12,7 @@ from quayside.operators.joins import lookup
 from quayside.plans.dimensions import PERSON
 from quayside.plans.mart import Mart
 from quayside.plans.snapshot import customer_history
-from quayside.reports.star import with_category, with_customer, with_seller
+from quayside.reports.star import described_lines, with_customer, with_seller
 
 # Fifty-two weeks, so that a day is compared with the same weekday.
 DAYS_TO_YEAR_BEFORE = 364
@@ -20,12 +20,12 @@ DAYS_TO_YEAR_BEFORE = 364
 
 def monthly_revenue(mart: Mart) -> DataFrame:
     """Lines, orders, revenue and freight by month, customer state and product category."""
-    lines = with_category(with_customer(mart.gold("fct_order_items"), mart, "state"), mart)
+    lines, copies = described_lines(mart), F.col("copies")
     return lines.groupBy(F.year("sk_date").alias("year"), F.month("sk_date").alias("month"), "state", "category").agg(
-        F.count("*").alias("lines"),
+        F.sum(copies).alias("lines"),
         F.count_distinct("order_id").alias("orders"),
-        total("price").alias("revenue"),
-        total("freight_value").alias("freight"),
+        total(F.col("price") * copies).alias("revenue"),
+        total(F.col("freight_value") * copies).alias("freight"),
     )
 
 

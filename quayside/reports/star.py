@@ -1,4 +1,4 @@
-"""The joins from facts to dimensions that reports share. None of them changes the number of rows."""
+"""The joins from facts to dimensions that reports share. None of them multiplies a fact row."""
 
 from __future__ import annotations
 
@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from quayside.functions.measures import valid_score
 from quayside.operators.joins import lookup
 from quayside.plans.dimensions import product_categories
+from quayside.plans.facts import order_keys
 from quayside.plans.mart import Mart
+from quayside.sources.feeds import FEEDS
 
 
 def with_customer(facts: DataFrame, mart: Mart, *attributes) -> DataFrame:
@@ -26,6 +28,23 @@ def with_category(facts: DataFrame, mart: Mart) -> DataFrame:
     return lookup(facts, product_categories(mart.gold("dim_product")), "sk_product")
 
 
+def described_lines(mart: Mart) -> DataFrame:
+    """The order line fact with each line's customer ``state`` and product ``category``, and its number of ``copies``.
+
+    Where the fact is not stored, both attributes come along with the joins that would make its keys,
+    so the lines are shuffled twice instead of four times, and repeated products multiply no rows.
+    """
+    if "fct_order_items" in mart.stored:
+        described = with_category(with_customer(mart.gold("fct_order_items"), mart, "state"), mart)
+        return described.withColumn("copies", F.lit(1))
+    parents = mart.silver("orders"), mart.silver("customers"), mart.gold("dim_date"), mart.gold("dim_customer")
+    keys = order_keys(*parents, mart.multiplying, also=["state"])
+    products = mart.gold("dim_product").groupBy("product_id")
+    products = products.agg(F.min("english_category_name").alias("category"), F.count("*").alias("copies"))
+    lines = mart.multiplying(mart.silver("order_items").select(*FEEDS["order_items"]), keys, "order_id")
+    return lookup(lines, products, "product_id").fillna(1, "copies")
+
+
 def order_scores(mart: Mart) -> DataFrame:
     """One ``order_score`` per reviewed order: the mean of its reviews that are on the scale."""
     return mart.gold("fct_order_reviews").groupBy("order_id").agg(F.avg(valid_score()).alias("order_score"))

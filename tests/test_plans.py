@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quayside.operators.joins import lookup, lookup_flooded
 from quayside.plans.mart import GOLD_TABLES, Mart
-from quayside.reports.orders import order_fulfilment
+from quayside.reports.orders import order_drill_across, order_fulfilment
 from quayside.reports.revenue import star_revenue
 from quayside.session import materialize, session_with, small_frame
 from tests.support import assert_same, write_archive
@@ -86,3 +86,9 @@ def test_reports_read_only_the_tables_and_columns_they_need(at_scale, odd_archiv
     scans = [line for line in plan(star_revenue(at_scale, odd_archive)).splitlines() if "FileScan" in line]
     assert scans and not re.search("raw_sellers|raw_geolocation|order_approved_at|order_item_id", "".join(scans))
     assert "raw_customers" not in plan(order_fulfilment(at_scale, odd_archive))
+
+
+def test_reports_over_an_archive_resolve_each_parent_once(at_scale, odd_archive, plan):
+    revenue = plan(star_revenue(at_scale, odd_archive))
+    assert revenue.count("Exchange hash") <= 14 and revenue.count("raw_products") == 1
+    assert "raw_orders" not in plan(order_drill_across(at_scale, odd_archive))
