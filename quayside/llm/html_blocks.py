@@ -6,6 +6,7 @@ import re
 from collections import defaultdict
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 BLOCK_TAGS = HEADINGS | frozenset(
@@ -57,18 +58,26 @@ class Block:
     link_share: float
 
 
-def read_page(html: str) -> tuple[list[Element], list[Block]]:
-    """The elements, each after its parent, and the blocks in page order, with single spaces and no references."""
+class Page(NamedTuple):
+    """Each element follows its parent, and blocks are in page order. Texts have single spaces and no references."""
+
+    title: str
+    elements: list[Element]
+    blocks: list[Block]
+
+
+def read_page(html: str) -> Page:
     reader = _PageReader()
     reader.feed(html)
     reader.close()
     reader.end_block()
-    return reader.elements, reader.blocks
+    return Page(" ".join(reader.title.split()), reader.elements, reader.blocks)
 
 
 class _PageReader(HTMLParser):
     def __init__(self):
         super().__init__()
+        self.title = ""
         self.elements = [Element("html")]
         self.blocks: list[Block] = []
         self._open = self.elements[:]
@@ -105,6 +114,8 @@ class _PageReader(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         element = self._open[-1]
+        if element.tag == "title" and not self.title:
+            self.title = data
         if element.unread:
             return
         self._parts.append(data)

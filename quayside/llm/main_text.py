@@ -15,7 +15,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Hashable, Iterator
+from collections.abc import Container, Hashable, Iterator
 from functools import partial
 
 import numpy as np
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from quayside.llm.batches import each_value
 from quayside.llm.corpus import labelled_sample, utf8
-from quayside.llm.html_blocks import HEADINGS, Block, Element, read_page
+from quayside.llm.html_blocks import HEADINGS, Block, Element, Page, read_page
 from quayside.llm.logistic import fit_logistic
 from quayside.llm.mincut import source_side
 
@@ -41,6 +41,10 @@ CONTENT_NAMES = frozenset("article content entry main post story".split())
 PROSE_TAGS = frozenset(("blockquote", "p", "pre"))
 NOTICE = re.compile(r"©|\b(?:cookies|newsletter|privacy policy|sponsored|advertisement)\b", re.IGNORECASE)
 MAX_NOTICE_CHARS = 300
+EXTRAS_HEADING = re.compile(
+    r"(?:\d+ |reader )?(?:comments?|replies|responses|related(?: \w+)?|leave a (?:comment|reply))[\W\d]*", re.IGNORECASE
+)
+MIN_TITLE_CHARS = 12
 
 # Where fitting starts, and what it falls back on for a corpus without telling markup.
 PRIOR_WEIGHTS = {
@@ -61,7 +65,8 @@ IN_FURNITURE, IN_CONTENT, BESIDE_CONTENT, AS_HEADLINE = -20.0, 3.0, -3.0, 6.0
 # What it costs, in the same unit, to part consecutive blocks, and consecutive blocks of one parent.
 ADJACENCY_COST, SIBLING_COST = 0.4, 1.2
 CAPACITY_PER_UNIT = 100
-# The text that follows the headline counts so many times when the main flow is chosen.
+# When the main flow is chosen, the one under the headline counts so many times more for each of its first two
+# paragraphs.
 HEADLINE_PULL = 8
 
 
@@ -92,6 +97,10 @@ def _furniture(elements: list[Element], blocks: list[Block]) -> set[Element]:
     headlines = {one for one in elements if one.tag == "h1"}
     around_main = _with_ancestors(elements, {one for one in elements if one.tag == "main"} | headlines & in_content)
     around_headline = _with_ancestors(elements, headlines or {one for one in elements if one.tag == "article"} - marked)
+    for parent, first in {block.element.parent: block for block in reversed(blocks)}.items():
+        if first.element.tag in HEADINGS and EXTRAS_HEADING.fullmatch(first.text):
+            if parent.tag in ("div", "section") and parent not in around_headline:
+                marked.add(parent)
 
     chars: Counter[Element | None] = Counter()
     for block in blocks:
@@ -117,15 +126,40 @@ def _flow(container: Element) -> Hashable:
     return (container.parent, container.tag, container.style_class) if is_styled else container
 
 
-def _describe(elements: list[Element], blocks: list[Block]) -> tuple[np.ndarray, np.ndarray]:
+def _ends_sentence(block: Block) -> bool:
+    return block.text[-1] in ".!?。"
+
+
+def _headlines(title: str, blocks: list[Block]) -> dict[Hashable, Block]:
+    """Each ``h1``, or block that repeats the title, by the flow of the first paragraph from there on."""
+    found, headline = {}, None
+    for block in blocks:
+        shared = min(len(title), len(block.text))
+        if block.element.tag == "h1" or shared >= MIN_TITLE_CHARS and title[:shared] == block.text[:shared]:
+            headline = block if block.element.tag in HEADINGS else headline or block
+        if headline and block.element.tag not in HEADINGS and _ends_sentence(block) and block.link_share < 0.5:
+            found.setdefault(_flow(_container(block)), headline)
+            headline = None
+    return found
+
+
+def _main_flow(blocks: list[Block], headed: Container[Hashable]) -> Hashable:
+    """The flow with the most text outside links."""
+    sizes, paragraphs = Counter(), Counter()
+    for block in blocks:
+        flow = _flow(_container(block))
+        sizes[flow] += len(block.text) * (1 - block.link_share)
+        paragraphs[flow] += flow in headed and _ends_sentence(block)
+    return max(sizes, key=lambda flow: sizes[flow] * HEADLINE_PULL ** min(paragraphs[flow], 2), default=None)
+
+
+def _describe(page: Page) -> tuple[np.ndarray, np.ndarray]:
     """For each block its features, in the order of ``PRIOR_WEIGHTS``, and the evidence of the markup."""
+    title, elements, blocks = page
     furniture = _furniture(elements, blocks)
     free = [block for block in blocks if block.holder not in furniture]
-    sizes: Counter[Hashable] = Counter()
-    for block in free:
-        sizes[_flow(_container(block))] += len(block.text) * (1 - block.link_share)
-    headlines = {_flow(_container(after)): block for block, after in zip(free, free[1:]) if block.element.tag == "h1"}
-    main = max(sizes, key=lambda flow: sizes[flow] * (HEADLINE_PULL if flow in headlines else 1), default=None)
+    headlines = _headlines(title, free)
+    main = _main_flow(free, headlines)
     containers = {container for container in map(_container, free) if _flow(container) == main}
     in_main_flow = _with_descendants(elements, containers)
 
@@ -144,7 +178,7 @@ def _describe(elements: list[Element], blocks: list[Block]) -> tuple[np.ndarray,
     def features(block: Block) -> tuple[float, ...]:
         text, tag = block.text, block.element.tag
         is_notice = len(text) <= MAX_NOTICE_CHARS and bool(NOTICE.search(text))
-        shape = math.log(text.count(" ") + 2), block.link_share, text[-1] in ".!?。"
+        shape = math.log(text.count(" ") + 2), block.link_share, _ends_sentence(block)
         return 1.0, *shape, tag in PROSE_TAGS, tag in HEADINGS, block.element in in_main_flow, is_notice
 
     return np.reshape(list(map(features, blocks)), (-1, len(PRIOR_WEIGHTS))), np.array(list(map(evidence, blocks)))
@@ -162,8 +196,8 @@ def _smoothness_edges(blocks: list[Block]) -> Iterator[tuple[int, int, int]]:
 
 def main_text(html: bytes, weights: np.ndarray) -> str:
     """The content blocks of one page in UTF-8, joined by single spaces."""
-    elements, blocks = read_page(html.decode(errors="replace"))
-    features, evidence = _describe(elements, blocks)
+    page = read_page(html.decode(errors="replace"))
+    blocks, (features, evidence) = page.blocks, _describe(page)
     preferences = np.rint((features @ weights + evidence) * CAPACITY_PER_UNIT).astype(int).tolist()
     # A page draws the line around its furniture itself, so cutting there is free.
     apart = (evidence == IN_FURNITURE).tolist()
@@ -173,7 +207,7 @@ def main_text(html: bytes, weights: np.ndarray) -> str:
 
 def _marked_blocks(html: bytes) -> list[np.ndarray]:
     """Features, rounded so that there are few distinct rows, and label of the blocks that markup speaks about."""
-    features, evidence = _describe(*read_page(html.decode(errors="replace")))
+    features, evidence = _describe(read_page(html.decode(errors="replace")))
     return list(np.column_stack([features.round(1), evidence > 0])[evidence != 0])
 
 

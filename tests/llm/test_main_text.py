@@ -35,6 +35,20 @@ PAGES = {
         f'<div class="e">{MENU}<p>We use cookies.</p></div><div>© Example</div>',
         TEXT,
     ),
+    "a short article known only by the title": (
+        f"<title>A few words of news</title><div><p>A few words of news today.<p>That is all there is to say.</div>"
+        f"<div>{COMMENTS}</div>",
+        "A few words of news today. That is all there is to say.",
+    ),
+    "comments known only by their heading": (
+        f"<main><div>{BODY}</div><div><h3>Comments (3)</h3>{COMMENTS}</div></main>",
+        TEXT,
+    ),
+    "a byline between headline and text": (
+        f'<div class="t"><h1>Title</h1></div><div><a href="/">By Ann</a></div><div class="u"><p>{ONE}<p>So.<p>{TWO}'
+        f"</div><div>{COMMENTS}</div>",
+        TEXT,
+    ),
     "table layout": (f"<table><tr><td>{MENU}<td>{BODY}<tr><td>© Example</table>", TEXT),
     "form around the page": (f"<form>{MENU}<div>{BODY}</div><button>Send</button></form>", TEXT),
     "furniture inside the article": (
