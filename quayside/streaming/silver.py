@@ -48,6 +48,8 @@ def refine(warehouse: Warehouse, feed: str, raw: DataFrame | None = None, spec:
         if batch_id > notes.get("stream_batch", -1):
             place = {"stream_batch": batch_id}
             if raw is None:
+                if notes and "bronze_batch" not in notes:
+                    raise RuntimeError(f"Silver {feed} does not say how far it has read bronze. Rebuild it once.")
                 taken, arrived = notes.get("bronze_batch", -1), max(row.batch for row in batch.collect())
                 if arrived <= taken:
                     return
