@@ -24,7 +24,7 @@ from tests.support import assert_rows, assert_same, database, deliver, rows, sto
 def warehouse(spark, tmp_path_factory):
     """The odd feeds loaded in three runs, the second of which is stopped in gold and started again."""
     root = tmp_path_factory.mktemp("load")
-    warehouse, landing, waiting = Warehouse(spark, str(root / "warehouse")), root / "landing", odd_feeds()
+    warehouse, landing, waiting = Warehouse(spark, str(root / "warehouse"), "all_"), root / "landing", odd_feeds()
     for run in REPLAY:
 
         def is_due(row: dict) -> bool:
@@ -79,10 +79,11 @@ def test_audits_read_a_warehouse_like_an_archive(spark, warehouse, expected):
 def test_the_report_and_sql_commands(spark, warehouse, expected, tmp_path):
     assert main(["report", warehouse.root.path, "revenue_by_historic_state", "--output", str(tmp_path / "report")]) == 0
     assert_same(spark.read.parquet(str(tmp_path / "report")), expected("revenue_by_historic_state"))
-    assert main(["sql", warehouse.root.path, "SELECT * FROM gold.dim_seller", "--output", str(tmp_path / "sql")]) == 0
+    query = ["SELECT * FROM asked_gold.dim_seller", "--register", "asked_"]
+    assert main(["sql", warehouse.root.path, *query, "--output", str(tmp_path / "sql")]) == 0
     assert_same(spark.read.parquet(str(tmp_path / "sql")), expected("dim_seller"))
-    assert_same(spark.table("snapshots.snap_dim_customers"), expected("customer_snapshot"))
-    assert_same(spark.table("silver.order_items").select("price"), expected("silver_order_items").select("price"))
+    assert_same(spark.table("all_snapshots.snap_dim_customers"), expected("customer_snapshot"))
+    assert_same(spark.table("all_silver.order_items").select("price"), expected("silver_order_items").select("price"))
 
 
 def test_the_check_and_superseded_commands(warehouse, capsys):
@@ -119,6 +120,8 @@ def test_the_catalog_follows_new_rows_and_columns(spark, folder):
         warehouse.bronze("sellers").append(small_frame(spark, [("x",)], f"{column} string"), batch)
         catalog.register(warehouse, "dev_")
     assert_rows(spark.table("dev_bronze.sellers"), [("x", None), (None, "x")])
+    with pytest.raises(catalog.NamespaceTaken):
+        catalog.register(Warehouse.scratch(spark), "dev_")
 
 
 def test_a_gated_load_starts_empty_and_fails_on_bad_data(spark, tmp_path):
