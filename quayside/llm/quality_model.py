@@ -69,7 +69,7 @@ def fit_quality_model(
 ) -> Forest:
     """Fit on the texts of at most ``max_rows`` documents that ``labels`` (``doc_id``, ``label`` 0 or 1) names.
 
-    The statistics are computed on the cluster, and only they reach the driver program. An id with
+    The statistics are computed on the cluster, and only they are collected. An id with
     several texts counts once. Null labels are ignored; without any label every score is one half.
     """
     sample = labelled_sample(docs, labels, max_rows)

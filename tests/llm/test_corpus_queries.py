@@ -1,17 +1,24 @@
 """The production settings on the sample tables, and the pipeline. The planted address is made up."""
 
+import zlib
+from hashlib import sha256
 from pathlib import Path
 from random import Random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from quayside.llm import queries
 from quayside.llm.corpus import read_table
 from quayside.session import materialize, small_frame
+from tests.llm.test_line_rules import MEASURES, plain_measures
+from tests.llm.test_pii import PLAIN_RULES, plain_spans
+from tests.llm.test_simhash import plain_simhash
 from tests.llm.texts import ODD_ROWS, prose
-from tests.support import rows, sample_archive
+from tests.support import assert_rows, rows, sample_archive
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -35,6 +42,22 @@ def test_held_out_labels_change_no_score(spark, tmp_path, query, folds, fold):
     assert rows(query(spark, str(tmp_path))) == rows(query(spark, folder))
 
 
+def test_digests_of_the_sample_equal_brute_force(spark, tokenizer):
+    folder, whole = sample_archive("sf0.001"), Tokenizer.from_str(tokenizer)
+    hashes, measures, finds, pieces = [], [], [], []
+    for doc_id, text in rows(read_table(spark, folder, "documents").select("doc_id", "text")):
+        spans, ids = plain_spans(text), np.array([*whole.encode(text, add_special_tokens=False).ids, 1], "<u4")
+        digest = sha256(",".join("{kind}:{start}:{end}".format(**span) for span in spans).encode()).hexdigest()
+        hashes.append((doc_id, f"{plain_simhash(text) % 2**64:016x}"))
+        measures.append((doc_id, *plain_measures(text)))
+        finds.append((doc_id, *(sum(span["kind"] == kind for span in spans) for kind in PLAIN_RULES), digest))
+        pieces += [(doc_id, at, zlib.crc32(ids[at : at + 2048]), len(ids)) for at in range(0, len(ids), 2048)]
+    assert_rows(queries.simhash_groups(spark, folder).drop("component_id"), hashes)
+    assert_rows(queries.line_rule_verdicts(spark, folder).select("doc_id", *MEASURES), measures)
+    assert_rows(queries.personal_data(spark, folder).drop("spans"), finds)
+    assert_rows(queries.packed_documents(spark, folder).select("doc_id", "start", "ids_crc32", "doc_tokens"), pieces)
+
+
 def test_each_stage_works_on_what_the_one_before_kept(spark):
     random, folder = Random(18), sample_archive("sf0.001")
     texts = [prose(random, 90) + " Write to someone@example.org." for _ in range(120)]

@@ -94,7 +94,8 @@ def test_exactly_one_row_of_each_group_stays_with_its_columns(corpus, documents,
     docs = corpus(documents).withColumns({"key": F.lit("k"), "Copy": F.lit(7)})
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert_rows(kept.drop("text"), [(first, "k", 7) for first in {first for _, _, first in expected}])
+    # The two unrelated texts under id 905 are two groups of one name.
+    assert_rows(kept.drop("text"), [(first, "k", 7) for first in (*{first for _, _, first in expected}, 905)])
 
 
 def test_no_rows(corpus):
