@@ -44,6 +44,12 @@ def lookup(
     return joined.drop(KEY_HASH, *renamed.values())
 
 
+def fits_a_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of the size, from the files behind ``rows``, is within its limit for broadcasts."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
 def flooded_keys(keys: DataFrame, flood_rows: int = FLOOD_ROWS) -> DataFrame:
     """The values of one column that fill about ``flood_rows`` rows or more, with their ``count`` in a sample."""
     sample = keys.dropna().sample(min(FLOOD_SAMPLE_ROWS / flood_rows, 1.0), seed=0)

@@ -8,7 +8,7 @@ from functools import cache, cached_property, partial
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from quayside.operators.calendar import Calendar
-from quayside.operators.joins import Lookup, flooded_keys, lookup, lookup_flooded, union_all
+from quayside.operators.joins import Lookup, fits_a_broadcast, flooded_keys, lookup, lookup_flooded, union_all
 from quayside.plans import dimensions, facts
 from quayside.plans.dimensions import CALENDAR
 from quayside.plans.silver import SILVER
@@ -109,9 +109,9 @@ class Mart:
 
     @cached_property
     def multiplying(self) -> Lookup:
-        """The join for parents that may repeat. One look at a sample of their keys tells if any came in a flood."""
+        """The join for parents that may repeat. Unless they are few, a sample tells if any key came in a flood."""
         keys = union_all(self.silver(feed).select(key).toDF("key") for feed, key in PARENT_KEYS.items())
-        return lookup if flooded_keys(keys).isEmpty() else lookup_flooded
+        return lookup if fits_a_broadcast(keys) or flooded_keys(keys).isEmpty() else lookup_flooded
 
     def gold(self, name: str) -> DataFrame:
         if name not in self._gold:
