@@ -8,11 +8,22 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+BATCH_SIZE_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session send Python 2 MB at a time, unless it has a size of its own.
+
+    A batch is held several times outside the executor's heap, and by default it can reach 64 MB.
+    """
+    if spark.conf.get(BATCH_SIZE_SETTING, None) is None:
+        spark.conf.set(BATCH_SIZE_SETTING, str(2 << 20))
+
 
 def each_value(function: Callable, returns: str) -> Callable[[Column], Column]:
     """``function`` as a column function. Values arrive in Arrow batches and are unpacked one at a time."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.llm.batches import use_small_batches
 from quayside.llm.corpus import read_table
 from quayside.llm.domains import DomainClassifier, fit_domain_classifier
 from quayside.llm.licenses import fit_license_model, scan_licenses
@@ -78,6 +79,7 @@ def language_classifier(docs: DataFrame, labels: DataFrame) -> DomainClassifier:
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's rate and copies in a corpus of the same size with set language shares and flatter sources."""
+    use_small_batches(spark)
     docs = read_table(spark, folder, "documents")
     classifier = language_classifier(docs, read_table(spark, folder, "labels"))
     known = {name: F.col("posteriors")[at] for at, name in enumerate(classifier.domains)}
@@ -111,12 +113,8 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
-def piece_index(pieces: DataFrame) -> DataFrame:
-    """Packed pieces with a checksum in place of their ids."""
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "loss_tokens")
-
-
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Where each piece of each document lies in the sequences of 2,048 tokens."""
-    return piece_index(pack_examples(_texts(spark, folder), read_tokenizer()))
+    """Where each piece of each document lies in the sequences of 2,048 tokens, with a checksum of its ids."""
+    use_small_batches(spark)
+    pieces, checksum = pack_examples(_texts(spark, folder), read_tokenizer()), F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "loss_tokens")

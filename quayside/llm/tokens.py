@@ -16,6 +16,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -23,9 +24,11 @@ from quayside.llm.batches import byte_sizes, flat_bytes, portions
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
-PORTION_BYTES = 1 << 22
-REMEMBERED_BYTES = 80 << 20
-ENTRY_BYTES = 130
+PORTION_BYTES = 1 << 21
+REMEMBERED_FRAGMENTS = 600_000
+REMEMBERED_BYTES = 64 << 20
+# The tokenizer gets so many bytes at once, counting its overhead for each fragment.
+ENCODED_BYTES, FRAGMENT_OVERHEAD = 1 << 19, 128
 PUNCTUATION = ".,;:!?"
 
 
@@ -47,8 +50,10 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._may_cut = self._safe_cuts()
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        self._forget()
+
+    def _forget(self) -> None:
+        self._fragments = self._ids = pa.array([], pa.large_binary())
 
     def _safe_cuts(self) -> np.ndarray:
         """For each pair of bytes: 1 if a text may be cut before the pair, 2 if within it, else 0."""
@@ -80,17 +85,22 @@ class Encoder:
             buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
             fragments = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
             ids, ends = flat_bytes(self._encode_distinct(fragments.dictionary).take(fragments.indices))
+            pa.default_memory_pool().release_unused()
             yield from np.split(ids.view(ID_TYPE), ends[np.searchsorted(cuts, offsets[1:-1])] // ID_TYPE.itemsize)
 
     def _encode_distinct(self, distinct: pa.Array) -> pa.Array:
-        if self._known_bytes > REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        fragments = distinct.to_numpy(zero_copy_only=False)
-        new = [fragment for fragment in fragments if fragment not in self._known]
-        sizes = np.fromiter(map(len, new), np.int64, len(new)) + ENTRY_BYTES
-        for part in portions(sizes, PORTION_BYTES // 4):
-            texts = [fragment.decode(errors="replace") for fragment in new[part]]
+        if len(self._ids) > REMEMBERED_FRAGMENTS or self._fragments.nbytes + self._ids.nbytes > REMEMBERED_BYTES:
+            self._forget()
+        known = pc.index_in(self._fragments, distinct).fill_null(-1).to_numpy()
+        places = np.full(len(distinct), -1)
+        places[known[known >= 0]] = np.flatnonzero(known >= 0)
+        new = distinct.filter(places < 0)
+        places[places < 0] = len(self._ids) + np.arange(len(new))
+
+        ids = [self._ids]
+        for part in portions(byte_sizes(new) + FRAGMENT_OVERHEAD, ENCODED_BYTES):
+            texts = [fragment.decode(errors="replace") for fragment in new[part].to_numpy(zero_copy_only=False)]
             encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            self._known.update(zip(new[part], [struct.pack(f"<{len(one)}I", *one.ids) for one in encodings]))
-        self._known_bytes += sizes.sum()
-        return pa.array([self._known[fragment] for fragment in fragments], pa.large_binary())
+            ids.append(pa.array([struct.pack(f"<{len(one)}I", *one.ids) for one in encodings], pa.large_binary()))
+        self._fragments, self._ids = pa.concat_arrays([self._fragments, new]), pa.concat_arrays(ids)
+        return self._ids.take(places)
