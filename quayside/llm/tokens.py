@@ -89,6 +89,8 @@ class Encoder:
             yield from np.split(ids.view(ID_TYPE), ends[np.searchsorted(cuts, offsets[1:-1])] // ID_TYPE.itemsize)
 
     def _encode_distinct(self, distinct: pa.Array) -> pa.Array:
+        if not len(distinct):
+            return distinct
         if len(self._ids) > REMEMBERED_FRAGMENTS or self._fragments.nbytes + self._ids.nbytes > REMEMBERED_BYTES:
             self._forget()
         known = pc.index_in(self._fragments, distinct).fill_null(-1).to_numpy()
