@@ -7,11 +7,16 @@ it, and its shape. Patterns and instances form a graph, which is scored in turns
 instance is believed if trusted patterns find it. So keys, account numbers and other identifiers
 that no rule describes are found by the company they keep.
 
+Credentials keep other company than addresses do, so they need seed entities of their own. A candidate
+is believed from the start if it has a well-known key format, is anywhere assigned to a label such as
+``password``, or is on the caller's list of known identifiers.
+
 All of it is DataFrame operations. Instances are stored only as hashes.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
@@ -32,11 +37,27 @@ CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 CANDIDATE = r"(?<![\p{L}0-9_.@/+-])(?=[\p{L}_.@/+-]*+[0-9])[\p{L}0-9]++(?:[_.@/+-]++[\p{L}0-9]++)*+"
 MIN_CANDIDATE_CHARS = 8
-# Dates, dotted numbers and numbers that failed as cards. They count against a pattern and are never believed.
+# Dates, dotted numbers and numbers that failed as cards. They count against a pattern, and none finds them.
 HARMLESS = r"^(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]++(?:[./][0-9]++)++|(?:[0-9]-?){12,19})$"
 # Every seed and every candidate holds one of these characters.
 TELLTALE = "[0-9@]"
 
+# Published formats of access keys: AWS, GitHub, Slack, Stripe, Google, and JSON web tokens.
+KEY_FORMATS = (
+    r"(?:AKIA|ASIA)[A-Z0-9]{16}",
+    r"gh[pousr]_[A-Za-z0-9]{36,}",
+    r"xox[abprs]-[A-Za-z0-9-]{10,}",
+    r"[sr]k_(?:live|test)_[A-Za-z0-9]{16,}",
+    r"AIza[\w-]{35}",
+    r"eyJ[\w-]++\.eyJ[\w-]++\.[\w-]++",
+)
+# What forms and configuration files call the fields that hold credentials and personal numbers.
+FIELD_LABELS = (
+    "access key", "account number", "api key", "iban", "passphrase", "passport number", "passwd", "password",
+    "secret", "secret key", "ssn", "token",
+)
+ASSIGNMENT = r"""["']?[ \t]{0,3}[:=][ \t]{0,3}["']?\z"""
+
 CONTEXT_CHARS = 64
 LINK = r"[^\p{L}0-9\n]{0,5}"
 WORD_BEFORE = rf"\p{{L}}++{LINK}\z"
@@ -75,11 +96,25 @@ KINDS = (*SEED_RULES, DISCOVERED)
 
 @dataclass(frozen=True)
 class Bootstrapping:
-    """A pattern's confidence is the summed belief in its distinct instances, over their number plus ``doubt``."""
+    """A pattern's confidence is the summed belief in its distinct instances, over their number plus ``doubt``.
+
+    ``key_formats`` are regular expressions for whole candidates. ``field_labels`` match in any case,
+    with their words also joined directly, by an underscore or by a hyphen.
+    """
 
     passes: int = 3
     min_confidence: float = 0.75
     doubt: float = 1.0
+    key_formats: tuple[str, ...] = KEY_FORMATS
+    field_labels: tuple[str, ...] = FIELD_LABELS
+
+
+def _is_declared(before: Column, value: Column, settings: Bootstrapping) -> Column:
+    """Whether a value's format, or the label that it is assigned to, says that it is an identifier."""
+    labels = ("[ _-]?".join(map(re.escape, label.split())) for label in settings.field_labels)
+    any_format, any_label = ("|".join(choices) or "(?!)" for choices in (settings.key_formats, labels))
+    is_labelled = F.right(before, F.lit(CONTEXT_CHARS)).rlike(rf"(?iu)(?<!\p{{L}})(?:{any_label}){ASSIGNMENT}")
+    return is_labelled | value.rlike(rf"\A(?:{any_format})\z")
 
 
 def _patterns(before: Column, value: Column, after: Column) -> Column:
@@ -94,7 +129,9 @@ def _patterns(before: Column, value: Column, after: Column) -> Column:
     return F.array_remove(found, "<>")
 
 
-def _matches(text: Column, rank: int, pattern: str, accept: Callable[[Column], Column]) -> Column:
+def _matches(
+    text: Column, settings: Bootstrapping, rank: int, pattern: str, accept: Callable[[Column], Column]
+) -> Column:
     """The accepted matches with their places, which follow from the lengths of the matches and the gaps."""
 
     def locate(cut: Column) -> Column:
@@ -106,6 +143,7 @@ def _matches(text: Column, rank: int, pattern: str, accept: Callable[[Column], C
                 end=end,
                 instance=F.xxhash64(value),
                 harmless=value.rlike(HARMLESS),
+                declared=_is_declared(cut.gaps[at], value, settings) if KINDS[rank] == DISCOVERED else F.lit(False),
                 patterns=_patterns(cut.gaps[at], value, cut.gaps[at + 1]),
             )
             return F.when(accept(value), found)
@@ -120,10 +158,11 @@ def _is_seed(rank: Column) -> Column:
     return rank < len(SEED_RULES)
 
 
-def mentions(docs: DataFrame) -> DataFrame:
+def mentions(docs: DataFrame, settings: Bootstrapping = Bootstrapping()) -> DataFrame:
     """All seeds, and the candidates that touch no seed, by the ``key`` of their row."""
     rules = [*SEED_RULES.values(), (CANDIDATE, lambda value: F.length(value) >= MIN_CANDIDATE_CHARS)]
-    in_order = F.sort_array(F.concat(*(_matches(F.col("text"), rank, *rule) for rank, rule in enumerate(rules))))
+    by_rule = (_matches(F.col("text"), settings, rank, *rule) for rank, rule in enumerate(rules))
+    in_order = F.sort_array(F.concat(*by_rule))
 
     def uncontested(found: Column, reach: Column) -> Column:
         def is_clear(one: Column, at: Column) -> Column:
@@ -136,19 +175,26 @@ def mentions(docs: DataFrame) -> DataFrame:
     return docs.where(F.col("text").rlike(TELLTALE)).select(row_key().alias("key"), F.inline(kept))
 
 
-def bootstrap(found: DataFrame, settings: Bootstrapping = Bootstrapping()) -> tuple[DataFrame, DataFrame]:
+def bootstrap(
+    found: DataFrame, settings: Bootstrapping = Bootstrapping(), known: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
     """From ``mentions``: the trusted patterns with their ``confidence``, and the instances with their ``belief``.
 
     The graph has one edge per distinct pattern and instance, so copies of a document add no evidence.
+    ``known`` has further seed entities, any number of them, in the column ``value``.
     """
-    linked = found.select(F.explode("patterns").alias("pattern"), "instance", "harmless", "rank")
-    edges = linked.groupBy("pattern", "instance", "harmless").agg(_is_seed(F.min("rank")).alias("seed"))
-    edges = materialize(edges, "pattern-graph")
+    linked = found.select(F.explode("patterns").alias("pattern"), "instance", "harmless", "rank", "declared")
+    evidence = _is_seed(F.min("rank")).alias("seed"), F.bool_or("declared").alias("declared")
+    edges = materialize(linked.groupBy("pattern", "instance", "harmless").agg(*evidence), "pattern-graph")
     open_edges = edges.where(~F.col("seed") & ~F.col("harmless"))
+    certain = open_edges.where("declared").select("instance")
+    if known is not None:
+        certain = certain.union(known.dropna(subset="value").select(F.xxhash64(F.col("value").cast("string"))))
 
     def beliefs_under(patterns: DataFrame) -> DataFrame:
-        found_by = lookup(open_edges, patterns, "pattern", "inner").groupBy("instance")
-        return found_by.agg((1 - F.product(1 - F.col("confidence"))).alias("belief"))
+        found_by = lookup(open_edges, patterns, "pattern", "inner").select("instance", "confidence")
+        votes = found_by.unionByName(certain.withColumn("confidence", F.lit(1.0)))
+        return votes.groupBy("instance").agg((1 - F.product(1 - F.col("confidence"))).alias("belief"))
 
     belief = F.when(F.col("seed"), 1.0).otherwise(F.coalesce("belief", F.lit(0.0)))
     # Rounded, so that the order of a sum cannot tip a pattern that lies on the limit.
@@ -160,18 +206,22 @@ def bootstrap(found: DataFrame, settings: Bootstrapping = Bootstrapping()) -> tu
     return trusted, beliefs_under(trusted)
 
 
-def find_personal_data(docs: DataFrame, settings: Bootstrapping = Bootstrapping(), into: str = "spans") -> DataFrame:
+def find_personal_data(
+    docs: DataFrame, settings: Bootstrapping = Bootstrapping(), into: str = "spans", known: DataFrame | None = None
+) -> DataFrame:
     """Add the column ``into``: an array of ``kind``, ``start`` and ``end`` (code points, end excluded).
 
     Spans are ordered by start, then as in ``KINDS``. Per kind, seeds are the leftmost matches that do
     not overlap and pass their check. Seeds of different kinds may overlap; discovered spans never do.
+    A believed identifier is marked wherever it stands. ``known`` lists, in the column ``value``,
+    identifiers to start from; those that are null or no candidate of any text have no effect.
 
     A null or empty text has no spans, and a text of any length is searched whole. Rows without an id
     and repeated rows each get their own text's spans. An empty table stays empty. Other columns pass
     through, but one named ``into`` is replaced. Only rows with a digit or an @ are shuffled.
     """
-    found = materialize(mentions(docs), "mentions")
-    _, believed = bootstrap(found, settings)
+    found = materialize(mentions(docs, settings), "mentions")
+    _, believed = bootstrap(found, settings, known)
     places = found.select("key", "instance", F.struct("start", "rank", "end").alias("place"))
     is_seed = _is_seed(F.col("place.rank"))
     accepted = places.where(is_seed).unionByName(lookup(places.where(~is_seed), believed, "instance", "left_semi"))
@@ -208,7 +258,10 @@ def redacted(text: Column, spans: Column) -> Column:
     return F.when(F.size(spans) > 0, edited).otherwise(text)
 
 
-def redact_personal_data(docs: DataFrame, settings: Bootstrapping = Bootstrapping()) -> DataFrame:
+def redact_personal_data(
+    docs: DataFrame, settings: Bootstrapping = Bootstrapping(), known: DataFrame | None = None
+) -> DataFrame:
     """All rows and columns, with what ``find_personal_data`` finds taken out of ``text``. Null stays null."""
     spans = spare_name(docs, "spans")
-    return with_text(find_personal_data(docs, settings, spans), redacted(F.col("text"), F.col(spans))).drop(spans)
+    found = find_personal_data(docs, settings, spans, known)
+    return with_text(found, redacted(F.col("text"), F.col(spans))).drop(spans)

@@ -6,6 +6,7 @@ from random import Random
 from pyspark.sql import functions as F
 
 from quayside.llm.pii import Bootstrapping, find_personal_data, redact_personal_data
+from quayside.session import small_frame
 from tests.llm.texts import ODD_ROWS
 from tests.support import assert_rows
 
@@ -69,6 +70,28 @@ def test_trusted_patterns_find_identifiers_that_lead_to_further_patterns(corpus)
     assert discovered(2) == {f"member-{number}0417x" for number in range(1, 10)}
 
 
+def test_credentials_are_seeds_and_lead_to_others_of_their_shape(corpus):
+    tokens = [Random(number).randbytes(20).hex() for number in range(9)]
+    changed = {f'API_TOKEN = "{token}"': 'API_TOKEN = "[IDENTIFIER]"' for token in tokens[:8]}
+    changed |= {
+        f"Pasted {tokens[8]} by mistake.": "Pasted [IDENTIFIER] by mistake.",
+        "Password: correct7horse": "Password: [IDENTIFIER]",
+        "Try correct7horse again.": "Try [IDENTIFIER] again.",
+        f"Use AKIA{'MADEUP00' * 2} there.": "Use [IDENTIFIER] there.",
+    }
+    untouched = ["The model RTX-4090-ti is out.", "token: 2020-01-31", "Betoken: chapter-12", "A secret 1990s-era bar"]
+    expected = changed | dict(zip(untouched, untouched))
+    assert_rows(redact_personal_data(corpus(enumerate(expected))), list(enumerate(expected.values())))
+
+
+def test_known_identifiers_teach_the_patterns_of_unseen_ones(spark, corpus):
+    texts = [*(f"Booked for guest G-{'7' * (6 + number)}." for number in range(10)), "password=correct7horse"]
+    known = small_frame(spark, [*((f"G-{'7' * (6 + number)}",) for number in (*range(9), 0)), (None,)], "value string")
+    settings = Bootstrapping(passes=1, key_formats=(), field_labels=())
+    expected = ["Booked for guest [IDENTIFIER]."] * 10 + texts[10:]
+    assert_rows(redact_personal_data(corpus(enumerate(texts)), settings, known), list(enumerate(expected)))
+
+
 def test_redaction_replaces_spans_and_nothing_else(corpus):
     changed = {
         "\ufeff\U0001f620 a@b.org\ufeff, 10.0.0.1": "\ufeff\U0001f620 [EMAIL]\ufeff, [IP]",
