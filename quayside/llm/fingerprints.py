@@ -4,7 +4,8 @@ A text is parsed bottom-up into a tree of phrases. On each level, runs of one sy
 deterministic coin tossing (Cole and Vishkin, 1986) reduces the symbols to six labels, and a phrase
 begins at every local maximum of the labels. A phrase is named by a hash of its children. Every cut
 depends only on a few neighbouring symbols, so a passage gets the same interior phrases wherever it
-stands (Mehlhorn, Sundar and Uhrig, 1997).
+stands (Mehlhorn, Sundar and Uhrig, 1997). For the same reason, a long text can be parsed stretch by
+stretch in bounded memory and still get the same tree.
 
 A fingerprint is ``<root>:<name>.<name>...``: the name of the whole text, which finds exact copies,
 and the smallest names of its phrases on all levels, which estimate how much two texts share.
@@ -12,7 +13,9 @@ and the smallest names of its phrases on all levels, which estimate how much two
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -70,6 +73,12 @@ def _phrase_heads(names: np.ndarray, first: np.ndarray) -> np.ndarray:
     return np.flatnonzero(first | peak & ~np.roll(first, 1) & ~np.roll(first, -1))
 
 
+def _phrase_names(folded: np.ndarray, heads: np.ndarray) -> np.ndarray:
+    """A hash of the symbols, in their order, from each head to the next."""
+    places = np.arange(len(folded)) - np.repeat(heads, np.diff(heads, append=len(folded)))
+    return np.add.reduceat(_scramble(folded + places.view(np.uint64) * PLACE_STEP), heads)
+
+
 def parse(data: np.ndarray, offsets: np.ndarray) -> Iterator[Level]:
     """The levels of all texts in ``data``, from the shortest phrases up. A text leaves with its root."""
     names, starts = data, np.arange(len(data), dtype=np.int32)
@@ -80,8 +89,7 @@ def parse(data: np.ndarray, offsets: np.ndarray) -> Iterator[Level]:
         runs = np.flatnonzero(first | (names != np.roll(names, 1)))
         folded = names[runs] + np.diff(runs, append=len(names)).view(np.uint64) * RUN_STEP
         heads = _phrase_heads(folded, first[runs])
-        places = np.arange(len(folded)) - np.repeat(heads, np.diff(heads, append=len(folded)))
-        names = np.add.reduceat(_scramble(folded + places.view(np.uint64) * PLACE_STEP), heads)
+        names = _phrase_names(folded, heads)
 
         heads = runs[heads]
         starts, ends, first = starts[heads], ends[np.roll(heads, -1) - 1], first[heads]
@@ -91,24 +99,82 @@ def parse(data: np.ndarray, offsets: np.ndarray) -> Iterator[Level]:
             names, starts, ends, first = (values[~is_root] for values in (names, starts, ends, first))
 
 
-def _reported(texts: pa.Array, min_bytes: int) -> Iterator[tuple[np.ndarray, Level]]:
-    """Per level, the roots and phrases of ``min_bytes`` or more, with their texts' numbers and offsets in them."""
+class _OpenLevel:
+    """A level of a text of ``size`` bytes. It holds only its unfinished phrase and the few runs before it."""
+
+    def __init__(self, size: int):
+        self._size, self._head = size, 0
+        self._names = np.empty(0, np.uint64)
+        self._starts = self._lengths = np.empty(0, np.int64)
+
+    def extend(self, names: np.ndarray, starts: np.ndarray, is_last: bool) -> Level:
+        """Take one or more further symbols, and return the phrases that no later symbol can change."""
+        lengths = np.append(self._lengths, np.ones(len(names), np.int64))
+        names, starts = np.append(self._names, names), np.append(self._starts, starts)
+        runs = np.flatnonzero(np.append(True, names[1:] != names[:-1]))
+        names, starts, lengths = names[runs], starts[runs], np.add.reduceat(lengths, runs)
+        folded = names + lengths.view(np.uint64) * RUN_STEP
+        heads = _phrase_heads(folded, runs == 0)
+        # The last run may still grow, which would also decide anew whether the one before it is a peak.
+        settled = np.append(heads, len(runs)) if is_last else heads[heads < len(runs) - 2]
+        cuts = np.append(self._head, settled[settled > self._head])
+        bounds = np.append(starts, self._size)[cuts]
+
+        kept_from = max(cuts[-1] - TOSSES - 1, 0)
+        self._names, self._starts, self._lengths = (values[kept_from:].copy() for values in (names, starts, lengths))
+        self._head = cuts[-1] - kept_from
+        finished = _phrase_names(folded[cuts[0] : cuts[-1]], cuts[:-1] - cuts[0])
+        return Level(finished, bounds[:-1], bounds[1:], np.diff(bounds) == self._size)
+
+
+def parse_in_stretches(data: np.ndarray, stretch_bytes: int = PORTION_BYTES) -> Iterator[tuple[int, Level]]:
+    """The phrases that ``parse`` finds in one text, by height. Memory follows the stretch, not the text."""
+    levels = defaultdict(lambda: _OpenLevel(len(data)))
+    for start in range(0, len(data), stretch_bytes):
+        end = min(start + stretch_bytes, len(data))
+        names, starts = data[start:end], np.arange(start, end)
+        for height in count(1):
+            level = levels[height].extend(names, starts, end == len(data))
+            yield height, level
+            names, starts = level.names[~level.is_root], level.starts[~level.is_root]
+            if not len(names):
+                break
+
+
+def _portions(texts: pa.Array) -> Iterator[slice]:
+    """Ranges of short texts, which are parsed together, and each long text on its own."""
+    sizes = byte_sizes(texts)
+    for part in portions(sizes, PORTION_BYTES):
+        if sizes[part.start] > PORTION_BYTES and part.stop > part.start + 1:
+            yield from (slice(part.start, part.start + 1), slice(part.start + 1, part.stop))
+        else:
+            yield part
+
+
+def _reported(texts: pa.Array, min_bytes: int) -> Iterator[tuple[int, np.ndarray, Level]]:
+    """The roots and phrases of ``min_bytes`` or more, with their height, their texts' numbers and offsets in them."""
     data, offsets = flat_bytes(texts)
-    for level in parse(data, offsets):
+    for height, level in parse_in_stretches(data) if len(texts) == 1 else enumerate(parse(data, offsets), 1):
         wanted = np.flatnonzero(level.is_root | (level.ends - level.starts >= min_bytes))
         names, starts, ends, is_root = (values[wanted] for values in level)
         owners = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(starts, offsets)))
-        yield owners, Level(names, starts - offsets[owners], ends - offsets[owners], is_root)
+        yield height, owners, Level(names, starts - offsets[owners], ends - offsets[owners], is_root)
+
+
+def _ascending_distinct(parts: list[np.ndarray]) -> np.ndarray:
+    ordered = np.sort(np.concatenate(parts))
+    return np.delete(ordered, np.flatnonzero(ordered[1:] == ordered[:-1]))
 
 
 def _fingerprints(texts: pa.Array, sketch_names: int, min_bytes: int) -> Iterator[str]:
     roots = np.zeros(len(texts), np.uint64)
     owned = [np.empty(0, np.uint64)]
-    for owners, level in _reported(texts, min_bytes):
+    for _, owners, level in _reported(texts, min_bytes):
         roots[owners[level.is_root]] = level.names[level.is_root]
         owned.append(owners.view(np.uint64) << 32 | level.names >> 32)
-    ordered = np.sort(np.concatenate(owned))
-    ordered = np.delete(ordered, np.flatnonzero(ordered[1:] == ordered[:-1]))
+        if len(texts) == 1:
+            owned = [_ascending_distinct(owned)[:sketch_names]]
+    ordered = _ascending_distinct(owned)
     bounds = np.searchsorted(ordered, np.arange(1, len(texts), dtype=np.uint64) << 32)
     for root, names in zip(roots.tolist(), np.split(ordered, bounds)):
         yield f"{root:016x}:{names[:sketch_names].astype('>u4').tobytes().hex('.', 4)}"
@@ -118,13 +184,13 @@ def fingerprints(*texts: Column | str, sketch_names: int = SKETCH_NAMES, min_byt
     """An array with the fingerprint of each of a row's ``texts``. Equal texts in a batch are parsed once.
 
     A fingerprint depends on nothing but the whole text. Null counts as empty, which has root 0 and
-    no names. Memory is bounded by the longest text, at about 80 bytes for each of its bytes.
+    no names. Beside the texts themselves, it takes the same memory however long they are.
     """
 
     def apply(rows: pa.Array) -> pa.Array:
         encoded = rows.flatten().dictionary_encode()
         distinct, found = encoded.dictionary, []
-        for part in portions(byte_sizes(distinct), PORTION_BYTES):
+        for part in _portions(distinct):
             found += _fingerprints(distinct[part], sketch_names, min_bytes)
         offsets = np.arange(len(rows) + 1, dtype=np.int32) * width
         return pa.ListArray.from_arrays(offsets, pa.array(found, pa.string()).take(encoded.indices))
@@ -159,8 +225,8 @@ def phrases(docs: DataFrame, min_bytes: int = 64) -> DataFrame:
 
     def list_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in portions(byte_sizes(batch["text"]), PORTION_BYTES):
-                for height, (owners, level) in enumerate(_reported(batch["text"][part], min_bytes), 1):
+            for part in _portions(batch["text"]):
+                for height, owners, level in _reported(batch["text"][part], min_bytes):
                     ids, heights = batch["doc_id"][part].take(owners), np.full(len(owners), height, np.int32)
                     columns = [ids, heights, level.starts, level.ends, level.names.view(np.int64)]
                     yield pa.record_batch(columns, ["doc_id", "level", "start", "end", "name"])

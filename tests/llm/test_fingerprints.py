@@ -1,3 +1,4 @@
+import tracemalloc
 from itertools import groupby
 from random import Random
 
@@ -5,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from quayside.llm.fingerprints import fingerprint, fingerprints, likeness, parse, phrases
+from quayside.llm.fingerprints import fingerprint, fingerprints, likeness, parse, parse_in_stretches, phrases
 from tests.llm.texts import LONG_TEXT, ODD_ROWS, prose
 from tests.support import rows
 
@@ -37,6 +38,37 @@ def test_every_level_is_cut_as_by_plain_coin_tossing(text):
     assert len(names) == 1
 
 
+def tree_of(levels) -> list[tuple]:
+    return sorted((height, *phrase) for height, level in levels for phrase in zip(*(part.tolist() for part in level)))
+
+
+@pytest.mark.parametrize("stretch_bytes", [1, 2, 7, 64, 1000])
+def test_parsing_in_stretches_gives_the_same_tree(stretch_bytes):
+    random = Random(stretch_bytes)
+    texts = [b"", b"a", b"ab", b"a" * 300, b"abc" * 200, prose(random, 150).encode()]
+    texts += [b"".join(random.choices([b"a", b"b", b"\0", b"a" * 9, b"ab" * 9], k=size)) for size in range(1, 60, 4)]
+    for text in texts:
+        in_stretches = parse_in_stretches(np.frombuffer(text, np.uint8), stretch_bytes)
+        assert tree_of(in_stretches) == tree_of(enumerate(levels_of(text), 1))
+
+
+def test_memory_does_not_grow_with_the_text():
+    data = np.random.RandomState(0).randint(97, 123, 8 << 20, np.uint8)
+    tracemalloc.start()
+    n_roots = sum(level.is_root.sum() for _, level in parse_in_stretches(data))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert n_roots == 1 and peak < 20 << 20
+
+
+def test_a_long_text_among_short_ones_has_the_fingerprint_of_its_whole_tree(corpus):
+    tree = tree_of(enumerate(levels_of(LONG_TEXT.encode()), 1))
+    smallest = sorted({name >> 32 for _, name, start, end, _ in tree if end - start >= 8})[:64]
+    docs = corpus(enumerate(["Before.", LONG_TEXT, "After.", ""])).coalesce(1)
+    found = dict(rows(docs.select("doc_id", fingerprint("text"))))
+    assert found[1] == f"{tree[-1][1]:016x}:" + ".".join(f"{name:08x}" for name in smallest)
+
+
 def test_a_passage_has_the_same_interior_phrases_at_any_offset(corpus):
     random = Random(2)
     passage = prose(random, 1500)
