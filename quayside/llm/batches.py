@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 
@@ -14,6 +15,8 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 BATCH_SIZE_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+STRETCH_BYTES = 1 << 17
+WHITE_SPACE = re.compile(rb"\s")
 
 
 def use_small_batches(spark: SparkSession) -> None:
@@ -42,6 +45,15 @@ def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         yield slice(start, end)
 
 
+def stretches(text: bytes, size: int = STRETCH_BYTES) -> Iterator[bytes]:
+    """A text in consecutive parts, each cut at the first ASCII white space after ``size`` bytes."""
+    start = 0
+    while gap := WHITE_SPACE.search(text, start + size):
+        yield text[start : gap.start()]
+        start = gap.start()
+    yield text[start:]
+
+
 def byte_sizes(values: pa.Array) -> np.ndarray:
     return pc.binary_length(values).to_numpy()
 

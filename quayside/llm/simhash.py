@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import repeat
 
@@ -10,7 +11,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.llm.batches import each_value
+from quayside.llm.batches import each_value, stretches
 from quayside.llm.corpus import row_key, spare_name, utf8
 from quayside.llm.covering import BUCKET_SIZE, hamming_links
 from quayside.operators.components import connected_components
@@ -22,12 +23,24 @@ MAX_DISTANCE = 4
 HASH_SEED = 42
 
 
+def _shingles(text: bytes, shingle_words: int) -> Iterator[Iterable[bytes]]:
+    """All shingles, a stretch of the text at a time, so that the words of a long text are never held at once."""
+    words: list[bytes] = []
+    for stretch in stretches(text):
+        if arrived := stretch.lower().split():
+            words = words[max(len(words) - shingle_words + 1, 0) :] + arrived
+            yield map(b" ".join, zip(*(words[skip:] for skip in range(shingle_words))))
+    if 0 < len(words) < shingle_words:
+        yield [b" ".join(words)]
+
+
 def _simhash(text: bytes, shingle_words: int) -> int:
-    words = text.lower().split()
-    shingles = map(b" ".join, zip(*(words[skip:] for skip in range(min(shingle_words, len(words))))))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), np.uint64)
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
-    return np.packbits(votes > len(hashes) // 2).view(np.int64).item()
+    votes, n_shingles = np.zeros(64, np.uint32), 0
+    for shingles in _shingles(text, shingle_words):
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), np.uint64)
+        votes += np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
+        n_shingles += len(hashes)
+    return np.packbits(votes > n_shingles // 2).view(np.int64).item()
 
 
 def simhash(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:

@@ -18,6 +18,7 @@ import zlib
 from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.batches import each_value
+from quayside.llm.batches import each_value, stretches
 from quayside.llm.corpus import labelled_sample, utf8
 from quayside.llm.logistic import fit_logistic, sigmoid
 from quayside.operators.joins import lookup
@@ -89,7 +90,7 @@ class Savings(dict):
 
     def features(self, text: bytes) -> np.ndarray:
         """A constant, the text's size, and per threshold the number of distinct windows that pass and their density."""
-        windows = Counter(_windows(text))
+        windows = Counter(chain.from_iterable(map(_windows, stretches(text))))
         passing = np.fromiter(map(self.__getitem__, windows), int, len(windows)) >= SAVED_BYTES[:, None]
         uses = np.fromiter(windows.values(), float, len(windows))
         per_hundred = 100 * (passing @ uses) / (uses.sum() + 20)

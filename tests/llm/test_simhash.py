@@ -7,8 +7,9 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from quayside.llm.batches import STRETCH_BYTES
 from quayside.llm.covering import covering_masks, hamming_links
-from quayside.llm.simhash import drop_near_duplicates, near_duplicate_groups
+from quayside.llm.simhash import drop_near_duplicates, near_duplicate_groups, simhash
 from quayside.session import session_with, small_frame
 from tests.llm.texts import ODD_ROWS, prose
 from tests.support import assert_rows, rows
@@ -37,6 +38,14 @@ def groups_of(values, links) -> dict[int, frozenset]:
     return groups
 
 
+def test_shingles_reach_across_the_stretches_of_a_long_text(corpus):
+    wide_gap, long_word = " " * (2 * STRETCH_BYTES + 1), "X" * (STRETCH_BYTES + 1)
+    texts = [wide_gap.join("abcdefg"[:n_words]) + wide_gap for n_words in (0, 1, 3, 4, 5, 7)]
+    texts += [f"a {long_word} b\n{long_word}\tc d", prose(Random(5), 50_000)]
+    found = corpus(enumerate(texts)).select("doc_id", simhash("text"))
+    assert_rows(found, list(enumerate(map(plain_simhash, texts))))
+
+
 @pytest.mark.parametrize(("radius", "seed"), [(0, 0), (1, 0), (3, 2), (4, 0), (4, 1)])
 def test_some_mask_hides_every_choice_of_positions(radius, seed):
     bits = np.uint64(1) << np.array(list(combinations(range(64), radius)), np.uint64)
