@@ -5,14 +5,15 @@ vector bin packing (Panigrahy et al., 2011) fills one sequence at a time, always
 whose needs point most nearly along the room that is left.
 
 Every task encodes and packs the rows that it reads, through a pool of bounded size. So no token is
-shuffled, and a task leaves at most one sequence unfinished.
+shuffled, and a task leaves at most one sequence unfinished. ``pack_examples`` tells where each piece
+went, and ``training_sequences`` gives the same sequences padded, as a trainer reads them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import astuple, dataclass
-from itertools import count, islice
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -24,11 +25,20 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from quayside.llm.corpus import utf8
 from quayside.llm.tokens import ID_TYPE, Encoder
 
-END_ID = 1
+END_ID, PAD_ID = 1, 0
 POOL_PIECES = 4096
 SEQUENCES_PER_BATCH = 512
 COUNTS = ("doc_id", "start", "length", "doc_tokens", "loss_tokens", "sequence_id", "offset")
 PLACED = pa.schema([*((name, pa.int64()) for name in COUNTS), ("ids", pa.binary())])
+PADDED = pa.schema(
+    {
+        "sequence_id": pa.int64(),
+        "doc_ids": pa.list_(pa.int64()),
+        "segment_lengths": pa.list_(pa.int32()),
+        "input_ids": pa.list_(pa.int32()),
+        "loss_mask": pa.list_(pa.bool_()),
+    }
+)
 
 
 @dataclass(frozen=True)
@@ -102,13 +112,42 @@ def _sequences(pieces: Iterator[Piece], limits: Limits, pool_pieces: int) -> Ite
         yield unfinished
 
 
-def _placements(sequence: list[Piece], number: int) -> Iterator[tuple]:
+def _placements(sequence: list[Piece], sequence_id: int) -> Iterator[tuple]:
     offset = 0
-    for partition, doc_id, start, doc_tokens, loss_tokens, ids in sequence:
-        yield doc_id, start, len(ids), doc_tokens, loss_tokens, partition << 32 | number, offset, ids.tobytes()
+    for _, doc_id, start, doc_tokens, loss_tokens, ids in sequence:
+        yield doc_id, start, len(ids), doc_tokens, loss_tokens, sequence_id, offset, ids.tobytes()
         offset += len(ids)
 
 
+def padded_length(n_tokens: int, limits: Limits) -> int:
+    """A sequence is padded to the limit, unless its length already is a power of two."""
+    return n_tokens if n_tokens.bit_count() == 1 else limits.tokens
+
+
+def _packed(
+    examples: DataFrame,
+    prompt: str | None,
+    arrange: Callable[[Iterator[pa.RecordBatch]], Iterator[list[Piece]]],
+    rows_of: Callable[[list[Piece], int], Iterable[tuple]],
+    schema: pa.Schema,
+) -> DataFrame:
+    """Have each task ``arrange`` its examples into sequences, and return the ``rows_of`` each sequence and its id."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbered = ((one, one[0].partition << 32 | number) for number, one in enumerate(arrange(batches)))
+        while rows := [row for sequence in islice(numbered, SEQUENCES_PER_BATCH) for row in rows_of(*sequence)]:
+            yield pa.record_batch(list(map(list, zip(*rows))), schema=schema)
+
+    texts = examples.select(
+        F.col("doc_id").cast("long"), utf8(prompt or F.lit("")).alias("prompt"), utf8().alias("text")
+    ).sortWithinPartitions(F.xxhash64("doc_id"), "prompt", "text")
+    return texts.withColumn("partition", F.spark_partition_id()).mapInArrow(pack, from_arrow_schema(schema))
+
+
+def _arranger(tokenizer: str, limits: Limits, end_id: int, pool_pieces: int) -> Callable:
+    return lambda batches: _sequences(_pieces(batches, Encoder(tokenizer), limits, end_id), limits, pool_pieces)
+
+
 def pack_examples(
     examples: DataFrame,
     tokenizer: str,
@@ -131,13 +170,32 @@ def pack_examples(
     rows without an id are each packed, an empty table gives no rows, and other columns are ignored.
     Each task orders its rows first, so a retried task settles ties alike and builds the same sequences.
     """
+    return _packed(examples, prompt, _arranger(tokenizer, limits, end_id, pool_pieces), _placements, PLACED)
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbered = zip(_sequences(_pieces(batches, Encoder(tokenizer), limits, end_id), limits, pool_pieces), count())
-        while rows := [row for sequence in islice(numbered, SEQUENCES_PER_BATCH) for row in _placements(*sequence)]:
-            yield pa.record_batch(list(map(list, zip(*rows))), schema=PLACED)
 
-    texts = examples.select(
-        F.col("doc_id").cast("long"), utf8(prompt or F.lit("")).alias("prompt"), utf8().alias("text")
-    ).sortWithinPartitions(F.xxhash64("doc_id"), "prompt", "text")
-    return texts.withColumn("partition", F.spark_partition_id()).mapInArrow(pack, from_arrow_schema(PLACED))
+def training_sequences(
+    examples: DataFrame,
+    tokenizer: str,
+    limits: Limits = Limits(),
+    prompt: str | None = None,
+    end_id: int = END_ID,
+    pool_pieces: int = POOL_PIECES,
+    pad_id: int = PAD_ID,
+) -> DataFrame:
+    """One row per sequence of ``pack_examples``, which also says what becomes of odd rows. Nothing is shuffled.
+
+    ``input_ids`` are filled with ``pad_id`` up to the ``padded_length``. ``loss_mask`` is as long, and
+    false on prompts and padding. ``doc_ids`` and ``segment_lengths`` list the pieces in their order,
+    for the trainer to keep attention within each.
+    """
+
+    def padded(sequence: list[Piece], sequence_id: int) -> Iterator[tuple]:
+        lengths = [len(piece.ids) for piece in sequence]
+        size = padded_length(sum(lengths), limits)
+        input_ids, loss_mask = np.full(size, pad_id, np.int32), np.zeros(size, bool)
+        for piece, end in zip(sequence, np.cumsum(lengths)):
+            input_ids[end - len(piece.ids) : end] = piece.ids
+            loss_mask[end - piece.loss_tokens : end] = True
+        yield sequence_id, [piece.doc_id for piece in sequence], lengths, input_ids, loss_mask
+
+    return _packed(examples, prompt, _arranger(tokenizer, limits, end_id, pool_pieces), padded, PADDED)

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from quayside.llm.packing import Limits, fill_bins, pack_examples
+from quayside.llm.packing import Limits, fill_bins, pack_examples, training_sequences
 from quayside.llm.tokens import Encoder, read_tokenizer
 from quayside.session import small_frame
 from tests.llm.texts import ODD_ROWS, prose
@@ -80,6 +80,28 @@ def test_instructions_meet_all_three_limits(spark, tokenizer, plain_ids):
         assert (len(own) == 1) == (n_answer <= 100 and len(plain_ids(question)) + n_answer <= 256)
 
 
+def test_training_sequences_hold_the_placed_pieces_and_mask_prompts_and_padding(spark, tokenizer):
+    random, limits = Random(17), Limits(tokens=256, segments=4, loss_tokens=200)
+    pairs = [(n, prose(random, random.randint(1, 60)), prose(random, random.randint(1, 50))) for n in range(100)]
+    pairs += [(doc_id, None, text) for doc_id, text in ODD_ROWS]
+    examples = small_frame(spark, pairs, "doc_id long, question string, text string").coalesce(2)
+    placed = sequences_within(pack_examples(examples, tokenizer, limits, "question").collect(), limits)
+    padded = training_sequences(examples, tokenizer, limits, "question", pad_id=-1).collect()
+    by_id = {row.sequence_id: row for row in padded}
+    assert len(padded) == len(placed)
+    for pieces in placed:
+        ids = [id_ for piece in pieces for id_ in np.frombuffer(piece.ids, "<u4").tolist()]
+        mask = [at >= piece.length - piece.loss_tokens for piece in pieces for at in range(piece.length)]
+        padding = 0 if len(ids) in (1, 2, 4, 8, 16, 32, 64, 128) else 256 - len(ids)
+        members = [piece.doc_id for piece in pieces], [piece.length for piece in pieces]
+        assert by_id[pieces[0].sequence_id][1:] == (*members, ids + [-1] * padding, mask + [False] * padding)
+
+
+@pytest.mark.parametrize(("text", "length"), [("one two three", 4), ("one two three four", 2048)])
+def test_a_power_of_two_is_not_padded(corpus, tokenizer, text, length):
+    assert rows(training_sequences(corpus([(1, text)]), tokenizer).select(F.size("input_ids"))) == [(length,)]
+
+
 def test_the_order_in_which_rows_reach_a_task_does_not_matter(corpus, tokenizer):
     docs = [(n, "All of one length.") for n in range(50)]
     forward, backward = (pack_examples(corpus(one).coalesce(1), tokenizer, Limits(32)) for one in (docs, docs[::-1]))
@@ -87,6 +109,6 @@ def test_the_order_in_which_rows_reach_a_task_does_not_matter(corpus, tokenizer)
 
 
 def test_no_rows_and_impossible_limits(corpus, tokenizer):
-    assert pack_examples(corpus([]), tokenizer).isEmpty()
+    assert pack_examples(corpus([]), tokenizer).isEmpty() and training_sequences(corpus([]), tokenizer).isEmpty()
     with pytest.raises(ValueError, match="at least 1"):
         Limits(loss_tokens=0)
