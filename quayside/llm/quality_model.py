@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 import string
-from collections import Counter
-from operator import eq
+from collections import defaultdict
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.batches import each_value
+from quayside.llm.batches import each_value, stretches
 from quayside.llm.boosting import Boosting, Forest, fit_forest
 from quayside.llm.corpus import labelled_sample, utf8
 
@@ -31,29 +31,36 @@ BYTE_CLASSES = {
 IN_CLASS = np.array([np.isin(np.arange(256), list(members)) for members in BYTE_CLASSES.values()], float)
 
 
+def _numbered_words(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The words as numbers, which take a fraction of their memory, and the length of the word behind each number."""
+    numbers: dict[bytes, int] = defaultdict(count().__next__)
+    words = np.fromiter(map(numbers.__getitem__, chain.from_iterable(map(bytes.split, stretches(text)))), np.int64)
+    return words, np.fromiter(map(len, numbers), np.int64, len(numbers))
+
+
 def statistics(text: bytes) -> dict[str, float]:
     """Measures of a text's size, repetition, line shape and characters that need no word list."""
-    words = text.split()
+    words, lengths = _numbered_words(text)
     lines = [line for line in map(bytes.strip, text.split(b"\n")) if line]
-    counts = np.fromiter(Counter(words).values(), float)
-    lengths = np.fromiter(map(len, words), float, len(words))
+    counts, base = np.bincount(words), len(lengths) | 1
+    triples = np.sort((words[:-2] * base + words[1:-1]) * base + words[2:])
     n_words, n_lines, n_bytes = (max(len(items), 1) for items in (words, lines, text))
-    class_shares = IN_CLASS @ np.bincount(np.frombuffer(text, np.uint8), minlength=256) / n_bytes
+    byte_counts = sum(np.bincount(np.frombuffer(stretch, np.uint8), minlength=256) for stretch in stretches(text))
     return {
         "words": len(words),
         "words_per_line": len(words) / n_lines,
-        "mean_word_length": lengths.sum() / n_words,
-        "short_words": np.count_nonzero(lengths <= 3) / n_words,
-        "long_words": np.count_nonzero(lengths > 20) / n_words,
+        "mean_word_length": counts @ lengths / n_words,
+        "short_words": counts @ (lengths <= 3) / n_words,
+        "long_words": counts @ (lengths > 20) / n_words,
         "distinct_words": len(counts) / n_words,
         "single_words": np.count_nonzero(counts == 1) / max(len(counts), 1),
         "commonest_word": counts.max(initial=0) / n_words,
         "word_entropy": counts @ np.log(n_words / counts) / n_words,
-        "stutters": sum(map(eq, words, words[1:])) / n_words,
-        "repeated_triples": (len(words[2:]) - len(set(zip(words, words[1:], words[2:])))) / n_words,
+        "stutters": np.count_nonzero(words[1:] == words[:-1]) / n_words,
+        "repeated_triples": np.count_nonzero(triples[1:] == triples[:-1]) / n_words,
         "repeated_lines": (len(lines) - len(set(lines))) / n_lines,
         "closed_lines": sum(line[-1] in b".!?\"" for line in lines) / n_lines,
-        **dict(zip(BYTE_CLASSES, class_shares)),
+        **dict(zip(BYTE_CLASSES, IN_CLASS @ byte_counts / n_bytes)),
     }
 
 

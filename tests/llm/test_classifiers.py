@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quayside.llm.boosting import Boosting, fit_forest
 from quayside.llm.corpus import labelled_sample
-from quayside.llm.quality_model import fit_quality_model, score_quality
+from quayside.llm.quality_model import fit_quality_model, score_quality, statistics
 from quayside.llm.toxicity import fit_toxicity_model, score_toxicity
 from tests.llm.texts import LONG_TEXT, ODD_ROWS, prose
 from tests.support import rows
@@ -50,6 +50,23 @@ def test_the_sample_is_bounded_and_does_not_depend_on_the_layout(corpus, labels)
     assert len(sample) == 20 and sample == rows(labelled_sample(docs.repartition(3), marks.union(marks), 20))
 
 
+def test_word_statistics_equal_plain_counting():
+    random = Random(19)
+    for text in [*(text or "" for _, text in ODD_ROWS), *(junk(random) for _ in range(20)), LONG_TEXT * 2]:
+        words = text.encode().split()
+        triples = list(zip(words, words[1:], words[2:]))
+        totals = {
+            "mean_word_length": sum(map(len, words)),
+            "short_words": sum(len(word) <= 3 for word in words),
+            "long_words": sum(len(word) > 20 for word in words),
+            "distinct_words": len(set(words)),
+            "stutters": sum(one == other for one, other in zip(words, words[1:])),
+            "repeated_triples": len(triples) - len(set(triples)),
+        }
+        expected = {name: total / max(len(words), 1) for name, total in totals.items()}
+        assert expected.items() <= statistics(text.encode()).items()
+
+
 def test_quality_on_held_out_documents(corpus, labels):
     random = Random(9)
     docs = corpus((n, prose(random, random.randint(20, 200)) if n % 4 else junk(random)) for n in range(600))
