@@ -17,7 +17,7 @@ All of it is DataFrame operations. Instances are stored only as hashes.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import partial
 from operator import add
@@ -39,7 +39,7 @@ CANDIDATE = r"(?<![\p{L}0-9_.@/+-])(?=[\p{L}_.@/+-]*+[0-9])[\p{L}0-9]++(?:[_.@/+
 MIN_CANDIDATE_CHARS = 8
 # Dates, dotted numbers and numbers that failed as cards. They count against a pattern, and none finds them.
 HARMLESS = r"^(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]++(?:[./][0-9]++)++|(?:[0-9]-?){12,19})$"
-# Every seed and every candidate holds one of these characters.
+# Keys aside, every seed and every candidate holds one of these characters.
 TELLTALE = "[0-9@]"
 
 # Published formats of access keys: AWS, GitHub, Slack, Stripe, Google, and JSON web tokens.
@@ -98,8 +98,8 @@ KINDS = (*SEED_RULES, DISCOVERED)
 class Bootstrapping:
     """A pattern's confidence is the summed belief in its distinct instances, over their number plus ``doubt``.
 
-    ``key_formats`` are regular expressions for whole candidates. ``field_labels`` match in any case,
-    with their words also joined directly, by an underscore or by a hyphen.
+    ``key_formats`` are regular expressions, whose matches are candidates even without a digit.
+    ``field_labels`` match in any case, with their words also joined directly, by an underscore or by a hyphen.
     """
 
     passes: int = 3
@@ -108,13 +108,27 @@ class Bootstrapping:
     key_formats: tuple[str, ...] = KEY_FORMATS
     field_labels: tuple[str, ...] = FIELD_LABELS
 
+    @property
+    def key_pattern(self) -> str:
+        return rf"(?<![\p{{L}}0-9_-]){_any_of(self.key_formats)}(?![\p{{L}}0-9])"
+
+    @property
+    def label_pattern(self) -> str:
+        labels = ("[ _-]?".join(map(re.escape, label.split())) for label in self.field_labels)
+        return rf"(?iu)(?<!\p{{L}}){_any_of(labels)}{ASSIGNMENT}"
+
+
+def _any_of(patterns: Iterable[str]) -> str:
+    return f"(?:{'|'.join(patterns) or '(?!)'})"
+
+
+def _is_worth_searching(settings: Bootstrapping) -> Column:
+    return F.col("text").rlike(f"{TELLTALE}|{settings.key_pattern}").eqNullSafe(True)
+
 
 def _is_declared(before: Column, value: Column, settings: Bootstrapping) -> Column:
     """Whether a value's format, or the label that it is assigned to, says that it is an identifier."""
-    labels = ("[ _-]?".join(map(re.escape, label.split())) for label in settings.field_labels)
-    any_format, any_label = ("|".join(choices) or "(?!)" for choices in (settings.key_formats, labels))
-    is_labelled = F.right(before, F.lit(CONTEXT_CHARS)).rlike(rf"(?iu)(?<!\p{{L}})(?:{any_label}){ASSIGNMENT}")
-    return is_labelled | value.rlike(rf"\A(?:{any_format})\z")
+    return F.right(before, F.lit(CONTEXT_CHARS)).rlike(settings.label_pattern) | value.rlike(settings.key_pattern)
 
 
 def _patterns(before: Column, value: Column, after: Column) -> Column:
@@ -160,7 +174,8 @@ def _is_seed(rank: Column) -> Column:
 
 def mentions(docs: DataFrame, settings: Bootstrapping = Bootstrapping()) -> DataFrame:
     """All seeds, and the candidates that touch no seed, by the ``key`` of their row."""
-    rules = [*SEED_RULES.values(), (CANDIDATE, lambda value: F.length(value) >= MIN_CANDIDATE_CHARS)]
+    candidate = f"{CANDIDATE}|{settings.key_pattern}"
+    rules = [*SEED_RULES.values(), (candidate, lambda value: F.length(value) >= MIN_CANDIDATE_CHARS)]
     by_rule = (_matches(F.col("text"), settings, rank, *rule) for rank, rule in enumerate(rules))
     in_order = F.sort_array(F.concat(*by_rule))
 
@@ -172,7 +187,7 @@ def mentions(docs: DataFrame, settings: Bootstrapping = Bootstrapping()) -> Data
         return F.filter(found, is_clear)
 
     kept = let(in_order, lambda found: let(running(found.end, F.greatest), partial(uncontested, found)))
-    return docs.where(F.col("text").rlike(TELLTALE)).select(row_key().alias("key"), F.inline(kept))
+    return docs.where(_is_worth_searching(settings)).select(row_key().alias("key"), F.inline(kept))
 
 
 def bootstrap(
@@ -218,7 +233,7 @@ def find_personal_data(
 
     A null or empty text has no spans, and a text of any length is searched whole. Rows without an id
     and repeated rows each get their own text's spans. An empty table stays empty. Other columns pass
-    through, but one named ``into`` is replaced. Only rows with a digit or an @ are shuffled.
+    through, but one named ``into`` is replaced. Only rows with a digit, an @ or a key are shuffled.
     """
     found = materialize(mentions(docs, settings), "mentions")
     _, believed = bootstrap(found, settings, known)
@@ -232,7 +247,7 @@ def find_personal_data(
     key = spare_name(docs, f"{into}_key")
     spans = F.transform(F.sort_array(F.collect_set("place")), span).cast(SPANS)
     per_row = accepted.groupBy(F.col("key").alias(key)).agg(spans.alias(into))
-    rows, searched = docs.drop(into), F.col("text").rlike(TELLTALE).eqNullSafe(True)
+    rows, searched = docs.drop(into), _is_worth_searching(settings)
     marked = lookup(rows.where(searched).withColumn(key, row_key()), per_row, key).drop(key)
     everything = marked.unionByName(rows.where(~searched), allowMissingColumns=True)
     return everything.withColumn(into, F.coalesce(into, F.array().cast(SPANS)))

@@ -78,6 +78,7 @@ def test_credentials_are_seeds_and_lead_to_others_of_their_shape(corpus):
         "Password: correct7horse": "Password: [IDENTIFIER]",
         "Try correct7horse again.": "Try [IDENTIFIER] again.",
         f"Use AKIA{'MADEUP00' * 2} there.": "Use [IDENTIFIER] there.",
+        f"No digit in AKIA{'INVENTED' * 2}.": "No digit in [IDENTIFIER].",
     }
     untouched = ["The model RTX-4090-ti is out.", "token: 2020-01-31", "Betoken: chapter-12", "A secret 1990s-era bar"]
     expected = changed | dict(zip(untouched, untouched))
