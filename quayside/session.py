@@ -56,7 +56,7 @@ def session_with(spark: SparkSession, settings: Mapping[str, object]) -> SparkSe
 
 
 def session_for_many_files(spark: SparkSession) -> SparkSession:
-    """A sibling session for reading long lists of files, most of which may be small.
+    """A session for reading long lists of files, most of which may be small: a sibling, unless ``spark`` is one.
 
     By default Spark starts a task per file merely to look up its size, and packs few files per task.
     Names that differ in case are different columns here, and times are written as text in UTC.
@@ -67,7 +67,8 @@ def session_for_many_files(spark: SparkSession) -> SparkSession:
         "spark.sql.caseSensitive": "true",
         "spark.sql.session.timeZone": "UTC",
     }
-    return session_with(spark, settings)
+    is_one = all(spark.conf.get(name, None) == str(value) for name, value in settings.items())
+    return spark if is_one else session_with(spark, settings)
 
 
 def shuffle_width(spark: SparkSession) -> int:

@@ -79,7 +79,11 @@ class Folder:
         """The entries directly inside the folder; none if it does not exist."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._file_system.listStatus(self._location))
+        # The JVM hands the paths over as one text. Asking it for each would take several calls per entry.
+        context, entries = self.spark.sparkContext, self._file_system.listStatus(self._location)
+        paths = _java_class(context, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = _java_class(context, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
     def numbered(self, prefix: str) -> list[int]:
         """The numbers of the entries named ``<prefix><number>``, ascending."""

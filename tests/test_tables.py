@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quayside.operators.combine import summed
-from quayside.session import materialize, session_with, shared_folder, small_frame
+from quayside.session import materialize, session_for_many_files, session_with, shared_folder, small_frame
 from quayside.sources import tables
 from quayside.sources.tables import AppendTable, KeyedTable, SchemaConflict, VersionedTable
 from tests.support import assert_rows, stopped_at
@@ -15,6 +15,19 @@ def counts(spark):
     return lambda *records: small_frame(spark, records, "key string, n bigint")
 
 
+def test_a_folder_lists_awkward_names_and_none(folder, tmp_path):
+    assert folder.names() == (folder / "absent").names() == []
+    names = ["a, b", "line\nbreak", "100%20", "é [1] {2}", "back\\slash"]
+    for name in names:
+        (tmp_path / name).touch()
+    assert folder.names() == sorted(names)
+
+
+def test_a_session_for_many_files_is_not_copied_again(spark):
+    reading = session_for_many_files(spark)
+    assert reading is not spark and session_for_many_files(reading) is reading
+
+
 def test_a_batch_is_appended_once_and_new_columns_widen_the_table(folder, counts):
     table = AppendTable(folder / "odd [name] {1}")
     table.append(counts(("a", 1)), 0)
