@@ -19,8 +19,8 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from functools import partial
-from operator import add
+from functools import partial, reduce
+from operator import add, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,14 +42,16 @@ HARMLESS = r"^(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]++(?:[./][0-9]++)++|(?:[0-9]-?)
 # Keys aside, every seed and every candidate holds one of these characters.
 TELLTALE = "[0-9@]"
 
-# Published formats of access keys: AWS, GitHub, Slack, Stripe, Google, and JSON web tokens.
+# Published formats of access keys, as prefix and rest: AWS, GitHub, Slack, Stripe, Google, and JSON web tokens.
 KEY_FORMATS = (
-    r"(?:AKIA|ASIA)[A-Z0-9]{16}",
-    r"gh[pousr]_[A-Za-z0-9]{36,}",
-    r"xox[abprs]-[A-Za-z0-9-]{10,}",
-    r"[sr]k_(?:live|test)_[A-Za-z0-9]{16,}",
-    r"AIza[\w-]{35}",
-    r"eyJ[\w-]++\.eyJ[\w-]++\.[\w-]++",
+    ("AKIA", r"[A-Z0-9]{16}"),
+    ("ASIA", r"[A-Z0-9]{16}"),
+    *((f"gh{kind}_", r"[A-Za-z0-9]{36,}") for kind in "pousr"),
+    ("xox", r"[abprs]-[A-Za-z0-9-]{10,}"),
+    ("sk_", r"(?:live|test)_[A-Za-z0-9]{16,}"),
+    ("rk_", r"(?:live|test)_[A-Za-z0-9]{16,}"),
+    ("AIza", r"[\w-]{35}"),
+    ("eyJ", r"[\w-]++\.eyJ[\w-]++\.[\w-]++"),
 )
 # What forms and configuration files call the fields that hold credentials and personal numbers.
 FIELD_LABELS = (
@@ -98,19 +100,20 @@ KINDS = (*SEED_RULES, DISCOVERED)
 class Bootstrapping:
     """A pattern's confidence is the summed belief in its distinct instances, over their number plus ``doubt``.
 
-    ``key_formats`` are regular expressions, whose matches are candidates even without a digit.
+    ``key_formats`` pair a literal prefix with a pattern for the rest; such keys are candidates even without a digit.
     ``field_labels`` match in any case, with their words also joined directly, by an underscore or by a hyphen.
     """
 
     passes: int = 3
     min_confidence: float = 0.75
     doubt: float = 1.0
-    key_formats: tuple[str, ...] = KEY_FORMATS
+    key_formats: tuple[tuple[str, str], ...] = KEY_FORMATS
     field_labels: tuple[str, ...] = FIELD_LABELS
 
     @property
     def key_pattern(self) -> str:
-        return rf"(?<![\p{{L}}0-9_-]){_any_of(self.key_formats)}(?![\p{{L}}0-9])"
+        formats = (re.escape(prefix) + rest for prefix, rest in self.key_formats)
+        return rf"(?<![\p{{L}}0-9_-]){_any_of(formats)}(?![\p{{L}}0-9])"
 
     @property
     def label_pattern(self) -> str:
@@ -123,7 +126,9 @@ def _any_of(patterns: Iterable[str]) -> str:
 
 
 def _is_worth_searching(settings: Bootstrapping) -> Column:
-    return F.col("text").rlike(f"{TELLTALE}|{settings.key_pattern}").eqNullSafe(True)
+    """This runs over every text, where a plain search for the keys' prefixes is much faster than their pattern."""
+    prefixed = (F.col("text").contains(prefix) for prefix, _ in settings.key_formats)
+    return reduce(or_, prefixed, F.col("text").rlike(TELLTALE)).eqNullSafe(True)
 
 
 def _is_declared(before: Column, value: Column, settings: Bootstrapping) -> Column:
@@ -233,7 +238,7 @@ def find_personal_data(
 
     A null or empty text has no spans, and a text of any length is searched whole. Rows without an id
     and repeated rows each get their own text's spans. An empty table stays empty. Other columns pass
-    through, but one named ``into`` is replaced. Only rows with a digit, an @ or a key are shuffled.
+    through, but one named ``into`` is replaced. Only rows with a digit, an @ or a key's prefix are shuffled.
     """
     found = materialize(mentions(docs, settings), "mentions")
     _, believed = bootstrap(found, settings, known)
