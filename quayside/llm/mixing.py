@@ -27,11 +27,14 @@ from quayside.operators.joins import lookup
 from quayside.session import materialize
 
 MAX_STEPS = 60
-# Fitting ends when no total is off, or still moves, by more than these shares of the budget.
+# Fitting ends when no total is off, or still moves, by more than these shares of the budget or of its source.
 TOLERANCE, STANDSTILL = 2e-4, 1e-6
-RIDGE = 1e-4
-# An open budget stays this far below what the scarcest target allows, as the targets must hold together.
+# Shares of the corpus and of each source. Where targets contradict each other, mostly the sources give way.
+RIDGE, SOURCE_RIDGE = 1e-4, 1e-2
+# An open budget stays this far below what the targets allow, as they must hold together.
 HEADROOM = 0.9
+# Targets that run short shrink an open budget by at most this many tokens for each that they hold.
+LEVERAGE = 2.0
 
 
 @dataclass(frozen=True)
@@ -41,7 +44,8 @@ class Mixture:
     ``sources`` names weights, with the key None for all sources that it does not name. By default a
     source's weight is its share of the tokens to the power ``source_exponent``; those below
     ``min_source_share``, and null, share one target. ``budget`` is the wanted size as a multiple of the
-    corpus; None takes about as much as ``max_rate``, the most copies of a document, allows.
+    corpus; None takes about as much as ``max_rate``, the most copies of a document, allows. A target too
+    scarce for its share gives all that it can, and the others make up the rest.
     """
 
     domains: Mapping[str, float]
@@ -108,28 +112,48 @@ def _shares(weights: list[float], present: np.ndarray) -> np.ndarray:
     return usable / (usable.sum() or 1)
 
 
+def _open_size(shares: np.ndarray, present: np.ndarray) -> float:
+    """The size at which all shares can be met without repeats, as far as ``LEVERAGE`` lets scarce targets ask."""
+    held = present[shares > 0]
+    allowed = held / shares[shares > 0]
+    order = np.argsort(allowed)
+    return np.maximum(allowed[order], held.sum() - LEVERAGE * held[order].cumsum()).min(initial=present.sum())
+
+
+def _targets(shares: np.ndarray, present: np.ndarray, total: float, max_rate: float) -> np.ndarray:
+    """Deal out ``total`` by share. A scarce target gets what it can supply, and the others share the rest."""
+    supply = present * max(max_rate, total / (present[shares > 0].sum() or 1))
+    full, targets = np.zeros(len(shares), bool), total * shares
+    while (targets > supply).any():
+        full |= targets > supply
+        targets = np.where(full, supply, (total - supply[full].sum()) * shares / (shares[~full].sum() or 1))
+    return targets
+
+
 def _descend(profiles: DataFrame, of_domains: list[float], of_sources: list[float], mixture: Mixture) -> Descent:
     n_domains, n_sources = len(of_domains), len(of_sources)
     overlaps = _summed(profiles, n_sources, lambda tokens, shares: (shares.T * tokens) @ shares)
     overlaps = overlaps.reshape(n_domains + n_sources, -1)
     present = overlaps[n_domains:].sum(axis=0)
     size = present[n_domains:].sum()
-    shares = np.concatenate([_shares(of_domains, present[:n_domains]), _shares(of_sources, present[n_domains:])])
+    sides = zip((of_domains, of_sources), np.split(present, [n_domains]))
+    sides = [(_shares(weights, held), held) for weights, held in sides]
     budget = mixture.budget
     if budget is None:
-        budget = HEADROOM * mixture.max_rate * np.min(present[shares > 0] / shares[shares > 0], initial=size) / size
-    targets = budget * size * shares
-    metric = np.linalg.inv(overlaps + RIDGE * size * np.eye(len(overlaps)))
+        budget = HEADROOM * mixture.max_rate * min(_open_size(*side) for side in sides) / size
+    targets = np.concatenate([_targets(*side, budget * size, mixture.max_rate) for side in sides])
+    scales = np.concatenate([np.full(n_domains, size), np.maximum(present[n_domains:], 1)])
+    metric = np.linalg.inv(overlaps + np.diag(np.repeat([RIDGE, SOURCE_RIDGE], [n_domains, n_sources]) * scales))
 
     descent = Descent(n_sources, budget, mixture.max_rate)
     earlier = totals = min(budget, mixture.max_rate) * present
     for number in range(MAX_STEPS):
-        if np.abs(totals - targets).max() <= TOLERANCE * budget * size:
+        if (np.abs(totals - targets) / scales).max() <= TOLERANCE * budget:
             break
         step = metric @ (_ahead(totals, earlier, number) - targets)
         descent = Descent(n_sources, budget, mixture.max_rate, (*descent.steps, step))
         earlier, totals = totals, _expected_totals(profiles, descent)
-        if np.abs(totals - earlier).max() <= STANDSTILL * budget * size:
+        if (np.abs(totals - earlier) / scales).max() <= STANDSTILL * budget:
             break
     return descent
 

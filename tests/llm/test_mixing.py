@@ -58,6 +58,31 @@ def test_without_repeats_the_budget_shrinks_until_the_targets_hold(docs, classif
     assert 0.4 < size < 1 and 0.9 < max(row.rate for row in plan) <= 1
 
 
+def uniform_docs(spark, groups):
+    """From triples of language, source and count: so many documents each, with one text per language."""
+    texts = {language: prose(Random(19), 30, language) for language in DOMAINS}
+    records = [(texts[language], source, language) for language, source, count in groups for _ in range(count)]
+    return small_frame(spark, [(number, *record) for number, record in enumerate(records)], SCHEMA).coalesce(2)
+
+
+def test_one_row_without_a_source_barely_changes_the_kept_share(spark, classifier):
+    groups, mixture = [("en", f"s{number}", 100) for number in range(20)], Mixture({"en": 1}, budget=None, max_rate=1)
+    plain, with_stray = (
+        mixing_rates(uniform_docs(spark, groups + more), classifier, mixture).collect()
+        for more in ([], [("en", None, 1)])
+    )
+    assert shares(with_stray)[2] == pytest.approx(shares(plain)[2], abs=0.005)
+    assert [row.rate for row in with_stray if row.source is None] == pytest.approx([1], abs=0.01)
+
+
+def test_a_scarce_language_is_kept_whole_and_the_others_share_the_rest(spark, classifier):
+    scarce = uniform_docs(spark, [("en", "big", 600), ("de", "big", 395), ("fr", "big", 5)])
+    plan = mixing_rates(scarce, classifier, Mixture(DOMAINS, budget=None, max_rate=1)).collect()
+    (english, german, _), _, size = shares(plan)
+    assert size > 0.8 and english / german == pytest.approx(4 / 3, abs=0.01)
+    assert [row.rate for row in plan if row.doc_id >= 995] == pytest.approx([1] * 5, abs=0.01)
+
+
 def test_rates_stay_within_bounds_when_targets_are_out_of_reach(docs, classifier):
     plan = mixing_rates(docs, classifier, Mixture({"de": 1}, {None: 1}, max_rate=2)).collect()
     assert all(0 <= row.rate <= 2 for row in plan) and all(row.rate == 2 for row in plan if row.posteriors[1] > 0.9)
