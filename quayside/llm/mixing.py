@@ -6,25 +6,30 @@ gradient descent with momentum (Beck and Teboulle, 2009) minimises the squared d
 and the targets over ``0 <= r <= max_rate``. The distance is weighted by the inverse of
 ``sum(t p p')``, so that small and large domains converge alike and the step size is 1.
 
-Each step is one pass over the stored memberships that returns one number per target. The rates
-themselves are never stored or collected: a task replays them from the short history of steps.
+Every source has a target of its own, however many there are. Their sizes, totals and steps stay in a
+table that is joined to the documents. Sources do not overlap, so they can be eliminated from the inverse
+(a Schur complement), and only numbers per domain are collected.
+
+Each step is one pass over the stored memberships. The rates themselves are never stored or collected:
+a task replays them from the short history of steps.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm.corpus import row_key, spare_name
 from quayside.llm.domains import DomainClassifier, domain_profile
 from quayside.llm.expressions import constant
 from quayside.operators.joins import lookup
-from quayside.session import materialize
+from quayside.operators.running import running_totals
+from quayside.session import materialize, small_frame
 
 MAX_STEPS = 60
 # Fitting ends when no total is off, or still moves, by more than these shares of the budget or of its source.
@@ -42,8 +47,8 @@ class Mixture:
     """The wanted shares of tokens. Weights are relative.
 
     ``sources`` names weights, with the key None for all sources that it does not name. By default a
-    source's weight is its share of the tokens to the power ``source_exponent``; those below
-    ``min_source_share``, and null, share one target. ``budget`` is the wanted size as a multiple of the
+    source's weight is its share of the tokens to the power ``source_exponent``, and the rows
+    without a source count as one more source. ``budget`` is the wanted size as a multiple of the
     corpus; None takes about as much as ``max_rate``, the most copies of a document, allows. A target too
     scarce for its share gives all that it can, and the others make up the rest.
     """
@@ -59,107 +64,137 @@ class Mixture:
 
 @dataclass(frozen=True)
 class Descent:
-    """The course of the descent: the common first rate, and each step's gradient per unit of membership."""
+    """The course of the descent: the common first rate, and each step's gradient per unit of each domain."""
 
-    n_sources: int
     start: float
     max_rate: float
     steps: tuple[np.ndarray, ...] = ()
 
-    def rates(self, memberships: np.ndarray) -> np.ndarray:
-        earlier = rates = np.full(len(memberships), min(self.start, self.max_rate))
-        for number, step in enumerate(self.steps):
-            earlier, rates = rates, np.clip(_ahead(rates, earlier, number) - memberships @ step, 0, self.max_rate)
-        return rates
+    def rate(self) -> Column:
+        """A document's rate, from its ``posteriors`` and the ``steps`` of its source."""
+
+        def replay(posteriors: pa.Array, steps: pa.Array) -> pa.Array:
+            shares, of_source = (lists.flatten().to_numpy().reshape(len(lists), -1) for lists in (posteriors, steps))
+            earlier = rates = np.full(len(shares), self.start)
+            for number, step in enumerate(self.steps):
+                moved = _ahead(rates, earlier, number) - shares @ step - of_source[:, number]
+                earlier, rates = rates, np.clip(moved, 0, self.max_rate)
+            return pa.array(rates.round(9))
 
+        steps = F.coalesce("steps", F.array_repeat(F.lit(0.0), len(self.steps)))
+        return F.arrow_udf(replay, "double")("posteriors", steps) if self.steps else F.lit(self.start)
 
-def _ahead(now: np.ndarray, earlier: np.ndarray, step_number: int) -> np.ndarray:
+
+def _ahead(now: np.ndarray | Column, earlier: np.ndarray | Column, step_number: int) -> np.ndarray | Column:
     return now + step_number / (step_number + 3) * (now - earlier)
 
 
-def _memberships(posteriors: pa.Array, groups: pa.Array, n_sources: int) -> np.ndarray:
-    return np.hstack([posteriors.flatten().to_numpy().reshape(len(groups), -1), np.eye(n_sources)[groups.to_numpy()]])
+def _sums(terms: Iterable[Column]) -> Column:
+    return F.array(*map(F.sum, terms))
+
 
+def _source_group(mixture: Mixture) -> Column:
+    """The source whose target a row counts towards. It is wrapped, so that null can be joined on too."""
+    source = F.col("source").cast("string")
+    if mixture.sources is not None:
+        names = constant([name for name in mixture.sources if name is not None], "array<string>")
+        source = F.when(F.array_contains(names, source), source)
+    return F.struct(source.alias("source"))
 
-def _summed(profiles: DataFrame, n_sources: int, term: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
-    """The sum of ``term(tokens, memberships)`` over all batches of documents, flattened."""
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        terms = (
-            term(batch["n_tokens"].to_numpy(), _memberships(batch["posteriors"], batch["group"], n_sources))
-            for batch in batches
-        )
-        values = np.ravel(sum(terms, 0.0))
-        yield pa.record_batch([np.arange(len(values)), values], ["cell", "value"])
+def _source_weight(mixture: Mixture) -> Column:
+    if mixture.sources is None:
+        return F.pow("present", F.lit(mixture.source_exponent))
+    named = {name: float(weight) for name, weight in mixture.sources.items() if name is not None}
+    own = constant(named, "map<string,double>")[F.col("group.source")]
+    return F.coalesce(own, F.lit(mixture.sources.get(None, 0.0)))
 
-    per_task = profiles.select("n_tokens", "posteriors", "group").mapInArrow(add_up, "cell long, value double")
-    return np.array([value for _, value in sorted(per_task.groupBy("cell").sum("value").collect())])
 
+def _open_size(groups: DataFrame) -> float:
+    """The size at which all weights can be met without repeats, as far as ``LEVERAGE`` lets scarce groups ask."""
+    wanted, plenty = groups.where("weight > 0 AND present > 0"), F.col("present") / F.col("weight")
+    amounts = {"held": F.col("present"), "weights": F.col("weight")}
+    ranked, whole = running_totals(wanted, [plenty, F.col("group")], amounts)
+    allowed = F.greatest(plenty * whole["weights"], whole["held"] - LEVERAGE * F.col("held"))
+    return ranked.agg(F.min(allowed)).first()[0] or np.inf
+
+
+def _with_targets(groups: DataFrame, total: float, max_rate: float) -> DataFrame:
+    """Deal out ``total`` by ``weight``. A scarce group's ``target`` is what it can supply; the others share the rest.
+
+    If all together cannot supply it, each is asked for the same multiple of its ``present`` tokens.
+    """
+    wanted, weight = groups.where("weight > 0 AND present > 0"), F.col("weight")
+    held, weights, n_open = wanted.agg(F.sum("present"), F.sum(weight), F.count("*")).first()
+    if not n_open:
+        return groups.withColumn("target", F.lit(0.0))
+    supply, level = F.col("present") * max(max_rate, total / held), total / weights
+    while True:
+        is_open = supply >= level * weight
+        parts = F.sum(F.when(~is_open, supply)), F.sum(F.when(is_open, weight)), F.count_if(is_open)
+        supplied, weights, still_open = wanted.agg(*parts).first()
+        if not 0 < still_open < n_open:
+            return groups.withColumn("target", F.least(supply, level * weight))
+        level, n_open = (total - supplied) / weights, still_open
+
+
+def _descend(docs: DataFrame, of_domains: list[float], mixture: Mixture) -> tuple[Descent, DataFrame]:
+    """The descent, and the ``steps`` of each ``group``, for documents that all have tokens."""
+    span, tokens, posteriors = range(len(of_domains)), F.col("n_tokens").cast("double"), F.col("posteriors")
+    overlap = _sums(tokens * posteriors[at] for at in span).alias("overlap")
+    sources = docs.groupBy("group").agg(F.sum(tokens).alias("present"), overlap)
+    sources = materialize(sources.withColumn("weight", _source_weight(mixture)), "source-sizes")
+    products = (_sums(tokens * posteriors[one] * posteriors[other] for other in span) for one in span)
+    overlaps = np.array(docs.agg(*products).first())
+    size, declared = float(overlaps.sum()), zip(span, map(float, of_domains), overlaps.sum(axis=0))
+    domains = small_frame(docs.sparkSession, declared, "group int, weight double, present double")
 
-def _source_weights(profiles: DataFrame, mixture: Mixture, n_tokens: int) -> dict[str | None, float]:
-    """The weight of the unnamed sources, then those of the named ones: at most ``1 / min_source_share`` by default."""
-    if mixture.sources is not None:
-        return {None: 0.0, **mixture.sources}
-    sizes = profiles.dropna(subset="source").groupBy("source").agg(F.sum("n_tokens").alias("size"))
-    named = dict(sorted(sizes.where(F.col("size") > mixture.min_source_share * n_tokens).collect()))
-    every = {None: n_tokens - sum(named.values()), **named}
-    return {name: size**mixture.source_exponent for name, size in every.items()}
-
-
-def _shares(weights: list[float], present: np.ndarray) -> np.ndarray:
-    """Weights as shares among the targets that the corpus has tokens for."""
-    usable = np.array(weights, float) * (present > 0)
-    return usable / (usable.sum() or 1)
-
-
-def _open_size(shares: np.ndarray, present: np.ndarray) -> float:
-    """The size at which all shares can be met without repeats, as far as ``LEVERAGE`` lets scarce targets ask."""
-    held = present[shares > 0]
-    allowed = held / shares[shares > 0]
-    order = np.argsort(allowed)
-    return np.maximum(allowed[order], held.sum() - LEVERAGE * held[order].cumsum()).min(initial=present.sum())
-
-
-def _targets(shares: np.ndarray, present: np.ndarray, total: float, max_rate: float) -> np.ndarray:
-    """Deal out ``total`` by share. A scarce target gets what it can supply, and the others share the rest."""
-    supply = present * max(max_rate, total / (present[shares > 0].sum() or 1))
-    full, targets = np.zeros(len(shares), bool), total * shares
-    while (targets > supply).any():
-        full |= targets > supply
-        targets = np.where(full, supply, (total - supply[full].sum()) * shares / (shares[~full].sum() or 1))
-    return targets
-
-
-def _descend(profiles: DataFrame, of_domains: list[float], of_sources: list[float], mixture: Mixture) -> Descent:
-    n_domains, n_sources = len(of_domains), len(of_sources)
-    overlaps = _summed(profiles, n_sources, lambda tokens, shares: (shares.T * tokens) @ shares)
-    overlaps = overlaps.reshape(n_domains + n_sources, -1)
-    present = overlaps[n_domains:].sum(axis=0)
-    size = present[n_domains:].sum()
-    sides = zip((of_domains, of_sources), np.split(present, [n_domains]))
-    sides = [(_shares(weights, held), held) for weights, held in sides]
     budget = mixture.budget
     if budget is None:
-        budget = HEADROOM * mixture.max_rate * min(_open_size(*side) for side in sides) / size
-    targets = np.concatenate([_targets(*side, budget * size, mixture.max_rate) for side in sides])
-    scales = np.concatenate([np.full(n_domains, size), np.maximum(present[n_domains:], 1)])
-    metric = np.linalg.inv(overlaps + np.diag(np.repeat([RIDGE, SOURCE_RIDGE], [n_domains, n_sources]) * scales))
-
-    descent = Descent(n_sources, budget, mixture.max_rate)
-    earlier = totals = min(budget, mixture.max_rate) * present
+        budget = HEADROOM * mixture.max_rate * min(size, _open_size(domains), _open_size(sources)) / size
+    domains, sources = (_with_targets(groups, budget * size, mixture.max_rate) for groups in (domains, sources))
+    targets = np.array([row.target for row in sorted(domains.collect())])
+
+    damped = F.col("present") * (1 + SOURCE_RIDGE)
+    leanings = [F.col("overlap")[at] / damped for at in span]
+    explained = sources.agg(*(_sums(leaning * F.col("overlap")[at] for at in span) for leaning in leanings)).first()
+    metric = np.linalg.inv(overlaps - np.array(explained) + RIDGE * size * np.eye(len(span)))
+
+    descent = Descent(float(min(budget, mixture.max_rate)), mixture.max_rate)
+    outset = dict.fromkeys(["total", "earlier"], descent.start * F.col("present"))
+    outset["drawn"] = F.array(*(descent.start * F.col("overlap")[at] for at in span))
+    sources = sources.withColumns({**outset, "steps": F.array().cast("array<double>")})
+    total, target = F.col("total"), F.col("target")
+    standing = (
+        _sums(F.col("drawn")[at] for at in span),
+        _sums(leaning * (total - target) for leaning in leanings),
+        *(F.max(F.abs(total - other) / F.col("present")) for other in (target, F.col("earlier"))),
+    )
+    earlier_totals = earlier_gaps = np.zeros(len(span))
     for number in range(MAX_STEPS):
-        if (np.abs(totals - targets) / scales).max() <= TOLERANCE * budget:
+        totals, due_to_sources, off, moved = map(np.array, sources.agg(*standing).first())
+        if max(off, np.abs(totals - targets).max() / size) <= TOLERANCE * budget:
             break
-        step = metric @ (_ahead(totals, earlier, number) - targets)
-        descent = Descent(n_sources, budget, mixture.max_rate, (*descent.steps, step))
-        earlier, totals = totals, _expected_totals(profiles, descent)
-        if (np.abs(totals - earlier) / scales).max() <= STANDSTILL * budget:
+        if max(moved, np.abs(totals - earlier_totals).max() / size) <= STANDSTILL * budget:
             break
-    return descent
-
-
-def _expected_totals(profiles: DataFrame, descent: Descent) -> np.ndarray:
-    return _summed(profiles, descent.n_sources, lambda tokens, shares: (tokens * descent.rates(shares)) @ shares)
+        gaps = totals - targets - due_to_sources
+        step = metric @ _ahead(gaps, earlier_gaps, number)
+        through_domains = sum(leaning * part for leaning, part in zip(leanings, step.tolist()))
+        own_step = (_ahead(total, F.col("earlier"), number) - target) / damped - through_domains
+        descent = replace(descent, steps=(*descent.steps, step))
+        sources = _with_totals(sources.withColumn("steps", F.array_append("steps", own_step)), docs, descent)
+        earlier_totals, earlier_gaps = totals, gaps
+    return descent, sources.select("group", "steps")
+
+
+def _with_totals(sources: DataFrame, docs: DataFrame, descent: Descent) -> DataFrame:
+    """Renew each source's expected ``total``, the ``earlier`` one, and the tokens ``drawn`` from each domain."""
+    rated = lookup(docs, sources.select("group", "steps"), "group")
+    rated = rated.select("group", "posteriors", (F.col("n_tokens") * descent.rate()).alias("tokens"))
+    drawn = _sums(F.col("tokens") * F.col("posteriors")[at] for at in range(len(descent.steps[-1])))
+    totals = rated.groupBy("group").agg(F.sum("tokens").alias("total"), drawn.alias("drawn"))
+    before = sources.drop("earlier", "drawn").withColumnRenamed("total", "earlier")
+    return materialize(before.join(totals, "group"), "source-totals")
 
 
 def _plan(docs: DataFrame, classifier: DomainClassifier, mixture: Mixture) -> DataFrame:
@@ -170,18 +205,13 @@ def _plan(docs: DataFrame, classifier: DomainClassifier, mixture: Mixture) -> Da
     if not n_tokens:
         return profiles.withColumns({"rate": F.lit(0.0), "copies": F.lit(0).cast("long")})
 
-    sources = _source_weights(profiles, mixture, n_tokens)
-    group = F.array_position(constant(list(sources)[1:], "array<string>"), F.col("source"))
-    grouped = profiles.withColumn("group", F.coalesce(group, F.lit(0)))
+    grouped = profiles.withColumn("group", _source_group(mixture))
     of_domains = [mixture.domains.get(domain, 0.0) for domain in classifier.domains]
-    descent = _descend(grouped, of_domains, list(sources.values()), mixture)
-
-    def final_rates(posteriors: pa.Array, groups: pa.Array) -> pa.Array:
-        return pa.array(descent.rates(_memberships(posteriors, groups, descent.n_sources)).round(9))
-
-    rate = F.when(F.col("n_tokens") > 0, F.arrow_udf(final_rates, "double")("posteriors", "group")).otherwise(0.0)
+    descent, sources = _descend(grouped.where(F.col("n_tokens") > 0), of_domains, mixture)
+    rate = F.when(F.col("n_tokens") > 0, descent.rate()).otherwise(0.0)
     draw = F.pmod(F.xxhash64("key", F.lit(mixture.seed)), F.lit(2**32)) / 2**32
-    return grouped.withColumn("rate", rate).withColumn("copies", F.floor(F.col("rate") + draw)).drop("group")
+    rated = lookup(grouped, sources, "group").withColumn("rate", rate)
+    return rated.withColumn("copies", F.floor(F.col("rate") + draw)).drop("group", "steps")
 
 
 def mixing_rates(docs: DataFrame, classifier: DomainClassifier, mixture: Mixture) -> DataFrame:

@@ -83,6 +83,15 @@ def test_a_scarce_language_is_kept_whole_and_the_others_share_the_rest(spark, cl
     assert [row.rate for row in plan if row.doc_id >= 995] == pytest.approx([1] * 5, abs=0.01)
 
 
+def test_hundreds_of_small_sources_beside_a_hot_one_each_meet_their_own_target(spark, classifier):
+    sizes = {"big": 300, None: 2} | {f"s{number}": 1 + number % 3 for number in range(300)}
+    skewed, drawn = uniform_docs(spark, [("en", *source) for source in sizes.items()]), Counter()
+    for row in mixing_rates(skewed, classifier, Mixture({"en": 1})).collect():
+        drawn[row.source] += row.rate / sum(sizes.values())
+    whole = sum(size**0.7 for size in sizes.values())
+    assert dict(drawn) == pytest.approx({name: size**0.7 / whole for name, size in sizes.items()}, rel=1e-3)
+
+
 def test_rates_stay_within_bounds_when_targets_are_out_of_reach(docs, classifier):
     plan = mixing_rates(docs, classifier, Mixture({"de": 1}, {None: 1}, max_rate=2)).collect()
     assert all(0 <= row.rate <= 2 for row in plan) and all(row.rate == 2 for row in plan if row.posteriors[1] > 0.9)
