@@ -1,10 +1,11 @@
 """Recommending products that were bought by persons who bought the same.
 
-Two products are related by a person who took them within a few purchases of each other. Every
-purchase thus makes the same few links, whether its buyer has two products or a million.
+Two products are related by every person who bought both, however far apart. Their common buyers are
+counted exactly, in blocks of bounded size. No product is paired within the history of its largest
+buyer, so one reseller adds no pairs; beyond that, the work grows with the square of a history.
 
 A product's score for a person is the strongest rule that leads to it: the share of the buyers of
-one of their products who relate the two, or failing that the share of all buyers who took it. Only the
+one of their products who also took it, or failing that the share of all buyers who took it. Only the
 head of each product's ranked rules has to be looked at. A person who owns n products can discard
 at most n entries, so their best k are always among the first n + k, and the result is exact.
 """
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.models.fitting import TRAINING_CUTOFF
+from quayside.operators.cooccurrence import Cooccurrence
 from quayside.operators.dedup import top_per_key
 from quayside.operators.joins import lookup
 from quayside.operators.running import running_totals
@@ -25,31 +27,19 @@ from quayside.plans.mart import Mart
 from quayside.plans.orders import resolved_orders
 from quayside.session import materialize
 
-NEARBY_PURCHASES = 10
 MIN_COMMON_BUYERS = 2
 PRIOR_BUYERS = 5
 RULES_PER_PAGE = 16
 
 
-def _related(owned: DataFrame) -> DataFrame:
-    """Each ``item`` and ``other`` that persons took nearby, both ways, and how many persons have ``shared`` them."""
-    in_order = [F.col("group"), F.col("first_bought"), F.xxhash64("group", "item"), F.col("item")]
-    placed = materialize(running_totals(owned, in_order, {"place": F.lit(1)})[0], "purchase-places")
-    onward = F.explode(F.sequence(F.col("place") + 1, F.col("place") + NEARBY_PURCHASES)).alias("place")
-    later = placed.select("group", "place", F.col("item").alias("other"))
-    links = placed.select("group", "item", onward).join(later, ["group", "place"])
-    pairs = links.groupBy(F.least("item", "other").alias("low"), F.greatest("item", "other").alias("high")).count()
-    return pairs.selectExpr("stack(2, low, high, high, low) AS (item, other)", "count AS shared")
-
-
-def _rules(owned: DataFrame) -> DataFrame:
+def _rules(histories: Cooccurrence) -> DataFrame:
     """The ``score`` of an ``other`` product given a ``cue``: an owned product, or null for anyone at all."""
-    buyers = owned.groupBy("item").agg(F.count("*").alias("groups"))
+    buyers = histories.item_counts()
     # One common buyer is put down to chance, and rules from rarely bought products are toned down.
     confidence = (F.col("shared") - 1) / (F.col("groups") + PRIOR_BUYERS)
-    pairs = _related(owned).where(F.col("shared") >= MIN_COMMON_BUYERS)
+    pairs = materialize(histories.pairs(MIN_COMMON_BUYERS), "common-buyers")
     related = lookup(pairs, buyers, "item").select("item", "other", confidence.alias("score"))
-    popular = buyers.select(F.lit(None), "item", F.col("groups") / owned.select("group").distinct().count())
+    popular = buyers.select(F.lit(None), "item", F.col("groups") / histories.group_count())
     return related.union(popular).select(F.struct("item").alias("cue"), "other", "score")
 
 
@@ -64,10 +54,8 @@ def _pages(rules: DataFrame) -> DataFrame:
 
 def recommend(purchases: DataFrame, count: int) -> DataFrame:
     """From rows of buyer, product and time: the best ``count`` products that each buyer lacks, by ``position``."""
-    firsts = purchases.toDF("group", "item", "time").dropna().groupBy("group", "item")
-    firsts = materialize(firsts.agg(F.min("time").alias("first_bought")), "first-purchases")
-    owned = lookup(firsts, firsts.groupBy("group").agg(F.count("*").alias("size")), "group")
-    pages = _pages(_rules(firsts))
+    histories = Cooccurrence(purchases.toDF("group", "item", "time").dropna().drop("time"))
+    owned, pages = histories.members, _pages(_rules(histories))
     anyone = owned.select("group", "size").distinct()
     cues = owned.unionByName(anyone, allowMissingColumns=True).withColumn("cue", F.struct("item"))
     cues = lookup(cues, pages.groupBy("cue").agg(F.max("page").alias("last_page")), "cue", "inner")

@@ -15,7 +15,7 @@ from quayside.models.categories import product_category_model
 from quayside.models.demand import category_demand_forecast, weekly_outlook
 from quayside.models.freight import freight_model
 from quayside.models.late_delivery import late_delivery_model, order_features
-from quayside.models.recommendations import NEARBY_PURCHASES, PRIOR_BUYERS, product_recommendations, recommend
+from quayside.models.recommendations import PRIOR_BUYERS, product_recommendations, recommend
 from quayside.models.segments import customer_segments, with_farthest_points
 from quayside.models.sentiment import review_sentiment_model
 from quayside.models.themes import review_complaint_topics
@@ -171,12 +171,7 @@ def test_recommendations_equal_scoring_every_product_for_every_person(spark):
     sizes = [70, 66, 40, *random.choices([1, 2, 5, 12], k=80)]
     owned = {f"u{number}": random.sample(products, size) for number, size in enumerate(sizes)}
     buyers = Counter(product for bought in owned.values() for product in bought)
-    shared = Counter(
-        (bought[one], bought[other])
-        for bought in owned.values()
-        for one, other in permutations(range(len(bought)), 2)
-        if abs(one - other) <= NEARBY_PURCHASES
-    )
+    shared = Counter(pair for bought in owned.values() for pair in permutations(bought, 2))
 
     def score(bought, product):
         rules = ((shared[cue, product] - 1) / (buyers[cue] + PRIOR_BUYERS) for cue in bought)
@@ -195,7 +190,15 @@ def test_very_large_buyers_count_like_any_other(spark):
     resellers = spark.range(6000).selectExpr("id DIV 2000 AS person", "id % 2000 AS product", "id AS time")
     others = spark.range(100).selectExpr("id + 10", "IF(id = 0, 1500, id)", "id")
     best = recommend(resellers.union(others), 1).where("group = 10")
-    assert_rows(best.select("other"), [(1500 - NEARBY_PURCHASES,)])
+    assert_rows(best.select("other", "score"), [(0, 2 / (4 + PRIOR_BUYERS))])
+
+
+def test_products_far_apart_in_long_histories_are_related(spark):
+    product = "CASE id % 1000 WHEN 0 THEN 9000 WHEN 999 THEN 9001 ELSE id END"
+    resellers = spark.range(3000).selectExpr("id DIV 1000 AS person", f"{product} AS product", "id AS time")
+    others = spark.range(100).selectExpr("id + 10", "CASE WHEN id = 0 THEN 9000 WHEN id < 10 THEN 1 ELSE id END", "id")
+    best = recommend(resellers.union(others), 1).where("group = 10")
+    assert_rows(best.select("other", "score"), [(9001, 2 / (4 + PRIOR_BUYERS))])
 
 
 def test_recommendations_hit_more_often_than_best_sellers(spark):
