@@ -11,6 +11,9 @@ Credentials keep other company than addresses do, so they need seed entities of
 is believed from the start if it has a well-known key format, is anywhere assigned to a label such as
 ``password``, or is on the caller's list of known identifiers.
 
+A value that is assigned, as in ``name: value``, to such a label or under a trusted pattern is marked in that
+place whatever its length or digits. It may be an everyday word, so this alone marks it nowhere else.
+
 All of it is DataFrame operations. Instances are stored only as hashes.
 """
 
@@ -27,7 +30,7 @@ from pyspark.sql import functions as F
 
 from quayside.llm.corpus import row_key, spare_name, with_text
 from quayside.llm.expressions import let, record, running, total
-from quayside.operators.joins import lookup
+from quayside.operators.joins import lookup, union_all
 from quayside.session import materialize
 
 # The possessive loops and look-behinds change no match; they keep long runs from costing stack or quadratic time.
@@ -35,12 +38,14 @@ EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Z
 IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-CANDIDATE = r"(?<![\p{L}0-9_.@/+-])(?=[\p{L}_.@/+-]*+[0-9])[\p{L}0-9]++(?:[_.@/+-]++[\p{L}0-9]++)*+"
+TOKEN = r"[\p{L}0-9]++(?:[_.@/+-]++[\p{L}0-9]++)*+"
+CANDIDATE = r"(?<![\p{L}0-9_.@/+-])(?=[\p{L}_.@/+-]*+[0-9])" + TOKEN
 MIN_CANDIDATE_CHARS = 8
-# Dates, dotted numbers and numbers that failed as cards. They count against a pattern, and none finds them.
-HARMLESS = r"^(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]++(?:[./][0-9]++)++|(?:[0-9]-?){12,19})$"
-# Keys aside, every seed and every candidate holds one of these characters.
-TELLTALE = "[0-9@]"
+DATE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
+# Dates, dotted numbers and numbers that failed as cards. No pattern finds them; a label or the caller's list does.
+HARMLESS = rf"^(?:{DATE}|[0-9]++(?:[./][0-9]++)++|(?:[0-9]-?){{12,19}})$"
+# Keys aside, every seed, candidate and assignment holds one of these characters.
+TELLTALE = "[0-9@:=]"
 
 # Published formats of access keys, as prefix and rest: AWS, GitHub, Slack, Stripe, Google, and JSON web tokens.
 KEY_FORMATS = (
@@ -58,7 +63,15 @@ FIELD_LABELS = (
     "access key", "account number", "api key", "iban", "passphrase", "passport number", "passwd", "password",
     "secret", "secret key", "ssn", "token",
 )
-ASSIGNMENT = r"""["']?[ \t]{0,3}[:=][ \t]{0,3}["']?\z"""
+SIGN = r"""["']?[ \t]{0,3}[:=]"""
+OPENING = r"""[=>]?+[ \t]*+["']?+"""
+# All that stands in quotes, or else all up to white space, with further groups of digits and without end punctuation.
+FIELD_VALUE = (
+    r"""(?<=")(?:[^"\\\n]|\\.)++(?=")|(?<=')(?:[^'\\\n]|\\.)++(?=')"""
+    r"""|(?!["'])(?:[.,;)"']*+[^\s.,;)"']++|(?<=[0-9])\x20(?=[0-9]))++"""
+)
+# Tokens are generated, not chosen, so a date in this place tells when one was issued or expires.
+DATED_LABEL = rf"(?i)token{SIGN}{OPENING}\z"
 
 CONTEXT_CHARS = 64
 LINK = r"[^\p{L}0-9\n]{0,5}"
@@ -118,7 +131,12 @@ class Bootstrapping:
     @property
     def label_pattern(self) -> str:
         labels = ("[ _-]?".join(map(re.escape, label.split())) for label in self.field_labels)
-        return rf"(?iu)(?<!\p{{L}}){_any_of(labels)}{ASSIGNMENT}"
+        return rf"(?iu:(?<!\p{{L}}){_any_of(labels)}{SIGN})"
+
+    @property
+    def assignment_pattern(self) -> str:
+        """From the sign to the end of the value. Signs are rare, so the labels are only looked for behind one."""
+        return rf"[:=](?:(?<={self.label_pattern}){OPENING}(?:{FIELD_VALUE})|{OPENING}{TOKEN})"
 
 
 def _any_of(patterns: Iterable[str]) -> str:
@@ -131,9 +149,14 @@ def _is_worth_searching(settings: Bootstrapping) -> Column:
     return reduce(or_, prefixed, F.col("text").rlike(TELLTALE)).eqNullSafe(True)
 
 
-def _is_declared(before: Column, value: Column, settings: Bootstrapping) -> Column:
-    """Whether a value's format, or the label that it is assigned to, says that it is an identifier."""
-    return F.right(before, F.lit(CONTEXT_CHARS)).rlike(settings.label_pattern) | value.rlike(settings.key_pattern)
+def _is_declared(before: Column, value: Column, settings: Bootstrapping, assigned: bool) -> Column:
+    """Whether a value's format, or the label that it is assigned to, says that it is an identifier.
+
+    A date is one only in the place where it is ``assigned``.
+    """
+    before = F.right(before, F.lit(CONTEXT_CHARS))
+    mere_date = value.rlike(f"^{DATE}$") & (before.rlike(DATED_LABEL) if assigned else F.lit(True))
+    return before.rlike(rf"{settings.label_pattern}{OPENING}\z") & ~mere_date | value.rlike(settings.key_pattern)
 
 
 def _patterns(before: Column, value: Column, after: Column) -> Column:
@@ -149,21 +172,35 @@ def _patterns(before: Column, value: Column, after: Column) -> Column:
 
 
 def _matches(
-    text: Column, settings: Bootstrapping, rank: int, pattern: str, accept: Callable[[Column], Column]
+    text: Column,
+    settings: Bootstrapping,
+    rank: int,
+    pattern: str,
+    accept: Callable[[Column], Column],
+    assigned: bool = False,
 ) -> Column:
-    """The accepted matches with their places, which follow from the lengths of the matches and the gaps."""
+    """The accepted matches with their places, which follow from the lengths of the matches and the gaps.
+
+    The match of an ``assigned`` value begins at the sign, which counts as context.
+    """
 
     def locate(cut: Column) -> Column:
         def mention(end: Column, at: Column) -> Column:
-            value = cut.values[at]
+            before, value = cut.gaps[at], cut.values[at]
+            if assigned:
+                lead = F.regexp_extract(value, f"^[:=]{OPENING}", 0)
+                # The match before may have taken this one's label for its value.
+                before = F.concat_ws("", F.get(cut.values, at - 1), before, lead)
+                value = F.substr(value, F.length(lead) + 1)
             found = record(
                 start=end - F.length(value),
                 rank=F.lit(rank),
                 end=end,
                 instance=F.xxhash64(value),
                 harmless=value.rlike(HARMLESS),
-                declared=_is_declared(cut.gaps[at], value, settings) if KINDS[rank] == DISCOVERED else F.lit(False),
-                patterns=_patterns(cut.gaps[at], value, cut.gaps[at + 1]),
+                declared=_is_declared(before, value, settings, assigned) if KINDS[rank] == DISCOVERED else F.lit(False),
+                assigned=F.lit(assigned),
+                patterns=_patterns(before, value, cut.gaps[at + 1]),
             )
             return F.when(accept(value), found)
 
@@ -178,7 +215,7 @@ def _is_seed(rank: Column) -> Column:
 
 
 def mentions(docs: DataFrame, settings: Bootstrapping = Bootstrapping()) -> DataFrame:
-    """All seeds, and the candidates that touch no seed, by the ``key`` of their row."""
+    """All seeds, the candidates that touch no seed, and the ``assigned`` values, by the ``key`` of their row."""
     candidate = f"{CANDIDATE}|{settings.key_pattern}"
     rules = [*SEED_RULES.values(), (candidate, lambda value: F.length(value) >= MIN_CANDIDATE_CHARS)]
     by_rule = (_matches(F.col("text"), settings, rank, *rule) for rank, rule in enumerate(rules))
@@ -192,7 +229,9 @@ def mentions(docs: DataFrame, settings: Bootstrapping = Bootstrapping()) -> Data
         return F.filter(found, is_clear)
 
     kept = let(in_order, lambda found: let(running(found.end, F.greatest), partial(uncontested, found)))
-    return docs.where(_is_worth_searching(settings)).select(row_key().alias("key"), F.inline(kept))
+    rule = settings.assignment_pattern, lambda value: F.lit(True)
+    assigned = _matches(F.col("text"), settings, KINDS.index(DISCOVERED), *rule, assigned=True)
+    return docs.where(_is_worth_searching(settings)).select(row_key().alias("key"), F.inline(F.concat(kept, assigned)))
 
 
 def bootstrap(
@@ -203,11 +242,12 @@ def bootstrap(
     The graph has one edge per distinct pattern and instance, so copies of a document add no evidence.
     ``known`` has further seed entities, any number of them, in the column ``value``.
     """
+    found = found.where(~F.col("assigned"))
     linked = found.select(F.explode("patterns").alias("pattern"), "instance", "harmless", "rank", "declared")
     evidence = _is_seed(F.min("rank")).alias("seed"), F.bool_or("declared").alias("declared")
     edges = materialize(linked.groupBy("pattern", "instance", "harmless").agg(*evidence), "pattern-graph")
     open_edges = edges.where(~F.col("seed") & ~F.col("harmless"))
-    certain = open_edges.where("declared").select("instance")
+    certain = edges.where("declared").select("instance")
     if known is not None:
         certain = certain.union(known.dropna(subset="value").select(F.xxhash64(F.col("value").cast("string"))))
 
@@ -226,6 +266,38 @@ def bootstrap(
     return trusted, beliefs_under(trusted)
 
 
+def _disentangled(places: Column) -> Column:
+    """The places in order, with discovered ones cut down to what no seed and no other discovered one covers."""
+
+    def outermost(ordered: Column) -> Column:
+        def beyond(reach: Column) -> Column:
+            def adds(one: Column, at: Column) -> Column:
+                return _is_seed(one.rank) | (one.end > F.coalesce(F.get(reach, at - 1), F.lit(0)))
+
+            return F.filter(ordered, adds)
+
+        return let(running(ordered.end, F.greatest), beyond)
+
+    def uncovered(ordered: Column) -> Column:
+        def reach(of_seeds: bool) -> Column:
+            ends = F.transform(ordered, lambda one: F.when(_is_seed(one.rank) == of_seeds, one.end).otherwise(0))
+            return running(ends, F.greatest)
+
+        def pieces(reaches: Column) -> Column:
+            def piece(one: Column, at: Column) -> Column:
+                start = F.greatest(one.start, reaches.seeds[at])
+                end = F.least(reaches.others[at], F.get(ordered, at + 1).start)
+                return F.when(start < end, record(start=start, rank=F.lit(KINDS.index(DISCOVERED)), end=end))
+
+            return F.array_compact(F.transform(ordered, piece))
+
+        return let(record(seeds=reach(True), others=reach(False)), pieces)
+
+    longest_first = F.transform(places, lambda one: record(start=one.start, rank=one.rank, back=-one.end, end=one.end))
+    discovered = let(let(F.sort_array(longest_first), outermost), uncovered)
+    return F.sort_array(F.concat(F.filter(places, lambda one: _is_seed(one.rank)), discovered))
+
+
 def find_personal_data(
     docs: DataFrame, settings: Bootstrapping = Bootstrapping(), into: str = "spans", known: DataFrame | None = None
 ) -> DataFrame:
@@ -238,19 +310,22 @@ def find_personal_data(
 
     A null or empty text has no spans, and a text of any length is searched whole. Rows without an id
     and repeated rows each get their own text's spans. An empty table stays empty. Other columns pass
-    through, but one named ``into`` is replaced. Only rows with a digit, an @ or a key's prefix are shuffled.
+    through, but one named ``into`` is replaced. Only rows with a digit, @, :, = or a key's prefix are shuffled.
     """
     found = materialize(mentions(docs, settings), "mentions")
-    _, believed = bootstrap(found, settings, known)
-    places = found.select("key", "instance", F.struct("start", "rank", "end").alias("place"))
-    is_seed = _is_seed(F.col("place.rank"))
-    accepted = places.where(is_seed).unionByName(lookup(places.where(~is_seed), believed, "instance", "left_semi"))
+    trusted, believed = bootstrap(found, settings, known)
+    is_seed, assigned = _is_seed(F.col("rank")), found.where("assigned")
+    leads = F.explode(F.filter("patterns", lambda pattern: pattern.endswith("<>")))
+    led = assigned.where(~F.col("declared") & ~F.col("harmless")).withColumn("pattern", leads)
+    by_pattern = lookup(led, trusted, "pattern", "left_semi").drop("pattern")
+    by_belief = lookup(found.where(~is_seed), believed, "instance", "left_semi")
+    accepted = union_all([found.where(is_seed), assigned.where("declared"), by_pattern, by_belief])
 
     def span(place: Column) -> Column:
         return record(kind=F.lit(list(KINDS))[place.rank], start=place.start, end=place.end)
 
     key = spare_name(docs, f"{into}_key")
-    spans = F.transform(F.sort_array(F.collect_set("place")), span).cast(SPANS)
+    spans = F.transform(_disentangled(F.collect_set(F.struct("start", "rank", "end"))), span).cast(SPANS)
     per_row = accepted.groupBy(F.col("key").alias(key)).agg(spans.alias(into))
     rows, searched = docs.drop(into), _is_worth_searching(settings)
     marked = lookup(rows.where(searched).withColumn(key, row_key()), per_row, key).drop(key)

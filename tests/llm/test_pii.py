@@ -93,6 +93,33 @@ def test_known_identifiers_teach_the_patterns_of_unseen_ones(spark, corpus):
     assert_rows(redact_personal_data(corpus(enumerate(texts)), settings, known), list(enumerate(expected)))
 
 
+def test_a_labelled_value_goes_whatever_it_looks_like(spark, corpus):
+    # These credentials are made up for the test.
+    changed = {
+        "password: hunter2": "password: [IDENTIFIER]",
+        "passphrase = correcthorsebattery": "passphrase = [IDENTIFIER]",
+        "account number: 123456789012": "account number: [IDENTIFIER]",
+        "Paid into 123456789012.": "Paid into [IDENTIFIER].",
+        "Listed as 123456789013.": "Listed as [IDENTIFIER].",
+        '{"passphrase": "correct horse", "a": "b"}': '{"passphrase": "[IDENTIFIER]", "a": "b"}',
+        "Note: passwd=long1234word!x#y, then go.": "Note: passwd=[IDENTIFIER], then go.",
+        "SSN: 123 45 6789 on file": "SSN: [IDENTIFIER] on file",
+        "secret: x!a@b.org#y": "secret: [IDENTIFIER][EMAIL][IDENTIFIER]",
+        "password: a@b.org": "password: [EMAIL]",
+        "Password: open. Keep it open.": "Password: [IDENTIFIER]. Keep it open.",
+        "password: 1990-05-17": "password: [IDENTIFIER]",
+    }
+    untouched = ["It rained on 1990-05-17.", "Status: open", 'password: "", next', "Part 123456789014"]
+    expected, known = changed | dict(zip(untouched, untouched)), small_frame(spark, [("123456789013",)], "value string")
+    assert_rows(redact_personal_data(corpus(enumerate(expected)), known=known), list(enumerate(expected.values())))
+
+
+def test_a_trusted_pattern_finds_short_assigned_values(corpus):
+    texts = ["Contact: bob", "Weather: fine", *(f"Contact: user{number}@example.org" for number in range(9))]
+    redacted = redact_personal_data(corpus(enumerate(texts)), Bootstrapping(passes=1)).where("doc_id < 2")
+    assert_rows(redacted, [(0, "Contact: [IDENTIFIER]"), (1, "Weather: fine")])
+
+
 def test_redaction_replaces_spans_and_nothing_else(corpus):
     changed = {
         "\ufeff\U0001f620 a@b.org\ufeff, 10.0.0.1": "\ufeff\U0001f620 [EMAIL]\ufeff, [IP]",
