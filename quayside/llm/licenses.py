@@ -5,16 +5,20 @@ other, from other licences and from ordinary text. Its temperature, and the prob
 notice is ``unknown``, are set on rows and licences that it was not fitted on. A family is reported
 only if the paragraph also holds most of one of that family's templates.
 
+A paragraph can declare several licences. So in one that is not ordinary, every name or notice that it
+quotes from the catalog is also judged on its own, and so is every sentence.
+
 The scan is one Spark expression per row, with no shuffle and no Python. The model lies in the plan as
 a hash table, whose size depends only on the catalog.
 """
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import cycle
+from itertools import chain, cycle
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,7 +35,12 @@ CLASSES = (*FAMILIES, UNKNOWN, ORDINARY)
 
 # A blank line or a line break after a sentence ends a paragraph; other line breaks only wrap it.
 PARAGRAPH_BREAK = r"(?<=[.!?])[ \t\r]*+\n|\n[ \t\r]*+\n"
+SENTENCE_BREAK = r"(?<=[.!?])\s++"
 WORD = r"[\p{L}\p{N}]+"
+GAP = r"[^\p{L}\p{N}]++"
+# In a list of licences, these go without the word "License".
+SHORT_NAME = r"(?-i:Apache|BSD|MIT)"
+CONJUNCTION = r"(?:\s?/\s?|,\s|\s(?:and|or)\s(?:the\s)?)"
 # Sampled paragraphs without any of this wording serve as examples of ordinary text.
 LEGAL_WORDING = r"(?i)licen[cs]|copyr|right|recht|droit|derecho|permi[st]|distribut|prohibit|domain|commons|gpl|\bcc"
 
@@ -182,13 +191,53 @@ def _notice(number: Column, grams: Column, model: LicenseModel, min_template_sha
     return let(_probabilities(grams, model), judge)
 
 
+def _quotation_pattern() -> str:
+    """Any name or notice of the catalog. The longest comes first, so that CC BY is not found in CC BY-SA."""
+    texts = chain(*catalog.NAMES.values(), *catalog.NOTICES.values(), catalog.OTHER_NAMES)
+    phrases = "|".join(sorted((GAP.join(re.findall(r"\w+", text)) for text in texts), key=len, reverse=True))
+    before_another = f"{SHORT_NAME}(?={CONJUNCTION}(?:{phrases}|{SHORT_NAME}))"
+    after_another = rf"\G(?:[\s-]v?[0-9.]++)?{CONJUNCTION}{SHORT_NAME}"
+    return rf"(?iu)(?:(?<![\p{{L}}\p{{N}}])(?:{phrases}|{before_another})|{after_another})(?!{WORD})"
+
+
+def _notices(number: Column, paragraph: Column, model: LicenseModel, min_template_share: float) -> Column:
+    """All that one paragraph declares, one notice per family, or null if it is ordinary text."""
+    quotation = _quotation_pattern()
+
+    def judge(text: Column) -> Column:
+        return let(_grams(text), lambda grams: _notice(number, grams, model, min_template_share))
+
+    def add_if_new(kept: Column, notice: Column) -> Column:
+        return F.when(F.array_contains(kept.family, notice.family), kept).otherwise(F.array_append(kept, notice))
+
+    def with_parts(whole: Column) -> Column:
+        quoted = F.array_distinct(F.regexp_extract_all(paragraph, F.lit(quotation), 0))
+        framed = F.transform(quoted, lambda one: F.format_string("Licensed under the %s license", one))
+
+        def judge_sentence(text: Column) -> Column:
+            # Beside a confirmed licence, legal wording that names no other is taken as part of its terms.
+            stands_alone = (whole.family == UNKNOWN) & ~text.rlike(quotation)
+            return let(judge(text), lambda notice: F.when((notice.family != UNKNOWN) | stands_alone, notice))
+
+        def merge(parts: Column) -> Column:
+            confirmed = F.exists(parts, lambda notice: notice.family != UNKNOWN)
+            overruled = confirmed & ~F.array_contains(parts.family, whole.family)
+            return F.aggregate(parts, F.array(F.when(overruled, F.get(parts, 0)).otherwise(whole)), add_if_new)
+
+        of_sentences = F.transform(F.split(paragraph, SENTENCE_BREAK), judge_sentence)
+        return let(F.array_compact(F.concat(of_sentences, F.transform(framed, judge))), merge)
+
+    return let(judge(paragraph), lambda whole: F.when(whole.isNotNull(), with_parts(whole)))
+
+
 def scan_licenses(docs: DataFrame, model: LicenseModel, min_template_share: float = MIN_TEMPLATE_SHARE) -> DataFrame:
     """Classify every paragraph of every ``text``, and add ``licenses`` and the ``notices`` behind them.
 
     ``licenses`` lists the distinct families in order. Each notice has its ``paragraph`` number, its
     ``family`` or ``unknown``, the ``nearest`` family with its ``probability``, and the
     ``template_share`` of that family's best template that the paragraph holds. Of two equally likely
-    families the first in the catalog is nearest.
+    families the first in the catalog is nearest. A paragraph has one notice per family; the figures of
+    one that was found in a part of the paragraph are that part's.
 
     A null or empty text has none, and a text of any length is read whole. Each row is judged alone,
     so repeated rows agree and an empty table stays empty. Other columns pass through, unless they
@@ -196,9 +245,10 @@ def scan_licenses(docs: DataFrame, model: LicenseModel, min_template_share: floa
     """
 
     def read(paragraph: Column, number: Column) -> Column:
-        return let(_grams(paragraph), lambda grams: _notice(number, grams, model, min_template_share))
+        return _notices(number, paragraph, model, min_template_share)
 
     def summarise(notices: Column) -> Column:
         return record(licenses=F.sort_array(F.array_distinct(notices.family)), notices=notices)
 
-    return with_fields(docs, let(F.array_compact(F.transform(F.split(whole_text(), PARAGRAPH_BREAK), read)), summarise))
+    by_paragraph = F.array_compact(F.transform(F.split(whole_text(), PARAGRAPH_BREAK), read))
+    return with_fields(docs, let(F.flatten(by_paragraph), summarise))

@@ -44,6 +44,24 @@ def test_families_of_notices_in_unseen_wording(corpus, model):
     assert {notice: found[n] for n, notice in enumerate(HELD_OUT)} == HELD_OUT
 
 
+def test_every_licence_of_a_paragraph_is_reported(corpus, model):
+    filler = prose(Random(13), 80)
+    expected = {
+        "Released under the MIT License. All rights reserved.": ["mit", "proprietary"],
+        "Dual licensed under the MIT License and the Apache License, Version 2.0.": ["apache", "mit"],
+        "SPDX-License-Identifier: Apache-2.0 OR MIT": ["apache", "mit"],
+        "Released under a dual MIT/Apache license.": ["apache", "mit"],
+        "Text is licensed under CC BY 4.0 and photos under CC BY-SA 4.0.": ["cc-by", "cc-by-sa"],
+        "Licensed under the MPL, the GNU GPL or the GNU Lesser General Public License.": ["gpl", "lgpl", "mpl"],
+        "Released under the MIT License or the Eclipse Public License.": ["mit", "unknown"],
+        f"{filler} Licensed under CC BY-NC 4.0. {filler} Released under the BSD License.": ["bsd", "cc-by-nc"],
+        "Licensed under the Apache License. Mit dem Zug fahren wir.": ["apache"],
+        "Copyright 2020, MIT and Example Ltd. All rights reserved.": ["proprietary"],
+    }
+    found = dict(rows(scan_licenses(corpus(enumerate(expected)), model).select("doc_id", "licenses")))
+    assert {text: found[n] for n, text in enumerate(expected)} == expected
+
+
 def test_a_family_that_no_template_confirms_is_unknown(corpus, model):
     docs = corpus([(1, "Some words.\nReleased under the MIT License.")])
     for share, family in ((1.0, "mit"), (1.01, "unknown")):
