@@ -46,7 +46,8 @@ def run_ahead(request):
     """Start a job for every selected case of a test at once. Small Spark jobs leave most cores idle."""
 
     def start(test: str, job: Callable[[str], object]) -> dict[str, Future]:
-        names = [item.callspec.params["name"] for item in request.session.items if item.originalname == test]
+        cases = [item.callspec.params for item in request.session.items if item.originalname == test]
+        names = [case["name"] for case in cases if "name" in case]
         with ThreadPoolExecutor(4) as pool:
             return {name: pool.submit(job, name) for name in names}
 
