@@ -25,22 +25,25 @@ from quayside.operators.running import running_totals
 from quayside.plans.dimensions import PERSON
 from quayside.plans.mart import Mart
 from quayside.plans.orders import resolved_orders
-from quayside.session import materialize
+from quayside.session import materialize, shuffle_width
 
 MIN_COMMON_BUYERS = 2
 PRIOR_BUYERS = 5
 RULES_PER_PAGE = 16
+# These two only divide the work among tasks and have no bearing on the result.
+BUYERS_PER_LANE = 1_000
+OFFERS_PER_TASK = 500_000
 
 
 def _rules(histories: Cooccurrence) -> DataFrame:
-    """The ``score`` of an ``other`` product given a ``cue``: an owned product, or null for anyone at all."""
-    buyers = histories.item_counts()
+    """The ``score`` of an ``other`` product for the ``buyers`` of a ``cue``: a product, or null for anything."""
+    buyers, everyone = histories.item_counts(), histories.group_count()
     # One common buyer is put down to chance, and rules from rarely bought products are toned down.
     confidence = (F.col("shared") - 1) / (F.col("groups") + PRIOR_BUYERS)
     pairs = materialize(histories.pairs(MIN_COMMON_BUYERS), "common-buyers")
-    related = lookup(pairs, buyers, "item").select("item", "other", confidence.alias("score"))
-    popular = buyers.select(F.lit(None), "item", F.col("groups") / histories.group_count())
-    return related.union(popular).select(F.struct("item").alias("cue"), "other", "score")
+    related = lookup(pairs, buyers, "item").select("item", "other", confidence.alias("score"), "groups")
+    popular = buyers.select(F.lit(None), "item", F.col("groups") / everyone, F.lit(everyone))
+    return related.union(popular).select(F.struct("item").alias("cue"), "other", "score", F.expr("groups AS buyers"))
 
 
 def _pages(rules: DataFrame) -> DataFrame:
@@ -49,23 +52,40 @@ def _pages(rules: DataFrame) -> DataFrame:
     starts = placed.groupBy("cue").agg(F.min("place").alias("start"))
     page = F.floor((F.col("place") - F.col("start")) / RULES_PER_PAGE).alias("page")
     entries = F.collect_list(F.struct("other", "score")).alias("rules")
-    return materialize(lookup(placed, starts, "cue").groupBy("cue", page).agg(entries), "rule-pages")
+    return materialize(lookup(placed, starts, "cue").groupBy("cue", "buyers", page).agg(entries), "rule-pages")
+
+
+def _opened(owned: DataFrame, pages: DataFrame, count: int) -> DataFrame:
+    """The pages that each buyer needs. The buyers of a much-bought cue are dealt out over several lanes."""
+    anyone = owned.select("group", "size").distinct()
+    cues = owned.unionByName(anyone, allowMissingColumns=True).withColumn("cue", F.struct("item"))
+    cues = lookup(cues, pages.groupBy("cue", "buyers").agg(F.max("page").alias("last_page")), "cue", "inner")
+    lane = F.pmod(F.xxhash64("group"), F.ceil(F.col("buyers") / BUYERS_PER_LANE)).alias("lane")
+    last_needed = F.least(F.floor((F.col("size") + count - 1) / RULES_PER_PAGE), "last_page")
+    page = F.explode(F.sequence(F.lit(0), last_needed)).alias("page")
+    return materialize(cues.select("group", "size", "cue", lane, page), "opened-pages")
+
+
+def _offers(opened: DataFrame, pages: DataFrame) -> DataFrame:
+    """The rules on each buyer's pages. Every lane gets its own copy, since all buyers open the best sellers."""
+    place = ["cue", "page", "lane"]
+    copies = lookup(opened.select(*place).distinct(), pages, ["cue", "page"], "inner")
+    return lookup(opened, copies, place, "inner").select("group", "size", F.inline("rules"))
 
 
 def recommend(purchases: DataFrame, count: int) -> DataFrame:
     """From rows of buyer, product and time: the best ``count`` products that each buyer lacks, by ``position``."""
     histories = Cooccurrence(purchases.toDF("group", "item", "time").dropna().drop("time"))
     owned, pages = histories.members, _pages(_rules(histories))
-    anyone = owned.select("group", "size").distinct()
-    cues = owned.unionByName(anyone, allowMissingColumns=True).withColumn("cue", F.struct("item"))
-    cues = lookup(cues, pages.groupBy("cue").agg(F.max("page").alias("last_page")), "cue", "inner")
-    last_needed = F.least(F.floor((F.col("size") + count - 1) / RULES_PER_PAGE), "last_page")
-    opened = cues.select("group", "cue", F.explode(F.sequence(F.lit(0), last_needed)).alias("page"))
-    offers = lookup(opened, pages, ["cue", "page"], "inner").select("group", F.inline("rules"))
+    opened = _opened(owned, pages, count)
 
     # An owned product enters with an infinite score, by which it is then recognised and left out.
-    vetoes = owned.select("group", "item", F.lit(float("inf")))
-    scored = offers.union(vetoes).groupBy("group", "other").agg(F.max("score").alias("score"))
+    offers = _offers(opened, pages).union(owned.select("group", "size", "item", F.lit(float("inf"))))
+    # Offers seldom repeat, so they are dealt out before any task gathers them. Long histories are cut by product.
+    block = F.pmod(F.xxhash64("other"), F.ceil(F.col("size") / histories.block_items))
+    tasks = max(shuffle_width(purchases.sparkSession), opened.count() * RULES_PER_PAGE // OFFERS_PER_TASK)
+    dealt = offers.withColumn("block", block).repartition(tasks, "group", "block")
+    scored = dealt.groupBy("group", "block", "other").agg(F.max("score").alias("score")).drop("block")
     unowned = scored.where(F.col("score") < float("inf"))
     return top_per_key(unowned, ["group"], [F.desc("score"), F.col("other")], count, "position")
 
