@@ -16,6 +16,9 @@ KEY_HASH = "_key_hash"
 FLOOD_ROWS = 2_000
 FLOOD_SAMPLE_ROWS = 40
 
+# So many rows of a key and a few numbers make a hash table of some tens of megabytes.
+BROADCAST_ROWS = 500_000
+
 Lookup = Callable[[DataFrame, DataFrame, str], DataFrame]
 
 
@@ -44,10 +47,19 @@ def lookup(
     return joined.drop(KEY_HASH, *renamed.values())
 
 
+def _broadcast_limit(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def fits_a_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's estimate of the size, from the files behind ``rows``, is within its limit for broadcasts."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= _broadcast_limit(rows)
+
+
+def broadcast_if_few(stored: DataFrame) -> DataFrame:
+    """Narrow stored rows, marked for a broadcast if a count finds them few and the session allows any."""
+    undecided = _broadcast_limit(stored) >= 0 and not fits_a_broadcast(stored)
+    return F.broadcast(stored) if undecided and stored.count() <= BROADCAST_ROWS else stored
 
 
 def flooded_keys(keys: DataFrame, flood_rows: int = FLOOD_ROWS) -> DataFrame:

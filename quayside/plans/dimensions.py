@@ -21,6 +21,10 @@ CUSTOMER_ADDRESS = ("customer_zip_code_prefix", "customer_city", "customer_state
 SELLER_ADDRESS = ("seller_zip_code_prefix", "seller_city", "seller_state")
 ADDRESS = ("zip_code_prefix", "city", "state")
 
+# The columns that are packed on their way through a shuffle.
+SURROGATE_KEYS = ("sk_customer", "sk_product", "sk_seller")
+IDS = (PERSON, "customer_id", "order_id", "product_id", "review_id", "seller_id", *SURROGATE_KEYS)
+
 
 def summarize_geolocation(geolocation: DataFrame) -> DataFrame:
     """One row per zip prefix: the mean position, and the most frequent city and state.

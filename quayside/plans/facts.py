@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from quayside.functions.keys import surrogate_key
 from quayside.functions.parsing import to_instant
 from quayside.functions.times import utc_day
+from quayside.operators.ids import pack_ids, unpack_ids
 from quayside.operators.joins import Lookup, lookup
+from quayside.plans.dimensions import IDS, PERSON
 from quayside.sources.feeds import FEEDS
 
 ITEM_FACT_COLUMNS = (
@@ -50,19 +52,25 @@ def order_keys(
     An order's ``customer_id`` is issued per order, so the person is reached through the customer
     records. Without a stored dimension to look persons up in, their key is computed directly: a
     dimension built from the same records would hold every one of them under just that key.
-    ``also`` names further columns of the dimension to bring along.
+    ``also`` names further columns of the dimension to bring along. The ids stay packed for ``with_order_keys``.
     """
-    buyers = customers.select("customer_id", "customer_unique_id")
+    records = customers.select("customer_id", PERSON)
     if dim_customer is None:
-        known = F.col("customer_unique_id").isNotNull()
-        buyers = buyers.withColumn("sk_customer", F.when(known, surrogate_key("customer_unique_id")))
+        key = F.when(F.col(PERSON).isNotNull(), F.unhex(surrogate_key(PERSON)))
+        buyers = pack_ids(records.withColumn("sk_customer", key), IDS)
     else:
-        buyers = lookup(buyers, dim_customer.select("customer_unique_id", "sk_customer", *also), "customer_unique_id")
-    placed = orders.select("order_id", "customer_id", "order_status", "order_purchase_timestamp")
+        persons = dim_customer.select(PERSON, "sk_customer", *also)
+        buyers = lookup(pack_ids(records, IDS), pack_ids(persons, IDS), PERSON)
+    placed = pack_ids(orders.select("order_id", "customer_id", "order_status", "order_purchase_timestamp"), IDS)
     dated = with_date_key(placed, F.col("order_purchase_timestamp"), dim_date)
     return multiplying(dated, buyers, "customer_id").select("order_id", "order_status", "sk_customer", "sk_date", *also)
 
 
+def with_order_keys(rows: DataFrame, keys: DataFrame, multiplying: Lookup = lookup) -> DataFrame:
+    """Add the columns of ``order_keys`` to rows that name an order."""
+    return unpack_ids(multiplying(pack_ids(rows, IDS), keys, "order_id"), IDS)
+
+
 def item_facts(
     items: DataFrame,
     keys: DataFrame,
@@ -72,15 +80,18 @@ def item_facts(
     also: Sequence[str] = (),
 ) -> DataFrame:
     """Order lines with price, freight and their four keys. ``also`` names further line columns to keep."""
-    lines = multiplying(items.select(*dict.fromkeys([*FEEDS["order_items"], *also])), keys, "order_id")
-    lines = multiplying(lines, dim_product.select("product_id", "sk_product"), "product_id")
-    lines = lookup(lines, dim_seller.select("seller_id", "sk_seller"), "seller_id")
-    return lines.select(*ITEM_FACT_COLUMNS, *also)
+    items = pack_ids(items.select(*dict.fromkeys([*FEEDS["order_items"], *also])), IDS)
+    products, sellers = dim_product.select("product_id", "sk_product"), dim_seller.select("seller_id", "sk_seller")
+    lines = multiplying(items, keys, "order_id")
+    lines = multiplying(lines, pack_ids(products, IDS), "product_id")
+    # Spark knows that the sellers' text ids are unique, and so drops this join if its key is not read.
+    lines = lookup(unpack_ids(lines, ["seller_id"]), sellers, "seller_id")
+    return unpack_ids(lines.select(*ITEM_FACT_COLUMNS, *also), IDS)
 
 
 def payment_facts(payments: DataFrame, keys: DataFrame, multiplying: Lookup = lookup) -> DataFrame:
     """Payments by person and day. They have no time of their own and take the order's purchase day."""
-    return multiplying(payments.select(*FEEDS["order_payments"]), keys, "order_id").select(
+    return with_order_keys(payments.select(*FEEDS["order_payments"]), keys, multiplying).select(
         "order_id",
         "payment_sequential",
         "payment_type",
@@ -94,7 +105,7 @@ def payment_facts(payments: DataFrame, keys: DataFrame, multiplying: Lookup = lo
 def review_facts(reviews: DataFrame, keys: DataFrame, dim_date: DataFrame, multiplying: Lookup = lookup) -> DataFrame:
     """Reviews by person and by their own day, which is null if it cannot be read."""
     dated = with_date_key(reviews.select(*FEEDS["order_reviews"]), to_instant("review_creation_date"), dim_date)
-    return multiplying(dated, keys.select("order_id", "sk_customer"), "order_id").select(
+    return with_order_keys(dated, keys.select("order_id", "sk_customer"), multiplying).select(
         "review_id",
         "order_id",
         "sk_customer",

@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.operators.joins import lookup
+from quayside.operators.joins import broadcast_if_few, lookup
 from quayside.plans.catalog import kept_current
 from quayside.plans.dimensions import PERSON
 from quayside.plans.gold import rebuild_from
@@ -74,7 +74,7 @@ def erase_persons(warehouse: Warehouse, persons: DataFrame) -> list[str]:
     later load as a new person's. No current table holds the rows afterwards, but the library deletes
     no files: the erasure is complete once the folders that it returns, and the scratch space, are expired.
     """
-    ids = materialize(persons.select(PERSON).dropna().distinct(), "erased-persons")
+    ids = broadcast_if_few(materialize(persons.select(PERSON).dropna().distinct(), "erased-persons"))
     if not lookup(warehouse.read_bronze("customers"), ids, PERSON, "semi").isEmpty():
         with kept_current(warehouse, "snapshots"):
             warehouse.customer_history.forget(ids)

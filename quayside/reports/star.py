@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quayside.functions.measures import valid_score
 from quayside.operators.joins import lookup
 from quayside.plans.dimensions import product_categories
-from quayside.plans.facts import order_keys
+from quayside.plans.facts import order_keys, with_order_keys
 from quayside.plans.mart import Mart
 from quayside.sources.feeds import FEEDS
 
@@ -41,7 +41,7 @@ def described_lines(mart: Mart) -> DataFrame:
     keys = order_keys(*parents, mart.multiplying, also=["state"])
     products = mart.gold("dim_product").groupBy("product_id")
     products = products.agg(F.min("english_category_name").alias("category"), F.count("*").alias("copies"))
-    lines = mart.multiplying(mart.silver("order_items").select(*FEEDS["order_items"]), keys, "order_id")
+    lines = with_order_keys(mart.silver("order_items").select(*FEEDS["order_items"]), keys, mart.multiplying)
     return lookup(lines, products, "product_id").fillna(1, "copies")
 
 

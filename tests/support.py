@@ -63,6 +63,17 @@ def stopped_at(path_part: str, after_commit: bool = False) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def shuffling_under(spark, limit: int) -> Iterator[None]:
+    """Expect the enclosed jobs of a local session to shuffle fewer than ``limit`` bytes."""
+    executor = spark._jvm.org.apache.spark.SparkEnv.get().metricsSystem().getSourcesByName("executor").head()
+    written = executor.METRIC_SHUFFLE_BYTES_WRITTEN()
+    earlier = written.getCount()
+    yield
+    shuffled = written.getCount() - earlier
+    assert 0 < shuffled < limit, f"{shuffled} bytes were shuffled, not under {limit}"
+
+
 def database(archive: str, landed_before: datetime | None = None, empty_as_null: bool = False):
     """An in-process DuckDB connection with the tables of an archive as views."""
     connection = duckdb.connect()

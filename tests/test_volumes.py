@@ -1,13 +1,19 @@
 """How much the jobs shuffle, store and leave to one task. All ids and records are made up for the tests."""
 
+from datetime import datetime
 from hashlib import md5
 
 import pytest
 from pyspark.sql import functions as F
 
+from quayside.definitions import definition
 from quayside.models import recommendations
+from quayside.operators.ids import pack_ids, unpack_ids
+from quayside.plans.mart import Mart
 from quayside.session import materialize, session_with, small_frame
-from tests.support import assert_rows
+from tests.support import assert_rows, assert_same, database, shuffling_under, write_archive
+
+ORDERS = 6000
 
 
 @pytest.fixture(scope="module")
@@ -29,3 +35,30 @@ def test_best_sellers_are_offered_by_many_tasks(large, monkeypatch):
     assert_rows(best.select("group", "other"), [(person, 1 - product) for person, product, _ in purchases])
     per_task = materialize(made[0].withColumn("task", F.spark_partition_id()), "test").groupBy("task").count()
     assert per_task.agg(F.max("count") / F.sum("count")).first()[0] < 0.4
+
+
+@pytest.fixture(scope="module")
+def archive(tmp_path_factory):
+    """Orders of one line and one payment, each with its own person, product and seller, over three years."""
+    ids = ("order_id", "customer_id", "customer_unique_id", "product_id", "seller_id")
+    same = {"order_status": "created", "price": "1", "geolocation_lat": "1", "geolocation_lng": "2"}
+    same |= {f"{owner}_zip_code_prefix": "1" for owner in ("customer", "seller", "geolocation")}
+    records = [
+        {**same, **{name: digest(name, number) for name in ids}, "landed_at": datetime(2017 + number % 3, 6, 1)}
+        for number in range(ORDERS)
+    ]
+    feeds = ("orders", "customers", "order_items", "order_payments", "products", "sellers", "geolocation")
+    return write_archive(tmp_path_factory.mktemp("volumes"), **dict.fromkeys(feeds, records))
+
+
+def test_any_id_comes_back_from_its_packed_form_and_shares_it_with_none(spark):
+    ids = [None, "", "a", "61" * 16, "a" * 15, "a" * 16, "a" * 15 + "\0", "a" * 16 + "\0", "é" * 8]
+    ids += ["ab" * 16, "AB" * 16, "ab" * 16 + "\n", "ab" * 17, "0" * 32]
+    short = pack_ids(small_frame(spark, zip(ids), "id string"), ["id"]).distinct()
+    assert_rows(unpack_ids(short, ["id"]), zip(ids))
+
+
+def test_the_ids_of_facts_are_shuffled_packed(large, archive):
+    with shuffling_under(large, 160 * ORDERS):
+        facts = Mart.of_archive(large, archive).gold("fct_order_payments")
+        assert_same(facts, database(archive).sql(definition("fct_order_payments")))
