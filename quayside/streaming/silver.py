@@ -16,6 +16,7 @@ from quayside.plans.silver import REJECTED, SILVER, SilverSpec
 from quayside.plans.warehouse import Warehouse
 from quayside.session import in_parallel, small_frame
 from quayside.sources.feeds import FEEDS, LANDED_AT, raw_schema, stream_raw
+from quayside.sources.tables import table_writer
 from quayside.streaming.runner import drain
 
 CHECKED_FEEDS = tuple(feed for feed, spec in SILVER.items() if spec.rules)
@@ -70,13 +71,13 @@ def _store_batch(warehouse: Warehouse, feed: str, spec: SilverSpec, batch: DataF
     checked = spec.checked(batch) if spec.rules else spec.typed(batch)
     checked = checked.observe(observation, *rule_counters(spec.rules))
     if not spec.rules:
-        checked.write.parquet(staged.path)
+        table_writer(checked).parquet(staged.path)
         silver.commit(staged, checked.schema, silver.next_batch(), **place, **observation.get)
         return observation.get
 
     # With both files open at once, tasks need not sort their rows. The session is the stream's own.
     spark.conf.set("spark.sql.maxConcurrentOutputFileWriters", 3)
-    checked.withColumn("_kept", F.isnull(REJECTED)).write.partitionBy("_kept").parquet(staged.path)
+    table_writer(checked.withColumn("_kept", F.isnull(REJECTED))).partitionBy("_kept").parquet(staged.path)
     counts = observation.get
     warehouse.rule_metrics(feed).append(_metrics(spark, feed, spec, batch_id, counts), batch_id)
     if counts["rows_dropped"]:

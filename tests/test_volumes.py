@@ -11,6 +11,7 @@ from quayside.models import recommendations
 from quayside.operators.ids import pack_ids, unpack_ids
 from quayside.plans.mart import Mart
 from quayside.session import materialize, session_with, small_frame
+from quayside.sources.tables import AppendTable, VersionedTable
 from tests.support import assert_rows, assert_same, database, shuffling_under, write_archive
 
 ORDERS = 6000
@@ -62,3 +63,13 @@ def test_the_ids_of_facts_are_shuffled_packed(large, archive):
     with shuffling_under(large, 160 * ORDERS):
         facts = Mart.of_archive(large, archive).gold("fct_order_payments")
         assert_same(facts, database(archive).sql(definition("fct_order_payments")))
+
+
+def test_stored_ids_take_little_more_than_their_information(spark, folder):
+    ids = spark.range(ORDERS, numPartitions=1).select(F.md5(F.col("id").cast("string")).alias("id"))
+    growing, replaced = AppendTable(folder / "growing"), VersionedTable(folder / "replaced")
+    growing.append(ids, 0)
+    growing.revise(ids)
+    replaced.replace(ids)
+    assert folder.size() < 3 * 22 * ORDERS
+    assert_same(growing.read(), replaced.read())
