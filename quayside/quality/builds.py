@@ -7,8 +7,10 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.operators.joins import lookup, union_all
+from quayside.operators.ids import pack_ids, text_ids, unpack_ids
+from quayside.operators.joins import broadcast_if_few, lookup, union_all
 from quayside.operators.profile import table_sizes
+from quayside.plans.dimensions import IDS
 from quayside.plans.gold import REBUILDS, build_gold
 from quayside.plans.mart import GOLD_TABLES, Mart, with_dependants
 from quayside.plans.warehouse import Warehouse
@@ -69,6 +71,7 @@ def table_differences(old: DataFrame, new: DataFrame, key: Sequence[str]) -> Dat
 
     A column has changed if its set of values for the key has; that is null for a key that one side
     lacks. Rows, and then single values, are only ever counted, so a key may have any number of them.
+    Whole rows are shuffled once; only keys that differ and are on both sides are looked into.
     """
     close = [column for column in old.columns if column in COORDINATES]
     exact = [column for column in old.columns if column not in (*key, *close)]
@@ -77,7 +80,8 @@ def table_differences(old: DataFrame, new: DataFrame, key: Sequence[str]) -> Dat
     positions = {
         f"{side}_{column}": F.when(is_new == (side == "new"), F.col(column)) for column in close for side in SIDES
     }
-    versions = both.groupBy(F.struct(*key).alias("key"), *exact).agg(
+    ids = text_ids(both, IDS)
+    versions = pack_ids(both, ids).groupBy(F.struct(*key).alias("key"), *exact).agg(
         F.count_if(~is_new).alias("old_rows"),
         F.count_if(is_new).alias("new_rows"),
         *(F.max(value).alias(name) for name, value in positions.items()),
@@ -94,16 +98,19 @@ def table_differences(old: DataFrame, new: DataFrame, key: Sequence[str]) -> Dat
         F.bool_or(F.col("old_rows") != F.col("new_rows")).alias("differs"),
         F.array_compact(F.array(*map(moved, close)).cast("array<string>")).alias("moved"),
     )
-    keys = keys.where("differs OR size(moved) > 0")
+    keys = materialize(keys.where("differs OR size(moved) > 0"), "differing-keys")
 
     on_both_sides = F.least("old_rows", "new_rows") > 0
     cells = (F.struct(F.lit(name).alias("column"), F.col(name).cast("string").alias("value")) for name in exact)
-    values = lookup(versions, keys.where(on_both_sides).select("key"), "key", "semi")
+    altered = keys.where(on_both_sides)
+    values = unpack_ids(lookup(versions, broadcast_if_few(altered.select("key")), "key", "semi"), ids)
     values = values.select("key", "old_rows", "new_rows", F.inline(F.array(*cells)))
     one_sided = values.groupBy("key", "column", "value").agg(*counts).where(~on_both_sides)
-    named = keys.join(one_sided.groupBy("key").agg(F.collect_set("column").alias("columns")), "key", "left")
+    named = altered.join(one_sided.groupBy("key").agg(F.collect_set("column").alias("columns")), "key", "left")
+    named = named.unionByName(keys.where(~on_both_sides), allowMissingColumns=True)
     changed = F.array_join(F.sort_array(F.concat(F.coalesce("columns", F.array()), "moved")), ",")
-    return named.select("key", "old_rows", "new_rows", F.when(on_both_sides, changed).alias("changed_columns"))
+    found = named.select("key.*", "old_rows", "new_rows", F.when(on_both_sides, changed).alias("changed_columns"))
+    return unpack_ids(found, ids).select(F.struct(*key).alias("key"), "old_rows", "new_rows", "changed_columns")
 
 
 def build_differences(old: Mart, new: Mart) -> DataFrame:

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from quayside.definitions import definition
 from quayside.models import recommendations
+from quayside.operators import joins
 from quayside.operators.ids import pack_ids, unpack_ids
 from quayside.plans.mart import Mart
+from quayside.quality.builds import table_differences
 from quayside.session import materialize, session_with, small_frame
 from quayside.sources.tables import AppendTable, VersionedTable
 from tests.support import assert_rows, assert_same, database, shuffling_under, write_archive
@@ -73,3 +75,14 @@ def test_stored_ids_take_little_more_than_their_information(spark, folder):
     replaced.replace(ids)
     assert folder.size() < 3 * 22 * ORDERS
     assert_same(growing.read(), replaced.read())
+
+
+@pytest.mark.parametrize("broadcast_rows, bytes_per_key", [(joins.BROADCAST_ROWS, 110), (0, 155)])
+def test_equal_rows_of_two_builds_are_not_shuffled_again(large, monkeypatch, broadcast_rows, bytes_per_key):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
+    first, second, *others = [(digest("o", number), digest("u", number)) for number in range(ORDERS)]
+    builds = [first, second, *others], [(first[0], None), (None, None), *others]
+    old, new = (small_frame(large, records, "order_id string, sk_customer string") for records in builds)
+    with shuffling_under(large, bytes_per_key * ORDERS):
+        found = table_differences(old, new, ["order_id"]).withColumn("key", F.col("key.order_id"))
+        assert_rows(found, [(first[0], 1, 1, "sk_customer"), (second[0], 1, 0, None), (None, 0, 1, None)])
