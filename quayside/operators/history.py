@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.times import utc
 from quayside.operators.dedup import first_per_key
+from quayside.operators.ids import pack_ids, text_ids, unpack_ids, unpacked
 from quayside.sources.tables import VersionedTable
 
 OPEN = "open"
@@ -75,23 +76,26 @@ class History:
             raise ValueError(f"The history already reaches {latest}; a run at {stamp} would overlap it.")
 
         keyed = source.where(F.col(self.key).isNotNull())
-        current = first_per_key(keyed, [self.key], prefer) if prefer else self._checked(keyed)
+        ids = text_ids(keyed, [self.key])
+        keyed = pack_ids(keyed if prefer else self._checked(keyed), ids)
+        current = first_per_key(keyed, [self.key], prefer) if prefer else keyed
         versions = current.select(self.key, *columns).withColumns(
             {
                 "valid_from": F.lit(run_time),
                 "valid_to": F.lit(None).cast("timestamp"),
-                "scd_id": F.md5(F.concat_ws("|", self.key, F.lit(stamp))),
+                "scd_id": F.md5(F.concat_ws("|", unpacked(self.key) if ids else self.key, F.lit(stamp))),
             }
         )
+        versions = pack_ids(versions, ["scd_id"])
         parts = [OPEN, f"closed-{run_time:%Y%m%d-%H%M%S}"]
         if latest:
-            stored = self.table.read(parts)
+            stored = pack_ids(self.table.read(parts), [*ids, "scd_id"])
             if stamp == latest:
                 its_own = F.col("valid_from") == F.lit(run_time)
                 versions = versions.unionByName(stored.where(its_own).join(versions, self.key, "anti"))
                 stored = stored.where(~its_own).withColumn("valid_to", F.lit(None).cast("timestamp"))
             versions = self._advance(stored, versions)
-        self.table.replace_parts(versions, _part(), parts, stamp)
+        self.table.replace_parts(unpack_ids(versions, [*ids, "scd_id"]), _part(), parts, stamp)
 
     def forget(self, keys: DataFrame) -> None:
         """Take every version of the ``keys`` out of the history."""

@@ -11,6 +11,7 @@ from quayside.models import recommendations
 from quayside.operators import joins
 from quayside.operators.ids import pack_ids, unpack_ids
 from quayside.plans.mart import Mart
+from quayside.plans.snapshot import customer_snapshot
 from quayside.quality.builds import table_differences
 from quayside.session import materialize, session_with, small_frame
 from quayside.sources.tables import AppendTable, VersionedTable
@@ -86,3 +87,9 @@ def test_equal_rows_of_two_builds_are_not_shuffled_again(large, monkeypatch, bro
     with shuffling_under(large, bytes_per_key * ORDERS):
         found = table_differences(old, new, ["order_id"]).withColumn("key", F.col("key.order_id"))
         assert_rows(found, [(first[0], 1, 1, "sk_customer"), (second[0], 1, 0, None), (None, 0, 1, None)])
+
+
+def test_the_history_is_merged_with_packed_ids(large, archive):
+    with shuffling_under(large, 170 * ORDERS):
+        history = customer_snapshot(large, archive)
+    assert_same(history, database(archive).sql(definition("customer_snapshot")))
