@@ -31,6 +31,7 @@ def lookup(
     oversized partition among tasks, but only if both sides come straight from a shuffle and nothing
     downstream relies on the join's partitioning. Neither holds next to an aggregate on the same
     key. Joining on the key's hash as well gives the join a partitioning of its own, so both hold.
+    One bit of the hash is enough for that, and adds next to nothing to the shuffle.
 
     The key must have the same type on both sides. ``also`` is a further condition for a match.
     """
@@ -38,7 +39,7 @@ def lookup(
     types = [[side.schema[column].dataType.simpleString() for column in key] for side in (rows, parents)]
     if types[0] != types[1]:
         raise TypeError(f"The key {key} is {types[0]} on one side and {types[1]} on the other.")
-    key_hash = F.expr(f"xxhash64({', '.join(map(identifier, key))})")
+    key_hash = F.expr(f"xxhash64({', '.join(map(identifier, key))}) & 1")
     renamed = {column: f"_parent_{column}" for column in (KEY_HASH, *key)}
     same_key = F.expr(" AND ".join(f"{identifier(column)} = {identifier(other)}" for column, other in renamed.items()))
     hashed_parents = parents.withColumn(KEY_HASH, key_hash).withColumnsRenamed(renamed)

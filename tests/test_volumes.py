@@ -93,3 +93,9 @@ def test_the_history_is_merged_with_packed_ids(large, archive):
     with shuffling_under(large, 170 * ORDERS):
         history = customer_snapshot(large, archive)
     assert_same(history, database(archive).sql(definition("customer_snapshot")))
+
+
+def test_a_lookup_adds_no_bulk_to_the_rows_that_it_shuffles(large):
+    ids, parents = (large.range(10 * ORDERS + spare, numPartitions=2) for spare in (0, 1))
+    with shuffling_under(large, 2 * 10 * 10 * ORDERS):
+        assert joins.lookup(ids, parents, "id", "inner").count() == 10 * ORDERS
