@@ -4,11 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.operators.dedup import sum_per_key
-
 
 def cube_with_distinct_counts(
     rows: DataFrame, attributes: Sequence[str], sums: Sequence[str], counted: Mapping[str, str]
@@ -19,17 +17,25 @@ def cube_with_distinct_counts(
 
     ``DataFrame.cube`` would shuffle every id once per subtotal. Here an id's few combinations of
     attributes are brought together first, so its subtotals are formed where it already is and only
-    their counts travel on.
+    their counts travel on. They are formed one id at a time, so no task holds an entry per id and subtotal.
     """
-    ids = rows.select(*attributes, *sums, F.posexplode(F.array(*counted.values())).alias("_kind", "_id"))
-    combinations = sum_per_key(ids, ["_kind", "_id", *attributes]).repartition("_kind", "_id")
-    levels = combinations.withColumn("level", F.explode(F.lit(list(range(2 ** len(attributes))))))
-    kept = {name: F.when(F.getbit("level", F.lit(bit)) == 0, F.col(name)) for bit, name in enumerate(attributes[::-1])}
-    per_id = sum_per_key(levels.withColumns(kept), ["_kind", "_id", "level", *attributes])
-
-    # Each row is there once per kind of id, so the sums are taken from the first kind alone.
-    kind, types = F.col("_kind"), dict(rows.dtypes)
-    return per_id.groupBy("level", *attributes).agg(
-        *(F.sum(F.when(kind == 0, F.col(name))).cast(types[name]).alias(name) for name in sums),
-        *(F.count(F.when(kind == index, F.col("_id"))).alias(name) for index, name in enumerate(counted)),
+    kind, cell, types = F.col("_kind"), F.struct(*attributes), dict(rows.dtypes)
+    # The sums travel as one more kind, which has no id and one group per combination of attributes.
+    is_sum = kind == len(counted)
+    ids = rows.select(*attributes, *sums, F.posexplode(F.array(*counted.values(), F.lit(None))).alias("_kind", "_id"))
+    per_id = (
+        ids.where(is_sum | F.col("_id").isNotNull())
+        .groupBy("_kind", "_id", F.when(is_sum, cell).alias("_cell"))
+        .agg(F.collect_set(cell).alias("_cells"), *(F.sum(F.when(is_sum, F.col(name))).alias(name) for name in sums))
+    )
+
+    def subtotal(values: Column) -> Column:
+        kept = {name: F.getbit("level", F.lit(bit)) == 0 for bit, name in enumerate(attributes[::-1])}
+        return F.struct(*(F.when(kept[name], values[name]).alias(name) for name in attributes))
+
+    levels = per_id.withColumn("level", F.explode(F.lit(list(range(2 ** len(attributes))))))
+    subtotals = levels.select("_kind", "level", *sums, F.inline(F.array_distinct(F.transform("_cells", subtotal))))
+    return subtotals.groupBy("level", *attributes).agg(
+        *(F.sum(name).cast(types[name]).alias(name) for name in sums),
+        *(F.count_if(kind == index).alias(name) for index, name in enumerate(counted)),
     )

@@ -1,5 +1,6 @@
 """How much the jobs shuffle, store and leave to one task. All ids and records are made up for the tests."""
 
+import re
 from datetime import datetime
 from hashlib import md5
 
@@ -9,13 +10,14 @@ from pyspark.sql import functions as F
 from quayside.definitions import definition
 from quayside.models import recommendations
 from quayside.operators import joins
+from quayside.operators.cube import cube_with_distinct_counts
 from quayside.operators.ids import pack_ids, unpack_ids
 from quayside.plans.mart import Mart
 from quayside.plans.snapshot import customer_snapshot
 from quayside.quality.builds import table_differences
 from quayside.session import materialize, session_with, small_frame
 from quayside.sources.tables import AppendTable, VersionedTable
-from tests.support import assert_rows, assert_same, database, shuffling_under, write_archive
+from tests.support import assert_rows, assert_same, database, rows, shuffling_under, write_archive
 
 ORDERS = 6000
 
@@ -99,3 +101,13 @@ def test_a_lookup_adds_no_bulk_to_the_rows_that_it_shuffles(large):
     ids, parents = (large.range(10 * ORDERS + spare, numPartitions=2) for spare in (0, 1))
     with shuffling_under(large, 2 * 10 * 10 * ORDERS):
         assert joins.lookup(ids, parents, "id", "inner").count() == 10 * ORDERS
+
+
+def test_a_cube_holds_no_entry_per_id_and_subtotal(spark, capsys):
+    facts = spark.range(500).selectExpr("nullif(id % 3, 0) a", "nullif(id % 5, 0) b", "nullif(id % 40, 0) who", "id n")
+    cube = cube_with_distinct_counts(facts, ["a", "b"], ["n"], {"persons": "who"})
+    plain = facts.cube("a", "b").agg(F.grouping_id(), F.sum("n"), F.count_distinct("who"))
+    assert_rows(cube.select("a", "b", "level", "n", "persons"), rows(plain))
+    cube.explain()
+    groupings = re.findall(r"keys?=\[(.*?)\]", capsys.readouterr().out)
+    assert groupings and not any("_id" in key and "level" in key for key in groupings)
