@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from quayside.functions.keys import surrogate_key
 from quayside.functions.parsing import to_instant
 from quayside.functions.times import utc_day
-from quayside.operators.ids import pack_ids, unpack_ids
-from quayside.operators.joins import Lookup, lookup
+from quayside.operators.ids import pack_ids, unpack_ids, unpacked
+from quayside.operators.joins import FLOOD_ROWS, Lookup, broadcast_if_few, fits_a_broadcast, lookup
 from quayside.plans.dimensions import IDS, PERSON
+from quayside.session import materialize
 from quayside.sources.feeds import FEEDS
 
 ITEM_FACT_COLUMNS = (
@@ -39,6 +40,31 @@ def with_date_key(rows: DataFrame, instant: Column, dim_date: DataFrame) -> Data
     return rows.join(days, utc_day(instant) == F.col("sk_date"), "left")
 
 
+def with_key(rows: DataFrame, source: DataFrame, entries: DataFrame, join: Lookup = lookup) -> DataFrame:
+    """Join rows of packed ids to ``entries``, a dimension's id and key, if possible without moving the rows.
+
+    Only the different ids of ``source``, from which the rows stem, are looked up, and right away. Most
+    turn out to be in the dimension once, under their own hash, which a row can work out where it is.
+    So the rows meet only the ids that are missing or repeated. A dimension with other keys, or with
+    a flood of one id, is joined whole by ``join``. The result is the same either way.
+    """
+    natural, key = entries.columns
+    asked = source.select(natural)
+    if fits_a_broadcast(entries) or fits_a_broadcast(asked):
+        return join(rows, pack_ids(entries, IDS), natural)
+    held = pack_ids(entries.select(natural, F.col(key).eqNullSafe(surrogate_key(natural)).alias("hashed")), IDS)
+    answers = held.unionByName(asked, allowMissingColumns=True).groupBy(natural)
+    answers = answers.agg(F.count("hashed").alias("_copies"), F.count_if(~F.col("hashed")).alias("other_keys"))
+    irregular = materialize(answers.where("_copies != 1 OR other_keys > 0"), "irregular-ids").dropna()
+    if not irregular.where(f"_copies >= {FLOOD_ROWS} OR other_keys > 0").isEmpty():
+        return join(rows, pack_ids(entries, IDS), natural)
+
+    found = lookup(rows, broadcast_if_few(irregular.drop("other_keys")), natural).withColumn("_id", unpacked(natural))
+    copies = F.coalesce("_copies", F.lit(1)).cast("int")
+    value = F.when(F.col("_id").isNotNull() & (copies > 0), F.unhex(surrogate_key("_id")))
+    return found.withColumn(key, F.explode(F.array_repeat(value, F.greatest(copies, F.lit(1))))).drop("_id", "_copies")
+
+
 def order_keys(
     orders: DataFrame,
     customers: DataFrame,
@@ -60,7 +86,8 @@ def order_keys(
         buyers = pack_ids(records.withColumn("sk_customer", key), IDS)
     else:
         persons = dim_customer.select(PERSON, "sk_customer", *also)
-        buyers = lookup(pack_ids(records, IDS), pack_ids(persons, IDS), PERSON)
+        records = pack_ids(records, IDS)
+        buyers = lookup(records, pack_ids(persons, IDS), PERSON) if also else with_key(records, records, persons)
     placed = pack_ids(orders.select("order_id", "customer_id", "order_status", "order_purchase_timestamp"), IDS)
     dated = with_date_key(placed, F.col("order_purchase_timestamp"), dim_date)
     return multiplying(dated, buyers, "customer_id").select("order_id", "order_status", "sk_customer", "sk_date", *also)
@@ -78,14 +105,22 @@ def item_facts(
     dim_seller: DataFrame,
     multiplying: Lookup = lookup,
     also: Sequence[str] = (),
+    lazy: bool = True,
 ) -> DataFrame:
-    """Order lines with price, freight and their four keys. ``also`` names further line columns to keep."""
+    """Order lines with price, freight and their four keys. ``also`` names further line columns to keep.
+
+    A ``lazy`` plan suits readers of some columns. Otherwise products and sellers are looked up right
+    away, which spares the lines two of their three shuffles.
+    """
     items = pack_ids(items.select(*dict.fromkeys([*FEEDS["order_items"], *also])), IDS)
     products, sellers = dim_product.select("product_id", "sk_product"), dim_seller.select("seller_id", "sk_seller")
     lines = multiplying(items, keys, "order_id")
-    lines = multiplying(lines, pack_ids(products, IDS), "product_id")
-    # Spark knows that the sellers' text ids are unique, and so drops this join if its key is not read.
-    lines = lookup(unpack_ids(lines, ["seller_id"]), sellers, "seller_id")
+    if lazy:
+        lines = multiplying(lines, pack_ids(products, IDS), "product_id")
+        # Spark knows that the sellers' text ids are unique, and so drops this join if its key is not read.
+        lines = lookup(unpack_ids(lines, ["seller_id"]), sellers, "seller_id")
+    else:
+        lines = with_key(with_key(lines, items, products, multiplying), items, sellers)
     return unpack_ids(lines.select(*ITEM_FACT_COLUMNS, *also), IDS)
 
 

@@ -143,7 +143,7 @@ class Mart:
                 return facts.order_keys(silver("orders"), silver("customers"), *parents, self.multiplying)
             case "fct_order_items":
                 parents = gold("order_keys"), gold("dim_product"), gold("dim_seller")
-                return facts.item_facts(silver("order_items"), *parents, self.multiplying)
+                return facts.item_facts(silver("order_items"), *parents, self.multiplying, lazy=name not in self.stored)
             case "fct_order_payments":
                 return facts.payment_facts(silver("order_payments"), gold("order_keys"), self.multiplying)
             case "fct_order_reviews":

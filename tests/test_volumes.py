@@ -12,8 +12,11 @@ from quayside.models import recommendations
 from quayside.operators import joins
 from quayside.operators.cube import cube_with_distinct_counts
 from quayside.operators.ids import pack_ids, unpack_ids
-from quayside.plans.mart import Mart
+from quayside.plans.facts import with_key
+from quayside.plans.gold import build_gold
+from quayside.plans.mart import GOLD_TABLES, Mart
 from quayside.plans.snapshot import customer_snapshot
+from quayside.plans.warehouse import Warehouse
 from quayside.quality.builds import table_differences
 from quayside.session import materialize, session_with, small_frame
 from quayside.sources.tables import AppendTable, VersionedTable
@@ -111,3 +114,28 @@ def test_a_cube_holds_no_entry_per_id_and_subtotal(spark, capsys):
     cube.explain()
     groupings = re.findall(r"keys?=\[(.*?)\]", capsys.readouterr().out)
     assert groupings and not any("_id" in key and "level" in key for key in groupings)
+
+
+def test_stored_lines_are_shuffled_once(large, archive):
+    mart, warehouse = Mart.of_archive(large, archive), Warehouse.scratch(large)
+    build_gold(mart, warehouse, [name for name in GOLD_TABLES if not name.startswith("fct")])
+    with shuffling_under(large, 335 * ORDERS):
+        built = build_gold(mart, warehouse, ["fct_order_items"])
+    assert_same(built.gold("fct_order_items"), database(archive).sql(definition("fct_order_items")))
+
+
+def test_large_dimensions_give_the_same_gold_for_odd_rows(large, odd_archive):
+    built = build_gold(Mart.of_archive(large, odd_archive), Warehouse.scratch(large))
+    for name in GOLD_TABLES:
+        assert_same(built.gold(name), database(odd_archive).sql(definition(name)))
+
+
+@pytest.mark.parametrize(
+    "further", [[], [("p3", "by hand")], [("p3", digest("p", 3))] * joins.FLOOD_ROWS], ids=["hashed", "other", "flood"]
+)
+def test_keys_come_out_as_the_dimension_holds_them(large, further):
+    held = [(None, "unknown"), *((f"p{number}", digest("p", number)) for number in (1, 2, 2)), *further]
+    entries = small_frame(large, held, "product_id string, sk_product string")
+    lines = small_frame(large, zip([None, "p0", "p1", "p2", "p2", "p3"]), "product_id string")
+    short = pack_ids(lines, lines.columns)
+    assert_same(unpack_ids(with_key(short, short, entries), entries.columns), lines.join(entries, "product_id", "left"))
