@@ -12,8 +12,9 @@ from quayside.functions.measures import total
 from quayside.functions.times import utc_day
 from quayside.operators.combine import first_by, summed
 from quayside.operators.dedup import first_arrivals, first_per_key
+from quayside.operators.ids import pack_ids, unpack_ids
 from quayside.operators.joins import lookup, union_all
-from quayside.plans.dimensions import ADDRESS, CUSTOMER_ADDRESS, PERSON, current_record_first, with_position
+from quayside.plans.dimensions import ADDRESS, CUSTOMER_ADDRESS, IDS, PERSON, current_record_first, with_position
 from quayside.plans.facts import item_facts, order_keys
 from quayside.plans.mart import Mart
 from quayside.plans.warehouse import Warehouse
@@ -108,20 +109,23 @@ def _by_part(rows: DataFrame, part: Column) -> DataFrame:
 
 
 def _changed_parents(mart: Mart, is_new: Column) -> dict[str, DataFrame]:
-    """By line column, the ids for which new rows may give a lookup another result."""
+    """By line column, the packed ids for which new rows may give a lookup another result."""
 
     def new(feed: str, column: str) -> DataFrame:
-        return mart.silver(feed).where(is_new).select(column)
+        return pack_ids(mart.silver(feed).where(is_new).select(column), IDS)
+
+    def old(feed: str) -> DataFrame:
+        return pack_ids(mart.silver(feed).where(~is_new), IDS)
 
     def under_new(feed: str, column: str, parent: str, link: str) -> DataFrame:
-        return lookup(mart.silver(feed).where(~is_new), new(parent, link).distinct(), link, "semi").select(column)
+        return lookup(old(feed), new(parent, link).distinct(), link, "semi").select(column)
 
     return {
         "order_id": new("orders", "order_id").union(under_new("orders", "order_id", "customers", "customer_id")),
         "product_id": new("products", "product_id").union(
             under_new("products", "product_id", "category_translation", "product_category_name")
         ),
-        "seller_id": new("sellers", "seller_id").subtract(mart.silver("sellers").where(~is_new).select("seller_id")),
+        "seller_id": new("sellers", "seller_id").subtract(old("sellers").select("seller_id")),
     }
 
 
@@ -135,7 +139,7 @@ def _flagged(rows: DataFrame, changed: dict[str, DataFrame]) -> DataFrame:
 def _item_facts(lines: DataFrame, orders: DataFrame, mart: Mart) -> DataFrame:
     keys = order_keys(orders, mart.silver("customers"), mart.gold("dim_date"), multiplying=mart.multiplying)
     dimensions = mart.gold("dim_product"), mart.gold("dim_seller")
-    return item_facts(lines, keys, *dimensions, mart.multiplying, also=("product_id", "seller_id", LANDED_AT))
+    return item_facts(lines, keys, *dimensions, mart.multiplying, ("product_id", "seller_id", LANDED_AT), lazy=False)
 
 
 def update_item_facts(table: VersionedTable, mart: Mart, is_new: Column, run: Mark) -> None:
@@ -148,21 +152,27 @@ def update_item_facts(table: VersionedTable, mart: Mart, is_new: Column, run: Ma
     if table.has_applied(run):
         return
     part = month_part(utc_day(LANDED_AT))
-    lines = mart.silver("order_items").select(*FEEDS["order_items"], LANDED_AT)
+    lines = pack_ids(mart.silver("order_items").select(*FEEDS["order_items"], LANDED_AT), IDS)
+    orders = pack_ids(mart.silver("orders"), IDS)
+
+    def store(months: Sequence[str], *frames: DataFrame) -> None:
+        rows = union_all(pack_ids(frame, IDS) for frame in frames)
+        table.replace_parts(unpack_ids(_by_part(rows, part), IDS), part, months, run)
+
     if not table.exists():
-        table.replace_parts(_by_part(_item_facts(lines, mart.silver("orders"), mart), part), part, (), run)
+        store((), _item_facts(lines, orders, mart))
         return
     outdated = _flagged(lines.where(~is_new), _changed_parents(mart, is_new)).select(*lines.columns)
     outdated = materialize(outdated, "outdated-lines")
     to_build = lines.where(is_new).union(outdated)
     months = [row[0] for row in to_build.select(part).distinct().collect()]
-    their_orders = lookup(mart.silver("orders"), to_build.select("order_id").distinct(), "order_id", "semi")
+    their_orders = lookup(orders, to_build.select("order_id").distinct(), "order_id", "semi")
 
     # As fields of a struct, null ids match each other.
     parents = F.struct("order_id", "product_id", "seller_id").alias("parents")
-    kept = lookup(table.read(months).select("*", parents), outdated.select(parents).distinct(), "parents", "anti")
-    rows = kept.drop("parents").union(_item_facts(to_build, their_orders, mart))
-    table.replace_parts(_by_part(rows, part), part, months, run)
+    stored = pack_ids(table.read(months), IDS).select("*", parents)
+    kept = lookup(stored, outdated.select(parents).distinct(), "parents", "anti")
+    store(months, kept.drop("parents"), _item_facts(to_build, their_orders, mart))
 
 
 def follow_item_facts(table: VersionedTable, warehouse: Warehouse) -> None:

@@ -12,13 +12,15 @@ from quayside.models import recommendations
 from quayside.operators import joins
 from quayside.operators.cube import cube_with_distinct_counts
 from quayside.operators.ids import pack_ids, unpack_ids
-from quayside.plans.facts import with_key
+from quayside.plans.facts import ITEM_FACT_COLUMNS, with_key
 from quayside.plans.gold import build_gold
+from quayside.plans.incremental import update_item_facts
 from quayside.plans.mart import GOLD_TABLES, Mart
 from quayside.plans.snapshot import customer_snapshot
 from quayside.plans.warehouse import Warehouse
 from quayside.quality.builds import table_differences
 from quayside.session import materialize, session_with, small_frame
+from quayside.sources.feeds import REPLAY
 from quayside.sources.tables import AppendTable, VersionedTable
 from tests.support import assert_rows, assert_same, database, rows, shuffling_under, write_archive
 
@@ -139,3 +141,11 @@ def test_keys_come_out_as_the_dimension_holds_them(large, further):
     lines = small_frame(large, zip([None, "p0", "p1", "p2", "p2", "p3"]), "product_id string")
     short = pack_ids(lines, lines.columns)
     assert_same(unpack_ids(with_key(short, short, entries), entries.columns), lines.join(entries, "product_id", "left"))
+
+
+def test_the_maintained_fact_shuffles_packed_ids(large, archive):
+    mart, table = Mart.of_archive(large, archive), VersionedTable.scratch(large, "test")
+    update_item_facts(table, mart.landed(REPLAY[1].so_far()), F.lit(True), 1)
+    with shuffling_under(large, 575 * ORDERS):
+        update_item_facts(table, mart, REPLAY[2].new(), 2)
+    assert_same(table.read().select(*ITEM_FACT_COLUMNS), database(archive).sql(definition("fct_order_items")))
