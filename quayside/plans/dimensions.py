@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from quayside.functions.keys import surrogate_key
 from quayside.operators.calendar import Calendar
 from quayside.operators.dedup import ascending, commonest, first_per_key, nulls_last
+from quayside.operators.ids import pack_ids, unpack_ids
 from quayside.operators.joins import lookup
 from quayside.plans.silver import PRODUCT_MEASUREMENTS
 
@@ -64,9 +65,11 @@ def current_record_first() -> list[Column]:
 
 def customer_dimension(customers: DataFrame, positions: DataFrame) -> DataFrame:
     """One row per person, with a current address, its position and a stable key."""
-    current = first_per_key(customers, [PERSON], current_record_first())
-    persons = current.select(surrogate_key(PERSON), PERSON, *CUSTOMER_ADDRESS)
-    return with_position(persons.toDF("sk_customer", PERSON, *ADDRESS), "zip_code_prefix", positions)
+    current = first_per_key(pack_ids(customers, [PERSON]), [PERSON], current_record_first())
+    persons = current.select(PERSON, *CUSTOMER_ADDRESS).toDF(PERSON, *ADDRESS)
+    # The key is made last, so that no shuffle has to carry it.
+    placed = unpack_ids(with_position(persons, "zip_code_prefix", positions), [PERSON])
+    return placed.select(surrogate_key(PERSON).alias("sk_customer"), "*")
 
 
 def seller_dimension(sellers: DataFrame, positions: DataFrame) -> DataFrame:

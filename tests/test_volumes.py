@@ -149,3 +149,9 @@ def test_the_maintained_fact_shuffles_packed_ids(large, archive):
     with shuffling_under(large, 575 * ORDERS):
         update_item_facts(table, mart, REPLAY[2].new(), 2)
     assert_same(table.read().select(*ITEM_FACT_COLUMNS), database(archive).sql(definition("fct_order_items")))
+
+
+def test_persons_are_shuffled_without_their_keys(large, archive):
+    with shuffling_under(large, 85 * ORDERS):
+        persons = Mart.of_archive(large, archive).gold("dim_customer")
+        assert_same(persons, database(archive).sql(definition("dim_customer")))
