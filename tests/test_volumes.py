@@ -21,7 +21,9 @@ from quayside.plans.warehouse import Warehouse
 from quayside.quality.builds import table_differences
 from quayside.session import materialize, session_with, small_frame
 from quayside.sources.feeds import REPLAY
+from quayside.sources.folders import Folder
 from quayside.sources.tables import AppendTable, VersionedTable
+from quayside.streaming.bronze import ingest, refused_files
 from tests.support import assert_rows, assert_same, database, rows, shuffling_under, write_archive
 
 ORDERS = 6000
@@ -155,3 +157,17 @@ def test_persons_are_shuffled_without_their_keys(large, archive):
     with shuffling_under(large, 85 * ORDERS):
         persons = Mart.of_archive(large, archive).gold("dim_customer")
         assert_same(persons, database(archive).sql(definition("dim_customer")))
+
+
+def test_the_headers_of_many_small_files_are_fetched_by_tasks(spark, tmp_path, monkeypatch):
+    contents = {f"feed {number}%.csv": f"id\n{number}\n" for number in range(250)}
+    contents |= {"feed_wide.csv": f"{'x' * 2000},id\n,250\n", "feed_cr.csv": "id\r1\r2\r"}
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content.encode())
+    opened, first_bytes = [], Folder.first_bytes
+    monkeypatch.setattr(Folder, "first_bytes", lambda file, count: opened.append(file.path) or first_bytes(file, count))
+    table = AppendTable.scratch(spark, "test")
+    ingest(str(tmp_path), "feed", table)
+    assert [path.rpartition("/")[2] for path in opened] == ["feed_wide.csv"]
+    assert_rows(table.read().select("id"), zip(map(str, range(251))))
+    assert_rows(refused_files(table).select("file_name"), [("feed_cr.csv",)])
