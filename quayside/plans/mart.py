@@ -8,7 +8,15 @@ from functools import cache, cached_property, partial
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from quayside.operators.calendar import Calendar
-from quayside.operators.joins import Lookup, fits_a_broadcast, flooded_keys, lookup, lookup_flooded, union_all
+from quayside.operators.joins import (
+    Lookup,
+    broadcast_if_few,
+    fits_a_broadcast,
+    flooded_keys,
+    lookup,
+    lookup_flooded,
+    union_all,
+)
 from quayside.plans import dimensions, facts
 from quayside.plans.dimensions import CALENDAR
 from quayside.plans.silver import SILVER
@@ -124,6 +132,11 @@ class Mart:
             self._gold["order_keys"] = materialize(self.gold("order_keys"), "order-keys")
         return self
 
+    def _positions(self) -> DataFrame:
+        """Each zip prefix's position. Once they are stored, a count tells if addresses need a shuffle to meet them."""
+        positions = self.gold("int_geolocation").select("zip_code_prefix", "lat", "lng")
+        return broadcast_if_few(positions) if "int_geolocation" in self.stored else positions
+
     def build(self, name: str) -> DataFrame:
         """The plan that computes a gold table, or the facts' shared 'order_keys', afresh from its inputs."""
         silver, gold = self.silver, self.gold
@@ -135,9 +148,9 @@ class Mart:
             case "dim_product":
                 return dimensions.product_dimension(silver("products"), silver("category_translation"))
             case "dim_customer":
-                return dimensions.customer_dimension(silver("customers"), gold("int_geolocation"))
+                return dimensions.customer_dimension(silver("customers"), self._positions())
             case "dim_seller":
-                return dimensions.seller_dimension(silver("sellers"), gold("int_geolocation"))
+                return dimensions.seller_dimension(silver("sellers"), self._positions())
             case "order_keys":
                 parents = gold("dim_date"), gold("dim_customer") if "dim_customer" in self.stored else None
                 return facts.order_keys(silver("orders"), silver("customers"), *parents, self.multiplying)

@@ -171,3 +171,9 @@ def test_the_headers_of_many_small_files_are_fetched_by_tasks(spark, tmp_path, m
     assert [path.rpartition("/")[2] for path in opened] == ["feed_wide.csv"]
     assert_rows(table.read().select("id"), zip(map(str, range(251))))
     assert_rows(refused_files(table).select("file_name"), [("feed_cr.csv",)])
+
+
+@pytest.mark.parametrize("name", ["dim_customer", "dim_seller"])
+def test_addresses_are_not_shuffled_to_meet_few_stored_positions(large, archive, capsys, name):
+    build_gold(Mart.of_archive(large, archive), Warehouse.scratch(large), ["int_geolocation"]).build(name).explain()
+    assert capsys.readouterr().out.count("Exchange hash") == 1
