@@ -17,7 +17,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import LongType, StructField, StructType
 
 from quayside.operators.combine import Combine
-from quayside.session import scratch_path, small_frame
+from quayside.session import scratch_path, session_with, small_frame
 from quayside.sources.folders import Folder, numbers_from
 
 FILES_PER_BATCH = 10_000
@@ -216,7 +216,10 @@ class AppendTable(Table):
         first, size = revisions[-1].last + 1 if revisions else 0, sum(self._batch(number).size() for number in later)
         if revisions and (revised := self._revision(revisions[-1].number).size()) < file_bytes:
             first, size = revisions[-1].first, size + revised
-        rows = self.read(batches=range(first, later[-1] + 1), numbered=True)
+        # By default Spark counts every file as some megabytes, which would leave all large files to one task.
+        by_bytes = {"spark.sql.files.openCostInBytes": 1, "spark.sql.files.maxPartitionBytes": file_bytes // 8 + 1}
+        evenly_split = AppendTable(Folder(session_with(self.spark, by_bytes), self.folder.path))
+        rows = evenly_split.read(batches=range(first, later[-1] + 1), numbered=True)
         self.revise(rows.coalesce(size // file_bytes + 1), later[-1], first)
 
     def pattern(self) -> str:

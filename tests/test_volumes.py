@@ -177,3 +177,12 @@ def test_the_headers_of_many_small_files_are_fetched_by_tasks(spark, tmp_path, m
 def test_addresses_are_not_shuffled_to_meet_few_stored_positions(large, archive, capsys, name):
     build_gold(Mart.of_archive(large, archive), Warehouse.scratch(large), ["int_geolocation"]).build(name).explain()
     assert capsys.readouterr().out.count("Exchange hash") == 1
+
+
+def test_compaction_shares_large_files_out_even_beside_many_tiny_ones(spark, folder):
+    table = AppendTable(folder)
+    for batch, (count, files) in enumerate([(160_000, 8), (100, 100)]):
+        table.append(spark.range(count, numPartitions=files).select(F.xxhash64("id").alias("value")), batch)
+    table.compact(file_bytes=400_000)
+    sizes = [size for _, size in rows(table.read().select(F.input_file_name().alias("file")).groupBy("file").count())]
+    assert sum(sizes) == 160_100 and max(sizes) < 0.45 * sum(sizes)
