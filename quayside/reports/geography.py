@@ -10,8 +10,10 @@ from quayside.functions.measures import total
 from quayside.functions.text import spelling_key
 from quayside.operators.dedup import commonest
 from quayside.operators.geometric_median import geometric_medians
+from quayside.operators.ids import pack_ids, unpack_ids
 from quayside.operators.joins import lookup, union_all
 from quayside.operators.nearest import nearest_site
+from quayside.plans.dimensions import SURROGATE_KEYS
 from quayside.plans.mart import Mart
 from quayside.reports.star import with_customer, with_seller
 from quayside.session import materialize
@@ -43,8 +45,9 @@ def nearest_seller_of_product(spark: SparkSession, location: str) -> DataFrame:
     """For each product and each zip prefix that ordered it, the closest seller who has ever sold it."""
     mart = Mart.open(spark, location)
     sold = mart.gold("fct_order_items").where(F.col("sk_product").isNotNull())
+    sold = pack_ids(sold.select(*SURROGATE_KEYS), SURROGATE_KEYS)
     if not mart.stored:
-        sold = materialize(sold.select("sk_product", "sk_customer", "sk_seller"), "lines")
+        sold = materialize(sold, "lines")
     coordinates = ["latitude", "longitude"]
     demand = (
         with_customer(sold, mart, "zip_code_prefix", *coordinates)
@@ -55,7 +58,7 @@ def nearest_seller_of_product(spark: SparkSession, location: str) -> DataFrame:
     )
     offers = sold.select("sk_product", "sk_seller").distinct()
     sellers = with_seller(offers, mart, F.col("seller_id").alias("site"), position().alias("position")).dropna()
-    return nearest_site(demand, sellers, "sk_product").select(
+    return unpack_ids(nearest_site(demand, sellers, "sk_product"), SURROGATE_KEYS).select(
         "sk_product", "zip_code_prefix", "lines", F.col("site").alias("nearest_seller_id"), "distance_km"
     )
 

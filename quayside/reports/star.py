@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.measures import valid_score
+from quayside.operators.ids import pack_ids, packed_ids
 from quayside.operators.joins import lookup
 from quayside.plans.dimensions import product_categories
 from quayside.plans.facts import order_keys, with_order_keys
@@ -13,14 +14,19 @@ from quayside.plans.mart import Mart
 from quayside.sources.feeds import FEEDS
 
 
+def _with_attributes(facts: DataFrame, dimension: DataFrame, key: str, attributes: tuple) -> DataFrame:
+    """Join a dimension by its key, which the facts may hold packed."""
+    return lookup(facts, pack_ids(dimension.select(key, *attributes), packed_ids(facts, [key])), key)
+
+
 def with_customer(facts: DataFrame, mart: Mart, *attributes) -> DataFrame:
     """Add columns or expressions of the customer dimension."""
-    return lookup(facts, mart.gold("dim_customer").select("sk_customer", *attributes), "sk_customer")
+    return _with_attributes(facts, mart.gold("dim_customer"), "sk_customer", attributes)
 
 
 def with_seller(facts: DataFrame, mart: Mart, *attributes) -> DataFrame:
     """Add columns or expressions of the seller dimension."""
-    return lookup(facts, mart.gold("dim_seller").select("sk_seller", *attributes), "sk_seller")
+    return _with_attributes(facts, mart.gold("dim_seller"), "sk_seller", attributes)
 
 
 def with_category(facts: DataFrame, mart: Mart) -> DataFrame:

@@ -19,6 +19,7 @@ from quayside.plans.mart import GOLD_TABLES, Mart
 from quayside.plans.snapshot import customer_snapshot
 from quayside.plans.warehouse import Warehouse
 from quayside.quality.builds import table_differences
+from quayside.reports.geography import nearest_seller_of_product
 from quayside.session import materialize, session_with, small_frame
 from quayside.sources.feeds import REPLAY
 from quayside.sources.folders import Folder
@@ -186,3 +187,9 @@ def test_compaction_shares_large_files_out_even_beside_many_tiny_ones(spark, fol
     table.compact(file_bytes=400_000)
     sizes = [size for _, size in rows(table.read().select(F.input_file_name().alias("file")).groupBy("file").count())]
     assert sum(sizes) == 160_100 and max(sizes) < 0.45 * sum(sizes)
+
+
+def test_the_nearest_seller_is_searched_with_packed_keys(large, archive):
+    nearest = nearest_seller_of_product(large, archive)
+    with shuffling_under(large, 410 * ORDERS):
+        assert_same(nearest, database(archive).sql(definition("nearest_seller_of_product")))
