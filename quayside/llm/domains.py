@@ -57,7 +57,9 @@ def fit_domain_classifier(
         yield pa.record_batch([cells, seen.ravel()[cells]], ["cell", "uses"])
 
     sample = labelled_sample(docs, labels.where(F.col("label").isin(domains)), max_rows)
-    per_task = sample.select("label", utf8().alias("text")).mapInArrow(count_tokens, "cell long, uses long")
+    # Left where it was read, the sample would have every task of the corpus load the tokenizer for a few rows.
+    texts = sample.select("label", utf8().alias("text")).repartition(docs.sparkSession.sparkContext.defaultParallelism)
+    per_task = texts.mapInArrow(count_tokens, "cell long, uses long")
     summed = per_task.groupBy("cell").agg(F.sum("uses").alias("uses")).toArrow()
     counts = np.zeros((len(domains), n_ids))
     counts.flat[summed["cell"].to_numpy()] = summed["uses"].to_numpy()

@@ -4,13 +4,15 @@ A byte-level BPE never merges across the white space before a word or the punctu
 corpus repeats its words. So texts are cut there, each distinct fragment is encoded once, and Arrow
 puts the ids back together. The ids equal those of encoding each text whole, which is what happens
 for any other kind of tokenizer.
+
+Most distinct words are rare, and the tokenizer spends more on setting up a text than on one word. So
+new fragments go to it in runs, and the lengths of the tokens tell which ids belong to which fragment.
 """
 
 from __future__ import annotations
 
 import os
 import string
-import struct
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -18,17 +20,20 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
 from quayside.llm.batches import byte_sizes, flat_bytes, portions
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
-PORTION_BYTES = 1 << 21
+PORTION_BYTES = 1 << 19
 REMEMBERED_FRAGMENTS = 600_000
 REMEMBERED_BYTES = 64 << 20
+SLOT_BITS = 21
 # The tokenizer gets so many bytes at once, counting its overhead for each fragment.
 ENCODED_BYTES, FRAGMENT_OVERHEAD = 1 << 19, 128
+RUN_FRAGMENTS = 64
 PUNCTUATION = ".,;:!?"
 
 
@@ -40,6 +45,31 @@ def read_tokenizer(path: str | None = None) -> str:
     return Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)).read_text(encoding="utf-8")
 
 
+def _between(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """A binary array of the ``values`` from each offset to the next."""
+    buffers = [None, pa.py_buffer(offsets * values.itemsize), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+
+
+def _decoded(fragments: pa.Array) -> pa.Array:
+    """Binary values as strings, with U+FFFD for what is not UTF-8."""
+    try:
+        return fragments.cast(pa.large_string())
+    except pa.ArrowInvalid:
+        return pa.array([fragment.decode(errors="replace") for fragment in fragments.to_pylist()], pa.large_string())
+
+
+def _slots(fragments: pa.Array) -> np.ndarray:
+    """A hash of ``SLOT_BITS`` bits, from each fragment's size and its first and last eight bytes."""
+    data, offsets = flat_bytes(fragments)
+    starts, sizes = offsets[:-1], np.diff(offsets)
+    eights = np.ndarray(len(data), "<u8", np.pad(data, (0, 7)), strides=(1,))
+    own_bytes = np.array([256**size - 1 for size in range(9)], np.uint64).take(sizes, mode="clip")
+    first, last = eights[starts] & own_bytes, eights[np.maximum(starts, offsets[1:] - 8)] & own_bytes
+    mixed = first * 0x9E3779B97F4A7C15 + last + sizes.view(np.uint64)
+    return ((mixed ^ mixed >> 32) * 0xC2B2AE3D27D4EB4F >> (64 - SLOT_BITS)).view(np.int64)
+
+
 class Encoder:
     """One task's tokenizer. It adds no special tokens, and neither truncates nor pads."""
 
@@ -50,10 +80,13 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._may_cut = self._safe_cuts()
+        self._token_bytes = self._token_sizes()
         self._forget()
 
     def _forget(self) -> None:
-        self._fragments = self._ids = pa.array([], pa.large_binary())
+        """Point every slot at an empty fragment, which no text has."""
+        self._fragments = self._ids = pa.array([b""], pa.large_binary())
+        self._places = np.zeros(1 << SLOT_BITS, np.int32)
 
     def _safe_cuts(self) -> np.ndarray:
         """For each pair of bytes: 1 if a text may be cut before the pair, 2 if within it, else 0."""
@@ -70,6 +103,18 @@ class Encoder:
                 cuts[list(string.ascii_letters.encode()), ord(mark)] = 2
         return cuts.ravel()
 
+    def _token_sizes(self) -> np.ndarray | None:
+        """The bytes of text behind each id. None, unless texts may be cut and their tokens spell them exactly."""
+        model, added = self._tokenizer.model, self._tokenizer.get_added_tokens_decoder().values()
+        unmarked = isinstance(model, BPE) and not model.continuing_subword_prefix and not model.end_of_word_suffix
+        literal = all(token.content.isascii() and not token.lstrip for token in added)
+        if not (self._may_cut.any() and unmarked and literal) or None in map(model.token_to_id, ByteLevel.alphabet()):
+            return None
+        vocabulary = self._tokenizer.get_vocab()
+        sizes = np.zeros(max(vocabulary.values()) + 1, np.int32)
+        sizes[list(vocabulary.values())] = list(map(len, vocabulary))
+        return sizes
+
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text in a binary array of UTF-8 without nulls."""
         for part in portions(byte_sizes(texts), PORTION_BYTES):
@@ -82,27 +127,43 @@ class Encoder:
             is_cut[offsets - 1] = False
             is_cut[offsets] = True
             cuts = np.flatnonzero(is_cut)
-            buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-            fragments = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
-            ids, ends = flat_bytes(self._encode_distinct(fragments.dictionary).take(fragments.indices))
+            ids, ends = flat_bytes(self._look_up(_between(data, cuts)))
             pa.default_memory_pool().release_unused()
             yield from np.split(ids.view(ID_TYPE), ends[np.searchsorted(cuts, offsets[1:-1])] // ID_TYPE.itemsize)
 
-    def _encode_distinct(self, distinct: pa.Array) -> pa.Array:
-        if not len(distinct):
-            return distinct
+    def _look_up(self, fragments: pa.Array) -> pa.Array:
+        """The ids of each fragment. One that differs from the fragment in its slot is encoded and takes the slot."""
+        if not len(fragments):
+            return fragments
         if len(self._ids) > REMEMBERED_FRAGMENTS or self._fragments.nbytes + self._ids.nbytes > REMEMBERED_BYTES:
             self._forget()
-        known = pc.index_in(self._fragments, distinct).fill_null(-1).to_numpy()
-        places = np.full(len(distinct), -1)
-        places[known[known >= 0]] = np.flatnonzero(known >= 0)
-        new = distinct.filter(places < 0)
-        places[places < 0] = len(self._ids) + np.arange(len(new))
-
-        ids = [self._ids]
-        for part in portions(byte_sizes(new) + FRAGMENT_OVERHEAD, ENCODED_BYTES):
-            texts = [fragment.decode(errors="replace") for fragment in new[part].to_numpy(zero_copy_only=False)]
-            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            ids.append(pa.array([struct.pack(f"<{len(one)}I", *one.ids) for one in encodings], pa.large_binary()))
-        self._fragments, self._ids = pa.concat_arrays([self._fragments, new]), pa.concat_arrays(ids)
+        slots = _slots(fragments)
+        places = self._places.take(slots)
+        # Sizes are compared first, or a long fragment in the slot of a frequent word would be copied for every use.
+        places[byte_sizes(self._fragments).take(places) != byte_sizes(fragments)] = 0
+        missed = np.flatnonzero(pc.not_equal(self._fragments.take(places), fragments))
+        new = fragments.take(missed).dictionary_encode()
+        places[missed] = self._places[slots[missed]] = len(self._ids) + new.indices.to_numpy()
+
+        parts = portions(byte_sizes(new.dictionary) + FRAGMENT_OVERHEAD, ENCODED_BYTES)
+        self._ids = pa.concat_arrays([self._ids, *(self._encode_new(_decoded(new.dictionary[part])) for part in parts)])
+        self._fragments = pa.concat_arrays([self._fragments, new.dictionary])
         return self._ids.take(places)
+
+    def _encode_new(self, fragments: pa.Array) -> pa.Array:
+        if self._token_bytes is None:
+            return _between(*self._tokenize(fragments))
+        data, offsets = flat_bytes(fragments)
+        starts = offsets[:-1]
+        # Only a fragment that could be cut off any text may continue a run.
+        first_pairs = data[starts].astype(np.uint16) << 8 | data.take(starts + 1, mode="clip")
+        opens_run = (self._may_cut[first_pairs] != 1) | (np.diff(offsets) < 2)
+        opens_run[::RUN_FRAGMENTS] = True
+        ids, _ = self._tokenize(_decoded(_between(data, np.append(starts[opens_run], len(data)))))
+        return _between(ids, np.searchsorted(self._token_bytes.take(ids).cumsum(), offsets, "right"))
+
+    def _tokenize(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of strings, end to end, and the offsets between them."""
+        encodings = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+        ids = pa.array([one.ids for one in encodings], pa.large_list(pa.uint32()))
+        return ids.values.to_numpy().astype(ID_TYPE, copy=False), ids.offsets.to_numpy()

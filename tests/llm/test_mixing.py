@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quayside.llm.domains import fit_domain_classifier
 from quayside.llm.mixing import Mixture, mix, mixing_rates
+from quayside.llm.tokens import Encoder
 from quayside.session import small_frame
 from tests.llm.texts import ODD_ROWS, prose
 from tests.support import rows
@@ -114,3 +115,12 @@ def test_no_rows_and_no_labels(docs, tokenizer):
     assert mix(docs.limit(0), classifier, Mixture(DOMAINS)).isEmpty()
     _, of_sources, _ = shares(mixing_rates(docs, classifier, Mixture(DOMAINS, SOURCES)).collect())
     assert of_sources == pytest.approx([0.5, 0.25, 0.25], abs=1e-3)
+
+
+def test_fitting_loads_the_tokenizer_once_per_core_however_the_corpus_is_split(spark, tokenizer, monkeypatch):
+    cores, loads = spark.sparkContext.defaultParallelism, spark.sparkContext.accumulator(0)
+    monkeypatch.setattr("quayside.llm.domains.Encoder", lambda definition: loads.add(1) or Encoder(definition))
+    scattered = spark.range(0, 6 * cores, numPartitions=3 * cores)
+    scattered = scattered.selectExpr("id AS doc_id", "concat('text ', id) AS text", "'en' AS label")
+    assert fit_domain_classifier(scattered, scattered, ["en", "de"], tokenizer).domains == ("en",)
+    assert 0 < loads.value <= cores
